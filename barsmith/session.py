@@ -5,6 +5,8 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import threading
+import zipfile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +19,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -35,8 +38,35 @@ def build_session(master: str = "local[*]", app_name: str = "barsmith",
     return spark
 
 
+_SHIPPED: set[str] = set()
+_SHIP_LOCK = threading.Lock()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by the Python workers of ``spark``'s executors.
+
+    The package is zipped once per application on the driver and handed to
+    ``SparkContext.addPyFile``, which serves it to every executor.
+    """
+    sc = spark.sparkContext
+    with _SHIP_LOCK:
+        if sc.applicationId in _SHIPPED:
+            return
+        pkg_dir = os.path.dirname(os.path.abspath(__file__))
+        archive = os.path.join(tempfile.mkdtemp(prefix="barsmith-pyfiles-"), "barsmith.zip")
+        with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+            for folder, _, files in os.walk(pkg_dir):
+                for f in files:
+                    if f.endswith((".py", ".sql")):
+                        full = os.path.join(folder, f)
+                        zf.write(full, os.path.join("barsmith", os.path.relpath(full, pkg_dir)))
+        sc.addPyFile(archive)
+        _SHIPPED.add(sc.applicationId)
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read table ``name`` stored as ``<base_dir>/<name>.parquet``."""
+    ship_package(spark)
     return spark.read.parquet(os.path.join(base_dir, f"{name}.parquet"))
 
 
