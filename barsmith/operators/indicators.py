@@ -120,3 +120,69 @@ def add_indicators(bars: DataFrame, keys=("symbol",), ts: str = "ts") -> DataFra
     # NaN produced in pandas is a missing value in this library.
     return out.select(*[F.when(~F.isnan(F.col(c)), F.col(c)).alias(c) if c in INDICATOR_COLUMNS else F.col(c)
                         for c in out.columns])
+
+
+class IndicatorState:
+    """The recurrence state of all six indicators for one series, updated a bar at a time.
+
+    It reproduces :func:`indicator_frame` exactly (same seeds and warm-up
+    rules) without the series' history, so forecasts and streams can extend
+    the indicators of a series by carrying this small state.
+    """
+
+    FIELDS = ["n", "prev_close", "ema12", "ema20", "ema26", "gain", "loss", "atr", "tr_sum", "signal"]
+
+    def __init__(self, **values):
+        for f in self.FIELDS:
+            setattr(self, f, values.get(f, 0.0 if f != "n" else 0))
+
+    def as_dict(self) -> dict:
+        return {f: getattr(self, f) for f in self.FIELDS}
+
+    def update(self, close: float, high: float, low: float) -> dict:
+        """Add one bar; returns its indicator values (None during warm-up)."""
+        self.n += 1
+        n = self.n
+        if n == 1:
+            self.ema12 = self.ema20 = self.ema26 = close
+            self.gain = self.loss = 0.0
+            tr = high - low
+        else:
+            self.ema12 += (close - self.ema12) * (2.0 / 13.0)
+            self.ema20 += (close - self.ema20) * (2.0 / 21.0)
+            self.ema26 += (close - self.ema26) * (2.0 / 27.0)
+            change = close - self.prev_close
+            self.gain += (max(change, 0.0) - self.gain) / 14.0
+            self.loss += (max(-change, 0.0) - self.loss) / 14.0
+            tr = max(high - low, abs(high - self.prev_close), abs(low - self.prev_close))
+        if n < 14:
+            self.tr_sum += tr
+            atr = 0.0
+        elif n == 14:
+            self.atr = (self.tr_sum + tr) / 14.0
+            atr = self.atr
+        else:
+            self.atr += (tr - self.atr) / 14.0
+            atr = self.atr
+        macd = self.ema12 - self.ema26
+        if n == 26:
+            self.signal = macd
+        elif n > 26:
+            self.signal += (macd - self.signal) * 0.2
+        self.prev_close = close
+        rsi = 100.0 if self.loss == 0 else 100.0 - 100.0 / (1.0 + self.gain / self.loss)
+        return {
+            "ema20": self.ema20 if n >= 20 else None,
+            "rsi14": rsi if n >= 14 else None,
+            "atr14": atr,
+            "macd": macd if n >= 26 else None,
+            "macd_signal": self.signal if n >= 34 else None,
+            "macd_hist": (macd - self.signal) if n >= 34 else None,
+        }
+
+    @classmethod
+    def from_history(cls, close, high, low) -> "IndicatorState":
+        state = cls()
+        for c, h, lo in zip(close, high, low):
+            state.update(float(c), float(h), float(lo))
+        return state

@@ -19,3 +19,13 @@ def join_dimension(facts: DataFrame, dim: DataFrame, on, how: str = "inner",
     """
     small = dim.limit(max_rows + 1).count() <= max_rows
     return facts.join(F.broadcast(dim) if small else dim, on, how)
+
+
+def fresh_columns(df: DataFrame) -> DataFrame:
+    """The same rows with newly aliased columns.
+
+    Grouped co-processing (``cogroup``) refers to each side's columns by
+    DataFrame; when both sides derive from one source those references are
+    ambiguous, and re-aliasing one side gives its columns their own identity.
+    """
+    return df.select(*[F.col(c).alias(c) for c in df.columns])
