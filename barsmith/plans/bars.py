@@ -317,3 +317,164 @@ def regression_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     b = clean_bars(spark, base_dir)
     pred = b.select("symbol", "close", F.lag("close").over(ordered()).alias("yhat"))
     return score_forecast(pred, "close", "yhat").select("symbol", "n", "mse", "mae", "mape", "r2")
+
+
+# ----------------------------------------------------------------------------------------
+# DuckDB statements of what the jobs above return, over the raw tables registered as views.
+# ----------------------------------------------------------------------------------------
+
+def _parsed(col: str) -> str:
+    trimmed = rf"regexp_replace({col}, '^\s+|\s+$', '', 'g')"
+    return (rf"case when regexp_matches({trimmed}, '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$') "
+            rf"then try_cast({trimmed} as double) end")
+
+
+def clean_bars_cte(where: str = "true") -> str:
+    """``clean_bars`` CTE: earliest batch per (symbol, ts), parsed, incomplete bars dropped."""
+    return f"""clean_bars as (
+  select symbol, ts, open, high, low, close, volume, batch_id from (
+    select symbol, ts, batch_id, {_parsed('open')} as open, {_parsed('high')} as high,
+           {_parsed('low')} as low, {_parsed('close')} as close, {_parsed('volume')} as volume,
+           row_number() over (partition by symbol, ts order by batch_id) as rn
+    from vendor_bars where {where})
+  where rn = 1 and open is not null and high is not null and low is not null and close is not null)"""
+
+
+CLEAN_BARS_SQL = f"with {clean_bars_cte()} select * from clean_bars"
+
+BARS_CSV_SQL = f"with {clean_bars_cte()} select ts, symbol, open, high, low, close, volume from clean_bars"
+
+MERGED_BARS_SQL = f"""with {clean_bars_cte("fetched_at < TIMESTAMP '2025-01-08 00:00:00'")},
+fresh as (
+  select symbol, ts, batch_id, {_parsed('open')} as open, {_parsed('high')} as high, {_parsed('low')} as low,
+         {_parsed('close')} as close, {_parsed('volume')} as volume,
+         row_number() over (partition by symbol, ts order by batch_id) as rn
+  from vendor_bars v
+  where fetched_at >= TIMESTAMP '2025-01-08 00:00:00'
+    and not exists (select 1 from clean_bars c where c.symbol = v.symbol and c.ts = v.ts))
+select symbol, ts, open, high, low, close, volume, batch_id from clean_bars
+union all
+select symbol, ts, open, high, low, close, volume, batch_id from fresh
+where rn = 1 and open is not null and high is not null and low is not null and close is not null"""
+
+INSTRUMENT_CATALOG_SQL = f"""with {clean_bars_cte()},
+stats as (select symbol, count(*) as bar_count, count(volume) as volume_count, min(ts) as first_ts,
+                 max(ts) as last_ts, avg(close) as mean_close, stddev_samp(close) as std_close
+          from clean_bars group by symbol)
+select i.symbol, trim(regexp_replace(i.display_name, '\\s+', ' ', 'g')) as display_name, i.asset_class, i.is_active,
+       coalesce(s.bar_count, 0) as bar_count, coalesce(s.volume_count, 0) as volume_count,
+       s.first_ts, s.last_ts, s.mean_close, s.std_close
+from instruments i left join stats s on i.symbol = s.symbol"""
+
+BACKFILL_WINDOW_PLAN_SQL = """
+select symbol, k as window_no,
+       TIMESTAMP '2025-01-01 00:00:00' - INTERVAL 730 DAY + to_days(60 * k) as window_start,
+       least(TIMESTAMP '2025-01-01 00:00:00' - INTERVAL 730 DAY + to_days(60 * (k + 1)), TIMESTAMP '2025-01-01 00:00:00') as window_end
+from instruments, range(0, 13) r(k)
+where is_active"""
+
+BAR_TIME_SLICE_SQL = f"""with {clean_bars_cte()}
+select symbol, ts, close, ts > TIMESTAMP '2024-01-01 00:00:00' and ts < TIMESTAMP '2024-07-01 00:00:00' as open_range
+from clean_bars where ts between TIMESTAMP '2024-01-01 00:00:00' and TIMESTAMP '2024-07-01 00:00:00'"""
+
+PRICE_SPREAD_SQL = f"""with {clean_bars_cte()}
+select symbol, ts, open - close as open_spread, high - close as high_spread, low - close as low_spread from clean_bars"""
+
+SPREAD_ERROR_SQL = f"""with {clean_bars_cte()},
+long as (select symbol, close, 'open' as kind, open as x from clean_bars
+         union all select symbol, close, 'high', high from clean_bars
+         union all select symbol, close, 'low', low from clean_bars)
+select symbol, kind, avg(abs(x - close)) as mean_abs_spread,
+       avg(case when close <> 0 then abs(x - close) / close end) as mean_rel_spread, count(*) as bar_count
+from long group by symbol, kind"""
+
+HEAD_TAIL_SQL = f"""with {clean_bars_cte()},
+r as (select symbol, ts, close, row_number() over (partition by symbol order by ts) as a,
+             row_number() over (partition by symbol order by ts desc) as d from clean_bars)
+select symbol, 'head' as "end", a as pos, ts, close from r where a <= 5
+union all select symbol, 'tail', d, ts, close from r where d <= 5"""
+
+DATE_SPLIT_SQL = f"""with {clean_bars_cte()}
+select symbol, ts, case when ts < TIMESTAMP '2024-07-01 00:00:00' then 'train' else 'test' end as role from clean_bars"""
+
+FRACTION_SPLIT_SQL = f"""with {clean_bars_cte()},
+r as (select symbol, ts, row_number() over (partition by symbol order by ts) as row_no,
+             count(*) over (partition by symbol) as n from clean_bars)
+select symbol, ts, row_no, case when row_no <= floor(0.8 * n) then 'train' else 'test' end as role from r"""
+
+GAP_FOLDS_SQL = f"""with {clean_bars_cte()},
+p as (select symbol, ts, row_number() over (partition by symbol order by ts) - 1 as pos,
+             count(*) over (partition by symbol) as n from clean_bars),
+f as (select p.*, j from p, range(0, 20) r(j) where n >= 20 * 240 + 25)
+select symbol, j as fold, ts, 'test' as role from f
+where pos between n - (20 - j) * 240 and n - (19 - j) * 240 - 1
+union all
+select symbol, j, ts, 'train' from f where pos <= n - (20 - j) * 240 - 25"""
+
+FIRST_DIFFERENCES_SQL = f"""with {clean_bars_cte()}
+select symbol, ts, close, close - lag(close) over (partition by symbol order by ts) as close_diff from clean_bars"""
+
+LEVEL_INTEGRATION_SQL = f"""with {clean_bars_cte()},
+d as (select symbol, ts, close, close - lag(close) over (partition by symbol order by ts) as close_diff,
+             row_number() over (partition by symbol order by ts) as rn, count(*) over (partition by symbol) as n
+      from clean_bars),
+a as (select symbol, close as anchor from d where rn = floor(0.8 * n) and n >= 2)
+select d.symbol, d.ts, a.anchor + sum(d.close_diff) over (partition by d.symbol order by d.ts) as level
+from d join a on d.symbol = a.symbol where d.rn > floor(0.8 * d.n)"""
+
+CALENDAR_DUMMIES_SQL = f"""with {clean_bars_cte()},
+c as (select symbol, ts, year(ts) as year, month(ts) as month, hour(ts) as hour, isodow(ts) - 1 as weekday,
+             dayname(ts) as day_name, monthname(ts) as month_name,
+             cast(floor((month(ts) % 12) / 3) + 1 as integer) as season from clean_bars)
+select *, case when weekday >= 5 then 1 else 0 end as is_weekend,
+       (weekday = 0)::int as dow_0, (weekday = 1)::int as dow_1, (weekday = 2)::int as dow_2, (weekday = 3)::int as dow_3,
+       (weekday = 4)::int as dow_4, (weekday = 5)::int as dow_5, (weekday = 6)::int as dow_6,
+       (season = 1)::int as season_1, (season = 2)::int as season_2, (season = 3)::int as season_3, (season = 4)::int as season_4
+from c"""
+
+CYCLICAL_SQL = f"""with {clean_bars_cte()}
+select symbol, ts, sin(2 * pi() * month(ts) / 12) as month_sin, cos(2 * pi() * month(ts) / 12) as month_cos,
+       sin(2 * pi() * hour(ts) / 24) as hour_sin, cos(2 * pi() * hour(ts) / 24) as hour_cos from clean_bars"""
+
+MINMAX_SQL = f"""with {clean_bars_cte()},
+r as (select symbol, min(close) as c0, max(close) as c1, min(volume) as v0, max(volume) as v1 from clean_bars group by symbol)
+select b.symbol, b.ts,
+       case when c1 = c0 then 0.0 else (close - c0) / (c1 - c0) end as close_scaled,
+       case when volume is null then null when v1 = v0 then 0.0 else (volume - v0) / (v1 - v0) end as volume_scaled
+from clean_bars b join r on b.symbol = r.symbol"""
+
+PERIODIC_WINDOWS_SQL = f"""with {clean_bars_cte()},
+w as (select k as window_no, TIMESTAMP '2023-01-15 00:00:00' + to_days(150 * k) as window_start from range(0, 5) r(k))
+select symbol, window_no, window_start, ts, close, volume from clean_bars, w
+where ts > window_start and ts < window_start + INTERVAL 29 DAY"""
+
+HOURLY_GRID_SQL = f"""with {clean_bars_cte()},
+h as (select * from clean_bars where ts = date_trunc('hour', ts)),
+b as (select symbol, min(ts) as lo, max(ts) as hi from h group by symbol),
+g as (select symbol, unnest(generate_series(lo, hi, INTERVAL 1 HOUR)) as ts from b)
+select g.symbol, g.ts, h.close, h.volume, h.ts is not null as observed
+from g left join h on g.symbol = h.symbol and g.ts = h.ts"""
+
+TIME_INTERPOLATION_SQL = f"""with {clean_bars_cte()},
+h as (select * from clean_bars where ts = date_trunc('hour', ts)),
+b as (select symbol, min(ts) as lo, max(ts) as hi from h group by symbol),
+g as (select symbol, unnest(generate_series(lo, hi, INTERVAL 1 HOUR)) as ts from b),
+j as (select g.symbol, g.ts, h.close, epoch(g.ts) as t from g left join h on g.symbol = h.symbol and g.ts = h.ts),
+n as (select *, last_value(case when close is not null then t end ignore nulls) over (partition by symbol order by ts rows between unbounded preceding and current row) as t0,
+             last_value(close ignore nulls) over (partition by symbol order by ts rows between unbounded preceding and current row) as v0,
+             first_value(case when close is not null then t end ignore nulls) over (partition by symbol order by ts rows between current row and unbounded following) as t1,
+             first_value(close ignore nulls) over (partition by symbol order by ts rows between current row and unbounded following) as v1
+      from j)
+select symbol, ts, close,
+       case when close is not null then close when v0 is null then null when v1 is null then v0
+            else v0 + (v1 - v0) * (t - t0) / (t1 - t0) end as close_filled
+from n"""
+
+REGRESSION_METRICS_SQL = f"""with {clean_bars_cte()},
+p as (select symbol, close as y, lag(close) over (partition by symbol order by ts) as yhat from clean_bars),
+s as (select * from p where yhat is not null)
+select symbol, count(*) as n, avg((y - yhat) ^ 2) as mse, avg(abs(y - yhat)) as mae,
+       avg(abs(y - yhat) / greatest(abs(y), 2.220446049250313e-16)) as mape,
+       case when var_pop(y) * count(*) = 0 then (case when sum((y - yhat) ^ 2) = 0 then 1.0 else 0.0 end)
+            else 1 - sum((y - yhat) ^ 2) / (var_pop(y) * count(*)) end as r2
+from s group by symbol"""
