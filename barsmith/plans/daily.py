@@ -53,3 +53,62 @@ def daily_volume_vs_move(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each day's volume beside its percent move and the move's size."""
     q = daily_quotes(spark, base_dir).filter(F.col("price_change_pct").isNotNull())
     return q.select("symbol", "quote_date", "vol", "price_change_pct", F.abs("price_change_pct").alias("abs_move"))
+
+
+# ----------------------------------------------------------------------------------------
+# DuckDB statements of what the jobs above return, over the raw tables registered as views.
+# ----------------------------------------------------------------------------------------
+
+def _us_date(col: str) -> str:
+    return (f"make_date(try_cast(split_part(trim({col}), '/', 3) as integer), try_cast(split_part(trim({col}), '/', 1) as integer), "
+            f"try_cast(split_part(trim({col}), '/', 2) as integer))")
+
+
+_VOL = r"regexp_replace(replace(vol, ',', ''), '^\s+|\s+$', '', 'g')"
+_VOL_RE = r"'^([+-]?([0-9]+\.?[0-9]*|\.[0-9]+))\s*([KkMm]?)$'"
+
+QUOTES_CTE = f"""picked as (
+  select * from (select *, {_us_date('quote_date')} as d,
+                        row_number() over (partition by symbol, {_us_date('quote_date')} order by quote_date) as rn
+                 from daily_quotes) where rn = 1),
+typed as (
+  select symbol, d as quote_date,
+         try_cast(trim(replace(price, ',', '')) as double) as price, try_cast(trim(replace(open, ',', '')) as double) as open,
+         try_cast(trim(replace(high, ',', '')) as double) as high, try_cast(trim(replace(low, ',', '')) as double) as low,
+         case when regexp_extract({_VOL}, {_VOL_RE}, 1) <> '' then
+              try_cast(regexp_extract({_VOL}, {_VOL_RE}, 1) as double)
+              * case upper(regexp_extract({_VOL}, {_VOL_RE}, 3)) when 'K' then 1e3 when 'M' then 1e6 else 1 end end as vol_raw,
+         try_cast(trim(replace(change_pct, '%', '')) as double) as change_pct
+  from picked),
+quotes as (
+  select symbol, quote_date, price, open, high, low, coalesce(vol_raw, avg(vol_raw) over (partition by symbol)) as vol, change_pct,
+         case when lag(price) over w = 0 then null else 100 * (price / lag(price) over w - 1) end as price_change_pct,
+         isodow(quote_date) - 1 as day_of_week, month(quote_date) as month
+  from typed window w as (partition by symbol order by quote_date))"""
+
+DAILY_QUOTES_SQL = f"with {QUOTES_CTE} select * from quotes"
+
+BIG_MOVES_SQL = f"""with {QUOTES_CTE},
+m as (select symbol, quote_date, price, price_change_pct,
+             row_number() over (partition by symbol order by price_change_pct desc, quote_date) as hi,
+             row_number() over (partition by symbol order by price_change_pct asc, quote_date) as lo
+      from quotes where price_change_pct is not null)
+select symbol, 'largest' as side, hi as rank, quote_date, price, price_change_pct from m where hi <= 10
+union all select symbol, 'smallest', lo, quote_date, price, price_change_pct from m where lo <= 10"""
+
+EVENT_PRICES_SQL = f"""with {QUOTES_CTE}
+select q.symbol, e.event_date, e.event_name, e.category, q.price, q.price_change_pct
+from quotes q join macro_events e on q.quote_date = e.event_date"""
+
+CALENDAR_PROFILE_SQL = f"""with {QUOTES_CTE},
+months as (select symbol, 'month' as calendar, month as bucket, monthname(make_date(2000, month, 1)) as bucket_name,
+                  avg(price) as mean_price, count(*) as quote_count from quotes group by symbol, month),
+days as (select s.symbol, 'weekday' as calendar, d.bucket, dayname(DATE '2024-01-01' + cast(d.bucket as integer)) as bucket_name,
+                avg(q.price) as mean_price, count(q.symbol) as quote_count
+         from (select distinct symbol from quotes) s cross join range(0, 7) d(bucket)
+         left join quotes q on q.symbol = s.symbol and q.day_of_week = d.bucket
+         group by s.symbol, d.bucket)
+select * from months union all select * from days"""
+
+VOLUME_VS_MOVE_SQL = f"""with {QUOTES_CTE}
+select symbol, quote_date, vol, price_change_pct, abs(price_change_pct) as abs_move from quotes where price_change_pct is not null"""

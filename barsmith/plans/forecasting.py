@@ -22,6 +22,7 @@ from barsmith.operators.linear import fit_least_squares, predict_linear
 from barsmith.operators.plugin import LastValueModel
 from barsmith.operators.requests import request_horizons, validate_requests
 from barsmith.plans.arima import arima_forecasts, target_grids
+from barsmith.plans.bars import clean_bars_cte
 from barsmith.plans.common import OHLCV, clean_bars, indicator_bars
 from barsmith.plans.indicators import close_design
 from barsmith.plans.volume import (SCALED_VOLUME_FEATURES, VOLUME_FEATURE_NAMES, calendar_inputs, calendar_ranges,
@@ -492,3 +493,36 @@ def forecast_request_serving(spark: SparkSession, base_dir: str) -> DataFrame:
     validated = validated_requests(spark, base_dir)
     write_rejections(spark, base_dir, validated)
     return serve_requests(spark, bars, read_table(spark, base_dir, "forecast_requests"), store)
+
+
+# ----------------------------------------------------------------------------------------
+# DuckDB statements of what the jobs above return, over the raw tables registered as views.
+# ----------------------------------------------------------------------------------------
+
+def _horizon_cte() -> str:
+    return f"""{clean_bars_cte()},
+last as (select symbol, max(ts) as last_ts, arg_max(close, ts) as last_close from clean_bars group by symbol),
+req as (select distinct on (request_id) * from forecast_requests),
+v as (select request_id, upper(trim(symbol)) as sym, lower(trim(horizon_unit)) as u, horizon_value as hv from req),
+h as (select v.*, l.last_ts, l.last_close,
+             case when u in ('h', 'hour', 'hours') then cast(hv as bigint) when u in ('d', 'day', 'days') then cast(hv as bigint) * 24 end as hours
+      from v join last l on l.symbol = v.sym),
+steps as (select request_id, sym as symbol, last_ts, last_close, unnest(generate_series(0, hours)) as step
+          from h where hv is not null and hv >= 1 and hours is not null and hours <= 366 * 24)"""
+
+
+HORIZON_GRID_SQL = f"with {_horizon_cte()} select request_id, symbol, step, last_ts + to_hours(step + 1) as ts from steps"
+
+LAST_VALUE_SQL = f"""with {_horizon_cte()}
+select request_id, symbol, step, last_ts + to_hours(step + 1) as ts, last_close as forecast from steps"""
+
+
+def _aligned_sql() -> str:
+    return f"""with {clean_bars_cte()},
+l as (select symbol, max(ts) as last_ts, arg_max(high, ts) as hi, arg_max(low, ts) as lo,
+             arg_max(volume, ts) filter (where volume is not null) as vol from clean_bars group by symbol)
+select symbol, cast(s as integer) as step, last_ts + to_hours(s + 1) as ts, hi as high_forecast, lo as low_forecast, vol as volume_forecast
+from l, range(0, 25) r(s)"""
+
+
+ALIGNED_SQL = _aligned_sql()

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from barsmith.operators.indicators import INDICATOR_COLUMNS
 from barsmith.operators.windows import carry_forward, first_difference, lag_embed_tabular, ordered
+from barsmith.plans.bars import clean_bars_cte
 from barsmith.plans.common import indicator_bars
 from barsmith.session import output_path
 from barsmith.sources.vendor_bars import write_ordered
@@ -79,3 +80,43 @@ def scoring_frame(rows: DataFrame, h: int) -> DataFrame:
 def forecast_scoring_frame(spark: SparkSession, base_dir: str) -> DataFrame:
     """The close model's scoring row for the hour after each symbol's last bar."""
     return scoring_frame(close_model_rows(indicator_bars(spark, base_dir)), 25)
+
+
+# ----------------------------------------------------------------------------------------
+# DuckDB statements of what the jobs above return, over the raw tables registered as views.
+# The indicators are stated as one recursive CTE that steps every symbol a bar at a time.
+# ----------------------------------------------------------------------------------------
+
+def _indicator_cte() -> str:
+    tr = "greatest(b.high - b.low, abs(b.high - r.close), abs(b.low - r.close))"
+    e12 = "(r.e12 + (b.close - r.e12) * 2.0 / 13)"
+    e26 = "(r.e26 + (b.close - r.e26) * 2.0 / 27)"
+    return f"""{clean_bars_cte()},
+b as (select symbol, ts, open, high, low, close, volume, row_number() over (partition by symbol order by ts) as rn from clean_bars),
+r as (
+  select symbol, rn, close, close as e12, close as e20, close as e26, 0.0::double as gain, 0.0::double as loss,
+         (high - low)::double as tr_sum, 0.0::double as atr, 0.0::double as sig
+  from b where rn = 1
+  union all
+  select b.symbol, b.rn, b.close, {e12}, r.e20 + (b.close - r.e20) * 2.0 / 21, {e26},
+         r.gain + (greatest(b.close - r.close, 0) - r.gain) / 14, r.loss + (greatest(r.close - b.close, 0) - r.loss) / 14,
+         case when b.rn < 14 then r.tr_sum + {tr} else r.tr_sum end,
+         case when b.rn < 14 then 0.0 when b.rn = 14 then (r.tr_sum + {tr}) / 14 else r.atr + ({tr} - r.atr) / 14 end,
+         case when b.rn = 26 then {e12} - {e26} when b.rn > 26 then r.sig + (({e12} - {e26}) - r.sig) * 0.2 else 0.0 end
+  from r join b on b.symbol = r.symbol and b.rn = r.rn + 1),
+ind as (
+  select b.symbol, b.ts, b.open, b.high, b.low, b.close, b.volume,
+         case when r.rn >= 20 then r.e20 end as ema20,
+         case when r.rn >= 14 then (case when r.loss = 0 then 100.0 else 100 - 100 / (1 + r.gain / r.loss) end) end as rsi14,
+         r.atr as atr14,
+         case when r.rn >= 26 then r.e12 - r.e26 end as macd,
+         case when r.rn >= 34 then r.sig end as macd_signal,
+         case when r.rn >= 34 then r.e12 - r.e26 - r.sig end as macd_hist
+  from b join r on b.symbol = r.symbol and b.rn = r.rn)"""
+
+
+INDICATORS_SQL = f"with recursive {_indicator_cte()} select * from ind"
+
+CARRY_FORWARD_SQL = f"""with recursive {_indicator_cte()}
+select symbol, ts, lag(close) over w as open_carried, {", ".join(f"lag({c}) over w as prev_{c}" for c in INDICATOR_COLUMNS)}
+from ind window w as (partition by symbol order by ts)"""

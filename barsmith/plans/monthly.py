@@ -180,3 +180,74 @@ def stationarity_report(spark: SparkSession, base_dir: str) -> DataFrame:
     res = adf_table(stages, "x", keys=("symbol", "currency", "stage"), ts="date")
     return res.select("symbol", "currency", "stage", "adf_stat", "p_value", "used_lag",
                       (F.col("p_value") < 0.05).alias("stationary"))
+
+
+# ----------------------------------------------------------------------------------------
+# DuckDB statements of what the jobs above return, over the raw tables registered as views.
+# ----------------------------------------------------------------------------------------
+
+def _panel_value(col: str) -> str:
+    return rf"try_cast(regexp_replace(replace(replace({col}, chr(160), ''), ',', '.'), '^\s+|\s+$', '', 'g') as double)"
+
+
+_DATE = ("make_date(try_cast(split_part(month_date, '/', 3) as integer), try_cast(split_part(month_date, '/', 1) as integer), "
+         "try_cast(split_part(month_date, '/', 2) as integer))")
+
+LONG_CTE = "long as (" + " union all ".join(
+    f"select symbol, {_DATE} as date, last_day({_DATE}) as month_end, '{c.upper()}' as currency, {_panel_value(c)} as value "
+    f"from currency_panel" for c in ["usd", "eur", "jpy", "cny", "rub"]) + ")"
+
+CURRENCY_LONG_SQL = f"with {LONG_CTE} select * from long"
+
+ZSCORE_SQL = f"""with {LONG_CTE}
+select symbol, currency, date, value,
+       case when count(value) over s >= 2 and stddev_samp(value) over s > 0
+            then (value - avg(value) over s) / stddev_samp(value) over s end as z
+from long window s as (partition by symbol, currency)"""
+
+DIFFS_CTE = f"""{LONG_CTE},
+diffs as (select * from (select symbol, currency, date, cast(year(date) as integer) as year,
+                                value - lag(value) over (partition by symbol, currency order by date) as diff
+                         from long where value is not null) where diff is not null)"""
+
+ANNUAL_VOLATILITY_SQL = f"""with {DIFFS_CTE}
+select symbol, currency, year, count(*) as diff_count, stddev_samp(diff) as diff_std from diffs group by all"""
+
+NORMALIZED_DIFFS_SQL = f"""with {DIFFS_CTE},
+v as (select symbol, currency, year, stddev_samp(diff) as s from diffs group by all)
+select d.symbol, d.currency, d.date, d.diff, case when v.s <> 0 then d.diff / v.s end as normalized
+from diffs d join v using (symbol, currency, year)"""
+
+MONTH_END_GRID_SQL = f"""with {LONG_CTE},
+per_month as (select symbol, currency, month_end, arg_max(value, date) as value from long group by all),
+b as (select symbol, currency, min(month_end) as lo, max(month_end) as hi from long group by all),
+g as (select symbol, currency, last_day(unnest(generate_series(date_trunc('month', lo), date_trunc('month', hi), INTERVAL 1 MONTH))) as month_end from b)
+select g.symbol, g.currency, cast(g.month_end as date) as month_end, p.value
+from g left join per_month p on g.symbol = p.symbol and g.currency = p.currency and cast(g.month_end as date) = p.month_end"""
+
+USD_CTE = f"{LONG_CTE}, usd as (select symbol, date, value from long where currency = 'USD' and value is not null)"
+
+MOVING_AVERAGE_SQL = f"""with {USD_CTE},
+m as (select symbol, date,
+             avg(value) over (partition by symbol order by date rows between 6 preceding and 4 following) as ref_ma,
+             count(value) over (partition by symbol order by date rows between 6 preceding and 4 following) as ref_n,
+             avg(value) over (partition by symbol order by date rows between 10 preceding and current row) as tr_ma,
+             count(value) over (partition by symbol order by date rows between 10 preceding and current row) as tr_n,
+             avg(value) over (partition by symbol order by date rows between 5 preceding and 5 following) as ce_ma,
+             count(value) over (partition by symbol order by date rows between 5 preceding and 5 following) as ce_n
+      from usd)
+select symbol, 'reference' as align, date, ref_ma as ma from m where ref_n = 11
+union all select symbol, 'trailing', date, tr_ma from m where tr_n = 11
+union all select symbol, 'center', date, ce_ma from m where ce_n = 11"""
+
+LAG_EMBEDDING_SQL = f"""with {USD_CTE},
+e as (select symbol, date, value as label,
+             list_value({", ".join(f"lag(value, {k}) over w" for k in range(9, 0, -1))}, 1.0) as features,
+             row_number() over w as rn
+      from usd window w as (partition by symbol order by date))
+select symbol, date, features, label from e where rn > 9"""
+
+YEAR_FOLDS_SQL = f"""with {USD_CTE}
+select symbol, cast(f as integer) as fold, make_date(2010 + cast(f as integer), 1, 1) as cutoff, date,
+       case when date < make_date(2010 + cast(f as integer), 1, 1) then 'train' else 'validate' end as role
+from usd, range(0, 10) r(f)"""

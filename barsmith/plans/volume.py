@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from barsmith.functions.calendar import cyclical, is_weekend, one_hot, season, weekday0
 from barsmith.operators.grids import interpolate_time
+from barsmith.plans.bars import clean_bars_cte
 from barsmith.plans.common import clean_bars
 
 # Accuracy of approximate quartiles: rank error at most n / accuracy.
@@ -149,3 +150,60 @@ def volume_calendar_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """The volume model's 17 calendar inputs per bar, scaled with per-symbol ranges."""
     return volume_features(clean_volume(clean_bars(spark, base_dir)))
 
+
+
+# ----------------------------------------------------------------------------------------
+# DuckDB statements of what the jobs above return, over the raw tables registered as views.
+# ----------------------------------------------------------------------------------------
+
+def _flags_cte() -> str:
+    return f"""{clean_bars_cte()},
+quart as (select symbol, quantile_cont(volume, 0.25) as q1, quantile_cont(volume, 0.75) as q3
+          from clean_bars where volume is not null group by symbol),
+flags as (select b.symbol, b.ts, b.volume, q.q1, q.q3, q.q1 - 1.5 * (q.q3 - q.q1) as lower_fence,
+                 q.q3 + 1.5 * (q.q3 - q.q1) as upper_fence,
+                 coalesce(b.volume < q.q1 - 1.5 * (q.q3 - q.q1) or b.volume > q.q3 + 1.5 * (q.q3 - q.q1), false) as is_outlier
+          from clean_bars b left join quart q on b.symbol = q.symbol),
+masked as (select *, case when not is_outlier then volume end as kept, epoch(ts) as t from flags),
+nb as (select *, last_value(case when kept is not null then t end ignore nulls) over w_up as t0,
+              last_value(kept ignore nulls) over w_up as v0,
+              first_value(case when kept is not null then t end ignore nulls) over w_down as t1,
+              first_value(kept ignore nulls) over w_down as v1
+       from masked
+       window w_up as (partition by symbol order by ts rows between unbounded preceding and current row),
+              w_down as (partition by symbol order by ts rows between current row and unbounded following)),
+cleaned as (select symbol, ts, volume, is_outlier as was_outlier,
+                   case when kept is not null then kept when v0 is null then null when v1 is null then v0
+                        else v0 + (v1 - v0) * (t - t0) / (t1 - t0) end as clean_volume from nb)"""
+
+
+VOLUME_FLAGS_SQL = f"with {_flags_cte()} select symbol, ts, volume, q1, q3, lower_fence, upper_fence, is_outlier from flags"
+
+VOLUME_CLEANING_SQL = f"with {_flags_cte()} select symbol, ts, volume, clean_volume, was_outlier from cleaned"
+
+VOLUME_PROFILE_SQL = f"""with {_flags_cte()},
+g as (select symbol, 'year' as grouping, year(ts) as bucket, clean_volume from cleaned
+      union all select symbol, 'season', cast(floor((month(ts) % 12) / 3) + 1 as integer), clean_volume from cleaned
+      union all select symbol, 'weekday', isodow(ts) - 1, clean_volume from cleaned
+      union all select symbol, 'month', month(ts), clean_volume from cleaned
+      union all select symbol, 'hour', hour(ts), clean_volume from cleaned),
+a as (select symbol, grouping, bucket, avg(clean_volume) as mean_volume, count(*) as bar_count from g group by all),
+dom as (select s.symbol, d.grouping, d.bucket from (select distinct symbol from cleaned) s,
+        (select 'weekday' as grouping, range as bucket from range(0, 7) union all select 'month', range from range(1, 13)) d)
+select dom.symbol, dom.grouping, cast(dom.bucket as integer) as bucket, a.mean_volume, coalesce(a.bar_count, 0) as bar_count
+from dom left join a on a.symbol = dom.symbol and a.grouping = dom.grouping and a.bucket = dom.bucket
+union all select symbol, grouping, cast(bucket as integer), mean_volume, bar_count from a where grouping in ('year', 'season', 'hour')"""
+
+_SCALED = ["year", "month_sin", "month_cos", "hour_sin", "hour_cos"]
+
+VOLUME_FEATURES_SQL = f"""with {_flags_cte()},
+c as (select symbol, ts, clean_volume, cast(year(ts) as double) as year, sin(2 * pi() * month(ts) / 12) as month_sin,
+             cos(2 * pi() * month(ts) / 12) as month_cos, case when isodow(ts) >= 6 then 1.0 else 0.0 end as is_weekend,
+             sin(2 * pi() * hour(ts) / 24) as hour_sin, cos(2 * pi() * hour(ts) / 24) as hour_cos,
+             isodow(ts) - 1 as wd, cast(floor((month(ts) % 12) / 3) + 1 as integer) as se from cleaned),
+s as (select *, {", ".join(f"case when max({x}) over p = min({x}) over p then 0.0 else ({x} - min({x}) over p) / (max({x}) over p - min({x}) over p) end as s_{x}" for x in _SCALED)}
+      from c window p as (partition by symbol))
+select symbol, ts, clean_volume,
+       list_value(s_year, s_month_sin, s_month_cos, is_weekend, s_hour_sin, s_hour_cos,
+                  {", ".join(f"(wd = {d})::double" for d in range(7))}, {", ".join(f"(se = {k})::double" for k in range(1, 5))}) as features
+from s"""

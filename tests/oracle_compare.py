@@ -25,6 +25,10 @@ def duck_connection(base_dir: str):
 def _normalise(df: pd.DataFrame) -> pd.DataFrame:
     out = df.copy()
     for c in out.columns:
+        sample = out[c].dropna()
+        if len(sample) and isinstance(sample.iloc[0], (list, tuple, np.ndarray)):
+            out[c] = out[c].map(lambda v: None if v is None else [float(x) for x in v])
+            continue
         if pd.api.types.is_datetime64_any_dtype(out[c]):
             out[c] = pd.to_datetime(out[c]).astype("datetime64[us]")
         elif out[c].dtype == object and len(out[c].dropna()) and hasattr(out[c].dropna().iloc[0], "year") \
@@ -33,6 +37,14 @@ def _normalise(df: pd.DataFrame) -> pd.DataFrame:
     return out
 
 
+def _same(p, q, rtol: float, atol: float) -> bool:
+    if p is None or q is None:
+        return p is None and q is None
+    if isinstance(p, list) and isinstance(q, list):
+        return len(p) == len(q) and bool(np.allclose(np.array(p, float), np.array(q, float), rtol=rtol, atol=atol, equal_nan=True))
+    return p == q
+
+
 def assert_same_rows(actual: pd.DataFrame, expected: pd.DataFrame, keys: list[str], rtol: float = 1e-9,
                      atol: float = 1e-9) -> None:
     """Same columns, same keys, and equal values (numbers within tolerance, NULLs aligned)."""
@@ -51,5 +63,5 @@ def assert_same_rows(actual: pd.DataFrame, expected: pd.DataFrame, keys: list[st
         else:
             xs = x.astype(object).where(x.notna(), None).tolist()
             ys = y.astype(object).where(y.notna(), None).tolist()
-            bad = [i for i, (p, q) in enumerate(zip(xs, ys)) if not (p == q or (p is None and q is None))]
+            bad = [i for i, (p, q) in enumerate(zip(xs, ys)) if not _same(p, q, rtol, atol)]
             assert not bad, f"{c}: {len(bad)} values differ, first {xs[bad[0]]!r} vs {ys[bad[0]]!r}"
