@@ -12,8 +12,8 @@ without an update.  The first observation has a diffuse level, so it pins the
 level and adds no likelihood term; the ARMA part starts from its stationary
 covariance.  The variance is concentrated out, leaving a two-parameter
 likelihood that is maximised by evaluating the filter for a whole grid of
-(phi, theta) candidates at once (NumPy arrays over candidates) and zooming in
-around the best candidate until the step is below 1e-6.
+(phi, theta) candidates at once (NumPy arrays over candidates) and then
+refining the best candidate with damped Newton steps.
 
 Each fit sees one series (one symbol and price column on its hourly grid,
 bounded by the calendar) inside ``applyInPandas``; Spark runs the series in
@@ -98,8 +98,101 @@ def concentrated_loglik(y: np.ndarray, phi: np.ndarray, theta: np.ndarray):
     return ll, sigma2
 
 
-def fit_arima111(y: np.ndarray, coarse: int = 21, fine: int = 9, tol: float = 1e-6):
-    """Maximum-likelihood (phi, theta, sigma2, loglik, n_obs, converged) for one grid series."""
+def _scalar_filter(y: list, phi: float, theta: float, keep_path: bool = False):
+    """The filter of :func:`_filter` for one candidate, on Python floats.
+
+    For a single candidate, plain floats are far faster than NumPy arrays,
+    whose per-call overhead dominates such tiny state updates.
+    """
+    first = next(i for i, v in enumerate(y) if v == v)
+    a0, a1, a2 = y[first], 0.0, 0.0
+    f00 = f01 = f02 = 0.0
+    f11, f12 = (1.0 + 2.0 * phi * theta + theta * theta) / (1.0 - phi * phi), theta
+    th2 = theta * theta
+    f22 = th2
+    ss = logf = 0.0
+    m = 0
+    log = math.log
+    preds = [math.nan] * len(y) if keep_path else None
+    for t in range(first + 1, len(y)):
+        u01 = f01 + phi * f11 + f12
+        u02 = f02 + phi * f12 + f22
+        u11 = phi * f11 + f12
+        u12 = phi * f12 + f22
+        p00 = f00 + phi * f01 + f02 + phi * u01 + u02 + 1.0
+        p01 = phi * f01 + f02 + phi * u11 + u12 + 1.0
+        p11 = phi * u11 + u12 + 1.0
+        n0 = a0 + phi * a1 + a2
+        n1 = phi * a1 + a2
+        if keep_path:
+            preds[t] = n0
+        yt = y[t]
+        if yt == yt:
+            v = yt - n0
+            ss += v * v / p00
+            logf += log(p00)
+            m += 1
+            a0, a1, a2 = yt, n1 + p01 / p00 * v, theta / p00 * v
+            f00 = f01 = f02 = 0.0
+            f11, f12, f22 = p11 - p01 * p01 / p00, theta - p01 * theta / p00, th2 - th2 / p00
+        else:
+            a0, a1, a2 = n0, n1, 0.0
+            f00, f01, f02 = p00, p01, theta
+            f11, f12, f22 = p11, theta, th2
+    return ss, logf, m, (a0, a1, a2), preds
+
+
+def _loglik1(y: list, phi: float, theta: float) -> float:
+    if not (abs(phi) < 1.0 and abs(theta) < 1.0):
+        return -math.inf
+    ss, logf, m, _, _ = _scalar_filter(y, phi, theta)
+    if m == 0 or ss <= 0:
+        return -math.inf
+    return -0.5 * m * (LOG_2PI + 1.0 + math.log(ss / m)) - 0.5 * logf
+
+
+def _newton(y: list, phi: float, theta: float, best: float, h: float = 1e-4, iterations: int = 60):
+    """Climb the concentrated likelihood from (phi, theta) by damped Newton steps."""
+    for _ in range(iterations):
+        fxp, fxm = _loglik1(y, phi + h, theta), _loglik1(y, phi - h, theta)
+        fyp, fym = _loglik1(y, phi, theta + h), _loglik1(y, phi, theta - h)
+        fxy = _loglik1(y, phi + h, theta + h)
+        if not all(math.isfinite(v) for v in (fxp, fxm, fyp, fym, fxy)):
+            h /= 10.0
+            if h < 1e-9:
+                break
+            continue
+        grad = np.array([(fxp - fxm) / (2 * h), (fyp - fym) / (2 * h)])
+        hxx = (fxp - 2 * best + fxm) / (h * h)
+        hyy = (fyp - 2 * best + fym) / (h * h)
+        hxy = (fxy - fxp - fyp + best) / (h * h)
+        H = np.array([[hxx, hxy], [hxy, hyy]])
+        if np.all(np.linalg.eigvalsh(H) < 0):
+            step = -np.linalg.solve(H, grad)
+        else:
+            step = grad / max(np.abs(np.diag(H)).max(), 1.0)
+        moved = False
+        t = 1.0
+        while t > 1e-6:
+            cp = float(np.clip(phi + t * step[0], -BOUND, BOUND))
+            ct = float(np.clip(theta + t * step[1], -BOUND, BOUND))
+            val = _loglik1(y, cp, ct)
+            if val > best:
+                moved = abs(cp - phi) + abs(ct - theta) > 1e-10
+                phi, theta, best = cp, ct, val
+                break
+            t /= 2.0
+        if not moved or np.abs(t * step).max() < 1e-9:
+            break
+    return phi, theta, best
+
+
+def fit_arima111(y: np.ndarray, coarse: int = 21):
+    """Maximum-likelihood (phi, theta, sigma2, loglik, n_obs, converged) for one grid series.
+
+    A vectorised pass scores a coarse grid of candidates; damped Newton steps
+    on the scalar filter then climb from the best one.
+    """
     y = np.asarray(y, dtype=float)
     n_obs = int((~np.isnan(y)).sum())
     if n_obs < 3:
@@ -108,33 +201,24 @@ def fit_arima111(y: np.ndarray, coarse: int = 21, fine: int = 9, tol: float = 1e
     P, T = np.meshgrid(axis, axis, indexing="ij")
     ll, _ = concentrated_loglik(y, P.ravel(), T.ravel())
     best = int(np.argmax(ll))
-    phi, theta, best_ll = P.ravel()[best], T.ravel()[best], ll[best]
-    half = axis[1] - axis[0]                 # search half-width around the incumbent
-    offsets = np.linspace(-1.0, 1.0, fine)
-    while half > tol:
-        cand_p = np.clip(phi + offsets * half, -BOUND, BOUND)
-        cand_t = np.clip(theta + offsets * half, -BOUND, BOUND)
-        P, T = np.meshgrid(np.unique(cand_p), np.unique(cand_t), indexing="ij")
-        ll, _ = concentrated_loglik(y, P.ravel(), T.ravel())
-        i = int(np.argmax(ll))
-        if ll[i] >= best_ll:
-            phi, theta, best_ll = P.ravel()[i], T.ravel()[i], ll[i]
-        half = half / ((fine - 1) / 2.0)
-    final_ll, sigma2 = concentrated_loglik(y, np.array([phi]), np.array([theta]))
-    converged = bool(np.isfinite(final_ll[0]) and abs(phi) < BOUND - 1e-4 and abs(theta) < BOUND - 1e-4)
-    return float(phi), float(theta), float(sigma2[0]), float(final_ll[0]), n_obs, converged
+    ylist = y.tolist()
+    phi, theta = float(P.ravel()[best]), float(T.ravel()[best])
+    phi, theta, best_ll = _newton(ylist, phi, theta, _loglik1(ylist, phi, theta))
+    ss, _, m, _, _ = _scalar_filter(ylist, phi, theta)
+    converged = bool(math.isfinite(best_ll) and abs(phi) < BOUND - 1e-4 and abs(theta) < BOUND - 1e-4)
+    return phi, theta, ss / m, best_ll, n_obs, converged
 
 
 def one_step_predictions(y: np.ndarray, phi: float, theta: float) -> np.ndarray:
     """Predicted level at each grid point from all observations strictly before it."""
-    _, _, _, _, preds = _filter(np.asarray(y, float), np.array(phi), np.array(theta), keep_path=True)
-    return preds
+    *_, preds = _scalar_filter(np.asarray(y, float).tolist(), phi, theta, keep_path=True)
+    return np.asarray(preds, dtype=float)
 
 
 def final_state(y: np.ndarray, phi: float, theta: float):
     """Filtered state (level, w, theta*e) after the last grid point."""
-    _, _, _, (a0, a1, a2), _ = _filter(np.asarray(y, float), np.array([phi]), np.array([theta]))
-    return float(a0[0]), float(a1[0]), float(a2[0])
+    _, _, _, state, _ = _scalar_filter(np.asarray(y, float).tolist(), phi, theta)
+    return tuple(float(v) for v in state)
 
 
 def forecast_from_state(state, phi: float, steps: int) -> np.ndarray:
