@@ -209,3 +209,27 @@ def test_streams_survive_restart(spark):
     assert bars.iloc[1].tick_count == 1
     ind = spark.read.parquet(paths["ind"]).orderBy("ts").toPandas()
     assert len(ind) == 2 and ind["atr14"].tolist() == [0.0, 0.0] and ind["ema20"].isna().all()
+
+
+def test_vendor_csv_download(spark):
+    from barsmith.sources.csv_files import read_daily_quotes_csv, read_vendor_bars_csv
+    from barsmith.sources.daily_quotes import clean_daily_quotes
+    folder = tempfile.mkdtemp(prefix="barsmith-csv-")
+    # made-up download in the vendor layout: preamble, then bars by position
+    with open(os.path.join(folder, "aaa.csv"), "w") as fh:
+        fh.write("Price,Close,High,Low,Open,Volume\nTicker,AAA,AAA,AAA,AAA,AAA\nDatetime,,,,,\n"
+                 "2024-01-02 05:00:00+00:00,101.5,102.0,100.5,101.0,1200\n"
+                 "2024-01-02 06:00:00+00:00,oops,102.5,101.0,101.5,900\n"
+                 "2024-01-02 07:00:00+00:00,102.0,103.0,101.5,102.2,\n")
+    got = read_vendor_bars_csv(spark, folder).orderBy("ts").collect()
+    assert [r.ts.hour for r in got] == [5, 7] and got[0].symbol == "AAA"
+    assert got[0].close == 101.5 and got[1].volume is None
+    quotes = os.path.join(tempfile.mkdtemp(prefix="barsmith-csv-"), "q.csv")
+    # made-up quote export, newest first
+    with open(quotes, "w") as fh:
+        fh.write('Date,Price,Open,High,Low,Vol.,Change %\n01/06/2022,"1,005.00",999.90,"1,006.00",999.00,0.5M,0.51%\n'
+                 '01/05/2022,999.90,"1,010.00","1,011.00",995.00,,-1.00%\n'
+                 '01/04/2022,"1,010.00","1,000.00","1,012.50",998.00,1.5K,1.00%\n')
+    typed = clean_daily_quotes(read_daily_quotes_csv(spark, quotes, "AAA")).orderBy("quote_date").collect()
+    assert [r.vol for r in typed] == [1500.0, 250750.0, 500000.0]
+    assert typed[0].price == 1010.0 and typed[1].price_change_pct == pytest.approx(-1.0)
