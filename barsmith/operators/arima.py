@@ -151,7 +151,7 @@ def _loglik1(y: list, phi: float, theta: float) -> float:
     return -0.5 * m * (LOG_2PI + 1.0 + math.log(ss / m)) - 0.5 * logf
 
 
-def _newton(y: list, phi: float, theta: float, best: float, h: float = 1e-4, iterations: int = 60):
+def _newton(y: list, phi: float, theta: float, best: float, h: float = 1e-4, iterations: int = 40):
     """Climb the concentrated likelihood from (phi, theta) by damped Newton steps."""
     for _ in range(iterations):
         fxp, fxm = _loglik1(y, phi + h, theta), _loglik1(y, phi - h, theta)
@@ -167,10 +167,11 @@ def _newton(y: list, phi: float, theta: float, best: float, h: float = 1e-4, ite
         hyy = (fyp - 2 * best + fym) / (h * h)
         hxy = (fxy - fxp - fyp + best) / (h * h)
         H = np.array([[hxx, hxy], [hxy, hyy]])
-        if np.all(np.linalg.eigvalsh(H) < 0):
-            step = -np.linalg.solve(H, grad)
-        else:
-            step = grad / max(np.abs(np.diag(H)).max(), 1.0)
+        eig = np.linalg.eigvalsh(H)
+        if eig.max() >= 0:
+            # shift towards a negative definite matrix (Levenberg-Marquardt) on flat ridges
+            H = H - (eig.max() + 1e-3 * abs(eig.min()) + 1e-9) * np.eye(2)
+        step = -np.linalg.solve(H, grad)
         moved = False
         t = 1.0
         while t > 1e-6:
@@ -178,7 +179,8 @@ def _newton(y: list, phi: float, theta: float, best: float, h: float = 1e-4, ite
             ct = float(np.clip(theta + t * step[1], -BOUND, BOUND))
             val = _loglik1(y, cp, ct)
             if val > best:
-                moved = abs(cp - phi) + abs(ct - theta) > 1e-10
+                gain = val - best
+                moved = abs(cp - phi) + abs(ct - theta) > 1e-10 and gain > 1e-9 * abs(best)
                 phi, theta, best = cp, ct, val
                 break
             t /= 2.0

@@ -75,45 +75,80 @@ def _binned(X: np.ndarray, edges: list[np.ndarray]) -> np.ndarray:
     return np.column_stack([np.searchsorted(e, X[:, j], side="right") for j, e in enumerate(edges)]).astype(np.int64)
 
 
-def _grow_tree(Xb: np.ndarray, edges, grad: np.ndarray, depth: int, reg_lambda: float, min_child_weight: float):
-    """One tree: (features, thresholds, leaves, leaf index per row)."""
+def _histograms(Xb_off: np.ndarray, grad: np.ndarray, rows, width: int, counts: bool = True):
+    """Gradient (and count) histograms over all (feature, bin) cells for ``rows``."""
+    sub = Xb_off if rows is None else Xb_off[rows]
+    g = grad if rows is None else grad[rows]
+    flat = sub.ravel()
+    g_hist = np.bincount(flat, weights=np.repeat(g, sub.shape[1]), minlength=width)
+    h_hist = np.bincount(flat, minlength=width).astype(float) if counts else None
+    return g_hist, h_hist
+
+
+def _grow_tree(Xb: np.ndarray, Xb_off: np.ndarray, edges, edge_counts: np.ndarray, root_counts: np.ndarray,
+               grad: np.ndarray, depth: int, reg_lambda: float, min_child_weight: float):
+    """One tree: (features, thresholds, leaves, leaf index per row).
+
+    Histograms are built level by level.  The root's bin counts do not change
+    between rounds (squared error has unit hessians) and are passed in; below
+    the root only the smaller child of each split is histogrammed and its
+    sibling is the parent minus that child.
+    """
     n, n_feat = Xb.shape
+    bins = MAX_BINS + 1
+    width = n_feat * bins
     n_inner = 2 ** depth - 1
     feats = np.full(n_inner, -1, dtype=np.int64)
     thr = np.full(n_inner, np.inf)
     node = np.zeros(n, dtype=np.int64)
-    offsets = np.arange(n_feat, dtype=np.int64) * (MAX_BINS + 1)
-    width = n_feat * (MAX_BINS + 1)
+    g_root, _ = _histograms(Xb_off, grad, None, width, counts=False)
+    hists = {0: (g_root.reshape(n_feat, bins), root_counts)}
+    on_edge = np.arange(MAX_BINS)[None, :] < edge_counts[:, None]
     for level in range(depth):
         first = 2 ** level - 1
         count = 2 ** level
-        local = node - first
-        flat = (local[:, None] * width + offsets[None, :] + Xb).ravel()
-        g_hist = np.bincount(flat, weights=np.repeat(grad, n_feat), minlength=count * width).reshape(count, n_feat, MAX_BINS + 1)
-        h_hist = np.bincount(flat, minlength=count * width).reshape(count, n_feat, MAX_BINS + 1).astype(float)
-        g_left = np.cumsum(g_hist, axis=2)[:, :, :-1]
-        h_left = np.cumsum(h_hist, axis=2)[:, :, :-1]
-        g_tot = g_hist.sum(axis=2)[:, :1, None]
-        h_tot = h_hist.sum(axis=2)[:, :1, None]
-        g_right, h_right = g_tot - g_left, h_tot - h_left
-        gain = g_left ** 2 / (h_left + reg_lambda) + g_right ** 2 / (h_right + reg_lambda) - g_tot ** 2 / (h_tot + reg_lambda)
-        valid = (h_left >= min_child_weight) & (h_right >= min_child_weight)
-        # a split must fall on a real bin edge of that feature
-        edge_counts = np.array([len(e) for e in edges])
-        valid &= np.arange(MAX_BINS)[None, None, :] < edge_counts[None, :, None]
-        gain = np.where(valid, gain, -np.inf)
-        flat_gain = gain.reshape(count, -1)
-        best = np.argmax(flat_gain, axis=1)
-        best_gain = flat_gain[np.arange(count), best]
-        bf, bb = best // MAX_BINS, best % MAX_BINS
-        split = best_gain > 1e-12
+        split_bin = np.full(count, bins, dtype=np.int64)
+        left_size = np.zeros(count)
         for i in range(count):
-            if split[i]:
-                feats[first + i] = bf[i]
-                thr[first + i] = edges[bf[i]][bb[i]]
+            g_hist, h_hist = hists[first + i]
+            g_tot, h_tot = g_hist[0].sum(), h_hist[0].sum()
+            if h_tot < 2 * min_child_weight:
+                continue
+            g_left = np.cumsum(g_hist, axis=1)[:, :-1]
+            h_left = np.cumsum(h_hist, axis=1)[:, :-1]
+            g_right, h_right = g_tot - g_left, h_tot - h_left
+            gain = (g_left ** 2 / (h_left + reg_lambda) + g_right ** 2 / (h_right + reg_lambda)
+                    - g_tot ** 2 / (h_tot + reg_lambda))
+            ok = (h_left >= min_child_weight) & (h_right >= min_child_weight) & on_edge
+            gain = np.where(ok, gain, -np.inf)
+            best = int(np.argmax(gain))
+            f, b = divmod(best, MAX_BINS)
+            if gain[f, b] > 1e-12:
+                feats[first + i] = f
+                thr[first + i] = edges[f][b]
+                split_bin[i] = b
+                left_size[i] = h_left[f, b]
+        local = node - first
         f_row = feats[node]
-        right = np.where(f_row >= 0, Xb[np.arange(n), np.maximum(f_row, 0)] > np.where(split[local], bb[local], MAX_BINS + 1), False)
+        right = (f_row >= 0) & (Xb[np.arange(n), np.maximum(f_row, 0)] > split_bin[local])
         node = 2 * node + 1 + right
+        if level + 1 == depth:
+            break
+        nxt = {}
+        for i in range(count):
+            parent = first + i
+            g_hist, h_hist = hists[parent]
+            left, right_child = 2 * parent + 1, 2 * parent + 2
+            if feats[parent] < 0:
+                nxt[left] = (g_hist, h_hist)
+                nxt[right_child] = (np.zeros_like(g_hist), np.zeros_like(h_hist))
+                continue
+            small, big = (left, right_child) if left_size[i] <= h_hist[0].sum() - left_size[i] else (right_child, left)
+            g_s, h_s = _histograms(Xb_off, grad, np.nonzero(node == small)[0], width)
+            g_s, h_s = g_s.reshape(n_feat, bins), h_s.reshape(n_feat, bins)
+            nxt[small] = (g_s, h_s)
+            nxt[big] = (g_hist - g_s, h_hist - h_s)
+        hists = nxt
     leaf = node - n_inner
     n_leaves = 2 ** depth
     g_sum = np.bincount(leaf, weights=grad, minlength=n_leaves)
@@ -133,13 +168,18 @@ def fit_boosted(X: np.ndarray, y: np.ndarray, X_stop: np.ndarray | None = None,
         return model
     edges = _bin_edges(X)
     Xb = _binned(X, edges)
+    Xb_off = Xb + np.arange(X.shape[1], dtype=np.int64)[None, :] * (MAX_BINS + 1)
+    edge_counts = np.array([len(e) for e in edges])
+    root_counts = np.bincount(Xb_off.ravel(), minlength=X.shape[1] * (MAX_BINS + 1)).astype(float)
+    root_counts = root_counts.reshape(X.shape[1], MAX_BINS + 1)
     pred = np.full(len(y), base_score)
     has_stop = X_stop is not None and len(y_stop) > 0
     stop_pred = np.full(len(y_stop), base_score) if has_stop else None
     best, best_round = np.inf, 0
     for r in range(1, rounds + 1):
         grad = pred - y
-        feats, thr, leaves, leaf = _grow_tree(Xb, edges, grad, depth, reg_lambda, min_child_weight)
+        feats, thr, leaves, leaf = _grow_tree(Xb, Xb_off, edges, edge_counts, root_counts, grad, depth,
+                                              reg_lambda, min_child_weight)
         model.features.append(feats)
         model.thresholds.append(thr)
         model.leaves.append(leaves)

@@ -29,3 +29,18 @@ def fresh_columns(df: DataFrame) -> DataFrame:
     ambiguous, and re-aliasing one side gives its columns their own identity.
     """
     return df.select(*[F.col(c).alias(c) for c in df.columns])
+
+
+def spread_groups(df: DataFrame, *keys: str) -> DataFrame:
+    """Hash-partition ``df`` by ``keys`` ahead of a compute-heavy grouped kernel.
+
+    The rows feeding a model fit are few but each group costs seconds of CPU.
+    Left to itself, adaptive execution would merge such a small shuffle into
+    one or two tasks and run the groups one after another.  An explicit
+    partition count (at least four per core) keeps groups on separate tasks,
+    and the following ``groupBy(keys)`` reuses this partitioning without
+    another shuffle.
+    """
+    spark = df.sparkSession
+    n = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 4 * spark.sparkContext.defaultParallelism)
+    return df.repartition(n, *keys)

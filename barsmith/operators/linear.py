@@ -14,6 +14,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barsmith.operators.joins import spread_groups
+
 
 def _key_schema(df: DataFrame, keys) -> str:
     types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
@@ -34,7 +36,7 @@ def fit_least_squares(design: DataFrame, keys=("symbol",), features: str = "feat
         return pd.DataFrame([row], columns=key_list + ["n_rows", "coefficients", "rmse"])
 
     schema = _key_schema(design, key_list) + ", n_rows bigint, coefficients array<double>, rmse double"
-    return design.select(*keys, features, label).groupBy(*keys).applyInPandas(kernel, schema)
+    return spread_groups(design.select(*keys, features, label), *keys).groupBy(*keys).applyInPandas(kernel, schema)
 
 
 def dot(a, b) -> Column:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from barsmith.operators import arima as model
 from barsmith.operators.grids import hourly_grid, interpolate_time
+from barsmith.operators.joins import spread_groups
 from barsmith.plans.common import clean_bars
 
 TARGETS = ["high", "low"]
@@ -41,7 +42,7 @@ def _fit_rows(pdf: pd.DataFrame) -> pd.DataFrame:
 
 def fit_grids(grids: DataFrame) -> DataFrame:
     """Maximum-likelihood ARIMA(1,1,1) per (symbol, target)."""
-    return grids.groupBy("symbol", "target").applyInPandas(_fit_rows, FIT_SCHEMA)
+    return spread_groups(grids, "symbol", "target").groupBy("symbol", "target").applyInPandas(_fit_rows, FIT_SCHEMA)
 
 
 def arima_fit(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -68,7 +69,7 @@ def arima_in_sample_residuals(spark: SparkSession, base_dir: str) -> DataFrame:
     """In-sample one-step predictions and residuals of each fitted high and low model."""
     grids = target_grids(clean_bars(spark, base_dir))
     schema = "symbol string, target string, ts timestamp_ntz, actual double, predicted double, residual double"
-    return grids.groupBy("symbol", "target").applyInPandas(_residual_rows, schema)
+    return spread_groups(grids, "symbol", "target").groupBy("symbol", "target").applyInPandas(_residual_rows, schema)
 
 
 FORECAST_STEPS = 25
@@ -90,7 +91,7 @@ def _forecast_rows(pdf: pd.DataFrame) -> pd.DataFrame:
 
 def arima_forecasts(bars: DataFrame) -> DataFrame:
     schema = "symbol string, target string, step int, ts timestamp_ntz, forecast double"
-    return target_grids(bars).groupBy("symbol", "target").applyInPandas(_forecast_rows, schema)
+    return spread_groups(target_grids(bars), "symbol", "target").groupBy("symbol", "target").applyInPandas(_forecast_rows, schema)
 
 
 def arima_multi_step_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -130,5 +131,5 @@ def arima_rolling_origin_backtest(spark: SparkSession, base_dir: str) -> DataFra
     grid = hourly_grid(clean_bars(spark, base_dir), ["close"])
     filled = interpolate_time(grid, "close", "close_filled")
     schema = "symbol string, target string, origin_ts timestamp_ntz, actual double, forecast double, fitted boolean"
-    return (filled.select("symbol", "ts", "close", "close_filled")
+    return (spread_groups(filled.select("symbol", "ts", "close", "close_filled"), "symbol")
             .groupBy("symbol").applyInPandas(_rolling_rows, schema))

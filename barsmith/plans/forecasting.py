@@ -16,7 +16,7 @@ from barsmith.operators.boosting import BoostedTrees
 from barsmith.operators.forecasting import (CLOSE_ROW, boosted_gap_cv, close_rollout, embed_matrix,
                                             least_squares_gap_cv, split_embed_fit, volume_rollout)
 from barsmith.operators.grids import horizon_steps, interpolate_time
-from barsmith.operators.joins import fresh_columns
+from barsmith.operators.joins import fresh_columns, spread_groups
 from barsmith.operators.indicators import INDICATOR_COLUMNS, IndicatorState, indicator_frame
 from barsmith.operators.linear import fit_least_squares, predict_linear
 from barsmith.operators.plugin import LastValueModel
@@ -139,7 +139,7 @@ def boosted_tree_fit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Boosted trees per symbol on three lagged indicator rows, early-stopped on the last fifth."""
     bars = clean_bars(spark, base_dir).select(*OHLCV)
     schema = "symbol string, ts timestamp_ntz, label double, prediction double, rounds_used int"
-    return bars.groupBy("symbol").applyInPandas(_boosted_fit_rows, schema)
+    return spread_groups(bars, "symbol").groupBy("symbol").applyInPandas(_boosted_fit_rows, schema)
 
 
 def _boosted_cv_rows(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -153,7 +153,7 @@ def _boosted_cv_rows(pdf: pd.DataFrame) -> pd.DataFrame:
 def boosted_gap_fold_cv(spark: SparkSession, base_dir: str) -> DataFrame:
     """Boosted close-difference model scored on the 20 gap folds of each symbol."""
     bars = clean_bars(spark, base_dir).select(*OHLCV)
-    return bars.groupBy("symbol").applyInPandas(_boosted_cv_rows, FOLD_SCHEMA)
+    return spread_groups(bars, "symbol").groupBy("symbol").applyInPandas(_boosted_cv_rows, FOLD_SCHEMA)
 
 
 # ----------------------------------------------------------------------------------------
@@ -181,7 +181,7 @@ def _volume_cv_rows(pdf: pd.DataFrame) -> pd.DataFrame:
 def volume_model_gap_fold_cv(spark: SparkSession, base_dir: str) -> DataFrame:
     """Least-squares volume model (25 lagged rows of volume and calendar inputs) on the 20 gap folds."""
     feats = volume_features(clean_volume(clean_bars(spark, base_dir)))
-    return feats.groupBy("symbol").applyInPandas(_volume_cv_rows, FOLD_SCHEMA)
+    return spread_groups(feats, "symbol").groupBy("symbol").applyInPandas(_volume_cv_rows, FOLD_SCHEMA)
 
 
 def future_calendar(horizon: DataFrame, ranges: DataFrame) -> DataFrame:
@@ -219,7 +219,8 @@ def volume_forecasts(bars: DataFrame, steps: int = HORIZON) -> DataFrame:
     horizon = horizon_steps(last_bars(bars).select("symbol", "last_ts"), steps)
     future = future_calendar(horizon, ranges)
     schema = "symbol string, step int, ts timestamp_ntz, volume_forecast double"
-    return hist.groupBy("symbol").cogroup(fresh_columns(future).groupBy("symbol")).applyInPandas(_volume_rollout_rows, schema)
+    return (spread_groups(hist, "symbol").groupBy("symbol")
+            .cogroup(spread_groups(fresh_columns(future), "symbol").groupBy("symbol")).applyInPandas(_volume_rollout_rows, schema))
 
 
 def volume_forecast_rollout(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -283,7 +284,8 @@ def close_forecast_rollout(spark: SparkSession, base_dir: str) -> DataFrame:
     bars = clean_bars(spark, base_dir).select(*OHLCV)
     aux = auxiliary_forecasts(bars)
     schema = "symbol string, step int, ts timestamp_ntz, close_forecast double"
-    return bars.groupBy("symbol").cogroup(fresh_columns(aux).groupBy("symbol")).applyInPandas(_close_rollout_rows, schema)
+    return (spread_groups(bars, "symbol").groupBy("symbol")
+            .cogroup(spread_groups(fresh_columns(aux), "symbol").groupBy("symbol")).applyInPandas(_close_rollout_rows, schema))
 
 
 # ----------------------------------------------------------------------------------------
@@ -360,7 +362,8 @@ def train_model_store(bars: DataFrame, store: str) -> DataFrame:
     calendar ranges) and ``summary`` (one row per symbol and model).
     """
     spark = bars.sparkSession
-    arima_rows = target_grids(bars).groupBy("symbol", "target").applyInPandas(_arima_store_rows, ARIMA_STORE_SCHEMA)
+    arima_rows = (spread_groups(target_grids(bars), "symbol", "target").groupBy("symbol", "target")
+                  .applyInPandas(_arima_store_rows, ARIMA_STORE_SCHEMA))
     arima_rows.write.mode("overwrite").parquet(os.path.join(store, "arima"))
     prep = volume_prep(bars)
     prep.write.mode("overwrite").parquet(os.path.join(store, "volume_prep"))
@@ -372,7 +375,7 @@ def train_model_store(bars: DataFrame, store: str) -> DataFrame:
                                       F.lit(None).cast("double").alias("clean_volume"),
                                       F.lit(None).cast("array<double>").alias("features"),
                                       "open", "high", "low", "close", "volume")))
-    boosted = kinds.groupBy("symbol").applyInPandas(_boosted_store_rows, BOOSTED_STORE_SCHEMA)
+    boosted = spread_groups(kinds, "symbol").groupBy("symbol").applyInPandas(_boosted_store_rows, BOOSTED_STORE_SCHEMA)
     boosted.write.mode("overwrite").parquet(os.path.join(store, "boosted"))
     arima_saved = spark.read.parquet(os.path.join(store, "arima"))
     boosted_saved = spark.read.parquet(os.path.join(store, "boosted"))
@@ -465,7 +468,7 @@ def serve_requests(spark: SparkSession, bars: DataFrame, requests: DataFrame, st
                             *[F.lit(None).cast("double").alias(c) for c in ("open", "high", "low", "close", "volume")])
             .unionByName(bars.select("symbol", "ts", F.lit("bar").alias("kind"), F.lit(None).cast("double").alias("clean_volume"),
                                      F.lit(None).cast("array<double>").alias("features"), "open", "high", "low", "close", "volume")))
-    paths = hist.groupBy("symbol").cogroup(fresh_columns(plan).groupBy("symbol")).applyInPandas(
+    paths = spread_groups(hist, "symbol").groupBy("symbol").cogroup(spread_groups(fresh_columns(plan), "symbol").groupBy("symbol")).applyInPandas(
         _serve_rows, "symbol string, step int, close_forecast double")
     return (horizons.join(paths, ["symbol", "step"], "left")
             .select("request_id", "symbol", "step", "ts", F.col("close_forecast").alias("forecast")))
