@@ -33,10 +33,16 @@ def parse_vendor_rows(raw: DataFrame) -> DataFrame:
 
 
 def earliest_batch(parsed: DataFrame) -> DataFrame:
-    """One row per (symbol, ts): the values of the smallest ``batch_id``."""
-    kept = F.min(F.struct("batch_id", *PRICE_COLUMNS, "volume")).alias("kept")
-    return (parsed.groupBy("symbol", "ts").agg(kept)
-            .select("symbol", "ts", *[F.col(f"kept.{c}").alias(c) for c in PRICE_COLUMNS + ["volume", "batch_id"]]))
+    """One row per (symbol, ts): the values of the smallest ``batch_id``.
+
+    Each value is taken with ``min_by(value, batch_id)``; rows sharing a
+    batch_id for one (symbol, ts) are copies, so the values come from one row.
+    All buffers are fixed-width, so Spark runs a hash aggregate with a
+    map-side combine instead of sorting the raw rows.
+    """
+    values = PRICE_COLUMNS + ["volume"]
+    return parsed.groupBy("symbol", "ts").agg(
+        *[F.min_by(c, "batch_id").alias(c) for c in values], F.min("batch_id").alias("batch_id"))
 
 
 def drop_incomplete(bars: DataFrame, subset=PRICE_COLUMNS) -> DataFrame:
