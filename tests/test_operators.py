@@ -233,3 +233,18 @@ def test_vendor_csv_download(spark):
     typed = clean_daily_quotes(read_daily_quotes_csv(spark, quotes, "AAA")).orderBy("quote_date").collect()
     assert [r.vol for r in typed] == [1500.0, 250750.0, 500000.0]
     assert typed[0].price == 1010.0 and typed[1].price_change_pct == pytest.approx(-1.0)
+
+
+def test_merge_and_export_reruns(spark, data_dir):
+    from barsmith.plans.bars import bars_csv_export, bars_incremental_merge
+    from barsmith.session import output_path, read_table
+    from barsmith.sources.vendor_bars import merge_new_batches
+    tiny = os.path.join(data_dir, "sf0.001")
+    merged = bars_incremental_merge(spark, tiny)
+    before = merged.count()
+    raw = read_table(spark, tiny, "vendor_bars")
+    late = raw.filter(F.col("fetched_at") >= F.lit(dt.datetime(2025, 1, 8)))
+    assert merge_new_batches(spark, output_path(spark, "bars_merged", tiny), late) == 0
+    assert spark.read.parquet(output_path(spark, "bars_merged", tiny)).count() == before
+    first = bars_csv_export(spark, tiny).count()
+    assert bars_csv_export(spark, tiny).count() == first
