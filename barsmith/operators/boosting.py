@@ -35,22 +35,36 @@ class BoostedTrees:
     history: list = field(default_factory=list)
 
     def predict(self, X: np.ndarray, rounds: int | None = None) -> np.ndarray:
+        """Predictions for the rows of ``X`` (or one feature vector).
+
+        All trees are walked together: per depth level one gather of split
+        features and thresholds across (rows, trees), so a recursive rollout
+        pays a few array operations per step rather than a loop over trees.
+        """
         X = np.asarray(X, dtype=float)
         if X.ndim == 1:
             X = X[None, :]
+        n_trees = len(self.leaves) if rounds is None else min(rounds, len(self.leaves))
         out = np.full(X.shape[0], self.base_score, dtype=float)
-        n_trees = len(self.leaves) if rounds is None else rounds
-        rows = np.arange(X.shape[0])
-        for t in range(n_trees):
-            node = np.zeros(X.shape[0], dtype=np.int64)
-            feats, thr = self.features[t], self.thresholds[t]
-            for _ in range(self.depth):
-                f = feats[node]
-                go_right = X[rows, np.maximum(f, 0)] >= thr[node]
-                go_right &= f >= 0
-                node = 2 * node + 1 + go_right
-            out += self.learning_rate * np.asarray(self.leaves[t])[node - (2 ** self.depth - 1)]
-        return out
+        if n_trees == 0:
+            return out
+        feats, thr, leaves = self._stacked(n_trees)            # (trees, nodes) and (trees, leaves)
+        tree = np.arange(n_trees)[None, :]
+        rows = np.arange(X.shape[0])[:, None]
+        node = np.zeros((X.shape[0], n_trees), dtype=np.int64)
+        for _ in range(self.depth):
+            f = feats[tree, node]
+            go_right = (X[rows, np.maximum(f, 0)] >= thr[tree, node]) & (f >= 0)
+            node = 2 * node + 1 + go_right
+        return out + self.learning_rate * leaves[tree, node - (2 ** self.depth - 1)].sum(axis=1)
+
+    def _stacked(self, n_trees: int):
+        cache = getattr(self, "_cache", None)
+        if cache is None or cache[0] != (n_trees, len(self.leaves)):
+            cache = ((n_trees, len(self.leaves)), np.stack(self.features[:n_trees]),
+                     np.stack(self.thresholds[:n_trees]), np.stack(self.leaves[:n_trees]))
+            self._cache = cache
+        return cache[1], cache[2], cache[3]
 
     def to_record(self) -> dict:
         return {"base_score": self.base_score, "learning_rate": self.learning_rate, "depth": self.depth,

@@ -45,20 +45,29 @@ _SHIP_LOCK = threading.Lock()
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by the Python workers of ``spark``'s executors.
 
-    The package is zipped once per application on the driver and handed to
-    ``SparkContext.addPyFile``, which serves it to every executor.
+    The package is zipped once per application and handed to
+    ``SparkContext.addPyFile``, which serves it from the driver to every
+    executor.  The archive goes under the shared work folder when that is a
+    plain file system path; otherwise (remote storage) it is a driver-side file
+    that only the driver's file server reads.
     """
     sc = spark.sparkContext
     with _SHIP_LOCK:
         if sc.applicationId in _SHIPPED:
             return
         pkg_dir = os.path.dirname(os.path.abspath(__file__))
-        archive = os.path.join(tempfile.mkdtemp(prefix="barsmith-pyfiles-"), "barsmith.zip")
+        root = work_root(spark)
+        if "://" in root:
+            folder = tempfile.mkdtemp(prefix="barsmith-pyfiles-")
+        else:
+            folder = os.path.join(root, "barsmith-pyfiles", sc.applicationId)
+            os.makedirs(folder, exist_ok=True)
+        archive = os.path.join(folder, "barsmith.zip")
         with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
-            for folder, _, files in os.walk(pkg_dir):
+            for base, _, files in os.walk(pkg_dir):
                 for f in files:
                     if f.endswith((".py", ".sql")):
-                        full = os.path.join(folder, f)
+                        full = os.path.join(base, f)
                         zf.write(full, os.path.join("barsmith", os.path.relpath(full, pkg_dir)))
         sc.addPyFile(archive)
         _SHIPPED.add(sc.applicationId)
