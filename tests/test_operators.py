@@ -248,3 +248,47 @@ def test_merge_and_export_reruns(spark, data_dir):
     assert spark.read.parquet(output_path(spark, "bars_merged", tiny)).count() == before
     first = bars_csv_export(spark, tiny).count()
     assert bars_csv_export(spark, tiny).count() == first
+
+
+def test_model_store_round_trip(spark, data_dir):
+    import uuid
+    from barsmith.plans.common import OHLCV, clean_bars
+    from barsmith.plans.forecasting import serve_requests, train_model_store
+    from barsmith.session import read_table, work_root
+    tiny = os.path.join(data_dir, "sf0.001")
+    bars = clean_bars(spark, tiny).select(*OHLCV)
+    store = os.path.join(work_root(spark), "test-store-" + uuid.uuid4().hex)
+    summary = train_model_store(bars, store).toPandas()
+    assert set(summary["model"]) <= {"high", "low", "volume", "close"}
+    assert set(summary["model"]) >= {"high", "low"}
+    requests = read_table(spark, tiny, "forecast_requests")
+    first = serve_requests(spark, bars, requests, store).toPandas().sort_values(["request_id", "step"]).reset_index(drop=True)
+    again = serve_requests(spark, bars, requests, store).toPandas().sort_values(["request_id", "step"]).reset_index(drop=True)
+    pd.testing.assert_frame_equal(first, again)
+    assert len(first) > 0
+
+
+def test_decimal_parser_matches_reference(spark):
+    import re
+    from hypothesis import given, settings, strategies as st
+
+    pattern = re.compile(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$")
+
+    def reference(text):
+        if text is None:
+            return None
+        t = re.sub(r"^\s+|\s+$", "", text)
+        return float(t) if pattern.match(t) else None
+
+    alphabet = st.sampled_from(list("0123456789.+- eE,nNaA#/\t"))
+    samples = []
+
+    @settings(max_examples=300, deadline=None)
+    @given(st.one_of(st.none(), st.text(alphabet, max_size=8)))
+    def collect(text):
+        samples.append(text)
+
+    collect()
+    df = spark.createDataFrame([(s,) for s in samples], "s string")
+    got = [r[0] for r in df.select(parse_decimal_text("s")).collect()]
+    assert got == [reference(s) for s in samples]
