@@ -292,3 +292,30 @@ def test_decimal_parser_matches_reference(spark):
     df = spark.createDataFrame([(s,) for s in samples], "s string")
     got = [r[0] for r in df.select(parse_decimal_text("s")).collect()]
     assert got == [reference(s) for s in samples]
+
+
+@pytest.mark.parametrize("block_hours", [24 * 7, 24 * 90])
+def test_blocked_indicators_equal_grouped_kernel(spark, sf001, block_hours):
+    from barsmith.operators.scan import blocked_indicators
+    from barsmith.plans.common import OHLCV, clean_bars
+    bars = clean_bars(spark, sf001).select(*OHLCV)
+    a = add_indicators(bars).toPandas().sort_values(["symbol", "ts"]).reset_index(drop=True)
+    b = blocked_indicators(bars, block_hours=block_hours).toPandas().sort_values(["symbol", "ts"]).reset_index(drop=True)
+    assert list(a.columns) == list(b.columns) and len(a) == len(b)
+    for c in INDICATOR_COLUMNS:
+        np.testing.assert_allclose(b[c].to_numpy(float), a[c].to_numpy(float), rtol=1e-9, atol=1e-9, equal_nan=True)
+
+
+def test_blocked_indicators_short_series(spark):
+    from barsmith.operators.scan import blocked_indicators
+    rng = np.random.default_rng(5)
+    frames = []
+    for sym, n in (("AAA", 40), ("BBB", 10), ("CCC", 1)):
+        c = 50 + np.cumsum(rng.normal(size=n))
+        frames.append(pd.DataFrame({"symbol": sym, "ts": hours(n), "open": c, "high": c + 1, "low": c - 1,
+                                    "close": c, "volume": 1.0}))
+    bars = spark.createDataFrame(pd.concat(frames))
+    a = add_indicators(bars).toPandas().sort_values(["symbol", "ts"]).reset_index(drop=True)
+    b = blocked_indicators(bars, block_hours=5).toPandas().sort_values(["symbol", "ts"]).reset_index(drop=True)
+    for c in INDICATOR_COLUMNS:
+        np.testing.assert_allclose(b[c].to_numpy(float), a[c].to_numpy(float), rtol=1e-9, atol=1e-9, equal_nan=True)
