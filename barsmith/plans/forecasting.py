@@ -293,6 +293,12 @@ def close_forecast_rollout(spark: SparkSession, base_dir: str) -> DataFrame:
 # ----------------------------------------------------------------------------------------
 
 STORE_TABLES = ["arima", "boosted", "volume_prep", "summary"]
+# Layout version of the model store; a new layout gets a new folder instead of misreading an old one.
+STORE_VERSION = 1
+
+
+def store_path(spark: SparkSession, base_dir: str) -> str:
+    return output_path(spark, f"model_store_v{STORE_VERSION}", base_dir)
 ARIMA_STORE_SCHEMA = ("symbol string, target string, n_obs bigint, phi double, theta double, sigma2 double, "
                       "a0 double, a1 double, a2 double, last_grid_ts timestamp_ntz, in_sample_mse double")
 BOOSTED_STORE_SCHEMA = ("symbol string, model string, n_train bigint, validation_mse double, base_score double, "
@@ -389,7 +395,7 @@ def train_model_store(bars: DataFrame, store: str) -> DataFrame:
 def forecast_model_training(spark: SparkSession, base_dir: str) -> DataFrame:
     """Train ARIMA high/low, boosted volume and boosted close models per symbol and save the store."""
     bars = clean_bars(spark, base_dir).select(*OHLCV)
-    return train_model_store(bars, output_path(spark, "model_store", base_dir))
+    return train_model_store(bars, store_path(spark, base_dir))
 
 
 def store_exists(spark: SparkSession, store: str) -> bool:
@@ -490,7 +496,7 @@ def forecast_request_serving(spark: SparkSession, base_dir: str) -> DataFrame:
     exist.  Rejected requests are written with their reason.
     """
     bars = clean_bars(spark, base_dir).select(*OHLCV)
-    store = output_path(spark, "model_store", base_dir)
+    store = store_path(spark, base_dir)
     if not store_exists(spark, store):
         train_model_store(bars, store)
     validated = validated_requests(spark, base_dir)

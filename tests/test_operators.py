@@ -268,13 +268,13 @@ def test_model_store_round_trip(spark, data_dir):
     assert len(first) > 0
 
 
-def test_decimal_parser_matches_reference(spark):
+def test_decimal_parser_matches_python_rule(spark):
     import re
     from hypothesis import given, settings, strategies as st
 
     pattern = re.compile(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$")
 
-    def reference(text):
+    def python_rule(text):
         if text is None:
             return None
         t = re.sub(r"^\s+|\s+$", "", text)
@@ -291,7 +291,7 @@ def test_decimal_parser_matches_reference(spark):
     collect()
     df = spark.createDataFrame([(s,) for s in samples], "s string")
     got = [r[0] for r in df.select(parse_decimal_text("s")).collect()]
-    assert got == [reference(s) for s in samples]
+    assert got == [python_rule(s) for s in samples]
 
 
 @pytest.mark.parametrize("block_hours", [24 * 7, 24 * 90])
