@@ -120,3 +120,32 @@ INDICATORS_SQL = f"with recursive {_indicator_cte()} select * from ind"
 CARRY_FORWARD_SQL = f"""with recursive {_indicator_cte()}
 select symbol, ts, lag(close) over w as open_carried, {", ".join(f"lag({c}) over w as prev_{c}" for c in INDICATOR_COLUMNS)}
 from ind window w as (partition by symbol order by ts)"""
+
+_MODEL_ROWS = f"""{_indicator_cte()},
+diffs as (select symbol, ts, close, close - lag(close) over (partition by symbol order by ts) as close_diff,
+                 high, low, open, volume, {", ".join(INDICATOR_COLUMNS)} from ind),
+kept as (select * from diffs where {" and ".join(f"{c} is not null" for c in CLOSE_MODEL_COLUMNS)})"""
+
+
+def _lagged(k: int, col: str) -> str:
+    return col if k == 0 else f"lag({col}, {k}) over w"
+
+
+TABULAR_EMBEDDING_SQL = f"""with recursive {_MODEL_ROWS},
+e as (select symbol, ts, close_diff as label,
+             list_value({", ".join(_lagged(k, c) for k in range(25, 0, -1) for c in CLOSE_MODEL_COLUMNS)},
+                        {", ".join(CLOSE_MODEL_COLUMNS[1:])}, 1.0) as features,
+             row_number() over w as rn
+      from kept window w as (partition by symbol order by ts))
+select symbol, ts, features, label from e where rn > 25"""
+
+_NEXT_INPUTS = ", ".join("close" if c == "open" else c for c in CLOSE_MODEL_COLUMNS[1:])
+
+SCORING_FRAME_SQL = f"""with recursive {_MODEL_ROWS},
+e as (select symbol, ts,
+             list_value({", ".join(_lagged(k, c) for k in range(24, -1, -1) for c in CLOSE_MODEL_COLUMNS)},
+                        {_NEXT_INPUTS}, 1.0) as features,
+             row_number() over (partition by symbol order by ts desc) as back,
+             count(*) over (partition by symbol) as n
+      from kept window w as (partition by symbol order by ts))
+select symbol, ts + INTERVAL 1 HOUR as ts, features from e where back = 1 and n >= 25"""
