@@ -535,3 +535,39 @@ from l, range(0, 25) r(s)"""
 
 
 ALIGNED_SQL = _aligned_sql()
+
+
+class Forecaster:
+    """Train, save, load and forecast with the four per-symbol models.
+
+    ``Forecaster.train(bars, store)`` fits and saves every symbol's models;
+    ``Forecaster(spark, store)`` loads a saved store.  ``create_forecast``
+    answers "value units ahead" for every symbol (or the given ones) from the
+    loaded models, as one distributed job.
+    """
+
+    def __init__(self, spark: SparkSession, store: str):
+        if not store_exists(spark, store):
+            raise FileNotFoundError(f"no model store at {store}")
+        self.spark = spark
+        self.store = store
+
+    @classmethod
+    def train(cls, bars: DataFrame, store: str) -> "Forecaster":
+        train_model_store(bars.select(*OHLCV), store)
+        return cls(bars.sparkSession, store)
+
+    def summary(self) -> DataFrame:
+        return self.spark.read.parquet(os.path.join(self.store, "summary"))
+
+    def create_forecast(self, bars: DataFrame, value: int, unit: str = "h", symbols: list[str] | None = None) -> DataFrame:
+        """Close forecasts ``symbol, step, ts, forecast`` for ``value`` hours or days after each last bar."""
+        bars = bars.select(*OHLCV)
+        names = bars.select("symbol").distinct()
+        if symbols is not None:
+            names = names.filter(F.col("symbol").isin(list(symbols)))
+        requests = names.select(F.xxhash64("symbol").alias("request_id"), "symbol",
+                                F.current_timestamp().cast("timestamp_ntz").alias("requested_at"),
+                                F.lit(value).cast("int").alias("horizon_value"), F.lit(unit).alias("horizon_unit"))
+        served = serve_requests(self.spark, bars, requests, self.store)
+        return served.select("symbol", "step", "ts", "forecast")

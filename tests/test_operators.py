@@ -319,3 +319,23 @@ def test_blocked_indicators_short_series(spark):
     b = blocked_indicators(bars, block_hours=5).toPandas().sort_values(["symbol", "ts"]).reset_index(drop=True)
     for c in INDICATOR_COLUMNS:
         np.testing.assert_allclose(b[c].to_numpy(float), a[c].to_numpy(float), rtol=1e-9, atol=1e-9, equal_nan=True)
+
+
+def test_forecaster_facade(spark, data_dir):
+    import uuid
+    from barsmith.plans.common import clean_bars
+    from barsmith.plans.forecasting import Forecaster
+    from barsmith.session import work_root
+    tiny = os.path.join(data_dir, "sf0.001")
+    bars = clean_bars(spark, tiny)
+    store = os.path.join(work_root(spark), "test-facade-" + uuid.uuid4().hex)
+    with pytest.raises(FileNotFoundError):
+        Forecaster(spark, store)
+    Forecaster.train(bars, store)
+    loaded = Forecaster(spark, store)
+    out = loaded.create_forecast(bars, 1, "d").toPandas()
+    per_symbol = out.groupby("symbol").size()
+    assert len(per_symbol) > 0 and (per_symbol == 25).all()
+    again = Forecaster(spark, store).create_forecast(bars, 1, "d").toPandas()
+    key = ["symbol", "step"]
+    pd.testing.assert_frame_equal(out.sort_values(key).reset_index(drop=True), again.sort_values(key).reset_index(drop=True))
