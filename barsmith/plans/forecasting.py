@@ -12,19 +12,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barsmith.operators import arima as arima_model
-from barsmith.operators.boosting import BoostedTrees
-from barsmith.operators.forecasting import (CLOSE_ROW, boosted_gap_cv, close_rollout, embed_matrix,
-                                            least_squares_gap_cv, split_embed_fit, volume_rollout)
+from barsmith.operators.boosting import BoostedTrees, fit_boosted
+from barsmith.operators.forecasting import (CLOSE_ROW, close_rollout, embed_matrix, least_squares_gap_cv, scores,
+                                            split_embed_fit, volume_rollout)
 from barsmith.operators.grids import horizon_steps, interpolate_time
 from barsmith.operators.joins import fresh_columns, spread_groups
 from barsmith.operators.indicators import INDICATOR_COLUMNS, IndicatorState, indicator_frame
 from barsmith.operators.linear import fit_least_squares, predict_linear
 from barsmith.operators.plugin import LastValueModel
 from barsmith.operators.requests import request_horizons, validate_requests
+from barsmith.operators.windows import ordered
 from barsmith.plans.arima import arima_forecasts, target_grids
 from barsmith.plans.bars import clean_bars_cte
 from barsmith.plans.common import OHLCV, clean_bars, indicator_bars
-from barsmith.plans.indicators import close_design
+from barsmith.plans.indicators import close_design, close_model_rows
 from barsmith.plans.volume import (SCALED_VOLUME_FEATURES, VOLUME_FEATURE_NAMES, calendar_inputs, calendar_ranges,
                                    clean_volume, iqr_fences, scale_with_ranges, volume_features)
 from barsmith.session import output_path, read_table
@@ -142,18 +143,41 @@ def boosted_tree_fit(spark: SparkSession, base_dir: str) -> DataFrame:
     return spread_groups(bars, "symbol").groupBy("symbol").applyInPandas(_boosted_fit_rows, schema)
 
 
-def _boosted_cv_rows(pdf: pd.DataFrame) -> pd.DataFrame:
-    rows = close_rows(pdf.sort_values("ts", kind="stable").reset_index(drop=True), lag_indicators=False)
-    X, y = embed_matrix(rows[CLOSE_ROW].to_numpy(dtype=float), 0, 3)
-    out = pd.DataFrame(boosted_gap_cv(X, y, **BOOST), columns=["fold", "n_test", "mse", "mae", "mape", "r2"])
-    out.insert(0, "symbol", pdf["symbol"].iloc[0])
-    return out
+CV_FOLDS, CV_TEST, CV_GAP, CV_LAG = 20, 240, 24, 3
+
+
+def _boosted_fold_rows(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Kernel: one symbol and fold -- the model rows feeding that fold's embedded rows."""
+    pdf = pdf.sort_values("ts", kind="stable")
+    fold, m = int(pdf["fold"].iloc[0]), int(pdf["_m"].iloc[0])
+    X, y = embed_matrix(pdf[CLOSE_ROW].to_numpy(dtype=float), 0, CV_LAG)
+    test_start = m - (CV_FOLDS - fold) * CV_TEST
+    train_end = test_start - CV_GAP
+    cut = int(np.floor(0.8 * train_end))
+    model = fit_boosted(X[:cut], y[:cut], X[cut:train_end], y[cut:train_end], **BOOST)
+    sc = scores(y[test_start:test_start + CV_TEST], model.predict(X[test_start:test_start + CV_TEST]))
+    return pd.DataFrame([{"symbol": pdf["symbol"].iloc[0], "fold": fold, "n_test": CV_TEST, **sc}],
+                        columns=["symbol", "fold", "n_test", "mse", "mae", "mape", "r2"])
 
 
 def boosted_gap_fold_cv(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Boosted close-difference model scored on the 20 gap folds of each symbol."""
-    bars = clean_bars(spark, base_dir).select(*OHLCV)
-    return spread_groups(bars, "symbol").groupBy("symbol").applyInPandas(_boosted_cv_rows, FOLD_SCHEMA)
+    """Boosted close-difference model scored on the 20 gap folds of each symbol.
+
+    Every fold is its own task: a model row (CLOSE_ROW values, narrow) is
+    generated into each fold whose embedded rows it feeds -- fold j needs the
+    rows up to its test block's end -- and the 44-wide design is built inside
+    the task.  A symbol's 20 fits thus run in parallel.
+    """
+    rows = close_model_rows(indicator_bars(spark, base_dir)).select("symbol", "ts", *CLOSE_ROW)
+    counts = rows.groupBy("symbol").agg(F.count("*").alias("_n"))
+    pos = (rows.withColumn("_i", F.row_number().over(ordered()) - 1).join(counts, "symbol")
+           .withColumn("_m", F.col("_n") - CV_LAG).filter(F.col("_m") >= CV_FOLDS * CV_TEST + CV_GAP + 1))
+    need = (F.col("_m") + CV_LAG - F.col("_i")) / F.lit(float(CV_TEST))
+    first = F.greatest(F.lit(0), F.lit(CV_FOLDS) - F.ceil(need)).cast("int")
+    folds = pos.select("symbol", "ts", *CLOSE_ROW, "_m",
+                       F.explode(F.sequence(first, F.lit(CV_FOLDS - 1))).alias("fold"))
+    return (spread_groups(folds, "symbol", "fold").groupBy("symbol", "fold")
+            .applyInPandas(_boosted_fold_rows, FOLD_SCHEMA))
 
 
 # ----------------------------------------------------------------------------------------

@@ -339,3 +339,20 @@ def test_forecaster_facade(spark, data_dir):
     again = Forecaster(spark, store).create_forecast(bars, 1, "d").toPandas()
     key = ["symbol", "step"]
     pd.testing.assert_frame_equal(out.sort_values(key).reset_index(drop=True), again.sort_values(key).reset_index(drop=True))
+
+
+def test_fold_parallel_boosted_cv_equals_per_symbol_loop(spark, sf001):
+    from barsmith.operators.forecasting import CLOSE_ROW, boosted_gap_cv, embed_matrix
+    from barsmith.plans.common import OHLCV, clean_bars
+    from barsmith.plans.forecasting import BOOST, boosted_gap_fold_cv, close_rows
+    got = boosted_gap_fold_cv(spark, sf001).toPandas().sort_values(["symbol", "fold"]).reset_index(drop=True)
+    bars = clean_bars(spark, sf001).select(*OHLCV).toPandas()
+    expected = []
+    for sym, g in bars.groupby("symbol"):
+        rows = close_rows(g.sort_values("ts").reset_index(drop=True), lag_indicators=False)
+        X, y = embed_matrix(rows[CLOSE_ROW].to_numpy(float), 0, 3)
+        expected += [{"symbol": sym, **r} for r in boosted_gap_cv(X, y, **BOOST)]
+    expected = pd.DataFrame(expected, columns=got.columns).sort_values(["symbol", "fold"]).reset_index(drop=True)
+    assert len(got) == len(expected) > 0
+    np.testing.assert_allclose(got[["mse", "mae", "mape", "r2"]].to_numpy(float),
+                               expected[["mse", "mae", "mape", "r2"]].to_numpy(float), rtol=1e-6)
