@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from barsmith.operators import arima as model
 from barsmith.operators.grids import hourly_grid, interpolate_time
 from barsmith.operators.joins import spread_groups
+from barsmith.plans.bars import score_forecast
 from barsmith.plans.common import clean_bars
 
 TARGETS = ["high", "low"]
@@ -133,3 +134,14 @@ def arima_rolling_origin_backtest(spark: SparkSession, base_dir: str) -> DataFra
     schema = "symbol string, target string, origin_ts timestamp_ntz, actual double, forecast double, fitted boolean"
     return (spread_groups(filled.select("symbol", "ts", "close", "close_filled"), "symbol")
             .groupBy("symbol").applyInPandas(_rolling_rows, schema))
+
+
+def rolling_origin_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """MSE, MAE, MAPE and R^2 of the rolling-origin one-step forecasts per symbol and target.
+
+    Only origins whose refit succeeded and whose close was observed count;
+    ``origins`` is their number.
+    """
+    scored = arima_rolling_origin_backtest(spark, base_dir).filter(F.col("fitted"))
+    out = score_forecast(scored, "actual", "forecast", keys=("symbol", "target"))
+    return out.select("symbol", "target", F.col("n").alias("origins"), "mse", "mae", "mape", "r2")

@@ -207,3 +207,21 @@ def test_boosting_round_trip_through_record():
     model = fit_boosted(X, y, rounds=20)
     again = BoostedTrees.from_record(model.to_record())
     np.testing.assert_array_equal(model.predict(X), again.predict(X))
+
+
+def test_hannan_rissanen_one_step_accuracy_on_held_out_points():
+    rng = np.random.default_rng(12)
+    n = 3000
+    e = rng.normal(size=n)
+    x = np.zeros(n)
+    for t in range(2, n):
+        x[t] = 0.6 * x[t - 1] - 0.2 * x[t - 2] + e[t] + 0.4 * e[t - 1]
+    x += 50.0
+    origins = np.arange(2500, 2900)
+    windows = np.stack([x[o - 240:o] for o in origins])
+    fc, ok = arima.hannan_rissanen_one_step(windows)
+    assert ok.all()
+    err = x[origins] - fc
+    naive = x[origins] - x[origins - 1]
+    assert np.mean(err ** 2) < 1.25                      # innovation variance is 1
+    assert np.mean(err ** 2) < 0.8 * np.mean(naive ** 2)
