@@ -12,8 +12,9 @@ without an update.  The first observation has a diffuse level, so it pins the
 level and adds no likelihood term; the ARMA part starts from its stationary
 covariance.  The variance is concentrated out, leaving a two-parameter
 likelihood that is maximised by evaluating the filter for a whole grid of
-(phi, theta) candidates at once (NumPy arrays over candidates) and then
-refining the best candidate with damped Newton steps.
+(phi, theta) candidates at once (NumPy arrays over candidates, densest along
+the near-cancellation line phi = -theta) and then refining the best
+well-separated candidates with damped Newton steps.
 
 Each fit sees one series (one symbol and price column on its hourly grid,
 bounded by the calendar) inside ``applyInPandas``; Spark runs the series in
@@ -189,23 +190,49 @@ def _newton(y: list, phi: float, theta: float, best: float, h: float = 1e-4, ite
     return phi, theta, best
 
 
-def fit_arima111(y: np.ndarray, coarse: int = 21):
+def _candidates(coarse: int = 21) -> tuple[np.ndarray, np.ndarray]:
+    """Starting points: a regular grid plus a dense band along phi = -theta.
+
+    Near-cancelling AR and MA terms give likelihood ridges close to that
+    line, narrower than the regular grid's spacing.
+    """
+    axis = np.linspace(-0.95, 0.95, coarse)
+    P, T = np.meshgrid(axis, axis, indexing="ij")
+    along = np.linspace(-0.98, 0.98, 99)
+    across = np.linspace(-0.06, 0.06, 7)
+    bp = np.repeat(along, len(across))
+    bt = np.clip(-bp + np.tile(across, len(along)), -0.99, 0.99)
+    return np.concatenate([P.ravel(), bp]), np.concatenate([T.ravel(), bt])
+
+
+def fit_arima111(y: np.ndarray, coarse: int = 21, starts: int = 6):
     """Maximum-likelihood (phi, theta, sigma2, loglik, n_obs, converged) for one grid series.
 
-    A vectorised pass scores a coarse grid of candidates; damped Newton steps
-    on the scalar filter then climb from the best one.
+    A vectorised pass scores the candidate points; damped Newton steps on the
+    scalar filter then climb from the ``starts`` best well-separated ones and
+    the highest summit wins.
     """
     y = np.asarray(y, dtype=float)
     n_obs = int((~np.isnan(y)).sum())
     if n_obs < 3:
         return None
-    axis = np.linspace(-0.95, 0.95, coarse)
-    P, T = np.meshgrid(axis, axis, indexing="ij")
-    ll, _ = concentrated_loglik(y, P.ravel(), T.ravel())
-    best = int(np.argmax(ll))
+    cp, ct = _candidates(coarse)
+    ll, _ = concentrated_loglik(y, cp, ct)
+    order = np.argsort(-ll)
+    chosen: list[int] = []
+    for i in order:
+        if not np.isfinite(ll[i]) or len(chosen) == starts:
+            break
+        if all(abs(cp[i] - cp[j]) + abs(ct[i] - ct[j]) > 0.1 for j in chosen):
+            chosen.append(int(i))
     ylist = y.tolist()
-    phi, theta = float(P.ravel()[best]), float(T.ravel()[best])
-    phi, theta, best_ll = _newton(ylist, phi, theta, _loglik1(ylist, phi, theta))
+    best = (-math.inf, 0.0, 0.0)
+    for i in chosen:
+        phi, theta = float(cp[i]), float(ct[i])
+        phi, theta, value = _newton(ylist, phi, theta, _loglik1(ylist, phi, theta))
+        if value > best[0]:
+            best = (value, phi, theta)
+    best_ll, phi, theta = best
     ss, _, m, _, _ = _scalar_filter(ylist, phi, theta)
     converged = bool(math.isfinite(best_ll) and abs(phi) < BOUND - 1e-4 and abs(theta) < BOUND - 1e-4)
     return phi, theta, ss / m, best_ll, n_obs, converged

@@ -225,3 +225,13 @@ def test_hannan_rissanen_one_step_accuracy_on_held_out_points():
     naive = x[origins] - x[origins - 1]
     assert np.mean(err ** 2) < 1.25                      # innovation variance is 1
     assert np.mean(err ** 2) < 0.8 * np.mean(naive ** 2)
+
+
+def test_arima_finds_global_maximum_near_cancellation():
+    y = _simulate_arima(2500, 0.9, -0.93, 21)
+    phi, theta, sigma2, ll, n_obs, converged = arima.fit_arima111(y)
+    axis = np.linspace(-0.99, 0.99, 67)
+    P, T = np.meshgrid(axis, axis, indexing="ij")
+    grid, _ = arima.concentrated_loglik(y, P.ravel(), T.ravel())
+    assert ll >= grid.max() - 1e-9
+    assert ll == pytest.approx(arima.concentrated_loglik(y, np.array([phi]), np.array([theta]))[0][0], rel=1e-12)
