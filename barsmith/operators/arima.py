@@ -205,7 +205,7 @@ def _candidates(coarse: int = 21) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([P.ravel(), bp]), np.concatenate([T.ravel(), bt])
 
 
-def fit_arima111(y: np.ndarray, coarse: int = 21, starts: int = 6):
+def fit_arima111(y: np.ndarray, coarse: int = 21, starts: int = 8):
     """Maximum-likelihood (phi, theta, sigma2, loglik, n_obs, converged) for one grid series.
 
     A vectorised pass scores the candidate points; damped Newton steps on the
