@@ -52,38 +52,47 @@ def _filter(y: np.ndarray, phi: np.ndarray, theta: np.ndarray, keep_path: bool =
     m = 0
     th2 = theta * theta
     preds = np.full(len(y), np.nan) if keep_path else None
+    zero = np.zeros(k)
+    settled = True        # first covariance row is zero: the last grid point was observed
     for t in range(first + 1, len(y)):
-        # predict
-        u00 = f00 + phi * f01 + f02
-        u01 = f01 + phi * f11 + f12
-        u02 = f02 + phi * f12 + f22
-        u11 = phi * f11 + f12
-        u12 = phi * f12 + f22
-        u10 = phi * f01 + f02
-        p00 = u00 + phi * u01 + u02 + 1.0
-        p01 = u10 + phi * u11 + u12 + 1.0
-        p11 = phi * u11 + u12 + 1.0
         n0 = a0 + phi * a1 + a2
         n1 = phi * a1 + a2
+        if settled:
+            # with f00 = f01 = f02 = 0 the predicted covariance has p00 = p01 = p11
+            p00 = phi * (phi * f11 + f12) + phi * f12 + f22 + 1.0
+            p01 = p11 = p00
+        else:
+            u01 = f01 + phi * f11 + f12
+            u02 = f02 + phi * f12 + f22
+            u11 = phi * f11 + f12
+            u12 = phi * f12 + f22
+            p00 = f00 + phi * f01 + f02 + phi * u01 + u02 + 1.0
+            p01 = phi * f01 + f02 + phi * u11 + u12 + 1.0
+            p11 = phi * u11 + u12 + 1.0
         if keep_path:
             preds[t] = n0[0] if n0.ndim else n0
         if obs[t]:
             v = y[t] - n0
-            F = p00
-            ss += v * v / F
-            logf += np.log(F)
+            ss += v * v / p00
+            logf += np.log(p00)
             m += 1
             a0 = np.full(k, y[t])
-            a1 = n1 + p01 / F * v
-            a2 = theta / F * v
-            f00 = np.zeros(k); f01 = np.zeros(k); f02 = np.zeros(k)
-            f11 = p11 - p01 * p01 / F
-            f12 = theta - p01 * theta / F
-            f22 = th2 - th2 / F
+            a2 = theta / p00 * v
+            if settled:
+                a1 = n1 + v
+                f11, f12 = zero, zero
+            else:
+                a1 = n1 + p01 / p00 * v
+                f11 = p11 - p01 * p01 / p00
+                f12 = theta - p01 * theta / p00
+            f00 = f01 = f02 = zero
+            f22 = th2 - th2 / p00
+            settled = True
         else:
-            a0, a1, a2 = n0, n1, np.zeros(k)
-            f00, f01, f02 = p00, p01, theta.copy()
-            f11, f12, f22 = p11, theta.copy(), th2.copy()
+            a0, a1, a2 = n0, n1, zero
+            f00, f01, f02 = p00, p01, theta
+            f11, f12, f22 = p11, theta, th2
+            settled = False
     return ss, logf, m, (a0, a1, a2), preds
 
 
@@ -115,16 +124,21 @@ def _scalar_filter(y: list, phi: float, theta: float, keep_path: bool = False):
     m = 0
     log = math.log
     preds = [math.nan] * len(y) if keep_path else None
+    settled = True
     for t in range(first + 1, len(y)):
-        u01 = f01 + phi * f11 + f12
-        u02 = f02 + phi * f12 + f22
-        u11 = phi * f11 + f12
-        u12 = phi * f12 + f22
-        p00 = f00 + phi * f01 + f02 + phi * u01 + u02 + 1.0
-        p01 = phi * f01 + f02 + phi * u11 + u12 + 1.0
-        p11 = phi * u11 + u12 + 1.0
         n0 = a0 + phi * a1 + a2
         n1 = phi * a1 + a2
+        if settled:
+            p00 = phi * (phi * f11 + f12) + phi * f12 + f22 + 1.0
+            p01 = p11 = p00
+        else:
+            u01 = f01 + phi * f11 + f12
+            u02 = f02 + phi * f12 + f22
+            u11 = phi * f11 + f12
+            u12 = phi * f12 + f22
+            p00 = f00 + phi * f01 + f02 + phi * u01 + u02 + 1.0
+            p01 = phi * f01 + f02 + phi * u11 + u12 + 1.0
+            p11 = phi * u11 + u12 + 1.0
         if keep_path:
             preds[t] = n0
         yt = y[t]
@@ -133,13 +147,20 @@ def _scalar_filter(y: list, phi: float, theta: float, keep_path: bool = False):
             ss += v * v / p00
             logf += log(p00)
             m += 1
-            a0, a1, a2 = yt, n1 + p01 / p00 * v, theta / p00 * v
+            if settled:
+                a0, a1, a2 = yt, n1 + v, theta / p00 * v
+                f11 = f12 = 0.0
+            else:
+                a0, a1, a2 = yt, n1 + p01 / p00 * v, theta / p00 * v
+                f11, f12 = p11 - p01 * p01 / p00, theta - p01 * theta / p00
             f00 = f01 = f02 = 0.0
-            f11, f12, f22 = p11 - p01 * p01 / p00, theta - p01 * theta / p00, th2 - th2 / p00
+            f22 = th2 - th2 / p00
+            settled = True
         else:
             a0, a1, a2 = n0, n1, 0.0
             f00, f01, f02 = p00, p01, theta
             f11, f12, f22 = p11, theta, th2
+            settled = False
     return ss, logf, m, (a0, a1, a2), preds
 
 
