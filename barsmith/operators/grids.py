@@ -11,15 +11,41 @@ def ntz(text: str) -> Column:
     return F.expr(f"TIMESTAMP_NTZ '{text}'")
 
 
+EPOCH_NTZ = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+
+
+def epoch_micros(ts) -> Column:
+    """Microseconds since 1970 of a timestamp_ntz read as UTC wall-clock time.
+
+    Built from the value's date and time fields, which never depend on the
+    session time zone (a cast to timestamp does, and so does a timestamp
+    difference across a daylight-saving gap of the session zone).
+    """
+    c = F.col(ts) if isinstance(ts, str) else ts
+    day = F.unix_date(c.cast("date")).cast("long") * F.lit(86_400_000_000)
+    clock = (F.hour(c).cast("long") * F.lit(3_600_000_000) + F.minute(c).cast("long") * F.lit(60_000_000)
+             + (F.extract(F.lit("SECOND"), c) * F.lit(1_000_000)).cast("long"))
+    return day + clock
+
+
 def epoch_seconds(ts) -> Column:
     """Seconds since 1970 of a timestamp_ntz (read as UTC) as a double."""
-    c = F.col(ts) if isinstance(ts, str) else ts
-    return F.unix_micros(c.cast("timestamp")).cast("double") / F.lit(1e6)
+    return epoch_micros(ts).cast("double") / F.lit(1e6)
+
+
+def as_instant(ts) -> Column:
+    """The instant (timestamp) of a UTC wall-clock timestamp_ntz, whatever the session zone."""
+    return F.timestamp_micros(epoch_micros(ts))
+
+
+def utc_wall_clock(instant) -> Column:
+    """The UTC wall-clock timestamp_ntz of an instant, whatever the session zone."""
+    c = F.col(instant) if isinstance(instant, str) else instant
+    return F.timestamp_add("MICROSECOND", F.unix_micros(c), F.expr(EPOCH_NTZ))
 
 
 def on_the_hour(ts) -> Column:
-    c = F.col(ts) if isinstance(ts, str) else ts
-    return (F.unix_micros(c.cast("timestamp")) % F.lit(3_600_000_000)) == 0
+    return (epoch_micros(ts) % F.lit(3_600_000_000)) == 0
 
 
 def hourly_grid(df: DataFrame, value_cols: list[str], keys=("symbol",), ts: str = "ts") -> DataFrame:

@@ -15,7 +15,7 @@ from barsmith.operators import arima as arima_model
 from barsmith.operators.boosting import BoostedTrees, fit_boosted
 from barsmith.operators.forecasting import (CLOSE_ROW, close_rollout, embed_matrix, least_squares_gap_cv, scores,
                                             split_embed_fit, volume_rollout)
-from barsmith.operators.grids import horizon_steps, interpolate_time
+from barsmith.operators.grids import horizon_steps, interpolate_time, utc_wall_clock
 from barsmith.operators.joins import fresh_columns, spread_groups
 from barsmith.operators.indicators import INDICATOR_COLUMNS, IndicatorState, indicator_frame
 from barsmith.operators.linear import fit_least_squares, predict_linear
@@ -591,7 +591,7 @@ class Forecaster:
         if symbols is not None:
             names = names.filter(F.col("symbol").isin(list(symbols)))
         requests = names.select(F.xxhash64("symbol").alias("request_id"), "symbol",
-                                F.current_timestamp().cast("timestamp_ntz").alias("requested_at"),
+                                utc_wall_clock(F.current_timestamp()).alias("requested_at"),
                                 F.lit(value).cast("int").alias("horizon_value"), F.lit(unit).alias("horizon_unit"))
         served = serve_requests(self.spark, bars, requests, self.store)
         return served.select("symbol", "step", "ts", "forecast")

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barsmith.functions.parsing import parse_decimal_text
+from barsmith.operators.grids import utc_wall_clock
 from barsmith.session import ship_package
 
 VENDOR_FIELDS = ["ts_text", "close", "high", "low", "open", "volume"]
@@ -36,11 +37,11 @@ def read_vendor_bars_csv(spark: SparkSession, path: str) -> DataFrame:
     raw = spark.read.schema(schema).option("header", False).csv(path).withColumn("_file", F.input_file_name())
     tickers = (raw.filter(F.col("ts_text") == "Ticker").groupBy("_file")
                .agg(F.first("close").alias("symbol")))
-    stamp = F.coalesce(F.try_to_timestamp("ts_text", F.lit("yyyy-MM-dd HH:mm:ssXXX")),
-                       F.try_to_timestamp("ts_text", F.lit("yyyy-MM-dd HH:mm:ss")))
+    stamp = F.coalesce(utc_wall_clock(F.try_to_timestamp("ts_text", F.lit("yyyy-MM-dd HH:mm:ssXXX"))),
+                       F.col("ts_text").try_cast("timestamp_ntz"))
     bars = raw.withColumn("_stamp", stamp).filter(F.col("_stamp").isNotNull())
     typed = bars.join(tickers, "_file", "left").select(
-        "symbol", F.col("_stamp").cast("timestamp_ntz").alias("ts"),
+        "symbol", F.col("_stamp").alias("ts"),
         *[parse_decimal_text(c).alias(c) for c in ["open", "high", "low", "close", "volume"]])
     return typed.dropna(subset=["open", "high", "low", "close"])
 

@@ -356,3 +356,17 @@ def test_fold_parallel_boosted_cv_equals_per_symbol_loop(spark, sf001):
     assert len(got) == len(expected) > 0
     np.testing.assert_allclose(got[["mse", "mae", "mape", "r2"]].to_numpy(float),
                                expected[["mse", "mae", "mape", "r2"]].to_numpy(float), rtol=1e-6)
+
+
+def test_results_do_not_depend_on_session_time_zone(spark, sf001):
+    from barsmith.plans import bars, ticks
+    jobs = [(bars.hourly_regular_grid, ["symbol", "ts"]), (bars.time_interpolation, ["symbol", "ts"]),
+            (bars.periodic_window_samples, ["symbol", "window_no", "ts"]), (ticks.tick_hourly_bars, ["symbol", "ts"])]
+    utc = [job(spark, sf001).toPandas().sort_values(keys).reset_index(drop=True) for job, keys in jobs]
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        other = [job(spark, sf001).toPandas().sort_values(keys).reset_index(drop=True) for job, keys in jobs]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    for a, b in zip(utc, other):
+        pd.testing.assert_frame_equal(a, b)
