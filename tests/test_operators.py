@@ -370,3 +370,46 @@ def test_results_do_not_depend_on_session_time_zone(spark, sf001):
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     for a, b in zip(utc, other):
         pd.testing.assert_frame_equal(a, b)
+
+
+def test_approximate_quartiles_meet_rank_tolerance(spark, sf001):
+    from barsmith.plans.volume import approx_volume_outliers
+    out = approx_volume_outliers(spark, sf001).toPandas()
+    for sym, g in out.groupby("symbol"):
+        vols = np.sort(g["volume"].dropna().to_numpy(float))
+        n = len(vols)
+        for q, p in (("q1", 0.25), ("q3", 0.75)):
+            value = g[q].iloc[0]
+            ranks = np.nonzero(vols == value)[0]
+            assert len(ranks) > 0
+            assert np.min(np.abs(ranks - p * (n - 1))) <= 0.01 * n
+        lo = g["q1"] - 1.5 * (g["q3"] - g["q1"])
+        hi = g["q3"] + 1.5 * (g["q3"] - g["q1"])
+        expected = ((g["volume"] < lo) | (g["volume"] > hi)).fillna(False)
+        assert (g["is_outlier"] == expected).all()
+
+
+def test_pacf_and_ljung_box_match_numpy(spark, sf001):
+    from barsmith.operators.stats import durbin_levinson
+    from barsmith.functions.distributions import chi2_sf
+    from barsmith.plans import diagnostics
+    from barsmith.plans.common import clean_bars
+    bars = clean_bars(spark, sf001).toPandas().sort_values(["symbol", "ts"])
+    pacf = diagnostics.partial_autocorrelation(spark, sf001).toPandas()
+    lb = diagnostics.ljung_box_test(spark, sf001).toPandas()
+    resid = diagnostics.regression_residuals(spark, sf001).toPandas().sort_values(["symbol", "ts"])
+    for sym, g in bars.groupby("symbol"):
+        x = np.diff(g["close"].to_numpy(float))
+        n, c = len(x), x - x.mean()
+        K = min(100, n // 2 - 1)
+        g0 = c @ c / n
+        r = np.array([1.0] + [(c[k:] @ c[:-k]) / (n - k) / g0 for k in range(1, K + 1)])
+        got = pacf[pacf.symbol == sym].sort_values("lag")
+        np.testing.assert_allclose(got["pacf"].to_numpy(float), durbin_levinson(r), rtol=1e-7, atol=1e-10)
+        e = resid[resid.symbol == sym]["residual"].to_numpy(float)
+        m, ce = len(e), e - e.mean()
+        acf = np.array([(ce[k:] @ ce[:-k]) / (ce @ ce) for k in range(1, 21)])
+        q = m * (m + 2) * np.cumsum(acf ** 2 / (m - np.arange(1, 21)))
+        got_lb = lb[lb.symbol == sym].sort_values("max_lag")
+        np.testing.assert_allclose(got_lb["q_stat"].to_numpy(float), q, rtol=1e-8)
+        np.testing.assert_allclose(got_lb["p_value"].to_numpy(float), chi2_sf(q, np.arange(1, 21)), rtol=1e-8)
