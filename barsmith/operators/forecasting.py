@@ -57,30 +57,25 @@ def gap_fold_slices(n: int, k: int = 20, test_size: int = 240, gap: int = 24):
     return out
 
 
-def min_norm_solve(gram: np.ndarray, rhs: np.ndarray, rcond: float = 1e-10) -> np.ndarray:
-    """Minimum-norm least-squares coefficients from X'X and X'y (pseudo-inverse)."""
-    w, V = np.linalg.eigh(gram)
-    keep = w > rcond * max(w.max(), 0.0)
-    inv = np.where(keep, 1.0 / np.where(keep, w, 1.0), 0.0)
-    return V @ (inv * (V.T @ rhs))
-
-
 def least_squares_gap_cv(X: np.ndarray, y: np.ndarray, k: int = 20, test_size: int = 240, gap: int = 24):
-    """Score a least-squares fit on every gap fold.
+    """Score a minimum-norm least-squares fit on every gap fold.
 
-    Training sets are growing prefixes, so one running Gram matrix serves all
-    folds: each fold adds only the rows since the previous fold.
+    Training sets are growing prefixes, so one QR factor of [X | y] is updated
+    fold by fold with only the rows added since the previous fold.  Each fold
+    then solves the small triangular system by SVD with the same cut-off as
+    ``numpy.linalg.lstsq`` on the full training matrix, which gives the same
+    minimum-norm solution.
     """
     rows = []
-    gram = np.zeros((X.shape[1], X.shape[1]))
-    rhs = np.zeros(X.shape[1])
+    n_feat = X.shape[1]
+    R = None
     done = 0
     for fold, train_end, lo, hi in gap_fold_slices(len(y), k, test_size, gap):
-        block = X[done:train_end]
-        gram += block.T @ block
-        rhs += block.T @ y[done:train_end]
+        block = np.column_stack([X[done:train_end], y[done:train_end]])
+        R = np.linalg.qr(block if R is None else np.vstack([R, block]), mode="r")
         done = train_end
-        beta = min_norm_solve(gram, rhs)
+        cutoff = np.finfo(float).eps * max(train_end, n_feat)
+        beta, *_ = np.linalg.lstsq(R[:, :n_feat], R[:, n_feat], rcond=cutoff)
         rows.append({"fold": fold, "n_test": hi - lo, **scores(y[lo:hi], X[lo:hi] @ beta)})
     return rows
 

@@ -9,7 +9,7 @@ import pytest
 from barsmith.functions.distributions import chi2_sf, mackinnon_p, student_t_two_sided
 from barsmith.operators import arima
 from barsmith.operators.boosting import BoostedTrees, fit_boosted
-from barsmith.operators.forecasting import embed_matrix, gap_fold_slices, least_squares_gap_cv, min_norm_solve
+from barsmith.operators.forecasting import embed_matrix, gap_fold_slices, least_squares_gap_cv
 from barsmith.operators.indicators import (IndicatorState, atr_column, ema_column, indicator_frame, rsi_column,
                                            true_range)
 from barsmith.operators.stats import adf_statistic, durbin_levinson
@@ -177,17 +177,6 @@ def test_gap_cv_equals_direct_fits():
     assert gap_fold_slices(600, 3, 50, 5)[0] == (0, 445, 450, 500)
 
 
-def test_min_norm_solution_on_singular_design():
-    rng = np.random.default_rng(1)
-    a = rng.normal(size=(40, 2))
-    X = np.column_stack([a, a[:, 0] + a[:, 1]])              # rank 2
-    y = rng.normal(size=40)
-    beta = min_norm_solve(X.T @ X, X.T @ y)
-    expected, *_ = np.linalg.lstsq(X, y, rcond=None)
-    np.testing.assert_allclose(X @ beta, X @ expected, atol=1e-8)
-    np.testing.assert_allclose(beta, expected, atol=1e-8)
-
-
 def test_boosting_learns_and_stops_early():
     rng = np.random.default_rng(0)
     X = rng.normal(size=(2000, 4))
