@@ -27,8 +27,8 @@ def test_ar_fit_holdout_and_year_folds(spark, sf001):
         X, y = _embed(x, 9)
         beta, *_ = np.linalg.lstsq(X, y, rcond=None)
         assert fit.loc[sym, "n_rows"] == len(y)
-        assert fit.loc[sym, "rmse"] == np.sqrt(np.mean((y - X @ beta) ** 2)).__float__() or \
-            np.isclose(fit.loc[sym, "rmse"], np.sqrt(np.mean((y - X @ beta) ** 2)), rtol=1e-8)
+        assert np.isclose(fit.loc[sym, "rmse"], np.sqrt(np.mean((y - X @ beta) ** 2)), rtol=1e-8)
+        np.testing.assert_allclose(X @ np.asarray(fit.loc[sym, "coefficients"]), X @ beta, rtol=1e-7)
         train = dates < np.datetime64("2020-01-01")
         Xt, yt = _embed(x[train], 9)
         Xv, yv = _embed(x[~train], 9)
