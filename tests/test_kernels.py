@@ -224,3 +224,23 @@ def test_arima_finds_global_maximum_near_cancellation():
     grid, _ = arima.concentrated_loglik(y, P.ravel(), T.ravel())
     assert ll >= grid.max() - 1e-9
     assert ll == pytest.approx(arima.concentrated_loglik(y, np.array([phi]), np.array([theta]))[0][0], rel=1e-12)
+
+
+def test_adf_lag_choice_matches_per_lag_regressions():
+    rng = np.random.default_rng(17)
+    for constant in (True, False):
+        x = np.cumsum(rng.normal(size=400)) + 0.3 * np.sin(np.arange(400) / 3.0)
+        stat, lag, nobs = adf_statistic(x, constant=constant)
+        n = len(x)
+        maxlag = min(int(math.ceil(12 * (n / 100) ** 0.25)), n // 2 - 1 - int(constant))
+        dx = np.diff(x)
+        t = np.arange(maxlag + 2, n + 1)
+        ics = []
+        for p in range(maxlag + 1):
+            cols = ([np.ones(len(t))] if constant else []) + [x[t - 2]] + [dx[t - 2 - j] for j in range(1, p + 1)]
+            X = np.column_stack(cols)
+            beta, *_ = np.linalg.lstsq(X, dx[t - 2], rcond=None)
+            ssr = np.sum((dx[t - 2] - X @ beta) ** 2)
+            ics.append(len(t) * math.log(ssr / len(t)) + 2 * X.shape[1])
+        assert lag == int(np.argmin(ics))
+        assert nobs == n - lag - 1
