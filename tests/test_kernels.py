@@ -244,3 +244,13 @@ def test_adf_lag_choice_matches_per_lag_regressions():
             ics.append(len(t) * math.log(ssr / len(t)) + 2 * X.shape[1])
         assert lag == int(np.argmin(ics))
         assert nobs == n - lag - 1
+
+
+def test_t_tail_at_large_degrees_of_freedom():
+    from barsmith.functions.distributions import normal_cdf
+    t = np.array([1.959963985, 0.5, 3.0, 50.0])
+    got = student_t_two_sided(t, np.full(4, 200000.0))
+    expected = 2.0 * (1.0 - normal_cdf(np.abs(t)))
+    np.testing.assert_allclose(got[:3], expected[:3], rtol=2e-4)
+    assert 0.0 <= got[3] < 1e-300 or got[3] == 0.0
+    assert student_t_two_sided(np.array([1.0]), np.array([1.0]))[0] == pytest.approx(0.5)      # Cauchy: P(|T| > 1) = 1/2
