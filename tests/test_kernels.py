@@ -254,3 +254,14 @@ def test_t_tail_at_large_degrees_of_freedom():
     np.testing.assert_allclose(got[:3], expected[:3], rtol=2e-4)
     assert 0.0 <= got[3] < 1e-300 or got[3] == 0.0
     assert student_t_two_sided(np.array([1.0]), np.array([1.0]))[0] == pytest.approx(0.5)      # Cauchy: P(|T| > 1) = 1/2
+
+
+def test_t_tail_matches_numerical_integration():
+    from barsmith.functions.distributions import lgamma
+    for df in (3.0, 12.0, 40.0, 500.0):
+        log_c = float(lgamma(np.array([(df + 1) / 2]))[0] - lgamma(np.array([df / 2]))[0]) - 0.5 * math.log(df * math.pi)
+        for t in (0.3, 1.7, 2.9):
+            grid = np.linspace(t, t + 400.0, 2_000_001)
+            dens = np.exp(log_c - (df + 1) / 2 * np.log1p(grid ** 2 / df))
+            tail = 2.0 * np.sum((dens[1:] + dens[:-1]) / 2 * np.diff(grid))
+            assert student_t_two_sided(np.array([t]), np.array([df]))[0] == pytest.approx(tail, rel=1e-4, abs=1e-9)
