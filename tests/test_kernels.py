@@ -265,3 +265,14 @@ def test_t_tail_matches_numerical_integration():
             dens = np.exp(log_c - (df + 1) / 2 * np.log1p(grid ** 2 / df))
             tail = 2.0 * np.sum((dens[1:] + dens[:-1]) / 2 * np.diff(grid))
             assert student_t_two_sided(np.array([t]), np.array([df]))[0] == pytest.approx(tail, rel=1e-4, abs=1e-9)
+
+
+def test_chi2_tail_matches_numerical_integration():
+    from barsmith.functions.distributions import lgamma
+    for k in (1.0, 5.0, 20.0):
+        log_c = -(k / 2) * math.log(2.0) - float(lgamma(np.array([k / 2]))[0])
+        for x in (0.7, 6.0, 31.4):
+            grid = np.linspace(x, x + 600.0, 2_000_001)
+            dens = np.exp(log_c + (k / 2 - 1) * np.log(grid) - grid / 2)
+            tail = np.sum((dens[1:] + dens[:-1]) / 2 * np.diff(grid))
+            assert chi2_sf(np.array([x]), np.array([k]))[0] == pytest.approx(tail, rel=1e-4, abs=1e-12)
