@@ -276,3 +276,14 @@ def test_chi2_tail_matches_numerical_integration():
             dens = np.exp(log_c + (k / 2 - 1) * np.log(grid) - grid / 2)
             tail = np.sum((dens[1:] + dens[:-1]) / 2 * np.diff(grid))
             assert chi2_sf(np.array([x]), np.array([k]))[0] == pytest.approx(tail, rel=1e-4, abs=1e-12)
+
+
+def test_mackinnon_branches_meet_at_switch_point():
+    from barsmith.functions.distributions import MACKINNON_CONSTANT
+    for n_vars, table in MACKINNON_CONSTANT.items():
+        star = table["star"]
+        below = mackinnon_p(np.array([star - 1e-9]), n_vars)[0]
+        above = mackinnon_p(np.array([star + 1e-9]), n_vars)[0]
+        assert below == pytest.approx(above, abs=2e-3)
+        grid = np.linspace(table["min"] + 0.01, table["max"] - 0.01, 400)
+        assert np.all(np.diff(mackinnon_p(grid, n_vars)) >= -2e-3)      # p-value rises with the statistic
