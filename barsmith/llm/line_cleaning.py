@@ -72,6 +72,9 @@ def clean_lines(docs: DataFrame, text: str = "text", max_lost: float = MAX_LOST)
     """
     t = F.coalesce(F.col(text), F.lit(""))
     has_word = lambda line: line.rlike(r"[^ \x09-\x0D]")
+    # Always true, but Spark does not move a filter below it.  A filter on any of
+    # these columns would else repeat the nested steps inside each other.
+    stays = F.monotonically_increasing_id() >= 0
     steps = [
         ("_words", F.filter(F.split(t, SPACE + "+"), lambda w: w != "")),
         ("n_words", F.size("_words").cast("long")),
@@ -84,7 +87,7 @@ def clean_lines(docs: DataFrame, text: str = "text", max_lost: float = MAX_LOST)
         ("n_symbols", (F.length(t) - _without(t, SYMBOLS)).cast("long")),
         ("clean_text", F.when(F.col(text).isNotNull(), F.array_join(F.filter("_lines", lambda x: ~(has_word(x) & bad_line(x))), "\n"))),
         ("base_failed", (F.col("n_words") < MIN_WORDS) | (F.col("n_repeat_words") > MAX_REPEAT_SHARE * F.col("n_words"))),
-        ("kept", ~F.col("base_failed") & (F.length(t) - F.length(F.coalesce("clean_text", F.lit(""))) <= max_lost * F.length(t))),
+        ("kept", stays & ~F.col("base_failed") & (F.length(t) - F.length(F.coalesce("clean_text", F.lit(""))) <= max_lost * F.length(t))),
     ]
     for name, column in steps:
         docs = docs.withColumn(name, column)
