@@ -13,14 +13,14 @@ from barsmith.session import read_table
 
 SYMBOLS = "#*$%&|<>"
 SPACE = r"[ \x09-\x0D]"
-#: Phrases of page furniture, looked for in lines of at most BOILERPLATE_WORDS words.
+#: Phrases of page furniture, looked for in lines of at most BOILERPLATE_CHARS characters.
 BOILERPLATE = ("all rights reserved|terms of (use|service)|privacy policy|cookie policy|accept (all )?cookies|enable javascript"
                "|sign in|log in|sign up|subscribe to|newsletter|share this|read more|click here|back to top|powered by|skip to content")
-BOILERPLATE_WORDS = 20
-#: A line without any sentence punctuation is dropped up to this many words, as a menu entry or caption.
-BARE_WORDS = 3
-#: Separators or symbol characters per word that mark navigation, tables and debris.
-SYMBOLS_PER_WORD = 0.3
+BOILERPLATE_CHARS = 120
+#: A line of up to three words without any sentence punctuation is dropped as a menu entry or caption.
+BARE = r"^\s*\S+(\s+\S+){0,2}\s*$"
+#: Largest share of separators and symbol characters in a line; navigation, tables and debris have more.
+SYMBOL_SHARE = 0.05
 MIN_WORDS = 50
 MAX_REPEAT_SHARE = 0.5
 #: Largest share of a document's characters that dropped lines may hold.
@@ -35,12 +35,11 @@ def _without(text: Column, characters: str) -> Column:
 def bad_line(line: Column) -> Column:
     """Whether a line with words fails a punctuation, navigation or boilerplate rule."""
     size = F.length(line)
-    spaces = size - _without(line, " \t")
-    symbols = size - _without(line, SYMBOLS)
-    shouted = (F.upper(line) == line) & (F.lower(line) != line) & (spaces >= BARE_WORDS)
-    bare = (spaces < BARE_WORDS) & ~line.rlike(r"[.!?:;,]")
-    furniture = (spaces < BOILERPLATE_WORDS) & F.lower(line).rlike(BOILERPLATE)
-    return (symbols > SYMBOLS_PER_WORD * (spaces + 1)) | shouted | bare | furniture
+    debris = size - _without(line, SYMBOLS) > SYMBOL_SHARE * size
+    shouted = ~line.rlike(r"\p{Ll}") & line.rlike(r"\p{Lu}.*\s.*\p{Lu}.*\s.*\p{Lu}")
+    bare = ~line.rlike(r"[.!?:;,]") & line.rlike(BARE)
+    furniture = (size <= BOILERPLATE_CHARS) & F.lower(line).rlike(BOILERPLATE)
+    return shouted | bare | furniture | debris
 
 
 def _repeated_words(words: str, span: str) -> list[tuple[str, Column]]:
