@@ -3,9 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterable
 from functools import lru_cache
-from itertools import filterfalse, islice
 
 import numpy as np
 
@@ -21,7 +19,7 @@ class WordCachedEncoder:
     are little-endian unsigned 32-bit integers, ready for hashing or storing.
     """
 
-    def __init__(self, path: str, cached_chars: int = 5_000_000, long_text: int = 2_000_000):
+    def __init__(self, path: str, cached_chars: int = 8_000_000, long_text: int = 2_000_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
@@ -45,44 +43,47 @@ class WordCachedEncoder:
         symbols = "Ġ" + (word if word.isascii() else word.encode().decode("latin-1").translate(self.symbols))
         return b"".join([self.raw[t.id] for t in self.model.tokenize(symbols)])
 
-    def _learn(self, missing: Iterable[str]) -> None:
-        cache, tails = self.cache, self.tails
-        for word in missing:
-            if not word or word[-1].isspace():
-                continue                                  # such a text is encoded whole
-            letters = word.rstrip(".,;:!?")
-            if not letters.isalpha():
-                cache[word] = self.whole(" " + word)
-            else:
-                ids = cache.get(letters) or self._word(letters)
-                if len(letters) < len(word):
-                    tail = word[len(letters):]
-                    if tail not in tails:
-                        tails[tail] = self.whole(tail)
-                    ids += tails[tail]
-                cache[word] = ids
+    def _tail(self, tail: str) -> bytes:
+        ids = self.whole(tail)
+        if len(tail) < 4:
+            self.tails[tail] = ids
+        return ids
+
+    def _learn(self, word: str) -> bytes | None:
+        """Ids of " word", which are then cached; None if white space stands before the next space."""
+        if not word or word[-1].isspace():
+            return None
+        letters = word.rstrip(".,;:!?")
+        if not letters.isalpha():
+            ids = self.whole(" " + word)
+        else:
+            ids = self.cache.get(letters) or self._word(letters)
+            if len(letters) < len(word):
+                tail = word[len(letters):]
+                ids += self.tails.get(tail) or self._tail(tail)
+        if self.chars < self.cached_chars:                # the first words met are the frequent ones
+            self.cache[word] = ids
             self.chars += len(word)
+        return ids
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text; a null text has none."""
-        if self.chars > self.cached_chars:
-            self.cache.clear()
-            self.tails.clear()
-            self.chars = 0
-        split = [(t or "").split(" ") if len(t or "") < self.long_text else None for t in texts]
-        missing: set[str] = set()
-        for found in filter(None, split):
-            missing.update(filterfalse(self.cache.__contains__, islice(found, 1, None)))
-        self._learn(missing)
-        return [self._long(t) if s is None else self._joined(t or "", s) for t, s in zip(texts, split)]
-
-    def _joined(self, text: str, found: list[str]) -> bytes:
-        if len(found) == 1 or found[0][-1:].isspace():
-            return self.whole(text)
-        try:
-            return self.whole(found[0]) + b"".join(map(self.cache.__getitem__, islice(found, 1, None)))
-        except KeyError:
+        return [self._text(t or "") for t in texts]
+
+    def _text(self, text: str) -> bytes:
+        if len(text) >= self.long_text:
+            return self._long(text)
+        first, *words = text.split(" ")
+        if not words or first[-1:].isspace():
             return self.whole(text)
+        ids = list(map(self.cache.get, words))
+        at = -1
+        for _ in range(ids.count(None)):
+            at = ids.index(None, at + 1)
+            ids[at] = self.cache.get(words[at]) or self._learn(words[at])
+            if ids[at] is None:
+                return self.whole(text)
+        return self.whole(first) + b"".join(ids)
 
     def _long(self, text: str) -> bytes:
         """A very long text, cut before spaces that follow a character."""
@@ -93,7 +94,7 @@ class WordCachedEncoder:
                 end = text.find(" ", end + 1)
             end = end if end > 0 else len(text)
             part = text[start:end]
-            out.append(self.encode([part])[0] if len(part) < self.long_text else self.whole(part))
+            out.append(self._text(part) if len(part) < self.long_text else self.whole(part))
             start = end
         return b"".join(out)
 
