@@ -6,8 +6,11 @@ import os
 from functools import lru_cache
 
 import numpy as np
+import regex
 
 TOKENIZER = "byte_bpe_50k.json"
+#: Where the byte-level pre-tokeniser cuts a text.
+PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
 
 class WordCachedEncoder:
@@ -32,35 +35,36 @@ class WordCachedEncoder:
         self.symbols = {b: 256 + n for n, b in enumerate(hidden)}
         self.cached_chars, self.long_text = cached_chars, long_text
         self.cache: dict[str, bytes] = {}
-        self.tails: dict[str, bytes] = {}
+        self.pieces: dict[str, bytes] = {}
         self.chars = 0
 
     def whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes() if text else b""
 
-    def _word(self, word: str) -> bytes:
-        """Ids of a space and a run of letters, which the vocabulary's pre-tokeniser keeps in one piece."""
-        symbols = "Ġ" + (word if word.isascii() else word.encode().decode("latin-1").translate(self.symbols))
+    def _piece(self, piece: str) -> bytes:
+        """Ids of a piece that the pre-tokeniser leaves whole."""
+        if piece[0] == " " and piece.isascii() and piece[1:].isalpha():
+            symbols = "Ġ" + piece[1:]
+        else:
+            symbols = piece.encode().decode("latin-1").translate(self.symbols)
         return b"".join([self.raw[t.id] for t in self.model.tokenize(symbols)])
 
-    def _tail(self, tail: str) -> bytes:
-        ids = self.whole(tail)
-        if len(tail) < 4:
-            self.tails[tail] = ids
-        return ids
-
     def _learn(self, word: str) -> bytes | None:
         """Ids of " word", which are then cached; None if white space stands before the next space."""
         if not word or word[-1].isspace():
             return None
-        letters = word.rstrip(".,;:!?")
-        if not letters.isalpha():
-            ids = self.whole(" " + word)
+        if word.isalpha():
+            ids = self._piece(" " + word)
         else:
-            ids = self.cache.get(letters) or self._word(letters)
-            if len(letters) < len(word):
-                tail = word[len(letters):]
-                ids += self.tails.get(tail) or self._tail(tail)
+            ids = b""
+            for piece in PIECES.findall(" " + word):
+                found = self.pieces.get(piece)
+                if found is None:
+                    found = self.cache.get(piece[1:]) if piece[0] == " " else None
+                    found = found or self._piece(piece)
+                    if len(piece) < 5:
+                        self.pieces[piece] = found
+                ids += found
         if self.chars < self.cached_chars:                # the first words met are the frequent ones
             self.cache[word] = ids
             self.chars += len(word)
