@@ -29,7 +29,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     number of turns grows with the logarithm of the graph's size.  Only the
     count and a checksum of the edges reach the driver.
     """
-    edges = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).filter("a > b").distinct()
+    edges = cut_lineage(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).filter("a > b").distinct())
     before = None
     while True:
         edges = cut_lineage(_star(_star(edges, True).distinct(), False).filter("a > b").distinct())
