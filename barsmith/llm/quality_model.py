@@ -20,7 +20,7 @@ WINDOW = 2
 #: Labelled documents the network is fitted on: at most this many of each class.
 SAMPLE_PER_CLASS = 8000
 THRESHOLD = 0.3
-_SLICE = 1 << 20
+_SLICE = 1 << 19
 
 
 def index_vectors(seed: int = 11) -> np.ndarray:

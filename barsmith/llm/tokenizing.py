@@ -22,7 +22,7 @@ class WordCachedEncoder:
     are little-endian unsigned 32-bit integers, ready for hashing or storing.
     """
 
-    def __init__(self, path: str, cached_chars: int = 8_000_000, long_text: int = 2_000_000):
+    def __init__(self, path: str, cached_chars: int = 4_000_000, long_text: int = 2_000_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
@@ -36,6 +36,7 @@ class WordCachedEncoder:
         self.cached_chars, self.long_text = cached_chars, long_text
         self.cache: dict[str, bytes] = {}
         self.pieces: dict[str, bytes] = {}
+        self.seen = bytearray(1 << 22)                    # marks words met once, most of which never return
         self.chars = 0
 
     def whole(self, text: str) -> bytes:
@@ -50,7 +51,7 @@ class WordCachedEncoder:
         return b"".join([self.raw[t.id] for t in self.model.tokenize(symbols)])
 
     def _learn(self, word: str) -> bytes | None:
-        """Ids of " word", which are then cached; None if white space stands before the next space."""
+        """Ids of " word", cached when it is met again; None if white space stands before the next space."""
         if not word or word[-1].isspace():
             return None
         if word.isalpha():
@@ -65,9 +66,11 @@ class WordCachedEncoder:
                     if len(piece) < 5:
                         self.pieces[piece] = found
                 ids += found
-        if self.chars < self.cached_chars:                # the first words met are the frequent ones
+        place = hash(word) & (len(self.seen) - 1)
+        if self.seen[place] and self.chars < self.cached_chars:
             self.cache[word] = ids
             self.chars += len(word)
+        self.seen[place] = 1
         return ids
 
     def encode(self, texts: list[str | None]) -> list[bytes]:

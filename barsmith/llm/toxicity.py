@@ -18,8 +18,8 @@ CHAIN = 32                # tokens tagged together; longer texts are several cha
 PREFIX = 5                # bytes of a word's beginning, which inflected forms share
 _BITS = 18                # words and beginnings are hashed to 2 ** _BITS weights each
 #: Labelled documents the model is fitted on: at most this many of each class.
-SAMPLE_PER_CLASS = 4000
-#: A word marks toxic documents if at least this many have it and it is this many times as frequent there.
+SAMPLE_PER_CLASS = 2500
+#: A word marks toxic documents if at least this many have it and it is this many times as frequent there (one clean document is added).
 MIN_DOCUMENTS, MIN_RATIO = 5, 20
 THRESHOLD = 0.7
 SPANS = "array<struct<start: int, end: int>>"
@@ -57,25 +57,27 @@ class ToxicityField:
     def emissions(self, word: np.ndarray, begin: np.ndarray) -> np.ndarray:
         return self.word[word] + self.begin[begin] + self.bias
 
-    def marginals(self, emission: np.ndarray, valid: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Forward-backward over all chains at once: P(toxic) of each place, and expected transition counts."""
-        factor = np.stack([np.ones_like(emission), np.exp(np.clip(emission, -30, 30))], -1)
+    def marginals(self, emission: np.ndarray, valid: np.ndarray, moves: np.ndarray | None = None) -> np.ndarray:
+        """Forward-backward over all chains at once: P(toxic) of each place; adds expected transitions to ``moves``."""
+        factor = np.exp(np.clip(emission, -30, 30)).T
         move = np.exp(self.steps)
         n = len(emission)
-        ahead, back = np.empty((CHAIN, n, 2)), np.ones((CHAIN, n, 2))
-        state = factor[:, 0]
-        ahead[0] = state = state / state.sum(1, keepdims=True)
-        for t in range(1, CHAIN):
-            state = (state @ move) * factor[:, t]
-            ahead[t] = state = state / state.sum(1, keepdims=True)
-        for t in range(CHAIN - 2, -1, -1):
-            step = (factor[:, t + 1] * back[t + 1]) @ move.T
-            back[t] = np.where(valid[:, t + 1, None], step / step.sum(1, keepdims=True), 1)
-        both = ahead * back
-        p = (both[..., 1] / both.sum(-1)).T
-        pair = ahead[:-1, :, :, None] * move * (factor.transpose(1, 0, 2)[1:] * back[1:])[:, :, None, :]
-        pair *= (valid.T[1:] / pair.sum((2, 3)))[:, :, None, None]
-        return p, pair.sum((0, 1))
+        ahead, back = np.empty((CHAIN, 2, n)), np.ones((CHAIN, 2, n))
+        for t in range(CHAIN):
+            zero, one = (move.T @ ahead[t - 1]) if t else np.ones((2, n))
+            one = one * factor[t]
+            total = zero + one
+            ahead[t, 0], ahead[t, 1] = zero / total, one / total
+        for t in range(CHAIN - 1, 0, -1):
+            later = back[t].copy()
+            later[1] *= factor[t]
+            step = move @ later
+            back[t - 1] = np.where(valid[:, t], step / step.sum(0), 1)
+            if moves is not None:
+                pair = ahead[t - 1][:, None] * move[:, :, None] * later[None]
+                moves += pair @ (valid[:, t] / pair.sum((0, 1))) if n else 0
+        toxic = ahead[:, 1] * back[:, 1]
+        return (toxic / (toxic + ahead[:, 0] * back[:, 0])).T
 
 
 def token_labels(word: np.ndarray, begin: np.ndarray, first: np.ndarray, toxic: np.ndarray) -> np.ndarray:
@@ -92,7 +94,7 @@ def token_labels(word: np.ndarray, begin: np.ndarray, first: np.ndarray, toxic:
         pairs = np.unique(text.astype(np.int64) << _BITS | feature)
         seen, of = pairs & ((1 << _BITS) - 1), toxic[pairs >> _BITS]
         bad, good = (np.bincount(seen[of == y], minlength=1 << _BITS) for y in (True, False))
-        support = np.where((bad >= MIN_DOCUMENTS) & (bad >= MIN_RATIO * ratio * good), bad, 0)[feature] * toxic[text]
+        support = np.where((bad >= MIN_DOCUMENTS) & (bad >= MIN_RATIO * ratio * (good + 1)), bad, 0)[feature] * toxic[text]
         most = np.zeros(len(toxic), np.int64)
         np.maximum.at(most, text, support)
         out |= (support > 0) & (2 * support >= most[text])
@@ -100,12 +102,12 @@ def token_labels(word: np.ndarray, begin: np.ndarray, first: np.ndarray, toxic:
 
 
 def fit_field(word: np.ndarray, begin: np.ndarray, first: np.ndarray, labels: np.ndarray,
-              rounds: int = 60, rate: float = 0.5, decay: float = 1e-3) -> ToxicityField:
-    """Maximum-likelihood weights by adaptive gradient steps on all chains with a toxic token and as many others."""
+              rounds: int = 50, rate: float = 0.5, decay: float = 1e-3) -> ToxicityField:
+    """Maximum-likelihood weights by adaptive gradient steps on all chains with a toxic token and five times as many others."""
     at, valid = chains(first)
     marked = (labels[at] & valid).any(1)
     others = np.flatnonzero(~marked)
-    use = np.concatenate([np.flatnonzero(marked), others[::max(1, len(others) // max(1, 4 * marked.sum()))]])
+    use = np.concatenate([np.flatnonzero(marked), others[::max(1, len(others) // max(1, 5 * marked.sum()))]])
     at, valid = at[use], valid[use]
     y = labels[at] & valid
     w, b = word[at], begin[at]
@@ -114,7 +116,8 @@ def fit_field(word: np.ndarray, begin: np.ndarray, first: np.ndarray, labels: np
     np.add.at(seen, (y[:, :-1].astype(int), y[:, 1:].astype(int)), valid[:, 1:])
     sums = [np.full(1 << _BITS, 1e-6), np.full(1 << _BITS, 1e-6), 1e-6, np.full((2, 2), 1e-6)]
     for _ in range(rounds):
-        p, moves = field.marginals(field.emissions(w, b), valid)
+        moves = np.zeros((2, 2))
+        p = field.marginals(field.emissions(w, b), valid, moves)
         error = (y - p) * valid
         slopes = [np.bincount(w.ravel(), error.ravel(), 1 << _BITS) - decay * field.word,
                   np.bincount(b.ravel(), error.ravel(), 1 << _BITS) - decay * field.begin, error.sum(), seen - moves]
@@ -155,7 +158,7 @@ def tag_texts(column: pa.Array, field: ToxicityField) -> tuple[np.ndarray, list[
     if not len(word):
         return score, spans
     at, valid = chains(first)
-    p, _ = field.marginals(field.emissions(word, begin)[at], valid)
+    p = field.marginals(field.emissions(word, begin)[at], valid)
     flat = np.zeros(len(word))
     flat[at[valid]] = p[valid]
     text = np.repeat(np.arange(len(column)), np.diff(first))
