@@ -33,7 +33,7 @@ def parse_decimal_text(c) -> Column:
 
 def parse_grouped_number(c) -> Column:
     """``1,010.25`` to 1010.25: thousands commas removed."""
-    return strip_whitespace(F.regexp_replace(_col(c), ",", "")).try_cast("double")
+    return parse_decimal_text(F.regexp_replace(_col(c), ",", ""))
 
 
 def parse_suffixed_volume(c) -> Column:
@@ -47,7 +47,7 @@ def parse_suffixed_volume(c) -> Column:
 
 def parse_percent(c) -> Column:
     """``-0.61%`` to -0.61 (still in percent units)."""
-    return strip_whitespace(F.regexp_replace(_col(c), "%", "")).try_cast("double")
+    return parse_decimal_text(F.regexp_replace(_col(c), "%", ""))
 
 
 def parse_us_date(c) -> Column:
@@ -58,4 +58,4 @@ def parse_us_date(c) -> Column:
 def parse_locale_number(c) -> Column:
     """``28<NBSP>147,1`` to 28147.1: no-break spaces dropped, decimal comma to point."""
     t = F.translate(F.translate(_col(c), NO_BREAK_SPACE, ""), ",", ".")
-    return strip_whitespace(t).try_cast("double")
+    return parse_decimal_text(t)

@@ -91,6 +91,11 @@ def boosted_gap_cv(X: np.ndarray, y: np.ndarray, k: int = 20, test_size: int = 2
     return rows
 
 
+def trainable(values: np.ndarray, h: int, train_fraction: float = 0.8) -> bool:
+    """Whether the training side of ``split_embed_fit`` has at least one embedded row; else there is no model."""
+    return int(np.floor(train_fraction * len(values))) > h
+
+
 def split_embed_fit(values: np.ndarray, target: int, h: int, train_fraction: float = 0.8, **params):
     """First floor(f*n) rows train and the rest stop early; each side embedded separately.
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from barsmith.operators import arima as arima_model
 from barsmith.operators.boosting import BoostedTrees, fit_boosted
 from barsmith.operators.forecasting import (CLOSE_ROW, close_rollout, embed_matrix, least_squares_gap_cv, scores,
-                                            split_embed_fit, volume_rollout)
+                                            split_embed_fit, trainable, volume_rollout)
 from barsmith.operators.grids import horizon_steps, interpolate_time, utc_wall_clock
 from barsmith.operators.joins import fresh_columns, spread_groups
 from barsmith.operators.indicators import INDICATOR_COLUMNS, IndicatorState, indicator_frame
@@ -228,7 +228,7 @@ def _volume_rollout_rows(hist: pd.DataFrame, future: pd.DataFrame) -> pd.DataFra
         return pd.DataFrame(columns=cols)
     model, values, _, _ = _volume_model_record(hist)
     future = future.sort_values("step")
-    if len(values) < VOLUME_LAG:
+    if not trainable(values, VOLUME_LAG):
         fc = np.full(len(future), np.nan)
     else:
         fc = volume_rollout(model, values, np.vstack(future["features"].to_numpy()), VOLUME_LAG)
@@ -281,7 +281,7 @@ def _close_rollout_rows(hist: pd.DataFrame, aux: pd.DataFrame) -> pd.DataFrame:
     n_steps = len(aux)
     last_ts = hist["ts"].iloc[-1]
     ts = [last_ts + pd.Timedelta(hours=1 + s) for s in range(n_steps)]
-    if len(values) <= CLOSE_LAG:
+    if not trainable(values, CLOSE_LAG):
         fc = np.full(n_steps, np.nan)
     else:
         model, _, _, _ = split_embed_fit(values, 0, CLOSE_LAG, **BOOST)
@@ -359,7 +359,7 @@ def _boosted_store_rows(pdf: pd.DataFrame) -> pd.DataFrame:
     vol_rows = pdf[pdf["kind"] == "volume"]
     if len(vol_rows):
         values, _ = volume_rows(vol_rows)
-        if len(values) > 2 * VOLUME_LAG:
+        if trainable(values, VOLUME_LAG):
             model, cut, X_st, y_st = split_embed_fit(values, 0, VOLUME_LAG, **BOOST)
             val = float(np.mean((model.predict(X_st) - y_st) ** 2)) if len(y_st) else None
             out.append(_record_row(symbol, "volume", model, cut, val))
@@ -367,7 +367,7 @@ def _boosted_store_rows(pdf: pd.DataFrame) -> pd.DataFrame:
     if len(bar_rows):
         rows = close_rows(bar_rows[["symbol", "ts", "open", "high", "low", "close", "volume"]], lag_indicators=True)
         values = rows[CLOSE_ROW].to_numpy(dtype=float)
-        if len(values) > 2 * CLOSE_LAG:
+        if trainable(values, CLOSE_LAG):
             model, cut, X_st, y_st = split_embed_fit(values, 0, CLOSE_LAG, **BOOST)
             val = float(np.mean((model.predict(X_st) - y_st) ** 2)) if len(y_st) else None
             out.append(_record_row(symbol, "close", model, cut, val))

@@ -104,7 +104,8 @@ def work_root(spark: SparkSession) -> str:
 
 def output_path(spark: SparkSession, name: str, base_dir: str) -> str:
     """Folder for the table ``name`` derived from the input tables at ``base_dir``."""
-    tag = hashlib.sha1(os.path.abspath(base_dir).encode()).hexdigest()[:10]
+    place = base_dir if "://" in base_dir else os.path.abspath(base_dir)
+    tag = hashlib.sha1(place.encode()).hexdigest()[:10]
     return os.path.join(work_root(spark), "barsmith-tables", f"{name}-{tag}")
 
 
