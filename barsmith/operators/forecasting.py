@@ -18,22 +18,20 @@ EPS_MAPE = 2.220446049250313e-16
 CLOSE_ROW = ["close_diff", "high", "low", "open", "volume", *INDICATOR_COLUMNS]
 
 
-def embed_matrix(values: np.ndarray, target: int, h: int):
-    """Design rows from whole previous rows, as the Spark ``lag_embed_tabular``.
+def lag_design(rows: np.ndarray, h: int) -> np.ndarray:
+    """Model inputs of every row that has ``h`` rows before it, one design row each.
 
-    ``values`` is (n, c).  Row t >= h gives features = rows t-h..t-1 flattened
-    (oldest first), then row t without the target column, then 1.0; its label
-    is row t's target.  Returns (X, y) with n - h rows.
+    ``rows`` holds the target in its first column.  A design row lists the h
+    previous rows whole, oldest first, then the row's own inputs (all but the
+    target), then 1.0.  Training, scoring and rollouts all build inputs here.
     """
-    values = np.asarray(values, dtype=float)
-    n, c = values.shape
-    if n <= h:
-        return np.empty((0, (h + 1) * c)), np.empty(0)
-    windows = np.lib.stride_tricks.sliding_window_view(values, (h, c))[:, 0]   # (n-h+1, h, c)
-    past = windows[: n - h].reshape(n - h, h * c)
-    current = np.delete(values[h:], target, axis=1)
-    X = np.hstack([past, current, np.ones((n - h, 1))])
-    return X, values[h:, target]
+    n, c = rows.shape
+    count = max(n - h, 0)
+    design = np.ones((count, (h + 1) * c))
+    for k in range(h):
+        design[:, k * c:(k + 1) * c] = rows[k:k + count]
+    design[:, h * c:-1] = rows[h:, 1:]
+    return design
 
 
 def scores(y: np.ndarray, yhat: np.ndarray) -> dict:
@@ -96,17 +94,23 @@ def trainable(values: np.ndarray, h: int, train_fraction: float = 0.8) -> bool:
     return int(np.floor(train_fraction * len(values))) > h
 
 
-def split_embed_fit(values: np.ndarray, target: int, h: int, train_fraction: float = 0.8, **params):
+def split_embed_fit(values: np.ndarray, h: int, train_fraction: float = 0.8, **params):
     """First floor(f*n) rows train and the rest stop early; each side embedded separately.
 
     Returns (model, n_train_rows, X_stop, y_stop).
     """
-    n = len(values)
-    cut = int(np.floor(train_fraction * n))
-    X_tr, y_tr = embed_matrix(values[:cut], target, h)
-    X_st, y_st = embed_matrix(values[cut:], target, h)
-    model = fit_boosted(X_tr, y_tr, X_st, y_st, **params)
-    return model, cut, X_st, y_st
+    cut = int(np.floor(train_fraction * len(values)))
+    train, stop = values[:cut], values[cut:]
+    X_stop, y_stop = lag_design(stop, h), stop[h:, 0]
+    return fit_boosted(lag_design(train, h), train[h:, 0], X_stop, y_stop, **params), cut, X_stop, y_stop
+
+
+def _predict_next(model: BoostedTrees, window: np.ndarray, inputs) -> float:
+    """Predict the target that goes with ``inputs`` and move ``window`` (h + 1 rows) on by that row."""
+    window[:-1] = window[1:]
+    window[-1, 1:] = inputs
+    window[-1, 0] = model.predict(lag_design(window, len(window) - 1)[0])[0]
+    return float(window[-1, 0])
 
 
 def volume_rollout(model: BoostedTrees, history: np.ndarray, future_features: np.ndarray, h: int) -> np.ndarray:
@@ -116,13 +120,8 @@ def volume_rollout(model: BoostedTrees, history: np.ndarray, future_features: np
     ``future_features`` one row of 17 scaled calendar inputs per step.  Each
     step's prediction becomes the newest lag of the next; nothing is clipped.
     """
-    window = [row for row in np.asarray(history, dtype=float)[-h:]]
-    out = np.empty(len(future_features))
-    for s, feats in enumerate(np.asarray(future_features, dtype=float)):
-        x = np.concatenate([np.concatenate(window), feats, [1.0]])
-        out[s] = model.predict(x)[0]
-        window = window[1:] + [np.concatenate([[out[s]], feats])]
-    return out
+    window = np.vstack([history[-h:][:1], history[-h:]]).astype(float)
+    return np.array([_predict_next(model, window, inputs) for inputs in future_features])
 
 
 def close_rollout(model: BoostedTrees, history_rows: np.ndarray, last_close: float, state: IndicatorState,
@@ -135,17 +134,12 @@ def close_rollout(model: BoostedTrees, history_rows: np.ndarray, last_close: flo
     the previous step; the predicted difference is added to the previous level,
     and the indicator state is advanced with the new level.
     """
-    window = [row for row in np.asarray(history_rows, dtype=float)[-h:]]
-    level = float(last_close)
-    prev_ind = dict(last_indicators)
+    window = np.vstack([history_rows[-h:][:1], history_rows[-h:]]).astype(float)
+    level, indicators = float(last_close), last_indicators
     levels = np.empty(len(high))
     for s in range(len(high)):
-        ind = [np.nan if prev_ind[c] is None else prev_ind[c] for c in INDICATOR_COLUMNS]
-        current = np.array([high[s], low[s], level, volume[s], *ind], dtype=float)
-        x = np.concatenate([np.concatenate(window), current, [1.0]])
-        diff = float(model.predict(x)[0])
-        level = level + diff
+        known = [np.nan if indicators[c] is None else indicators[c] for c in INDICATOR_COLUMNS]
+        level += _predict_next(model, window, [high[s], low[s], level, volume[s], *known])
         levels[s] = level
-        window = window[1:] + [np.concatenate([[diff], current])]
-        prev_ind = state.update(level, float(high[s]), float(low[s]))
+        indicators = state.update(level, float(high[s]), float(low[s]))
     return levels

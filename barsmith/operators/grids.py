@@ -44,6 +44,12 @@ def utc_wall_clock(instant) -> Column:
     return F.timestamp_add("MICROSECOND", F.unix_micros(c), F.expr(EPOCH_NTZ))
 
 
+def start_of_hour(ts) -> Column:
+    """The whole hour that a timestamp_ntz lies in, whatever the session zone."""
+    micros = epoch_micros(ts)
+    return F.timestamp_add("MICROSECOND", micros - F.pmod(micros, F.lit(3_600_000_000)), F.expr(EPOCH_NTZ))
+
+
 def on_the_hour(ts) -> Column:
     return (epoch_micros(ts) % F.lit(3_600_000_000)) == 0
 

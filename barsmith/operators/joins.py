@@ -1,25 +1,10 @@
-"""Joins to dimension tables whose size is checked before they are broadcast."""
+"""Partitioning and column helpers for grouped kernels."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension table (rows) that is copied to every task.
-BROADCAST_ROW_LIMIT = 100_000
-
-
-def join_dimension(facts: DataFrame, dim: DataFrame, on, how: str = "inner",
-                   max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Join ``facts`` to ``dim``, broadcasting ``dim`` only when it has at most ``max_rows`` rows.
-
-    The row count is taken first (a cheap job on a small table); a larger
-    dimension falls back to a shuffle join, which adaptive execution may still
-    turn into a broadcast once it sees actual sizes.
-    """
-    small = dim.limit(max_rows + 1).count() <= max_rows
-    return facts.join(F.broadcast(dim) if small else dim, on, how)
-
 
 def fresh_columns(df: DataFrame) -> DataFrame:
     """The same rows with newly aliased columns.

@@ -13,6 +13,7 @@ from barsmith.operators.grids import hourly_grid, interpolate_time
 from barsmith.operators.joins import spread_groups
 from barsmith.plans.bars import score_forecast
 from barsmith.plans.common import clean_bars
+from barsmith.session import cut_lineage
 
 TARGETS = ["high", "low"]
 FIT_SCHEMA = ("symbol string, target string, n_obs bigint, phi double, theta double, sigma2 double, "
@@ -51,26 +52,30 @@ def arima_fit(spark: SparkSession, base_dir: str) -> DataFrame:
     return fit_grids(target_grids(clean_bars(spark, base_dir)))
 
 
+def _with_parameters(grids: DataFrame, fits: DataFrame) -> DataFrame:
+    return spread_groups(grids.join(fits.select("symbol", "target", "phi", "theta"), ["symbol", "target"], "left"),
+                         "symbol", "target")
+
+
 def _residual_rows(pdf: pd.DataFrame) -> pd.DataFrame:
     symbol, target, pdf = _series(pdf)
     y = pdf["y"].to_numpy(dtype=float)
-    res = model.fit_arima111(y)
-    obs = ~np.isnan(y)
-    if res is None:
-        pred = np.full(len(y), np.nan)
-    else:
-        pred = model.one_step_predictions(y, res[0], res[1])
-    out = pd.DataFrame({"symbol": symbol, "target": target, "ts": pdf["ts"], "actual": y, "predicted": pred})
-    out = out[obs]
-    out["residual"] = out["actual"] - out["predicted"]
-    return out
+    phi, theta = pdf["phi"].iloc[0], pdf["theta"].iloc[0]
+    pred = np.full(len(y), np.nan) if pd.isna(phi) else model.one_step_predictions(y, phi, theta)
+    out = pd.DataFrame({"symbol": symbol, "target": target, "ts": pdf["ts"], "actual": y, "predicted": pred,
+                        "residual": y - pred})
+    return out[~np.isnan(y)]
 
 
-def arima_in_sample_residuals(spark: SparkSession, base_dir: str) -> DataFrame:
-    """In-sample one-step predictions and residuals of each fitted high and low model."""
-    grids = target_grids(clean_bars(spark, base_dir))
+def arima_in_sample_residuals(spark: SparkSession, base_dir: str, fits: DataFrame | None = None) -> DataFrame:
+    """In-sample one-step predictions and residuals of each high and low model.
+
+    ``fits`` holds the rows of an earlier :func:`arima_fit`; without it the models are fitted here.
+    """
+    grids = target_grids(cut_lineage(clean_bars(spark, base_dir)))
     schema = "symbol string, target string, ts timestamp_ntz, actual double, predicted double, residual double"
-    return spread_groups(grids, "symbol", "target").groupBy("symbol", "target").applyInPandas(_residual_rows, schema)
+    return (_with_parameters(grids, fits or fit_grids(grids)).groupBy("symbol", "target")
+            .applyInPandas(_residual_rows, schema))
 
 
 FORECAST_STEPS = 25
@@ -78,26 +83,36 @@ FORECAST_STEPS = 25
 
 def _forecast_rows(pdf: pd.DataFrame) -> pd.DataFrame:
     symbol, target, pdf = _series(pdf)
-    y = pdf["y"].to_numpy(dtype=float)
-    res = model.fit_arima111(y)
-    last = pdf["ts"].iloc[-1]
-    steps = np.arange(1, FORECAST_STEPS + 1)
-    if res is None:
-        fc = np.full(FORECAST_STEPS, np.nan)
+    phi, theta = pdf["phi"].iloc[0], pdf["theta"].iloc[0]
+    hours = pd.date_range(pdf["ts"].iloc[-1], pdf["until"].iloc[0], freq="h")[1:]
+    if pd.isna(phi):
+        forecast = np.full(len(hours), np.nan)
     else:
-        fc = model.forecast_from_state(model.final_state(y, res[0], res[1]), res[0], FORECAST_STEPS)
-    return pd.DataFrame({"symbol": symbol, "target": target, "step": steps.astype("int32"),
-                         "ts": [last + pd.Timedelta(hours=int(h)) for h in steps], "forecast": fc})
+        state = model.final_state(pdf["y"].to_numpy(dtype=float), phi, theta)
+        forecast = model.forecast_from_state(state, phi, len(hours))
+    return pd.DataFrame({"symbol": symbol, "target": target, "step": np.arange(1, len(hours) + 1, dtype="int32"),
+                         "ts": hours, "forecast": forecast})
+
 
+def forecast_grids(grids: DataFrame, fits: DataFrame, until: DataFrame) -> DataFrame:
+    """Forecasts for every hour after each grid's end up to the symbol's ``until``.
 
-def arima_forecasts(bars: DataFrame) -> DataFrame:
+    The fitted parameters filter the grid as it is now, so forecasts start
+    from its newest value however old the fit is.
+    """
     schema = "symbol string, target string, step int, ts timestamp_ntz, forecast double"
-    return spread_groups(target_grids(bars), "symbol", "target").groupBy("symbol", "target").applyInPandas(_forecast_rows, schema)
+    return (_with_parameters(grids.join(until.select("symbol", "until"), "symbol"), fits)
+            .groupBy("symbol", "target").applyInPandas(_forecast_rows, schema))
 
 
-def arima_multi_step_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
-    """High and low forecasts for the 25 hours after each symbol's last grid hour."""
-    return arima_forecasts(clean_bars(spark, base_dir))
+def arima_multi_step_forecast(spark: SparkSession, base_dir: str, fits: DataFrame | None = None) -> DataFrame:
+    """High and low forecasts for the 25 hours after each symbol's last grid hour.
+
+    ``fits`` holds the rows of an earlier :func:`arima_fit`; without it the models are fitted here.
+    """
+    grids = target_grids(cut_lineage(clean_bars(spark, base_dir)))
+    until = grids.groupBy("symbol").agg(F.expr(f"timestampadd(HOUR, {FORECAST_STEPS}, max(ts))").alias("until"))
+    return forecast_grids(grids, fits or fit_grids(grids), until)
 
 
 ROLLING_WINDOW = 240
@@ -114,7 +129,10 @@ def _rolling_rows(pdf: pd.DataFrame) -> pd.DataFrame:
     cols = ["symbol", "target", "origin_ts", "actual", "forecast", "fitted"]
     if len(origins) == 0:
         return pd.DataFrame(columns=cols)
-    windows = np.lib.stride_tricks.sliding_window_view(x, ROLLING_WINDOW)[origins - ROLLING_WINDOW]
+    positions = origins[:, None] + np.arange(-ROLLING_WINDOW, 0)
+    # a hole that reaches up to the origin has no later neighbour yet: it keeps the last value before it
+    last_seen = np.maximum.accumulate(np.where(np.isnan(actual), 0, np.arange(n)))[origins - 1][:, None]
+    windows = x[np.minimum(positions, last_seen)]
     fc, ok = model.hannan_rissanen_one_step(windows)
     out = pd.DataFrame({"symbol": pdf["symbol"].iloc[0], "target": "close", "origin_ts": pdf["ts"].to_numpy()[origins],
                         "actual": actual[origins], "forecast": fc, "fitted": ok})
@@ -125,11 +143,17 @@ def arima_rolling_origin_backtest(spark: SparkSession, base_dir: str) -> DataFra
     """ARMA(2,2) with a constant refitted on the 240 grid hours before each of the last
     250 grid hours of every symbol's close; one-step forecasts beside the observed close.
 
-    Holes inside a window are filled by time interpolation before fitting;
+    Holes inside a window are filled by time interpolation before fitting, using
+    only values from before the origin;
     origins whose close is missing are not scored; ``fitted`` is false where
     the refit failed (its forecast is NULL).
     """
-    grid = hourly_grid(clean_bars(spark, base_dir), ["close"])
+    return rolling_forecasts(clean_bars(spark, base_dir))
+
+
+def rolling_forecasts(bars: DataFrame) -> DataFrame:
+    """The rolling-origin refits and one-step forecasts of close on ``bars``."""
+    grid = hourly_grid(bars, ["close"])
     filled = interpolate_time(grid, "close", "close_filled")
     schema = "symbol string, target string, origin_ts timestamp_ntz, actual double, forecast double, fitted boolean"
     return (spread_groups(filled.select("symbol", "ts", "close", "close_filled"), "symbol")

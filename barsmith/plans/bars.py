@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barsmith.functions.calendar import calendar_columns, cyclical, one_hot
-from barsmith.operators.grids import epoch_seconds, hourly_grid, interpolate_time, ntz
+from barsmith.operators.grids import epoch_seconds, hourly_grid, interpolate_time, ntz, start_of_hour
 from barsmith.operators.windows import first_difference, head_tail, integrate, ordered
 from barsmith.plans.common import clean_bars
-from barsmith.session import output_path, read_table
+from barsmith.session import cut_lineage, output_path, read_table
+from barsmith.sources.csv_files import clean_vendor_files
 from barsmith.sources.vendor_bars import (BAR_COLUMNS, clean_vendor_bars, merge_new_batches,
                                           write_ordered)
 
@@ -286,6 +287,30 @@ def hourly_regular_grid(spark: SparkSession, base_dir: str) -> DataFrame:
     return g.select("symbol", "ts", "close", "volume", "observed")
 
 
+def missing_bar_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ranges of market hours that a symbol lacks between two of its bars.
+
+    The market is open in an hour when any symbol has a bar in it.  Only the
+    hours between neighbouring bars are laid out, so complete stretches cost nothing.
+    """
+    hours = cut_lineage(clean_bars(spark, base_dir).select("symbol", start_of_hour("ts").alias("hour")).distinct())
+    holes = (hours.withColumn("_after", F.lag("hour").over(ordered(ts="hour")))
+             .filter(F.col("hour") > F.expr("timestampadd(HOUR, 1, _after)"))
+             .select("symbol", "_after", F.explode(F.expr(
+                 "sequence(timestampadd(HOUR, 1, _after), timestampadd(HOUR, -1, hour), interval 1 hour)")).alias("hour")))
+    missing = holes.join(hours.select("hour").distinct(), "hour", "left_semi")
+    return missing.groupBy("symbol", "_after").agg(
+        F.min("hour").alias("gap_start"), F.expr("timestampadd(HOUR, 1, max(hour))").alias("gap_end"),
+        F.count("*").alias("missing_hours")).drop("_after")
+
+
+def vendor_csv_bars(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the bar table read from the vendor's CSV downloads, ordered by symbol and time."""
+    path = output_path(spark, "csv_bars", base_dir)
+    write_ordered(clean_vendor_files(read_table(spark, base_dir, "vendor_csv_files")), path)
+    return spark.read.parquet(path)
+
+
 def time_interpolation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Holes of the hourly close grid filled linearly in elapsed time."""
     g = hourly_grid(clean_bars(spark, base_dir), ["close"])
@@ -478,3 +503,26 @@ select symbol, count(*) as n, avg((y - yhat) ^ 2) as mse, avg(abs(y - yhat)) as
        case when var_pop(y) * count(*) = 0 then (case when sum((y - yhat) ^ 2) = 0 then 1.0 else 0.0 end)
             else 1 - sum((y - yhat) ^ 2) / (var_pop(y) * count(*)) end as r2
 from s group by symbol"""
+
+MISSING_GAPS_SQL = f"""with {clean_bars_cte()},
+h as (select distinct symbol, date_trunc('hour', ts) as hour from clean_bars),
+spans as (select symbol, min(hour) as lo, max(hour) as hi from h group by symbol),
+missing as (select s.symbol, o.hour from spans s join (select distinct hour from h) o on o.hour between s.lo and s.hi
+            where not exists (select 1 from h where h.symbol = s.symbol and h.hour = o.hour)),
+placed as (select *, (select max(h.hour) from h where h.symbol = missing.symbol and h.hour < missing.hour) as prev from missing)
+select symbol, min(hour) as gap_start, max(hour) + interval 1 hour as gap_end, count(*) as missing_hours
+from placed group by symbol, prev"""
+
+VENDOR_CSV_SQL = r"""with f as (
+  select file_id, fetched_at, string_split(replace(content, chr(13) || chr(10), chr(10)), chr(10)) as lines from vendor_csv_files),
+l as (select file_id, fetched_at, trim(string_split(lines[2], ',')[2]) as symbol, unnest(lines) as line,
+             generate_subscripts(lines, 1) as line_no from f),
+b as (select *, string_split(line, ',') as c from l where line_no > 3 and symbol <> ''),
+t as (select *, try_strptime(c[1][:19], '%Y-%m-%d %H:%M:%S')
+                - to_minutes(cast(c[1][20:20] || '1' as integer) * (60 * cast(c[1][21:22] as integer) + cast(c[1][24:25] as integer))) as ts
+      from b where len(c) = 6 and regexp_full_match(c[1], '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}[+-][0-9]{2}:[0-9]{2}')),
+k as (select * from t where ts is not null qualify row_number() over (partition by symbol, ts order by fetched_at, file_id, line_no) = 1),
+v as (select symbol, ts, list_transform(c, x -> case when regexp_full_match(trim(x), '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)')
+                                                     then try_cast(trim(x) as double) end) as n, file_id from k)
+select symbol, ts, n[5] as open, n[3] as high, n[4] as low, n[2] as close, n[6] as volume, file_id
+from v where n[2] is not null and n[3] is not null and n[4] is not null and n[5] is not null"""

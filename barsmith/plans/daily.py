@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barsmith.functions.calendar import MONTH_NAMES, WEEKDAY_NAMES
-from barsmith.operators.joins import join_dimension
-from barsmith.operators.windows import top_and_bottom
+from barsmith.operators.windows import ordered, top_and_bottom
 from barsmith.plans.common import daily_quotes
 from barsmith.plans.volume import calendar_profile
 from barsmith.session import read_table
@@ -29,11 +28,31 @@ def macro_event_prices(spark: SparkSession, base_dir: str) -> DataFrame:
     events = read_table(spark, base_dir, "macro_events").select(
         F.col("event_date").alias("quote_date"), "event_name", "category")
     q = daily_quotes(spark, base_dir).select("symbol", "quote_date", "price", "price_change_pct")
-    joined = join_dimension(q, events, "quote_date")
+    joined = q.join(events, "quote_date")
     return joined.select("symbol", F.col("quote_date").alias("event_date"), "event_name", "category",
                          "price", "price_change_pct")
 
 
+def event_impact_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every symbol's move across each market event beside its usual daily move.
+
+    The move runs from the last quote before the event date to the first one on
+    or after it.  Each quote is laid out over the days since the quote before
+    it, so events on closed days meet the next quote by an equality join.
+    """
+    events = read_table(spark, base_dir, "macro_events").select("event_date", "event_name", "category")
+    q = daily_quotes(spark, base_dir).filter(F.col("quote_date").isNotNull() & F.col("price").isNotNull())
+    usual = q.groupBy("symbol").agg(F.stddev_samp("price_change_pct").alias("usual_move_pct"))
+    by_date = ordered(ts="quote_date")
+    pairs = q.select("symbol", F.lag("quote_date").over(by_date).alias("date_before"), F.lag("price").over(by_date).alias("price_before"),
+                     F.col("quote_date").alias("date_after"), F.col("price").alias("price_after")).filter("date_before is not null")
+    days = pairs.withColumn("event_date", F.explode(F.sequence(F.date_add("date_before", 1), F.col("date_after"))))
+    move = F.lit(100.0) * (F.try_divide(F.col("price_after"), F.col("price_before")) - 1)
+    return (days.join(events, "event_date").join(usual, "symbol").withColumn("move_pct", move)
+            .select("symbol", "event_date", "event_name", "category", "date_before", "price_before", "date_after", "price_after",
+                    "move_pct", "usual_move_pct", F.try_divide(F.abs("move_pct"), F.col("usual_move_pct")).alias("move_ratio")))
+
+
 def bucket_names(names: list[str], first: int):
     """Column mapping a bucket number to its name (``first`` is the number of names[0])."""
     return F.element_at(F.array(*[F.lit(n) for n in names]), F.col("bucket") - F.lit(first - 1))
@@ -112,3 +131,17 @@ select * from months union all select * from days"""
 
 VOLUME_VS_MOVE_SQL = f"""with {QUOTES_CTE}
 select symbol, quote_date, vol, price_change_pct, abs(price_change_pct) as abs_move from quotes where price_change_pct is not null"""
+
+EVENT_IMPACT_SQL = f"""with {QUOTES_CTE},
+q as (select * from quotes where quote_date is not null and price is not null),
+usual as (select symbol, stddev_samp(price_change_pct) as usual_move_pct from q group by symbol),
+sides as (select s.symbol, e.event_date, e.event_name, e.category,
+                 (select max(quote_date) from q where q.symbol = s.symbol and quote_date < e.event_date) as date_before,
+                 (select min(quote_date) from q where q.symbol = s.symbol and quote_date >= e.event_date) as date_after
+          from usual s, macro_events e),
+m as (select s.*, b.price as price_before, a.price as price_after, u.usual_move_pct,
+             case when b.price <> 0 then 100 * (a.price / b.price - 1) end as move_pct
+      from sides s join q b on b.symbol = s.symbol and b.quote_date = s.date_before
+      join q a on a.symbol = s.symbol and a.quote_date = s.date_after join usual u on u.symbol = s.symbol)
+select symbol, event_date, event_name, category, date_before, price_before, date_after, price_after, move_pct, usual_move_pct,
+       case when usual_move_pct <> 0 then abs(move_pct) / usual_move_pct end as move_ratio from m"""

@@ -1,37 +1,29 @@
-"""Forecast jobs: request horizons, auxiliary alignment, plug-in models, least-squares and
-boosted close/volume models, their cross-validation, recursive rollouts, a saved model
-store and request serving from it."""
+"""Forecast jobs without a saved store: request horizons, auxiliary alignment, a plug-in
+model, and fits, cross-validation and holdout scores of the close and volume models."""
 
 from __future__ import annotations
 
-import os
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barsmith.operators import arima as arima_model
-from barsmith.operators.boosting import BoostedTrees, fit_boosted
-from barsmith.operators.forecasting import (CLOSE_ROW, close_rollout, embed_matrix, least_squares_gap_cv, scores,
-                                            split_embed_fit, trainable, volume_rollout)
-from barsmith.operators.grids import horizon_steps, interpolate_time, utc_wall_clock
-from barsmith.operators.joins import fresh_columns, spread_groups
-from barsmith.operators.indicators import INDICATOR_COLUMNS, IndicatorState, indicator_frame
+from barsmith.operators.boosting import fit_boosted
+from barsmith.operators.forecasting import CLOSE_ROW, lag_design, least_squares_gap_cv, scores, split_embed_fit
+from barsmith.operators.grids import horizon_steps
+from barsmith.operators.indicators import INDICATOR_COLUMNS, indicator_frame
+from barsmith.operators.joins import spread_groups
 from barsmith.operators.linear import fit_least_squares, predict_linear
 from barsmith.operators.plugin import LastValueModel
 from barsmith.operators.requests import request_horizons, validate_requests
 from barsmith.operators.windows import ordered
-from barsmith.plans.arima import arima_forecasts, target_grids
 from barsmith.plans.bars import clean_bars_cte
 from barsmith.plans.common import OHLCV, clean_bars, indicator_bars
 from barsmith.plans.indicators import close_design, close_model_rows
-from barsmith.plans.volume import (SCALED_VOLUME_FEATURES, VOLUME_FEATURE_NAMES, calendar_inputs, calendar_ranges,
-                                   clean_volume, iqr_fences, scale_with_ranges, volume_features)
-from barsmith.session import output_path, read_table
+from barsmith.plans.volume import VOLUME_FEATURE_NAMES, clean_volume, volume_features
+from barsmith.session import cut_lineage, output_path, read_table
 
 HORIZON = 25
-CLOSE_LAG = 25
 VOLUME_LAG = 25
 BOOST = {"depth": 3, "learning_rate": 0.05, "rounds": 100, "patience": 10, "base_score": 0.5}
 FOLD_SCHEMA = "symbol string, fold int, n_test bigint, mse double, mae double, mape double, r2 double"
@@ -129,7 +121,7 @@ def _boosted_fit_rows(pdf: pd.DataFrame) -> pd.DataFrame:
     symbol = pdf["symbol"].iloc[0]
     rows = close_rows(pdf.sort_values("ts", kind="stable").reset_index(drop=True), lag_indicators=False)
     cols = ["symbol", "ts", "label", "prediction", "rounds_used"]
-    model, cut, X_st, y_st = split_embed_fit(rows[CLOSE_ROW].to_numpy(dtype=float), 0, 3, **BOOST)
+    model, cut, X_st, y_st = split_embed_fit(rows[CLOSE_ROW].to_numpy(dtype=float), 3, **BOOST)
     if len(y_st) == 0:
         return pd.DataFrame(columns=cols)
     return pd.DataFrame({"symbol": symbol, "ts": rows["ts"].to_numpy()[cut + 3:], "label": y_st,
@@ -150,7 +142,8 @@ def _boosted_fold_rows(pdf: pd.DataFrame) -> pd.DataFrame:
     """Kernel: one symbol and fold -- the model rows feeding that fold's embedded rows."""
     pdf = pdf.sort_values("ts", kind="stable")
     fold, m = int(pdf["fold"].iloc[0]), int(pdf["_m"].iloc[0])
-    X, y = embed_matrix(pdf[CLOSE_ROW].to_numpy(dtype=float), 0, CV_LAG)
+    values = pdf[CLOSE_ROW].to_numpy(dtype=float)
+    X, y = lag_design(values, CV_LAG), values[CV_LAG:, 0]
     test_start = m - (CV_FOLDS - fold) * CV_TEST
     train_end = test_start - CV_GAP
     cut = int(np.floor(0.8 * train_end))
@@ -160,6 +153,20 @@ def _boosted_fold_rows(pdf: pd.DataFrame) -> pd.DataFrame:
                         columns=["symbol", "fold", "n_test", "mse", "mae", "mape", "r2"])
 
 
+def _linear_fold_rows(pdf: pd.DataFrame) -> pd.DataFrame:
+    values = close_rows(pdf, lag_indicators=False)[CLOSE_ROW].to_numpy(dtype=float)
+    out = pd.DataFrame(least_squares_gap_cv(lag_design(values, CV_LAG), values[CV_LAG:, 0]),
+                       columns=["fold", "n_test", "mse", "mae", "mape", "r2"])
+    out.insert(0, "symbol", pdf["symbol"].iloc[0])
+    return out
+
+
+def linear_close_gap_fold_cv(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Least-squares close-difference model scored on the same 20 gap folds as the boosted one."""
+    bars = clean_bars(spark, base_dir).select(*OHLCV)
+    return spread_groups(bars, "symbol").groupBy("symbol").applyInPandas(_linear_fold_rows, FOLD_SCHEMA)
+
+
 def boosted_gap_fold_cv(spark: SparkSession, base_dir: str) -> DataFrame:
     """Boosted close-difference model scored on the 20 gap folds of each symbol.
 
@@ -196,8 +203,8 @@ def volume_rows(pdf: pd.DataFrame) -> np.ndarray:
 
 def _volume_cv_rows(pdf: pd.DataFrame) -> pd.DataFrame:
     values, _ = volume_rows(pdf)
-    X, y = embed_matrix(values, 0, VOLUME_LAG)
-    out = pd.DataFrame(least_squares_gap_cv(X, y), columns=["fold", "n_test", "mse", "mae", "mape", "r2"])
+    out = pd.DataFrame(least_squares_gap_cv(lag_design(values, VOLUME_LAG), values[VOLUME_LAG:, 0]),
+                       columns=["fold", "n_test", "mse", "mae", "mape", "r2"])
     out.insert(0, "symbol", pdf["symbol"].iloc[0])
     return out
 
@@ -208,324 +215,44 @@ def volume_model_gap_fold_cv(spark: SparkSession, base_dir: str) -> DataFrame:
     return spread_groups(feats, "symbol").groupBy("symbol").applyInPandas(_volume_cv_rows, FOLD_SCHEMA)
 
 
-def future_calendar(horizon: DataFrame, ranges: DataFrame) -> DataFrame:
-    """Scaled calendar inputs of future steps, using the stored training ranges."""
-    raw = calendar_inputs(horizon.select("symbol", "step", "ts"))
-    scaled = scale_with_ranges(raw, ranges, SCALED_VOLUME_FEATURES)
-    return scaled.select("symbol", "step", "ts", F.array(*[F.col(c).cast("double") for c in VOLUME_FEATURE_NAMES]).alias("features"))
+HOLDOUT_START = "2024-07-01 00:00:00"
+HOLDOUT_SCHEMA = ("symbol string, target string, n_train bigint, n_test bigint, "
+                  + ", ".join(f"{m}_{s} double" for m in ("linear", "boosted") for s in ("mse", "mae", "mape", "r2")))
 
 
-def _volume_model_record(pdf: pd.DataFrame):
-    values, _ = volume_rows(pdf)
-    model, cut, X_st, y_st = split_embed_fit(values, 0, VOLUME_LAG, **BOOST)
-    val = float(np.mean((model.predict(X_st) - y_st) ** 2)) if len(y_st) else None
-    return model, values, cut, val
+def _holdout(symbol: str, target: str, values: np.ndarray, ts: pd.Series, h: int) -> pd.DataFrame:
+    """Fit both models on the rows before the cutoff and score them on the rest; no row if a side is too short."""
+    early = (ts < pd.Timestamp(HOLDOUT_START)).to_numpy()
+    train, test = values[early], values[~early]
+    X, y, X_test, y_test = lag_design(train, h), train[h:, 0], lag_design(test, h), test[h:, 0]
+    rows = []
+    if len(X) and len(X_test):
+        beta, *_ = np.linalg.lstsq(X, y, rcond=None)
+        cut = int(np.floor(0.8 * len(X)))
+        found = {"linear": X_test @ beta}
+        if cut:
+            found["boosted"] = fit_boosted(X[:cut], y[:cut], X[cut:], y[cut:], **BOOST).predict(X_test)
+        rows = [{"symbol": symbol, "target": target, "n_train": len(X), "n_test": len(X_test),
+                 **{f"{m}_{k}": v for m, forecast in found.items() for k, v in scores(y_test, forecast).items()}}]
+    return pd.DataFrame(rows, columns=[field.split()[0] for field in HOLDOUT_SCHEMA.split(", ")])
 
 
-def _volume_rollout_rows(hist: pd.DataFrame, future: pd.DataFrame) -> pd.DataFrame:
-    cols = ["symbol", "step", "ts", "volume_forecast"]
-    if len(hist) == 0 or len(future) == 0:
-        return pd.DataFrame(columns=cols)
-    model, values, _, _ = _volume_model_record(hist)
-    future = future.sort_values("step")
-    if not trainable(values, VOLUME_LAG):
-        fc = np.full(len(future), np.nan)
-    else:
-        fc = volume_rollout(model, values, np.vstack(future["features"].to_numpy()), VOLUME_LAG)
-    return pd.DataFrame({"symbol": future["symbol"].to_numpy(), "step": future["step"].astype("int32").to_numpy(),
-                         "ts": future["ts"].to_numpy(), "volume_forecast": fc})
+def _close_holdout(pdf: pd.DataFrame) -> pd.DataFrame:
+    rows = close_rows(pdf, lag_indicators=False)
+    return _holdout(pdf["symbol"].iloc[0], "close", rows[CLOSE_ROW].to_numpy(dtype=float), rows["ts"], CV_LAG)
 
 
-def volume_forecasts(bars: DataFrame, steps: int = HORIZON) -> DataFrame:
-    cleaned = clean_volume(bars)
-    ranges = calendar_ranges(calendar_inputs(cleaned))
-    hist = volume_features(cleaned, ranges)
-    horizon = horizon_steps(last_bars(bars).select("symbol", "last_ts"), steps)
-    future = future_calendar(horizon, ranges)
-    schema = "symbol string, step int, ts timestamp_ntz, volume_forecast double"
-    return (spread_groups(hist, "symbol").groupBy("symbol")
-            .cogroup(spread_groups(fresh_columns(future), "symbol").groupBy("symbol")).applyInPandas(_volume_rollout_rows, schema))
+def _volume_holdout(pdf: pd.DataFrame) -> pd.DataFrame:
+    values, rows = volume_rows(pdf)
+    return _holdout(pdf["symbol"].iloc[0], "volume", values, rows["ts"], VOLUME_LAG)
 
 
-def volume_forecast_rollout(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Boosted volume model rolled forward 25 hours, each prediction feeding the next step's lags."""
-    return volume_forecasts(clean_bars(spark, base_dir))
-
-
-# ----------------------------------------------------------------------------------------
-# Close rollout
-# ----------------------------------------------------------------------------------------
-
-def auxiliary_forecasts(bars: DataFrame, steps: int = HORIZON) -> DataFrame:
-    """``symbol, step, high_fc, low_fc, volume_fc`` for rollout steps 0..steps-1.
-
-    ARIMA step k (k hours after the last grid hour) serves rollout step k - 1.
-    """
-    ar = arima_forecasts(bars)
-    ar = (ar.groupBy("symbol", (F.col("step") - 1).alias("step"))
-          .agg(F.max(F.when(F.col("target") == "high", F.col("forecast"))).alias("high_fc"),
-               F.max(F.when(F.col("target") == "low", F.col("forecast"))).alias("low_fc")))
-    vol = volume_forecasts(bars, steps).select("symbol", "step", F.col("volume_forecast").alias("volume_fc"))
-    return ar.join(vol, ["symbol", "step"], "full_outer")
-
-
-def _close_rollout_rows(hist: pd.DataFrame, aux: pd.DataFrame) -> pd.DataFrame:
-    cols = ["symbol", "step", "ts", "close_forecast"]
-    if len(hist) == 0:
-        return pd.DataFrame(columns=cols)
-    hist = hist.sort_values("ts", kind="stable").reset_index(drop=True)
-    symbol = hist["symbol"].iloc[0]
-    rows = close_rows(hist, lag_indicators=True)
-    values = rows[CLOSE_ROW].to_numpy(dtype=float)
-    aux = aux.sort_values("step").set_index("step").reindex(range(len(aux) if len(aux) else HORIZON))
-    n_steps = len(aux)
-    last_ts = hist["ts"].iloc[-1]
-    ts = [last_ts + pd.Timedelta(hours=1 + s) for s in range(n_steps)]
-    if not trainable(values, CLOSE_LAG):
-        fc = np.full(n_steps, np.nan)
-    else:
-        model, _, _, _ = split_embed_fit(values, 0, CLOSE_LAG, **BOOST)
-        fc = roll_close(model, hist, values, aux)
-    return pd.DataFrame({"symbol": symbol, "step": np.arange(n_steps, dtype="int32"), "ts": ts, "close_forecast": fc})
-
-
-def roll_close(model: BoostedTrees, hist: pd.DataFrame, values: np.ndarray, aux: pd.DataFrame) -> np.ndarray:
-    close = hist["close"].to_numpy(dtype=float)
-    high = hist["high"].to_numpy(dtype=float)
-    low = hist["low"].to_numpy(dtype=float)
-    state = IndicatorState()
-    last = None
-    for c, h, lo in zip(close, high, low):
-        last = state.update(float(c), float(h), float(lo))
-    return close_rollout(model, values, close[-1], state, last, aux["high_fc"].to_numpy(dtype=float),
-                         aux["low_fc"].to_numpy(dtype=float), aux["volume_fc"].to_numpy(dtype=float), CLOSE_LAG)
-
-
-def close_forecast_rollout(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Close levels for the 25 hours after each symbol's last bar from the boosted difference
-    model, fed by ARIMA high/low and boosted volume forecasts and indicators updated from
-    forecast levels."""
-    bars = clean_bars(spark, base_dir).select(*OHLCV)
-    aux = auxiliary_forecasts(bars)
-    schema = "symbol string, step int, ts timestamp_ntz, close_forecast double"
-    return (spread_groups(bars, "symbol").groupBy("symbol")
-            .cogroup(spread_groups(fresh_columns(aux), "symbol").groupBy("symbol")).applyInPandas(_close_rollout_rows, schema))
-
-
-# ----------------------------------------------------------------------------------------
-# Model store: train and save, then serve requests from it
-# ----------------------------------------------------------------------------------------
-
-STORE_TABLES = ["arima", "boosted", "volume_prep", "summary"]
-# Layout version of the model store; a new layout gets a new folder instead of misreading an old one.
-STORE_VERSION = 1
-
-
-def store_path(spark: SparkSession, base_dir: str) -> str:
-    return output_path(spark, f"model_store_v{STORE_VERSION}", base_dir)
-ARIMA_STORE_SCHEMA = ("symbol string, target string, n_obs bigint, phi double, theta double, sigma2 double, "
-                      "a0 double, a1 double, a2 double, last_grid_ts timestamp_ntz, in_sample_mse double")
-BOOSTED_STORE_SCHEMA = ("symbol string, model string, n_train bigint, validation_mse double, base_score double, "
-                        "learning_rate double, depth int, tree_features array<array<bigint>>, "
-                        "tree_thresholds array<array<double>>, tree_leaves array<array<double>>, best_round int")
-
-
-def _arima_store_rows(pdf: pd.DataFrame) -> pd.DataFrame:
-    pdf = pdf.sort_values("ts", kind="stable").reset_index(drop=True)
-    y = pdf["y"].to_numpy(dtype=float)
-    res = arima_model.fit_arima111(y)
-    base = {"symbol": pdf["symbol"].iloc[0], "target": pdf["target"].iloc[0], "n_obs": int((~np.isnan(y)).sum())}
-    cols = ["symbol", "target", "n_obs", "phi", "theta", "sigma2", "a0", "a1", "a2", "last_grid_ts", "in_sample_mse"]
-    if res is None:
-        return pd.DataFrame(columns=cols)
-    phi, theta, sigma2 = res[0], res[1], res[2]
-    a0, a1, a2 = arima_model.final_state(y, phi, theta)
-    pred = arima_model.one_step_predictions(y, phi, theta)
-    ok = ~np.isnan(y) & ~np.isnan(pred)
-    mse = float(np.mean((y[ok] - pred[ok]) ** 2)) if ok.any() else None
-    return pd.DataFrame([{**base, "phi": phi, "theta": theta, "sigma2": sigma2, "a0": a0, "a1": a1, "a2": a2,
-                          "last_grid_ts": pdf["ts"].iloc[-1], "in_sample_mse": mse}], columns=cols)
-
-
-def _record_row(symbol: str, name: str, model: BoostedTrees, n_train: int, val) -> dict:
-    return {"symbol": symbol, "model": name, "n_train": int(n_train), "validation_mse": val, **model.to_record()}
-
-
-def _boosted_store_rows(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Both boosted models of one symbol: the volume model (on clean volume and
-    calendar inputs) and the close model (indicators from the previous row)."""
-    symbol = pdf["symbol"].iloc[0]
-    out = []
-    vol_rows = pdf[pdf["kind"] == "volume"]
-    if len(vol_rows):
-        values, _ = volume_rows(vol_rows)
-        if trainable(values, VOLUME_LAG):
-            model, cut, X_st, y_st = split_embed_fit(values, 0, VOLUME_LAG, **BOOST)
-            val = float(np.mean((model.predict(X_st) - y_st) ** 2)) if len(y_st) else None
-            out.append(_record_row(symbol, "volume", model, cut, val))
-    bar_rows = pdf[pdf["kind"] == "bar"].sort_values("ts", kind="stable").reset_index(drop=True)
-    if len(bar_rows):
-        rows = close_rows(bar_rows[["symbol", "ts", "open", "high", "low", "close", "volume"]], lag_indicators=True)
-        values = rows[CLOSE_ROW].to_numpy(dtype=float)
-        if trainable(values, CLOSE_LAG):
-            model, cut, X_st, y_st = split_embed_fit(values, 0, CLOSE_LAG, **BOOST)
-            val = float(np.mean((model.predict(X_st) - y_st) ** 2)) if len(y_st) else None
-            out.append(_record_row(symbol, "close", model, cut, val))
-    cols = ["symbol", "model", "n_train", "validation_mse", "base_score", "learning_rate", "depth",
-            "tree_features", "tree_thresholds", "tree_leaves", "best_round"]
-    return pd.DataFrame(out, columns=cols)
-
-
-def volume_prep(bars: DataFrame) -> DataFrame:
-    """Outlier fences and calendar scaling ranges per symbol, stored with the volume model."""
-    fences = (iqr_fences(bars.select("symbol", "ts", "volume"), "volume")
-              .groupBy("symbol").agg(*[F.first(c).alias(c) for c in ("q1", "q3", "lower_fence", "upper_fence")]))
-    ranges = calendar_ranges(calendar_inputs(clean_volume(bars)))
-    return fences.join(ranges, "symbol", "full_outer")
-
-
-def train_model_store(bars: DataFrame, store: str) -> DataFrame:
-    """Fit the four models of every symbol and overwrite the store at ``store``.
-
-    Tables: ``arima`` (parameters and final filter state of high and low),
-    ``boosted`` (volume and close trees), ``volume_prep`` (outlier fences and
-    calendar ranges) and ``summary`` (one row per symbol and model).
-    """
-    spark = bars.sparkSession
-    arima_rows = (spread_groups(target_grids(bars), "symbol", "target").groupBy("symbol", "target")
-                  .applyInPandas(_arima_store_rows, ARIMA_STORE_SCHEMA))
-    arima_rows.write.mode("overwrite").parquet(os.path.join(store, "arima"))
-    prep = volume_prep(bars)
-    prep.write.mode("overwrite").parquet(os.path.join(store, "volume_prep"))
-    cleaned = clean_volume(bars)
-    vol_in = volume_features(cleaned, calendar_ranges(calendar_inputs(cleaned)))
-    kinds = (vol_in.select("symbol", "ts", F.lit("volume").alias("kind"), "clean_volume", "features",
-                           *[F.lit(None).cast("double").alias(c) for c in ("open", "high", "low", "close", "volume")])
-             .unionByName(bars.select("symbol", "ts", F.lit("bar").alias("kind"),
-                                      F.lit(None).cast("double").alias("clean_volume"),
-                                      F.lit(None).cast("array<double>").alias("features"),
-                                      "open", "high", "low", "close", "volume")))
-    boosted = spread_groups(kinds, "symbol").groupBy("symbol").applyInPandas(_boosted_store_rows, BOOSTED_STORE_SCHEMA)
-    boosted.write.mode("overwrite").parquet(os.path.join(store, "boosted"))
-    arima_saved = spark.read.parquet(os.path.join(store, "arima"))
-    boosted_saved = spark.read.parquet(os.path.join(store, "boosted"))
-    summary = (arima_saved.select("symbol", F.col("target").alias("model"), F.col("n_obs").alias("n_train"),
-                                  F.col("in_sample_mse").alias("validation_mse"))
-               .unionByName(boosted_saved.select("symbol", "model", "n_train", "validation_mse")))
-    summary.write.mode("overwrite").parquet(os.path.join(store, "summary"))
-    return spark.read.parquet(os.path.join(store, "summary"))
-
-
-def forecast_model_training(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Train ARIMA high/low, boosted volume and boosted close models per symbol and save the store."""
-    bars = clean_bars(spark, base_dir).select(*OHLCV)
-    return train_model_store(bars, store_path(spark, base_dir))
-
-
-def store_exists(spark: SparkSession, store: str) -> bool:
-    try:
-        spark.read.parquet(os.path.join(store, "summary")).limit(1).count()
-        return True
-    except Exception:
-        return False
-
-
-def _serve_rows(hist: pd.DataFrame, plan: pd.DataFrame) -> pd.DataFrame:
-    """One symbol: roll the stored models forward over the longest requested horizon."""
-    cols = ["symbol", "step", "close_forecast"]
-    if len(hist) == 0 or len(plan) == 0:
-        return pd.DataFrame(columns=cols)
-    p = plan.iloc[0]
-    steps = int(p["steps"])
-    symbol = p["symbol"]
-    if p["close_model"] is None or p["arima_high"] is None or p["arima_low"] is None:
-        return pd.DataFrame({"symbol": symbol, "step": np.arange(steps, dtype="int32"), "close_forecast": np.nan})
-    close_model = BoostedTrees.from_record(p["close_model"])
-    # auxiliary forecasts from the stored ARIMA states and volume model
-    hi = p["arima_high"]
-    lo = p["arima_low"]
-    high = arima_model.forecast_from_state((hi["a0"], hi["a1"], hi["a2"]), hi["phi"], steps)
-    low = arima_model.forecast_from_state((lo["a0"], lo["a1"], lo["a2"]), lo["phi"], steps)
-    vol_hist = hist[hist["kind"] == "volume"]
-    fut = plan[["future_features"]].iloc[0]["future_features"]
-    if p["volume_model"] is not None and len(vol_hist):
-        values, _ = volume_rows(vol_hist)
-        volume = volume_rollout(BoostedTrees.from_record(p["volume_model"]), values, np.vstack(fut), VOLUME_LAG) \
-            if len(values) >= VOLUME_LAG else np.full(steps, np.nan)
-    else:
-        volume = np.full(steps, np.nan)
-    bars = hist[hist["kind"] == "bar"].sort_values("ts", kind="stable").reset_index(drop=True)
-    rows = close_rows(bars[["symbol", "ts", "open", "high", "low", "close", "volume"]], lag_indicators=True)
-    values = rows[CLOSE_ROW].to_numpy(dtype=float)
-    aux = pd.DataFrame({"high_fc": high, "low_fc": low, "volume_fc": volume})
-    fc = roll_close(close_model, bars, values, aux) if len(values) >= CLOSE_LAG else np.full(steps, np.nan)
-    return pd.DataFrame({"symbol": symbol, "step": np.arange(steps, dtype="int32"), "close_forecast": fc})
-
-
-def serve_requests(spark: SparkSession, bars: DataFrame, requests: DataFrame, store: str) -> DataFrame:
-    """Forecast close at every step of each valid request with models loaded from ``store``.
-
-    Each symbol is rolled forward once, over its longest requested horizon,
-    and every request reads its steps from that path, so equal requests get
-    equal numbers.
-    """
-    lb = last_bars(bars).select("symbol", "last_ts")
-    validated = validate_requests(requests, lb)
-    horizons = request_horizons(validated)
-    longest = horizons.groupBy("symbol").agg(F.max("step").alias("max_step")).withColumn("steps", F.col("max_step") + 1)
-    arima = spark.read.parquet(os.path.join(store, "arima"))
-    boosted = spark.read.parquet(os.path.join(store, "boosted"))
-    prep = spark.read.parquet(os.path.join(store, "volume_prep"))
-    ranges = prep.select("symbol", *[F.col(f"{p}_{c}") for c in SCALED_VOLUME_FEATURES for p in ("min", "max")])
-    future = future_calendar(horizon_steps(lb.join(longest, "symbol").select("symbol", "last_ts", "max_step"), "max_step"), ranges)
-    future = future.groupBy("symbol").agg(F.sort_array(F.collect_list(F.struct("step", "features"))).alias("_f"))
-    future = future.select("symbol", F.transform("_f", lambda r: r["features"]).alias("future_features"))
-    def rec(name):
-        return F.struct("base_score", "learning_rate", "depth", "tree_features", "tree_thresholds",
-                        "tree_leaves", "best_round").alias(name)
-
-    plan = (longest
-            .join(arima.filter(F.col("target") == "high").select("symbol", F.struct("phi", "a0", "a1", "a2").alias("arima_high")), "symbol", "left")
-            .join(arima.filter(F.col("target") == "low").select("symbol", F.struct("phi", "a0", "a1", "a2").alias("arima_low")), "symbol", "left")
-            .join(boosted.filter(F.col("model") == "close").select("symbol", rec("close_model")), "symbol", "left")
-            .join(boosted.filter(F.col("model") == "volume").select("symbol", rec("volume_model")), "symbol", "left")
-            .join(future, "symbol", "left"))
-    # history with the stored outlier fences applied (no refit of quartiles)
-    fences = prep.select("symbol", "q1", "q3", "lower_fence", "upper_fence")
-    cleaned = clean_volume_with_fences(bars, fences)
-    vol_hist = volume_features(cleaned, ranges)
-    hist = (vol_hist.select("symbol", "ts", F.lit("volume").alias("kind"), "clean_volume", "features",
-                            *[F.lit(None).cast("double").alias(c) for c in ("open", "high", "low", "close", "volume")])
-            .unionByName(bars.select("symbol", "ts", F.lit("bar").alias("kind"), F.lit(None).cast("double").alias("clean_volume"),
-                                     F.lit(None).cast("array<double>").alias("features"), "open", "high", "low", "close", "volume")))
-    paths = spread_groups(hist, "symbol").groupBy("symbol").cogroup(spread_groups(fresh_columns(plan), "symbol").groupBy("symbol")).applyInPandas(
-        _serve_rows, "symbol string, step int, close_forecast double")
-    return (horizons.join(paths, ["symbol", "step"], "left")
-            .select("request_id", "symbol", "step", "ts", F.col("close_forecast").alias("forecast")))
-
-
-def clean_volume_with_fences(bars: DataFrame, fences: DataFrame) -> DataFrame:
-    """Volume cleaning with stored fences instead of freshly computed quartiles."""
-    flagged = bars.select("symbol", "ts", "volume").join(fences, "symbol", "left")
-    outlier = F.coalesce((F.col("volume") < F.col("lower_fence")) | (F.col("volume") > F.col("upper_fence")), F.lit(False))
-    masked = flagged.withColumn("is_outlier", outlier).withColumn("_kept", F.when(~F.col("is_outlier"), F.col("volume")))
-    filled = interpolate_time(masked, "_kept", "clean_volume")
-    return filled.select("symbol", "ts", "volume", "clean_volume", F.col("is_outlier").alias("was_outlier"))
-
-
-def forecast_request_serving(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Answer each valid request with close forecasts from the saved model store.
-
-    The store is loaded, never refitted; it is built once if it does not yet
-    exist.  Rejected requests are written with their reason.
-    """
-    bars = clean_bars(spark, base_dir).select(*OHLCV)
-    store = store_path(spark, base_dir)
-    if not store_exists(spark, store):
-        train_model_store(bars, store)
-    validated = validated_requests(spark, base_dir)
-    write_rejections(spark, base_dir, validated)
-    return serve_requests(spark, bars, read_table(spark, base_dir, "forecast_requests"), store)
+def hourly_model_holdout_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Linear and boosted models of hourly close and volume, fitted before July 2024 and scored after."""
+    bars = cut_lineage(clean_bars(spark, base_dir).select(*OHLCV))
+    close = spread_groups(bars, "symbol").groupBy("symbol").applyInPandas(_close_holdout, HOLDOUT_SCHEMA)
+    volume = spread_groups(volume_features(clean_volume(bars)), "symbol").groupBy("symbol").applyInPandas(_volume_holdout, HOLDOUT_SCHEMA)
+    return close.unionByName(volume)
 
 
 # ----------------------------------------------------------------------------------------
@@ -559,39 +286,3 @@ from l, range(0, 25) r(s)"""
 
 
 ALIGNED_SQL = _aligned_sql()
-
-
-class Forecaster:
-    """Train, save, load and forecast with the four per-symbol models.
-
-    ``Forecaster.train(bars, store)`` fits and saves every symbol's models;
-    ``Forecaster(spark, store)`` loads a saved store.  ``create_forecast``
-    answers "value units ahead" for every symbol (or the given ones) from the
-    loaded models, as one distributed job.
-    """
-
-    def __init__(self, spark: SparkSession, store: str):
-        if not store_exists(spark, store):
-            raise FileNotFoundError(f"no model store at {store}")
-        self.spark = spark
-        self.store = store
-
-    @classmethod
-    def train(cls, bars: DataFrame, store: str) -> "Forecaster":
-        train_model_store(bars.select(*OHLCV), store)
-        return cls(bars.sparkSession, store)
-
-    def summary(self) -> DataFrame:
-        return self.spark.read.parquet(os.path.join(self.store, "summary"))
-
-    def create_forecast(self, bars: DataFrame, value: int, unit: str = "h", symbols: list[str] | None = None) -> DataFrame:
-        """Close forecasts ``symbol, step, ts, forecast`` for ``value`` hours or days after each last bar."""
-        bars = bars.select(*OHLCV)
-        names = bars.select("symbol").distinct()
-        if symbols is not None:
-            names = names.filter(F.col("symbol").isin(list(symbols)))
-        requests = names.select(F.xxhash64("symbol").alias("request_id"), "symbol",
-                                utc_wall_clock(F.current_timestamp()).alias("requested_at"),
-                                F.lit(value).cast("int").alias("horizon_value"), F.lit(unit).alias("horizon_unit"))
-        served = serve_requests(self.spark, bars, requests, self.store)
-        return served.select("symbol", "step", "ts", "forecast")

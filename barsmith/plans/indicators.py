@@ -10,7 +10,6 @@ from barsmith.operators.windows import carry_forward, first_difference, lag_embe
 from barsmith.plans.bars import clean_bars_cte
 from barsmith.plans.common import indicator_bars
 from barsmith.session import output_path
-from barsmith.sources.vendor_bars import write_ordered
 
 INDICATOR_TABLE = ["symbol", "ts", "open", "high", "low", "close", "volume", *INDICATOR_COLUMNS]
 # Row layout of the close model: the target first, then the ten inputs.
@@ -19,9 +18,17 @@ CLOSE_MODEL_COLUMNS = ["close_diff", "high", "low", "open", "volume", *INDICATOR
 
 def indicator_enrichment(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the indicator table: clean bars plus EMA20, RSI14, ATR14 and MACD 12/26/9."""
-    path = output_path(spark, "indicators", base_dir)
-    write_ordered(indicator_bars(spark, base_dir).select(*INDICATOR_TABLE), path)
-    return spark.read.parquet(path)
+    return write_indicators(indicator_bars(spark, base_dir), output_path(spark, "indicators", base_dir))
+
+
+def write_indicators(indicators: DataFrame, path: str) -> DataFrame:
+    """Overwrite the table at ``path``, each file sorted by symbol and time.
+
+    The rows keep the kernel's partitioning by symbol: range-partitioning them
+    would first sample them, and so run the kernel twice.
+    """
+    indicators.select(*INDICATOR_TABLE).sortWithinPartitions("symbol", "ts").write.mode("overwrite").parquet(path)
+    return indicators.sparkSession.read.parquet(path)
 
 
 def carry_forward_inputs(spark: SparkSession, base_dir: str) -> DataFrame:

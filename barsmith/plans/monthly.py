@@ -170,14 +170,19 @@ def smoothed_ar_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def stationarity_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    """ADF tests of every monthly series as z-scored level, difference and volatility-normalised difference."""
+    """ADF tests of every monthly series as z-scored level, difference and volatility-normalised difference.
+
+    Every series has a row for each of the three; where too few values are left, its statistics are NULL.
+    """
     long = currency_long(spark, base_dir)
     z = zscore(long, "value").select(*SERIES, "date", F.lit("zscore_level").alias("stage"), F.col("z").alias("x"))
     nd = normalized_differences(long)
     d = nd.select(*SERIES, "date", F.lit("difference").alias("stage"), F.col("diff").alias("x"))
     v = nd.select(*SERIES, "date", F.lit("vol_normalized").alias("stage"), F.col("normalized").alias("x"))
     stages = z.unionByName(d).unionByName(v)
-    res = adf_table(stages, "x", keys=("symbol", "currency", "stage"), ts="date")
+    keys = ["symbol", "currency", "stage"]
+    names = F.explode(F.array(*[F.lit(n) for n in ("zscore_level", "difference", "vol_normalized")])).alias("stage")
+    res = long.select(*SERIES).distinct().select(*SERIES, names).join(adf_table(stages, "x", keys=keys, ts="date"), keys, "left")
     return res.select("symbol", "currency", "stage", "adf_stat", "p_value", "used_lag",
                       (F.col("p_value") < 0.05).alias("stationary"))
 

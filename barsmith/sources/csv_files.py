@@ -46,6 +46,31 @@ def read_vendor_bars_csv(spark: SparkSession, path: str) -> DataFrame:
     return typed.dropna(subset=["open", "high", "low", "close"])
 
 
+OFFSET_TIME = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}[+-]\d{2}:\d{2}$"
+
+
+def clean_vendor_files(files: DataFrame) -> DataFrame:
+    """One clean bar per (symbol, ts) from downloads kept as rows ``file_id, fetched_at, content``.
+
+    The first delivery of a bar counts (earliest fetch, then smallest file_id,
+    then first line), even if it proves unreadable; bars without a price are
+    then dropped.  Cut lines, error pages and files without a symbol give no
+    bars.  ``file_id`` names the file a bar came from.
+    """
+    lines = files.select("file_id", "fetched_at", F.split("content", "\r?\n").alias("_lines"))
+    ticker = F.regexp_replace(F.get(F.split(F.get("_lines", F.lit(1)), ","), F.lit(1)), r"^\s+|\s+$", "")
+    rows = (lines.select("file_id", "fetched_at", ticker.alias("symbol"), F.posexplode("_lines").alias("_line", "_text"))
+            .filter((F.col("_line") >= 3) & (F.col("symbol") != ""))
+            .withColumn("_f", F.split("_text", ",")).filter(F.size("_f") == len(VENDOR_FIELDS)))
+    time = F.when(F.col("_f")[0].rlike(OFFSET_TIME), F.col("_f")[0])
+    typed = rows.select("symbol", utc_wall_clock(F.try_to_timestamp(time, F.lit("yyyy-MM-dd HH:mm:ssXXX"))).alias("ts"),
+                        F.struct("fetched_at", "file_id", "_line", *[
+                            parse_decimal_text(F.col("_f")[i]).alias(c) for i, c in enumerate(VENDOR_FIELDS) if i]).alias("_bar"))
+    first = typed.filter(F.col("ts").isNotNull()).groupBy("symbol", "ts").agg(F.min("_bar").alias("_bar"))
+    return (first.select("symbol", "ts", *[f"_bar.{c}" for c in ("open", "high", "low", "close", "volume", "file_id")])
+            .dropna(subset=["open", "high", "low", "close"]))
+
+
 def read_series_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """A headed CSV with an explicit schema, e.g. ``"ts timestamp_ntz, value double"``."""
     ship_package(spark)

@@ -9,7 +9,7 @@ import pytest
 from barsmith.functions.distributions import chi2_sf, mackinnon_p, student_t_two_sided
 from barsmith.operators import arima
 from barsmith.operators.boosting import BoostedTrees, fit_boosted
-from barsmith.operators.forecasting import embed_matrix, gap_fold_slices, least_squares_gap_cv
+from barsmith.operators.forecasting import lag_design, gap_fold_slices, least_squares_gap_cv
 from barsmith.operators.indicators import (IndicatorState, atr_column, ema_column, indicator_frame, rsi_column,
                                            true_range)
 from barsmith.operators.stats import adf_statistic, durbin_levinson
@@ -158,9 +158,9 @@ def test_arima_forecast_continues_filtered_state():
     assert fc[1] - fc[0] == pytest.approx(0.5 * (fc[0] - y[-1]))
 
 
-def test_embed_matrix_layout():
+def test_lag_design_layout():
     values = np.arange(12, dtype=float).reshape(4, 3)       # rows [0,1,2], [3,4,5], ...
-    X, y = embed_matrix(values, 0, 2)
+        X, y = lag_design(values, 2), values[2:, 0]
     np.testing.assert_array_equal(X[0], [0, 1, 2, 3, 4, 5, 7, 8, 1])
     np.testing.assert_array_equal(y, [6, 9])
     assert X.shape == (2, 9)

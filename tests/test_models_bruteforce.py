@@ -3,7 +3,7 @@
 import numpy as np
 import pandas as pd
 
-from barsmith.operators.forecasting import CLOSE_ROW, embed_matrix, gap_fold_slices, scores
+from barsmith.operators.forecasting import CLOSE_ROW, lag_design, gap_fold_slices, scores
 from barsmith.plans import forecasting, monthly
 from barsmith.plans.common import OHLCV, clean_bars, usd_series
 
@@ -54,7 +54,8 @@ def test_arx_predictions(spark, sf001):
     bars = clean_bars(spark, sf001).select(*OHLCV).toPandas()
     for sym, g in bars.groupby("symbol"):
         rows = forecasting.close_rows(g.sort_values("ts").reset_index(drop=True), lag_indicators=False)
-        X, y = embed_matrix(rows[CLOSE_ROW].to_numpy(float), 0, 3)
+        values = rows[CLOSE_ROW].to_numpy(float)
+        X, y = lag_design(values, 3), values[3:, 0]
         beta, *_ = np.linalg.lstsq(X, y, rcond=None)
         mine = got[got.symbol == sym].sort_values("ts")
         np.testing.assert_allclose(mine["label"].to_numpy(float), y)
@@ -70,7 +71,7 @@ def test_volume_model_folds(spark, sf001):
         g = g.sort_values("ts")
         g = g[g["clean_volume"].notna()]
         values = np.column_stack([g["clean_volume"].to_numpy(float), np.vstack(g["features"].to_numpy())])
-        X, y = embed_matrix(values, 0, 25)
+                X, y = lag_design(values, 25), values[25:, 0]
         mine = got[got.symbol == sym].set_index("fold")
         for fold, train_end, lo, hi in gap_fold_slices(len(y)):
             beta, *_ = np.linalg.lstsq(X[:train_end], y[:train_end], rcond=None)

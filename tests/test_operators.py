@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from barsmith.functions.parsing import (parse_decimal_text, parse_locale_number, parse_percent,
                                         parse_suffixed_volume, parse_us_date)
-from barsmith.operators.forecasting import embed_matrix, gap_fold_slices
+from barsmith.operators.forecasting import lag_design, gap_fold_slices
 from barsmith.operators.indicators import INDICATOR_COLUMNS, add_indicators, indicator_frame
 from barsmith.operators.requests import request_horizons, validate_requests
 from barsmith.operators.stats import acf_rows, durbin_watson, lag_product_sums, simple_ols
@@ -102,7 +102,7 @@ def test_tabular_embedding_matches_numpy_layout(spark):
     vals = rng.normal(size=(12, 3))
     pdf = pd.DataFrame({"symbol": "AAA", "ts": hours(12), "a": vals[:, 0], "b": vals[:, 1], "c": vals[:, 2]})
     got = lag_embed_tabular(spark.createDataFrame(pdf), ["a", "b", "c"], "a", 3).orderBy("ts").toPandas()
-    X, y = embed_matrix(vals, 0, 3)
+    X, y = lag_design(vals, 3), vals[3:, 0]
     np.testing.assert_allclose(np.vstack(got["features"].to_numpy()), X)
     np.testing.assert_allclose(got["label"], y)
 
@@ -250,24 +250,6 @@ def test_merge_and_export_reruns(spark, data_dir):
     assert bars_csv_export(spark, tiny).count() == first
 
 
-def test_model_store_round_trip(spark, data_dir):
-    import uuid
-    from barsmith.plans.common import OHLCV, clean_bars
-    from barsmith.plans.forecasting import serve_requests, train_model_store
-    from barsmith.session import read_table, work_root
-    tiny = os.path.join(data_dir, "sf0.001")
-    bars = clean_bars(spark, tiny).select(*OHLCV)
-    store = os.path.join(work_root(spark), "test-store-" + uuid.uuid4().hex)
-    summary = train_model_store(bars, store).toPandas()
-    assert set(summary["model"]) <= {"high", "low", "volume", "close"}
-    assert set(summary["model"]) >= {"high", "low"}
-    requests = read_table(spark, tiny, "forecast_requests")
-    first = serve_requests(spark, bars, requests, store).toPandas().sort_values(["request_id", "step"]).reset_index(drop=True)
-    again = serve_requests(spark, bars, requests, store).toPandas().sort_values(["request_id", "step"]).reset_index(drop=True)
-    pd.testing.assert_frame_equal(first, again)
-    assert len(first) > 0
-
-
 def test_decimal_parser_matches_python_rule(spark):
     import re
     from hypothesis import given, settings, strategies as st
@@ -324,7 +306,7 @@ def test_blocked_indicators_short_series(spark):
 def test_forecaster_facade(spark, data_dir):
     import uuid
     from barsmith.plans.common import clean_bars
-    from barsmith.plans.forecasting import Forecaster
+    from barsmith.plans.forecaster import Forecaster
     from barsmith.session import work_root
     tiny = os.path.join(data_dir, "sf0.001")
     bars = clean_bars(spark, tiny)
@@ -342,7 +324,7 @@ def test_forecaster_facade(spark, data_dir):
 
 
 def test_fold_parallel_boosted_cv_equals_per_symbol_loop(spark, sf001):
-    from barsmith.operators.forecasting import CLOSE_ROW, boosted_gap_cv, embed_matrix
+    from barsmith.operators.forecasting import CLOSE_ROW, boosted_gap_cv, lag_design
     from barsmith.plans.common import OHLCV, clean_bars
     from barsmith.plans.forecasting import BOOST, boosted_gap_fold_cv, close_rows
     got = boosted_gap_fold_cv(spark, sf001).toPandas().sort_values(["symbol", "fold"]).reset_index(drop=True)
@@ -350,7 +332,8 @@ def test_fold_parallel_boosted_cv_equals_per_symbol_loop(spark, sf001):
     expected = []
     for sym, g in bars.groupby("symbol"):
         rows = close_rows(g.sort_values("ts").reset_index(drop=True), lag_indicators=False)
-        X, y = embed_matrix(rows[CLOSE_ROW].to_numpy(float), 0, 3)
+        values = rows[CLOSE_ROW].to_numpy(float)
+        X, y = lag_design(values, 3), values[3:, 0]
         expected += [{"symbol": sym, **r} for r in boosted_gap_cv(X, y, **BOOST)]
     expected = pd.DataFrame(expected, columns=got.columns).sort_values(["symbol", "fold"]).reset_index(drop=True)
     assert len(got) == len(expected) > 0

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from barsmith.functions.parsing import parse_grouped_number, parse_locale_number, parse_percent
-from barsmith.operators.forecasting import embed_matrix, trainable
+from barsmith.operators.forecasting import lag_design, trainable
 
 
 @pytest.mark.parametrize("parse, good, value", [
@@ -18,4 +18,4 @@ def test_words_and_suffixes_give_null(spark, parse, good, value):
 def test_a_model_needs_one_embedded_training_row():
     for n in range(25, 61):
         values = np.arange(n, dtype=float)[:, None]
-        assert trainable(values, 25) == (len(embed_matrix(values[:int(0.8 * n)], 0, 25)[0]) > 0)
+        assert trainable(values, 25) == (len(lag_design(values[:int(0.8 * n)], 25)) > 0)
