@@ -11,13 +11,16 @@ import zipfile
 from pyspark.sql import DataFrame, SparkSession
 
 # Session settings every job relies on: UTC wall clock for timestamp_ntz data,
-# adaptive execution for skewed shuffles and Arrow for pandas kernels.
+# adaptive execution for skewed shuffles, Arrow for pandas kernels and stream state
+# kept on disk rather than in executor memory.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -103,10 +106,16 @@ def work_root(spark: SparkSession) -> str:
 
 
 def output_path(spark: SparkSession, name: str, base_dir: str) -> str:
-    """Folder for the table ``name`` derived from the input tables at ``base_dir``."""
+    """Folder for the table ``name`` derived from the input tables at ``base_dir``.
+
+    Tables and model stores go under the setting ``spark.barsmith.tables``, or
+    under the shared work folder where it is unset.  Give it a lasting folder
+    on clusters that clear their checkpoints.
+    """
     place = base_dir if "://" in base_dir else os.path.abspath(base_dir)
     tag = hashlib.sha1(place.encode()).hexdigest()[:10]
-    return os.path.join(work_root(spark), "barsmith-tables", f"{name}-{tag}")
+    root = spark.conf.get("spark.barsmith.tables", None) or os.path.join(work_root(spark), "barsmith-tables")
+    return os.path.join(root, f"{name}-{tag}")
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-PROJECT_TABLES = ["ticks", "vendor_bars", "daily_quotes", "currency_panel", "instruments",
+PROJECT_TABLES = ["ticks", "vendor_bars", "vendor_csv_files", "daily_quotes", "currency_panel", "instruments",
                   "forecast_requests", "macro_events"]
 
 
