@@ -522,7 +522,7 @@ t as (select *, try_strptime(c[1][:19], '%Y-%m-%d %H:%M:%S')
                 - to_minutes(cast(c[1][20:20] || '1' as integer) * (60 * cast(c[1][21:22] as integer) + cast(c[1][24:25] as integer))) as ts
       from b where len(c) = 6 and regexp_full_match(c[1], '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}[+-][0-9]{2}:[0-9]{2}')),
 k as (select * from t where ts is not null qualify row_number() over (partition by symbol, ts order by fetched_at, file_id, line_no) = 1),
-v as (select symbol, ts, list_transform(c, x -> case when regexp_full_match(trim(x), '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)')
+v as (select symbol, ts, list_transform(c, lambda x: case when regexp_full_match(trim(x), '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)')
                                                      then try_cast(trim(x) as double) end) as n, file_id from k)
 select symbol, ts, n[5] as open, n[3] as high, n[4] as low, n[2] as close, n[6] as volume, file_id
 from v where n[2] is not null and n[3] is not null and n[4] is not null and n[5] is not null"""
