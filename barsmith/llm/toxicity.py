@@ -10,31 +10,89 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barsmith.llm.labelled import held_out, labelled_sample
+from barsmith.llm.labelled import class_counts, held_out, labelled_documents, labelled_sample
 from barsmith.llm.text_hashing import BY_KIND, hashes, slices, utf8, words
-from barsmith.session import read_table
+from barsmith.session import cut_lineage, read_table
 
 CHAIN = 32                # tokens tagged together; longer texts are several chains
 PREFIX = 5                # bytes of a word's beginning, which inflected forms share
 _BITS = 18                # words and beginnings are hashed to 2 ** _BITS weights each
 #: Labelled documents the model is fitted on: at most this many of each class.
 SAMPLE_PER_CLASS = 2500
-#: A word marks toxic documents if at least this many have it and it is this many times as frequent there (one clean document is added).
+#: A term marks toxic documents if it is this many times as frequent there as in clean ones, and in at least so many documents altogether.
 MIN_DOCUMENTS, MIN_RATIO = 5, 20
+#: Terms that may pass by chance, expected over the whole vocabulary.
+CHANCE = 1
 THRESHOLD = 0.7
 SPANS = "array<struct<start: int, end: int>>"
 
 
 def features(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Hashed word and beginning of every token (ASCII case ignored), first token of each text, token starts and ends."""
+    """Hashes of every token's word and beginning (ASCII case ignored), first token of each text, token starts and ends.
+
+    The lowest bit tells words (1) from beginnings (0).
+    """
     data, offsets = utf8(column)
     starts, ends, first = words(data, offsets, BY_KIND)
-    shift = np.uint64(64 - _BITS)
-    word = (hashes(data, starts, ends, fold=True) >> shift).astype(np.int32)
-    begin = (hashes(data, starts, np.minimum(ends, starts + PREFIX), fold=True) >> shift).astype(np.int32)
+    word = hashes(data, starts, ends, fold=True) | np.uint64(1)
+    begin = hashes(data, starts, np.minimum(ends, starts + PREFIX), fold=True) & ~np.uint64(1)
     return word, begin, first, starts, ends
 
 
+def weight_rows(terms: np.ndarray) -> np.ndarray:
+    """The row of each hashed term in a table of weights."""
+    return (terms >> np.uint64(64 - _BITS)).astype(np.int32)
+
+
+@dataclass
+class ToxicTerms:
+    """Words and beginnings that mark toxic documents: their hashes in ascending order, and how many toxic documents have each."""
+    terms: np.ndarray
+    documents: np.ndarray
+
+    def support(self, found: np.ndarray) -> np.ndarray:
+        """Toxic documents with each of the terms ``found``; 0 for terms that do not mark them."""
+        if not len(self.terms):
+            return np.zeros(len(found), np.int64)
+        at = np.minimum(np.searchsorted(self.terms, found), len(self.terms) - 1)
+        return np.where(self.terms[at] == found, self.documents[at], 0)
+
+
+def learn_terms(docs: DataFrame, labels: DataFrame, label: str = "toxic") -> ToxicTerms:
+    """The terms that mark toxic documents, counted over all labelled ``docs``.
+
+    With a share s of toxic documents, a term that has nothing to do with them
+    is in t toxic and c clean ones with a chance of at most exp(-d), where
+    d = t ln(t / ((t + c) s)) + c ln(c / ((t + c) (1 - s))).
+    Only terms whose chance is small against the number of terms are taken.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch):
+                word, begin, first, *_ = features(part.column("text"))
+                text = np.repeat(np.arange(part.num_rows), np.diff(first))
+                toxic = part.column("label").to_numpy() == 1
+                for feature in (word, begin):
+                    terms, at = np.unique(feature, return_inverse=True)
+                    pairs = np.unique(at * part.num_rows + text)
+                    bad = toxic[pairs % part.num_rows]
+                    seen = [np.bincount(pairs[bad == y] // part.num_rows, minlength=len(terms)) for y in (True, False)]
+                    yield pa.RecordBatch.from_arrays([pa.array(terms.view(np.int64)), *map(pa.array, seen)], ["term", "t", "c"])
+
+    clean, toxic = class_counts(docs, labels, label)
+    if not clean or not toxic:
+        return ToxicTerms(np.empty(0, np.uint64), np.empty(0, np.int64))
+    counts = cut_lineage(labelled_documents(docs, labels, label).mapInArrow(count, "term long, t long, c long")
+                         .groupBy("term").agg(F.sum("t").alias("t"), F.sum("c").alias("c")).filter(F.col("t") + F.col("c") >= MIN_DOCUMENTS))
+    t, c, share = F.col("t"), F.col("c"), toxic / (toxic + clean)
+    distance = t * F.log(t / ((t + c) * share)) + F.when(c > 0, c * F.log(c / ((t + c) * (1 - share)))).otherwise(0)
+    found = (counts.filter((t > 0) & (t * clean >= MIN_RATIO * toxic * c) & (distance >= float(np.log(max(counts.count(), 1) / CHANCE))))
+             .select("term", "t").toPandas())
+    terms = found.term.to_numpy(np.int64).view(np.uint64)
+    order = np.argsort(terms)
+    return ToxicTerms(terms[order], found.t.to_numpy(np.int64)[order])
+
+
 def chains(first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Token numbers by chain and place, and which places hold a token."""
     sizes = np.diff(first)
@@ -48,14 +106,21 @@ def chains(first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass
 class ToxicityField:
-    """Weights of words, of word beginnings, and of the four transitions between clean (0) and toxic (1)."""
+    """Weights of words, of word beginnings, and of the four transitions between clean (0) and toxic (1).
+
+    ``marks`` are the weights that all words and all beginnings in ``terms``
+    share, so terms that no document of the sample has are known too.
+    """
     word: np.ndarray
     begin: np.ndarray
     bias: float
     steps: np.ndarray
+    marks: np.ndarray
+    terms: ToxicTerms
 
-    def emissions(self, word: np.ndarray, begin: np.ndarray) -> np.ndarray:
-        return self.word[word] + self.begin[begin] + self.bias
+    def emissions(self, word: np.ndarray, begin: np.ndarray, marked: np.ndarray) -> np.ndarray:
+        """From the weight rows of words and beginnings, and which of the two are in ``terms`` (bits 1 and 2)."""
+        return self.word[word] + self.begin[begin] + self.bias + np.array([0, *self.marks, self.marks.sum()])[marked]
 
     def marginals(self, emission: np.ndarray, valid: np.ndarray, moves: np.ndarray | None = None) -> np.ndarray:
         """Forward-backward over all chains at once: P(toxic) of each place; adds expected transitions to ``moves``."""
@@ -80,72 +145,82 @@ class ToxicityField:
         return (toxic / (toxic + ahead[:, 0] * back[:, 0])).T
 
 
-def token_labels(word: np.ndarray, begin: np.ndarray, first: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """Which tokens of labelled documents are toxic.
+def token_labels(word: np.ndarray, begin: np.ndarray, first: np.ndarray, toxic: np.ndarray, terms: ToxicTerms) -> tuple[np.ndarray, np.ndarray]:
+    """Which tokens of labelled documents are toxic, and which are in ``terms`` by word (bit 1) and by beginning (bit 2).
 
-    Words and beginnings are counted by document.  In each toxic document the
-    tokens are labelled whose word or beginning is the most widespread among
-    those that hardly occur in clean ones.
+    In each toxic document the tokens are labelled whose word or beginning is
+    the most widespread among those that mark toxic documents.
     """
     text = np.repeat(np.arange(len(toxic)), np.diff(first))
-    out = np.zeros(len(word), bool)
-    ratio = max(toxic.sum(), 1) / max((~toxic).sum(), 1)
-    for feature in (word, begin):
-        pairs = np.unique(text.astype(np.int64) << _BITS | feature)
-        seen, of = pairs & ((1 << _BITS) - 1), toxic[pairs >> _BITS]
-        bad, good = (np.bincount(seen[of == y], minlength=1 << _BITS) for y in (True, False))
-        support = np.where((bad >= MIN_DOCUMENTS) & (bad >= MIN_RATIO * ratio * (good + 1)), bad, 0)[feature] * toxic[text]
+    out, marked = np.zeros(len(word), bool), np.zeros(len(word), np.uint8)
+    for bit, feature in ((1, word), (2, begin)):
+        support = terms.support(feature)
+        marked |= np.where(support > 0, bit, 0).astype(np.uint8)
+        support = support * toxic[text]
         most = np.zeros(len(toxic), np.int64)
         np.maximum.at(most, text, support)
         out |= (support > 0) & (2 * support >= most[text])
-    return out
+    return out, marked
 
 
-def fit_field(word: np.ndarray, begin: np.ndarray, first: np.ndarray, labels: np.ndarray,
-              rounds: int = 50, rate: float = 0.5, decay: float = 1e-3) -> ToxicityField:
-    """Maximum-likelihood weights by adaptive gradient steps on all chains with a toxic token and five times as many others."""
+def fit_field(word: np.ndarray, begin: np.ndarray, first: np.ndarray, labels: np.ndarray, marked: np.ndarray, terms: ToxicTerms,
+              rounds: int = 100, rate: float = 0.5, decay: float = 1e-3) -> ToxicityField:
+    """Maximum-likelihood weights by adaptive gradient steps on all chains with a toxic token and five times as many others.
+
+    In the first half of the steps only the shared weights move.  Else those of
+    single terms would take over part of what terms outside the sample need.
+    """
     at, valid = chains(first)
-    marked = (labels[at] & valid).any(1)
-    others = np.flatnonzero(~marked)
-    use = np.concatenate([np.flatnonzero(marked), others[::max(1, len(others) // max(1, 5 * marked.sum()))]])
+    toxic = (labels[at] & valid).any(1)
+    others = np.flatnonzero(~toxic)
+    use = np.concatenate([np.flatnonzero(toxic), others[::max(1, len(others) // max(1, 5 * toxic.sum()))]])
     at, valid = at[use], valid[use]
     y = labels[at] & valid
-    w, b = word[at], begin[at]
-    field = ToxicityField(np.zeros(1 << _BITS), np.zeros(1 << _BITS), -2.0, np.zeros((2, 2)))
+    w, b, m = word[at], begin[at], marked[at]
+    field = ToxicityField(np.zeros(1 << _BITS), np.zeros(1 << _BITS), -2.0, np.zeros((2, 2)), np.zeros(2), terms)
     seen = np.zeros((2, 2))
     np.add.at(seen, (y[:, :-1].astype(int), y[:, 1:].astype(int)), valid[:, 1:])
-    sums = [np.full(1 << _BITS, 1e-6), np.full(1 << _BITS, 1e-6), 1e-6, np.full((2, 2), 1e-6)]
-    for _ in range(rounds):
+    sums = [np.full(1 << _BITS, 1e-6), np.full(1 << _BITS, 1e-6), 1e-6, np.full((2, 2), 1e-6), np.full(2, 1e-6)]
+    for turn in range(rounds):
         moves = np.zeros((2, 2))
-        p = field.marginals(field.emissions(w, b), valid, moves)
+        p = field.marginals(field.emissions(w, b, m), valid, moves)
         error = (y - p) * valid
         slopes = [np.bincount(w.ravel(), error.ravel(), 1 << _BITS) - decay * field.word,
-                  np.bincount(b.ravel(), error.ravel(), 1 << _BITS) - decay * field.begin, error.sum(), seen - moves]
+                  np.bincount(b.ravel(), error.ravel(), 1 << _BITS) - decay * field.begin, error.sum(), seen - moves,
+                  np.array([error[m & bit > 0].sum() for bit in (1, 2)]) - decay * field.marks]
         steps = []
         for i, slope in enumerate(slopes):
             sums[i] = sums[i] + slope * slope
             steps.append(rate * slope / np.sqrt(sums[i]))
-        field.word, field.begin = field.word + steps[0], field.begin + steps[1]
-        field.bias, field.steps = float(field.bias + steps[2]), field.steps + steps[3]
+        if 2 * turn >= rounds:
+            field.word, field.begin = field.word + steps[0], field.begin + steps[1]
+        field.bias, field.steps, field.marks = float(field.bias + steps[2]), field.steps + steps[3], field.marks + steps[4]
     field.word, field.begin = field.word.astype(np.float32), field.begin.astype(np.float32)
     return field
 
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", per_class: int = SAMPLE_PER_CLASS) -> ToxicityField:
-    """A field fitted on a bounded sample of ``docs`` that ``labels`` call toxic (1) or clean (0)."""
+    """A field for ``docs`` that ``labels`` call toxic (1) or clean (0).
+
+    The terms that mark toxic documents come from all of them, the weights from a bounded sample.
+    """
+    terms = learn_terms(docs, labels, label)
+
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, limit=1 << 20):
                 word, begin, first, *_ = features(part.column("text"))
-                rows = [(word[a:b].tobytes(), begin[a:b].tobytes()) for a, b in zip(first, first[1:])]
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), *(pa.array(c, pa.binary()) for c in zip(*rows)), part.column("label")],
-                                                 ["doc_id", "word", "begin", "label"])
+                columns = weight_rows(word), weight_rows(begin), *token_labels(word, begin, first, part.column("label").to_numpy() == 1, terms)
+                rows = [[c[a:b].tobytes() for a, b in zip(first, first[1:])] for c in columns]
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), *(pa.array(c, pa.binary()) for c in rows)],
+                                                 ["doc_id", "word", "begin", "toxic", "marked"])
 
     found = (labelled_sample(docs, labels, label, per_class).withColumn("doc_id", F.col("doc_id").cast("long"))
-             .mapInArrow(read, "doc_id long, word binary, begin binary, label int").toPandas().sort_values("doc_id", kind="stable"))
-    word, begin = (np.frombuffer(b"".join(found[c]), np.int32) for c in ("word", "begin"))
-    first = np.concatenate([[0], np.cumsum(found.word.map(len).to_numpy(np.int64) // 4)]).astype(np.int64)
-    return fit_field(word, begin, first, token_labels(word, begin, first, found.label.to_numpy() == 1))
+             .mapInArrow(read, "doc_id long, word binary, begin binary, toxic binary, marked binary").toPandas().sort_values("doc_id", kind="stable"))
+    word, begin, toxic, marked = (np.frombuffer(b"".join(found[c]), kind) for c, kind in
+                                  (("word", np.int32), ("begin", np.int32), ("toxic", bool), ("marked", np.uint8)))
+    first = np.concatenate([[0], np.cumsum(found.marked.map(len).to_numpy(np.int64))]).astype(np.int64)
+    return fit_field(word, begin, first, toxic, marked, terms)
 
 
 def tag_texts(column: pa.Array, field: ToxicityField) -> tuple[np.ndarray, list[list[tuple[int, int]]]]:
@@ -158,7 +233,8 @@ def tag_texts(column: pa.Array, field: ToxicityField) -> tuple[np.ndarray, list[
     if not len(word):
         return score, spans
     at, valid = chains(first)
-    p = field.marginals(field.emissions(word, begin)[at], valid)
+    marked = (field.terms.support(word) > 0) + 2 * (field.terms.support(begin) > 0)
+    p = field.marginals(field.emissions(weight_rows(word), weight_rows(begin), marked)[at], valid)
     flat = np.zeros(len(word))
     flat[at[valid]] = p[valid]
     text = np.repeat(np.arange(len(column)), np.diff(first))

@@ -241,6 +241,20 @@ def test_toxic_spans_on_held_out_texts(spark, odd, labels):
         assert toxicity.tag_documents(odd, toxicity.learn_toxicity(odd, some)).filter("score between 0 and 1").count() == odd.count()
 
 
+def test_rare_toxic_words_are_learned_from_all_labels(spark):
+    """Most toxic texts share one invented insult; "vurlat" is in 1 of 40 and in no text that the weights are fitted on."""
+    rows = []
+    for i in range(4000):
+        words = prose(12).split()
+        if i % 4 == 0:
+            words[5] = "vurlat" if i % 160 == 0 else "grobnik"
+        rows.append((i, " ".join(words), int(i % 4 == 0)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    field = toxicity.learn_toxicity(docs, docs, per_class=30)
+    for r in toxicity.tag_documents(docs, field).collect():
+        assert (r.score >= toxicity.THRESHOLD) == (r.doc_id % 4 == 0), (r, rows[r.doc_id])
+
+
 def test_search_equals_brute_force(spark, monkeypatch):
     vectors = RNG.integers(-200, 200, (700, 12)) * RNG.choice([1, 1, 3], (700, 1))
     vectors[100:140] = vectors[100]                        # ties
