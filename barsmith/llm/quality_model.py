@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barsmith.llm.labelled import held_out, labelled_sample
+from barsmith.llm.labelled import class_counts, held_out, labelled_sample
 from barsmith.llm.text_hashing import BY_KIND, hashes, slices, utf8, words
 from barsmith.session import read_table
 
@@ -91,7 +91,10 @@ def pooled(column: pa.Array, vectors: np.ndarray) -> np.ndarray:
 
 
 class Network:
-    """Two layers, a logistic output and a temperature that calibrates it."""
+    """Two layers, a logistic output and a temperature that calibrates it.
+
+    ``shift`` is added to the calibrated logit; it turns the class shares of the sample into those of all documents.
+    """
 
     def __init__(self, x: np.ndarray, y: np.ndarray, hidden: int = 24, steps: int = 400, rate: float = 0.02, decay: float = 1e-4):
         rng = np.random.default_rng(5)
@@ -101,7 +104,7 @@ class Network:
             calibration[:] = False
         z, t = (x[~calibration] - self.mean) / self.scale, y[~calibration]
         self.layers = [rng.normal(0, x.shape[1] ** -0.5, (x.shape[1], hidden)), np.zeros(hidden), rng.normal(0, hidden ** -0.5, hidden), np.zeros(())]
-        self.temperature = 1.0
+        self.temperature, self.shift = 1.0, 0.0
         moments = [[np.zeros_like(w), np.zeros_like(w)] for w in self.layers]
         for step in range(1, steps + 1):
             w1, b1, w2, b2 = self.layers
@@ -123,14 +126,14 @@ class Network:
         return np.tanh((x - self.mean) / self.scale @ w1 + b1) @ w2 + b2
 
     def score(self, x: np.ndarray) -> np.ndarray:
-        return 1 / (1 + np.exp(-np.clip(self.logits(x) / self.temperature, -30, 30)))
+        return 1 / (1 + np.exp(-np.clip(self.logits(x) / self.temperature + self.shift, -30, 30)))
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, vectors: np.ndarray, label: str = "quality", per_class: int = SAMPLE_PER_CLASS) -> Network | float:
     """A network fitted on a bounded sample of labelled ``docs``.
 
-    The sample is drawn by class, and the network is then fitted on what the
-    sample holds.  With fewer than two classes the result is their share of 1 (0.5 without labels).
+    The sample is drawn by class, so its class shares can differ from those of
+    all labelled documents; scores are corrected for that.  With fewer than two classes the result is their share of 1 (0.5 without labels).
     """
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -143,7 +146,10 @@ def fit_quality(docs: DataFrame, labels: DataFrame, vectors: np.ndarray, label:
         return float(found.label.mean()) if len(found) else 0.5
     x, y = np.stack(found.x.to_numpy()).astype(np.float64), found.label.to_numpy()
     order = np.lexsort((y, *x.T[:4]))                      # the result must not depend on the order of arrival
-    return Network(x[order], y[order])
+    model = Network(x[order], y[order])
+    poor, good = class_counts(docs, labels, label)
+    model.shift = float(np.log(good / poor) - np.log((y == 1).sum() / (y == 0).sum()))
+    return model
 
 
 def score_quality(docs: DataFrame, vectors: np.ndarray, model: Network | float) -> DataFrame:

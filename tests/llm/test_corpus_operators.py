@@ -224,6 +224,13 @@ def test_quality_on_held_out_texts(spark, odd, labels):
     assert quality_model.good_documents(odd, labels.limit(0)).columns == odd.columns
 
 
+def test_quality_scores_keep_the_class_shares_of_all_labels(spark):
+    docs = spark.createDataFrame([(i, prose(20), int(i % 10 > 0)) for i in range(1500)], "doc_id long, text string, quality int")
+    vectors = quality_model.learn_word_vectors(docs)
+    scores = quality_model.score_quality(docs, vectors, quality_model.fit_quality(docs, docs, vectors, per_class=140)).toPandas().score
+    assert abs(scores.mean() - 0.9) < 0.08                 # the sample has as many poor texts as good ones
+
+
 def test_toxic_spans_on_held_out_texts(spark, odd, labels):
     bad = ["grobnik", "Grobnika", "vurlat"]                # invented insults
     rows = []
