@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import sys
 from functools import lru_cache
 
 import numpy as np
@@ -18,15 +19,19 @@ class WordCachedEncoder:
 
     A byte-level BPE never joins a space to the character before it, so a text
     may be cut before every single space.  The ids of " word" are then looked
-    up.  Texts in which white space precedes a space are encoded whole.  Ids
-    are little-endian unsigned 32-bit integers, ready for hashing or storing.
+    up.  Texts in which white space precedes a space are encoded whole, and so
+    are texts that contain an added token such as <|endoftext|>.  Ids are
+    little-endian unsigned 32-bit integers, ready for hashing or storing.
     """
 
     def __init__(self, path: str, cached_chars: int = 4_000_000, long_text: int = 2_000_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True      # their names inside a text are ordinary text
+        added = self.tokenizer.get_added_tokens_decoder().values()
+        self.added = [t.content for t in added]
+        if any(t.rstrip or " " in t.content for t in added):
+            long_text = sys.maxsize                       # a cut before a space could split such a token
         self.model = self.tokenizer.model
         self.raw = [i.to_bytes(4, "little") for i in range(self.tokenizer.get_vocab_size() + 1)]
         # Byte-level vocabularies show printable Latin-1 bytes as themselves and the others from U+0100 on.
@@ -80,6 +85,8 @@ class WordCachedEncoder:
     def _text(self, text: str) -> bytes:
         if len(text) >= self.long_text:
             return self._long(text)
+        if any(t in text for t in self.added):
+            return self.whole(text)
         first, *words = text.split(" ")
         if not words or first[-1:].isspace():
             return self.whole(text)

@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from tokenizers import Tokenizer
 
 from barsmith.llm import huffman, language_id, near_duplicates, packing, quality_model, sharding, source_mixing, token_store, toxicity, vector_search
 from barsmith.llm.components import connected_components
@@ -17,6 +18,7 @@ from barsmith.llm.numbering import number_rows
 from barsmith.llm.tokenizing import encoder
 
 RNG = np.random.default_rng(3)
+PLAIN = Tokenizer.from_file(os.environ["TOKENIZER_DIR"] + "/byte_bpe_50k.json")
 WORDS = ["stone", "river", "small", "green", "walks", "under", "light", "paper", "quiet", "house", "seven", "found"]
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, label int, count long, id string"
 
@@ -104,13 +106,14 @@ def test_mix_keeps_every_row_once(spark, odd):
 @given(st.lists(st.sampled_from(["word", " ", "\n", "  ", "it's", "é", "日本", "12", "%%", ".", " ", "<|endoftext|>", "\t"]), max_size=20))
 def test_cached_encoding_equals_the_tokenizer(parts):
     text = "".join(parts)
-    assert encoder().encode([text])[0] == encoder().whole(text)
+    assert encoder().encode([text])[0] == encoder().whole(text) == np.array(PLAIN.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
 
 def test_long_texts_are_encoded_in_parts():
     cut = type(encoder())(os.environ["TOKENIZER_DIR"] + "/byte_bpe_50k.json", long_text=300)
     text = "  ".join(prose(30) for _ in range(20))
-    assert cut.encode([text])[0] == cut.whole(text)
+    for t in (text, text.replace("river", "<|endoftext|> ")):
+        assert cut.encode([t])[0] == cut.whole(t)
 
 
 def test_packing_places_every_token_once(spark, odd):
