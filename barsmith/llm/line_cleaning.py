@@ -13,14 +13,15 @@ from barsmith.session import read_table
 
 SYMBOLS = "#*$%&|<>"
 SPACE = r"[ \x09-\x0D]"
-#: Phrases of page furniture, looked for in lines of at most BOILERPLATE_CHARS characters.
-BOILERPLATE = ("all rights reserved|terms of (use|service)|privacy policy|cookie policy|accept (all )?cookies|enable javascript"
-               "|sign in|log in|sign up|subscribe to|newsletter|share this|read more|click here|back to top|powered by|skip to content")
+#: Phrases of page furniture.  A line of at most BOILERPLATE_CHARS characters is dropped if they make up half of it or more.
+BOILERPLATE = (r"(?:(copyright|\(c\)|©)[^.]{0,60}\. ?)?\b(?:all rights reserved|terms of (use|service)|privacy policy|cookie policy|accept (all )?cookies"
+               r"|enable javascript|sign in|log in|sign up|subscribe to|newsletter|share this|read more|click here|back to top|powered by|skip to content)\b")
 BOILERPLATE_CHARS = 120
 #: A line of up to three words without any sentence punctuation is dropped as a menu entry or caption.
 BARE = r"^\s*\S+(\s+\S+){0,2}\s*$"
-#: Largest share of separators and symbol characters in a line; navigation, tables and debris have more.
-SYMBOL_SHARE = 0.05
+#: Separators or symbol characters per word that mark navigation, tables and debris.  A single one never does.
+SYMBOLS_PER_WORD = 0.3
+TWO_SYMBOLS = f"[{SYMBOLS}][^{SYMBOLS}]*[{SYMBOLS}]"
 MIN_WORDS = 50
 MAX_REPEAT_SHARE = 0.5
 #: Largest share of a document's characters that dropped lines may hold.
@@ -35,10 +36,12 @@ def _without(text: Column, characters: str) -> Column:
 def bad_line(line: Column) -> Column:
     """Whether a line with words fails a punctuation, navigation or boilerplate rule."""
     size = F.length(line)
-    debris = size - _without(line, SYMBOLS) > SYMBOL_SHARE * size
+    debris = line.rlike(TWO_SYMBOLS) & (size - _without(line, SYMBOLS) > SYMBOLS_PER_WORD * (size - _without(line, " \t") + 1))
     shouted = ~line.rlike(r"\p{Ll}") & line.rlike(r"\p{Lu}.*\s.*\p{Lu}.*\s.*\p{Lu}")
     bare = ~line.rlike(r"[.!?:;,]") & line.rlike(BARE)
-    furniture = (size <= BOILERPLATE_CHARS) & F.lower(line).rlike(BOILERPLATE)
+    small = F.lower(line)
+    furniture = ((size <= BOILERPLATE_CHARS) & small.rlike(BOILERPLATE)
+                 & (2 * F.length(F.regexp_replace(small, BOILERPLATE, "")) <= size))
     return shouted | bare | furniture | debris
 
 

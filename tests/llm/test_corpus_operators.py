@@ -9,11 +9,12 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from barsmith.llm import huffman, language_id, near_duplicates, packing, quality_model, sharding, source_mixing, token_store, toxicity, vector_search
 from barsmith.llm.components import connected_components
-from barsmith.llm.line_cleaning import clean_lines, cleaned_documents
+from barsmith.llm.line_cleaning import bad_line, clean_lines, cleaned_documents
 from barsmith.llm.numbering import number_rows
 from barsmith.llm.tokenizing import encoder
 
@@ -64,6 +65,14 @@ def test_line_cleaning_drops_bad_lines_then_documents(spark):
     assert [(r.doc_id, r.text.strip(), r.n_chars == len(r.text)) for r in kept] == [(1, good, True)]
 
 
+def test_line_rules_spare_clean_sentences(spark):
+    clean = ["The new design in oak is lighter.", "She wrote a dialog in two parts.", "It costs $5 today.", "R&D grew.",
+             "He had to sign in at the front desk before the meeting.", "Her newsletter went out to forty readers in the valley."]
+    bad = ["Sign in", "Read more.", "Subscribe to our newsletter!", "© 2024 Example Company. All rights reserved.", "Home | News | Sport | Contact, Help"]
+    lines = spark.createDataFrame([(x,) for x in clean + bad], "line string")
+    assert {r.line for r in lines.filter(bad_line(F.col("line"))).collect()} == set(bad)
+
+
 def test_numbers_are_gapless_in_every_group(spark):
     rows = spark.createDataFrame([(None if i % 7 == 0 else i % 3, i // 2) for i in range(500)], "g long, x long")
     found = number_rows(rows, "g", ["x"], "n", parts=5).toPandas()
