@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 import heapq
+import math
+from collections.abc import Iterator
+from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barsmith.llm.numbering import number_rows
 from barsmith.session import read_table
 
 BLOCK_ROWS = 64
@@ -14,75 +18,61 @@ BLOCK_ROWS = 64
 TEMPER = 0.7
 
 
-def slot_shares(weights: list[float], slots_per_source: int = 64) -> list[int]:
-    """Whole numbers of slots in one period, nearest to ``weights`` by largest remainders, at least 1 each."""
-    period = slots_per_source * len(weights)
-    exact = [w / sum(weights) * period for w in weights]
-    shares = [max(1, int(x)) for x in exact]
-    order = sorted(range(len(weights)), key=lambda i: shares[i] - exact[i])
-    step = 1 if sum(shares) < period else -1
-    while sum(shares) != period:
-        for i in order if step > 0 else reversed(order):
-            if sum(shares) != period and shares[i] + step >= 1:
-                shares[i] += step
-    return shares
+def fair_schedule(weights: list[float], blocks: list[int]) -> Iterator[tuple[int, int, int, int, int]]:
+    """The schedule of all ``blocks`` of every source: (source, block, release, deadline, slot).
 
-
-def fair_schedule(shares: list[int]) -> list[tuple[int, int, int, int, int]]:
-    """One period of the schedule: (source, block, release, deadline, slot).
-
-    Block k of a source with weight w may not run before floor(k / w) and must
-    run before ceil((k + 1) / w).  In every slot the released block with the
-    earliest deadline runs.  As the weights add up to 1, each block meets its
-    window, so no source is ever a whole block ahead of or behind its weight.
+    Block k of a source with weight w, a share of all weights, may not run
+    before floor(k / w) and must run before ceil((k + 1) / w).  In every slot
+    the released block with the earliest deadline runs.  As the weights add up
+    to 1, each block meets its window, so no source is ever a whole block ahead
+    of or behind its weight.  Slots stay empty where sources have run out.
+    Fractions keep the windows exact however long the schedule is.
     """
-    period = sum(shares)
-    waiting = sorted((k * period // q, -(-(k + 1) * period // q), i, k) for i, q in enumerate(shares) for k in range(q))
+    exact = [Fraction(w) for w in weights]
+    scale = math.lcm(*(w.denominator for w in exact))
+    parts = [int(w * scale) for w in exact]
+    total = sum(parts)
+    waiting = [(0, i, 0) for i, n in enumerate(blocks) if n]    # the next block of each source: release, source, block
     ready: list[tuple[int, int, int, int]] = []
-    out, at = [], 0
-    for slot in range(period):
-        while at < period and waiting[at][0] <= slot:
-            release, deadline, i, k = waiting[at]
-            heapq.heappush(ready, (deadline, i, k, release))
-            at += 1
+    slot = 0
+    while waiting or ready:
+        if not ready:
+            slot = max(slot, waiting[0][0])
+        while waiting and waiting[0][0] <= slot:
+            release, i, k = heapq.heappop(waiting)
+            heapq.heappush(ready, (-(-(k + 1) * total // parts[i]), i, k, release))
         deadline, i, k, release = heapq.heappop(ready)
-        out.append((i, k, release, deadline, slot))
-    return out
+        yield i, k, release, deadline, slot
+        if k + 1 < blocks[i]:
+            heapq.heappush(waiting, ((k + 1) * total // parts[i], i, k + 1))
+        slot += 1
 
 
 def mix_sources(df: DataFrame, key: str = "doc_id", source: str = "source", weights: dict | None = None,
                 temper: float = TEMPER, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """``df`` with the columns mix_block, mix_release, mix_deadline and mix_slot.
 
-    A source's rows are dealt by the hash of ``key`` into blocks of about
-    ``block_rows``.  Reading slots in order gives every source its weight to
-    within one block, until the first source has no blocks left; the others
-    then keep their ratios.  Each row appears once, whatever its source's size.
+    A source's rows are numbered and cut into blocks of ``block_rows``; only its
+    last block can be shorter.  Reading slots in order gives every source its
+    weight to within one block, until the first source has no blocks left; the
+    others then keep their ratios.  Each row appears once, whatever its source's size.
 
     ``weights`` are given by source name; without them a source weighs its row
     count to the power ``temper``.  A null source is a source of its own.
-    A source missing in ``weights`` is an error, as its rows would be lost.
+    A source that is missing in ``weights`` or has no positive weight is an
+    error, as its rows would be lost.  The schedule, one row a block, is made on the driver.
     """
     spark = df.sparkSession
     counts = sorted(((r[0], r[1]) for r in df.groupBy(source).count().collect()), key=lambda r: (r[0] is None, str(r[0])))
-    if weights is not None and (lost := [s for s, _ in counts if s not in weights]):
+    if weights is not None and (lost := [s for s, _ in counts if not weights.get(s, 0) > 0]):
         raise ValueError(f"no weight for sources {lost[:5]}")
-    shares = slot_shares([weights[s] if weights is not None else n ** temper for s, n in counts]) if counts else []
-    sizes = [(s, max(1, n // block_rows), q) for (s, n), q in zip(counts, shares)]
+    shares = [weights[s] if weights is not None else n ** temper for s, n in counts]
     kind = df.schema[source].dataType.simpleString()
-    plan = spark.createDataFrame([(*sizes[i], k, release, deadline, slot) for i, k, release, deadline, slot in fair_schedule(shares)],
-                                 f"_source {kind}, _blocks long, _share long, _k long, _release long, _deadline long, _slot long")
-    # One row a source, and one a slot of the period: 64 times the number of sources.
-    sources = F.broadcast(plan.select("_source", "_blocks", "_share").distinct())
-    slots = F.broadcast(plan.select(F.col("_source").alias("_of"), "_k", "_release", "_deadline", "_slot"))
-    period = F.lit(len(shares) and sum(shares)).cast("long")
-    rounds = F.floor(F.col("mix_block") / F.col("_share")) * period
-    return (df.join(sources, F.col(source).eqNullSafe(F.col("_source")))
-            .withColumn("mix_block", F.pmod(F.xxhash64(key), F.col("_blocks")))
-            .join(slots, F.col("_source").eqNullSafe(F.col("_of")) & (F.col("mix_block") % F.col("_share") == F.col("_k")))
-            .withColumns({"mix_release": rounds + F.col("_release"), "mix_deadline": rounds + F.col("_deadline"),
-                          "mix_slot": rounds + F.col("_slot")})
-            .drop("_source", "_blocks", "_share", "_of", "_k", "_release", "_deadline", "_slot"))
+    plan = spark.createDataFrame([(counts[i][0], *row) for i, *row in fair_schedule(shares, [-(-n // block_rows) for _, n in counts])],
+                                 f"_source {kind}, _block long, mix_release long, mix_deadline long, mix_slot long")
+    return (number_rows(df, source, [key], "_number").withColumn("mix_block", F.floor(F.col("_number") / block_rows))
+            .join(plan, F.col(source).eqNullSafe(F.col("_source")) & (F.col("mix_block") == F.col("_block")))
+            .drop("_number", "_source", "_block"))
 
 
 def mix_schedule(spark: SparkSession, base_dir: str) -> DataFrame:

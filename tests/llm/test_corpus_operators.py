@@ -90,17 +90,36 @@ def test_shards_follow_weights_and_only_move_into_a_new_one(spark):
         sharding.rendezvous_shard(["id"], [1, 0])
 
 
-@settings(max_examples=60, deadline=None)
-@given(st.lists(st.floats(0.01, 100), min_size=1, max_size=12))
-def test_schedule_never_strays_a_block_from_the_weights(weights):
-    shares = source_mixing.slot_shares(weights)
-    plan = source_mixing.fair_schedule(shares)
-    assert len(plan) == sum(shares) and [p[4] for p in plan] == list(range(len(plan)))
-    done = np.zeros(len(shares))
+def assert_fair(weights, blocks, plan):
+    """No source strays a whole block from its unrounded weight until the first source runs out, and every block runs once."""
+    done, share = np.zeros(len(weights)), np.array(weights) / sum(weights)
+    last, full = -1, True
     for i, k, release, deadline, slot in plan:
-        assert release <= slot < deadline and k == done[i]
+        assert release <= slot < deadline and k == done[i] and slot > last
         done[i] += 1
-        assert np.abs(done - (slot + 1) * np.array(shares) / sum(shares)).max() < 1
+        if full:
+            assert slot == last + 1 and np.abs(done - (slot + 1) * share).max() < 1 + 1e-9
+        last, full = slot, full and (done < blocks).all()
+    assert done.tolist() == list(blocks)
+
+
+@settings(max_examples=60, deadline=None)
+@given(st.lists(st.tuples(st.floats(0.01, 100), st.integers(1, 400)), min_size=1, max_size=12))
+def test_schedule_never_strays_a_block_from_the_weights(sources):
+    weights, blocks = zip(*sources)
+    assert_fair(weights, blocks, source_mixing.fair_schedule(weights, blocks))
+
+
+def test_long_schedules_keep_to_unrounded_weights():
+    rows = [2_000_000] + [200_000] * 20
+    weights, blocks = [n ** 0.7 for n in rows], [n // 64 for n in rows]
+    assert_fair(weights, blocks, source_mixing.fair_schedule(weights, blocks))
+
+
+def test_mix_blocks_are_full(spark):
+    rows = spark.range(1000).selectExpr("id AS doc_id", "IF(id % 5 = 0, 'a', 'b') AS source")
+    sizes = source_mixing.mix_sources(rows, block_rows=16).groupBy("source", "mix_block", "mix_slot").count().collect()
+    assert Counter((r["source"], r["count"]) for r in sizes) == {("a", 16): 12, ("a", 8): 1, ("b", 16): 50}
 
 
 def test_mix_keeps_every_row_once(spark, odd):
