@@ -6,6 +6,7 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barsmith.llm.line_cleaning import cleaned_documents
 from barsmith.llm.near_duplicates import without_near_duplicates
@@ -35,9 +36,20 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return mixed_documents(docs)
 
 
+def in_written_order(docs: DataFrame) -> DataFrame:
+    """``docs``, as read from Parquet files that Spark wrote, in the order of writing.
+
+    Spark reads large files first, so the order comes from the part number in
+    the file's name and the row's place in the file.
+    """
+    place = {"_part": F.regexp_extract("_metadata.file_name", r"part-(\d+)", 1).try_cast("long"),
+             "_file": F.col("_metadata.file_name"), "_row": F.col("_metadata.row_index")}
+    return docs.withColumns(place).repartitionByRange(*place).sortWithinPartitions(*place).drop(*place)
+
+
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenise the documents and pack them, each task its own stretch of the mix."""
-    return pack_documents(docs)
+    return pack_documents(in_written_order(docs))
 
 
 STAGES = [("quality rules", clean), ("quality classifier", classify), ("near-duplicates", deduplicate),

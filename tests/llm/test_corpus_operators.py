@@ -6,12 +6,14 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from barsmith.llm import huffman, language_id, near_duplicates, packing, quality_model, sharding, source_mixing, token_store, toxicity, vector_search
 from barsmith.llm.components import connected_components
 from barsmith.llm.line_cleaning import bad_line, clean_lines, cleaned_documents
@@ -156,6 +158,20 @@ def test_packing_places_every_token_once(spark, odd):
     assert packing.pack_documents(odd.limit(0)).count() == 0
 
 
+def test_packing_follows_the_written_order(spark, tmp_path):
+    """Later files are larger, and Spark reads the largest first."""
+    sizes, start = [3, 40, 400], 0
+    for i, n in enumerate(sizes):
+        rows = [(start + j, prose(200)) for j in range(n)]
+        pq.write_table(pa.table(dict(zip(["doc_id", "text"], map(list, zip(*rows))))), tmp_path / f"part-{i:05d}-x.parquet")
+        start += n
+    found = corpus_pipeline.pack(spark, spark.read.parquet(str(tmp_path)), "").toPandas()
+    found["task"] = found.sequence_id // 2 ** 33
+    spans = found.groupby("task").doc_id.agg(["min", "max"])
+    assert found.doc_id.nunique() == sum(sizes) and (spans["min"].to_numpy()[1:] > spans["max"].to_numpy()[:-1]).all()
+    assert all(group.doc_id.is_monotonic_increasing for _, group in found.groupby("task"))
+
+
 def test_harmonic_cuts_waste_little():
     lengths = RNG.integers(1, 5000, 2000)
     cuts = [packing.cut_lengths(int(n)) for n in lengths]
