@@ -1,10 +1,12 @@
-"""Gapless row numbers within groups of any size."""
+"""Gapless row numbers of tables and groups of any size."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from barsmith.session import cut_lineage
+
 
 def number_rows(df: DataFrame, group: str, order: list[str], name: str, parts: int | None = None) -> DataFrame:
     """Number the rows of each ``group`` from 0 without gaps, in a column ``name``.
@@ -25,3 +27,17 @@ def number_rows(df: DataFrame, group: str, order: list[str], name: str, parts: i
     return (numbered.join(starts, F.col(group).eqNullSafe(F.col("_group")) & (F.col("_part") == F.col("_at")))
             .withColumn(name, F.col("_start") + F.col("_row") - 1)
             .drop("_part", "_group", "_at", "_start", "_row"))
+
+
+def number_sorted(df: DataFrame, order: list[Column], name: str) -> DataFrame:
+    """Number all rows of ``df`` from 0 in a sort order, in a column ``name``.
+
+    The sorted rows are checkpointed, so that their partitions stay as they
+    are.  Each partition then starts where those before it end.
+    """
+    placed = cut_lineage(df.orderBy(*order)).withColumn("_at", F.monotonically_increasing_id())
+    part = F.shiftright("_at", 33)
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)      # one row per partition
+    starts = placed.groupBy(part.alias("_part")).count().select("_part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_start"))
+    return (placed.join(F.broadcast(starts), part == F.col("_part"))
+            .withColumn(name, F.col("_start") + F.col("_at").bitwiseAND((1 << 33) - 1)).drop("_at", "_part", "_start"))
