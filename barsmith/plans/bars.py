@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barsmith.functions.calendar import calendar_columns, cyclical, one_hot
@@ -317,8 +317,8 @@ def time_interpolation(spark: SparkSession, base_dir: str) -> DataFrame:
     return interpolate_time(g, "close", "close_filled").select("symbol", "ts", "close", "close_filled")
 
 
-def score_forecast(df: DataFrame, y: str, yhat: str, keys=("symbol",)) -> DataFrame:
-    """n, MSE, MAE, MAPE (fraction; denominator max(|y|, 2.2e-16)) and R^2 per key.
+def score_forecast(df: DataFrame, y: str, yhat: str, keys=("symbol",), *more: Column) -> DataFrame:
+    """n, MSE, MAE, MAPE (fraction; denominator max(|y|, 2.2e-16)) and R^2 per key, and ``more`` aggregates.
 
     R^2 is 1 - SSE/SST with SST around the mean of y; when SST is 0 it is 1
     for a perfect fit and 0 otherwise.
@@ -331,7 +331,7 @@ def score_forecast(df: DataFrame, y: str, yhat: str, keys=("symbol",)) -> DataFr
         F.avg(F.abs(err)).alias("mae"),
         F.avg(F.abs(err) / F.greatest(F.abs(F.col(y)), F.lit(2.220446049250313e-16))).alias("mape"),
         F.sum(err * err).alias("_sse"),
-        (F.var_pop(y) * F.count("*")).alias("_sst"))
+        (F.var_pop(y) * F.count("*")).alias("_sst"), *more)
     r2 = (F.when(F.col("_sst") == 0, F.when(F.col("_sse") == 0, F.lit(1.0)).otherwise(F.lit(0.0)))
           .otherwise(F.lit(1.0) - F.col("_sse") / F.col("_sst")))
     return agg.withColumn("r2", r2).drop("_sse", "_sst")
