@@ -21,6 +21,8 @@ BOILERPLATE_CHARS = 120
 BARE = r"^\s*\S+(\s+\S+){0,2}\s*$"
 #: Separators or symbol characters per word that mark navigation, tables and debris.  A single one never does.
 SYMBOLS_PER_WORD = 0.3
+#: Capitals in three words.  Possessive parts never backtrack, so lines of any length take linear time.
+THREE_CAPITALS = r"^[^\p{Lu}]*+\p{Lu}\S*+\s[^\p{Lu}]*+\p{Lu}\S*+\s[^\p{Lu}]*+\p{Lu}"
 TWO_SYMBOLS = f"[{SYMBOLS}][^{SYMBOLS}]*[{SYMBOLS}]"
 MIN_WORDS = 50
 MAX_REPEAT_SHARE = 0.5
@@ -37,7 +39,7 @@ def bad_line(line: Column) -> Column:
     """Whether a line with words fails a punctuation, navigation or boilerplate rule."""
     size = F.length(line)
     debris = line.rlike(TWO_SYMBOLS) & (size - _without(line, SYMBOLS) > SYMBOLS_PER_WORD * (size - _without(line, " \t") + 1))
-    shouted = ~line.rlike(r"\p{Ll}") & line.rlike(r"\p{Lu}.*\s.*\p{Lu}.*\s.*\p{Lu}")
+    shouted = ~line.rlike(r"\p{Ll}") & line.rlike(THREE_CAPITALS)
     bare = ~line.rlike(r"[.!?:;,]") & line.rlike(BARE)
     small = F.lower(line)
     furniture = ((size <= BOILERPLATE_CHARS) & small.rlike(BOILERPLATE)
@@ -103,6 +105,10 @@ def cleaning_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def cleaned_documents(docs: DataFrame) -> DataFrame:
-    """The documents that pass, with their bad lines gone and ``n_chars`` brought up to date."""
-    return (clean_lines(docs).filter("kept").withColumn("text", F.col("clean_text"))
-            .withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns))
+    """The documents that pass, with their bad lines gone and ``n_chars`` brought up to date.
+
+    Null and empty texts fail.  Repeated rows are judged each, and all other columns come back as they were, whatever their names.
+    """
+    whole = docs.select(F.struct(*docs.columns).alias("document"), "text")
+    new = {"text": F.col("clean_text"), "n_chars": F.length("clean_text").cast(docs.schema["n_chars"].dataType)}
+    return clean_lines(whole).filter("kept").select(*(new.get(c, F.col("document")[c]).alias(c) for c in docs.columns))

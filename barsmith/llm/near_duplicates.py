@@ -218,6 +218,9 @@ def document_classes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each class, the one with the least doc_id; rows without a doc_id stay."""
-    first = near_duplicate_classes(docs).filter("doc_id != class_id").select(F.col("doc_id").alias("_copy")).distinct()
-    return docs.join(first, F.col("doc_id") == F.col("_copy"), "left_anti")
+    """``docs`` with one row of each class, one with the least doc_id; rows without a doc_id stay."""
+    copies = near_duplicate_classes(docs).filter("doc_id != class_id").select(F.col("doc_id").alias("_copy")).distinct()
+    firsts = docs.join(copies, F.col("doc_id") == F.col("_copy"), "left_anti")
+    again = docs.filter("doc_id is not null").groupBy(F.col("doc_id").alias("_again")).count().filter("count > 1")
+    repeated = F.col("doc_id") == F.col("_again")
+    return firsts.join(again, repeated, "left_anti").unionByName(firsts.join(again, repeated, "left_semi").dropDuplicates(["doc_id"]))

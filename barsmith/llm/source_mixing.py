@@ -81,6 +81,10 @@ def mix_schedule(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
-    """``docs`` in the order of the mix: written files follow each other slot by slot."""
-    return (mix_sources(docs).repartitionByRange("mix_slot", F.xxhash64("doc_id")).sortWithinPartitions("mix_slot", F.xxhash64("doc_id"))
-            .select(*docs.columns))
+    """``docs`` in the order of the mix: written files follow each other slot by slot.
+
+    Every row and column comes back as it was; texts are not looked at.
+    """
+    place = "mix_slot", F.xxhash64("doc_id")
+    return (mix_sources(docs.select(F.struct(*docs.columns).alias("document"), "doc_id", "source"))
+            .repartitionByRange(*place).sortWithinPartitions(*place).select("document.*"))

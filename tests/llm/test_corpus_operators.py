@@ -2,6 +2,7 @@
 
 import os
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -75,6 +76,21 @@ def test_line_rules_spare_clean_sentences(spark):
     assert {r.line for r in lines.filter(bad_line(F.col("line"))).collect()} == set(bad)
 
 
+def test_long_lines_without_small_letters_are_quick(spark):
+    line = "7 " * 250_000 + "A B" + " 7" * 250_000
+    docs = spark.createDataFrame([(1, line), (2, line + " C")], "doc_id long, text string")
+    start = time.perf_counter()
+    assert {r.doc_id for r in docs.filter(bad_line(F.col("text"))).collect()} == {2}
+    assert time.perf_counter() - start < 20                # trying every split of the line would take hours
+
+
+def test_columns_named_like_working_ones_come_back(spark):
+    row = (1, "\n".join(prose(15) for _ in range(6)), "en", "a", 0, "x", "y", "z", 7, "w")
+    docs = spark.createDataFrame([row], "doc_id long, text string, lang string, source string, n_chars int, kept string, _lines string, _row string, mix_slot int, n_words string")
+    assert [tuple(r)[5:] for r in cleaned_documents(docs).collect()] == [row[5:]]
+    assert [tuple(r) for r in source_mixing.mixed_documents(docs).collect()] == [row]
+
+
 def test_numbers_are_gapless_in_every_group(spark):
     rows = spark.createDataFrame([(None if i % 7 == 0 else i % 3, i // 2) for i in range(500)], "g long, x long")
     found = number_rows(rows, "g", ["x"], "n", parts=5).toPandas()
@@ -203,13 +219,19 @@ def test_token_store_round_trip(spark, odd, tmp_path):
 
 
 def test_signatures_estimate_weighted_jaccard():
-    texts = [" ".join(RNG.choice(WORDS[:3], 70)) for _ in range(25)]
-    texts += [t.replace("river", "green", 2) for t in texts]
-    values, _ = near_duplicates.signatures(pa.array(texts))
-    bags = [Counter(tuple(t.split()[i:i + 5]) for i in range(66)) for t in texts]
-    errors = [(values[i] == values[j]).mean() - sum((bags[i] & bags[j]).values()) / sum((bags[i] | bags[j]).values())
-              for i in range(50) for j in range(i)]
-    assert abs(np.mean(errors)) < 0.005 and np.std(errors) < 0.04
+    """Few words make shingles repeat; errors are averaged over several vocabularies, as all pairs of one share its hashes."""
+    rng, means, spread = np.random.default_rng(19), [], []
+    for n in range(8):
+        words = [f"{w}{n}" for w in WORDS[:3]]
+        texts = [" ".join(rng.choice(words, 70)) for _ in range(25)]
+        texts += [t.replace(words[1], words[0], 2) for t in texts]
+        values, _ = near_duplicates.signatures(pa.array(texts))
+        bags = [Counter(tuple(t.split()[i:i + 5]) for i in range(66)) for t in texts]
+        errors = [(values[i] == values[j]).mean() - sum((bags[i] & bags[j]).values()) / sum((bags[i] | bags[j]).values())
+                  for i in range(50) for j in range(i)]
+        means.append(np.mean(errors))
+        spread.append(np.std(errors))
+    assert abs(np.mean(means)) < 0.005 and max(spread) < 0.04
 
 
 def test_near_duplicates_equal_brute_force(spark):
@@ -235,6 +257,7 @@ def test_near_duplicates_of_odd_rows(spark, odd):
     assert len(found) == odd.count() and {r.class_id for r in found if r.doc_id == 9} == {1}
     kept = near_duplicates.without_near_duplicates(odd).toPandas()
     assert 9 not in set(kept.doc_id) and {1, 5, 6, 7, 8} <= set(kept.doc_id) and list(kept.columns) == odd.columns
+    assert not kept.doc_id.dropna().duplicated().any()     # a repeated row stays once
     assert near_duplicates.near_duplicate_classes(odd.limit(0)).count() == 0
 
 
