@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barsmith.llm.labelled import class_counts, held_out, labelled_documents, labelled_sample
+from barsmith.llm.labelled import held_out, labelled_sample
 from barsmith.llm.text_hashing import BY_KIND, hashes, slices, utf8, words
 from barsmith.session import cut_lineage, read_table
 
@@ -19,6 +19,8 @@ PREFIX = 5                # bytes of a word's beginning, which inflected forms s
 _BITS = 18                # words and beginnings are hashed to 2 ** _BITS weights each
 #: Labelled documents the model is fitted on: at most this many of each class.
 SAMPLE_PER_CLASS = 2500
+#: Labelled documents that toxic terms are counted in: at most this many of each class, so that their ids can be broadcast.
+TERM_SAMPLE_PER_CLASS = 100_000
 #: A term marks toxic documents if it is this many times as frequent there as in clean ones, and in at least so many documents altogether.
 MIN_DOCUMENTS, MIN_RATIO = 5, 20
 #: Terms that may pass by chance, expected over the whole vocabulary.
@@ -58,8 +60,8 @@ class ToxicTerms:
         return np.where(self.terms[at] == found, self.documents[at], 0)
 
 
-def learn_terms(docs: DataFrame, labels: DataFrame, label: str = "toxic") -> ToxicTerms:
-    """The terms that mark toxic documents, counted over all labelled ``docs``.
+def learn_terms(docs: DataFrame, labels: DataFrame, label: str = "toxic", per_class: int = TERM_SAMPLE_PER_CLASS) -> ToxicTerms:
+    """The terms that mark toxic documents, counted over a bounded sample of the labelled ``docs``, whose texts are not shuffled.
 
     With a share s of toxic documents, a term that has nothing to do with them
     is in t toxic and c clean ones with a chance of at most exp(-d), where
@@ -79,10 +81,12 @@ def learn_terms(docs: DataFrame, labels: DataFrame, label: str = "toxic") -> Tox
                     seen = [np.bincount(pairs[bad == y] // part.num_rows, minlength=len(terms)) for y in (True, False)]
                     yield pa.RecordBatch.from_arrays([pa.array(terms.view(np.int64)), *map(pa.array, seen)], ["term", "t", "c"])
 
-    clean, toxic = class_counts(docs, labels, label)
+    sample = labelled_sample(docs, labels, label, per_class)
+    found = dict(sample.groupBy("label").count().collect())
+    clean, toxic = found.get(0, 0), found.get(1, 0)
     if not clean or not toxic:
         return ToxicTerms(np.empty(0, np.uint64), np.empty(0, np.int64))
-    counts = cut_lineage(labelled_documents(docs, labels, label).mapInArrow(count, "term long, t long, c long")
+    counts = cut_lineage(sample.mapInArrow(count, "term long, t long, c long")
                          .groupBy("term").agg(F.sum("t").alias("t"), F.sum("c").alias("c")).filter(F.col("t") + F.col("c") >= MIN_DOCUMENTS))
     t, c, share = F.col("t"), F.col("c"), toxic / (toxic + clean)
     distance = t * F.log(t / ((t + c) * share)) + F.when(c > 0, c * F.log(c / ((t + c) * (1 - share)))).otherwise(0)
@@ -202,7 +206,7 @@ def fit_field(word: np.ndarray, begin: np.ndarray, first: np.ndarray, labels: np
 def learn_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", per_class: int = SAMPLE_PER_CLASS) -> ToxicityField:
     """A field for ``docs`` that ``labels`` call toxic (1) or clean (0).
 
-    The terms that mark toxic documents come from all of them, the weights from a bounded sample.
+    The terms that mark toxic documents come from a large bounded sample, the weights from a small one.
     """
     terms = learn_terms(docs, labels, label)
 
