@@ -27,6 +27,7 @@ from barsmith.session import cut_lineage, output_path, read_table
 
 BLOCK_TOKENS = 1 << 16
 GROUP = 16                # blocks decoded together
+COUNTS = -1               # in place of ``before``, marks a task's counts
 TOKENS = "part int, before long, doc_ids array<long>, n_tokens array<int>, ids binary"
 BLOCKS = "first_token long, doc_ids array<long>, n_tokens array<int>, checkpoints array<int>, payload binary"
 
@@ -43,10 +44,15 @@ def _token_blocks(tokenizer: str | None, end_id: int):
         encode, codec = encoder(tokenizer).encode, pa.Codec("zstd", 1)
         end, part, before = np.array([end_id], "<u4").tobytes(), TaskContext.get().partitionId(), 0
         held: list[tuple[int, bytes]] = []
-        size = 0
+        size, counts = 0, np.zeros(0, np.int64)
 
         def block() -> pa.RecordBatch:
+            nonlocal counts
             raw = b"".join(ids for _, ids in held)
+            more = np.bincount(np.frombuffer(raw, "<u4"))
+            if len(more) > len(counts):
+                counts, more = more, counts
+            counts[:len(more)] += more
             return _columns([(part, before, [d for d, _ in held], [len(ids) // 4 for _, ids in held],
                               codec.compress(raw, asbytes=True))], schema)
         for batch in batches:
@@ -59,6 +65,8 @@ def _token_blocks(tokenizer: str | None, end_id: int):
                         before, size, held = before + size, 0, []
         if held:
             yield block()
+        used = np.flatnonzero(counts)                      # the last row of a task tells how often it has met each id
+        yield _columns([(part, COUNTS, used, [], counts[used].tobytes())], schema)
     return tokenise
 
 
@@ -66,16 +74,10 @@ def _ids(row_ids: bytes, n_tokens: list[int]) -> np.ndarray:
     return np.frombuffer(pa.Codec("zstd").decompress(row_ids, 4 * sum(n_tokens), asbytes=True), "<u4")
 
 
-def _count_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(0, np.int64)
+def _count_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for ids, n in zip(batch.column("ids").to_pylist(), batch.column("n_tokens").to_pylist()):
-            more = np.bincount(_ids(ids, n))
-            if len(more) > len(counts):
-                counts, more = more, counts
-            counts[:len(more)] += more
-    used = np.flatnonzero(counts)
-    yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array(counts[used])], ["id", "n"])
+        for ids, counts in zip(batch.column("doc_ids").to_pylist(), batch.column("ids").to_pylist()):
+            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int32()), pa.array(np.frombuffer(counts, np.int64))], ["id", "n"])
 
 
 def _compress(lengths: np.ndarray, starts: dict[int, int]):
@@ -94,14 +96,16 @@ def _compress(lengths: np.ndarray, starts: dict[int, int]):
 def write_token_store(docs: DataFrame, path: str, end_id: int, tokenizer: str | None = None) -> None:
     """Tokenise ``docs`` (doc_id, text), append ``end_id`` to each, and write the store to ``path``.
 
-    Texts are tokenised once; their ids are checkpointed, counted for the code
+    Texts are tokenised once; their ids are counted for the code, checkpointed
     and then packed.  Only the counts by id and one total per partition reach the driver.
     Null texts have the end token only, repeated rows are all stored, and a null doc_id comes first.
     """
     spark = docs.sparkSession
     ordered = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    tokens = cut_lineage(ordered.mapInArrow(_token_blocks(tokenizer, end_id), TOKENS))
-    counts = tokens.select("n_tokens", "ids").mapInArrow(_count_ids, "id int, n long").groupBy("id").agg(F.sum("n")).collect()
+    rows = cut_lineage(ordered.mapInArrow(_token_blocks(tokenizer, end_id), TOKENS))
+    counts = (rows.filter(F.col("before") == COUNTS).select("doc_ids", "ids").mapInArrow(_count_rows, "id int, n long")
+              .groupBy("id").agg(F.sum("n")).collect())
+    tokens = rows.filter(F.col("before") != COUNTS)
     table = np.zeros(max((r[0] for r in counts), default=0) + 1, np.int64)
     table[[r[0] for r in counts]] = [r[1] for r in counts]
     lengths = code_lengths(table)

@@ -12,6 +12,7 @@ import regex
 TOKENIZER = "byte_bpe_50k.json"
 #: Where the byte-level pre-tokeniser cuts a text.
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+ENDINGS = ".,;:!?"
 
 
 class WordCachedEncoder:
@@ -24,7 +25,7 @@ class WordCachedEncoder:
     little-endian unsigned 32-bit integers, ready for hashing or storing.
     """
 
-    def __init__(self, path: str, cached_chars: int = 4_000_000, long_text: int = 2_000_000):
+    def __init__(self, path: str, cached_chars: int = 4_000_000, cached_pieces: int = 500_000, long_text: int = 2_000_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
@@ -38,7 +39,8 @@ class WordCachedEncoder:
         shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
         hidden = [b for b in range(256) if b not in shown]
         self.symbols = {b: 256 + n for n, b in enumerate(hidden)}
-        self.cached_chars, self.long_text = cached_chars, long_text
+        self.cached_chars, self.cached_pieces, self.long_text = cached_chars, cached_pieces, long_text
+        self.endings = {mark: self._piece(mark) for mark in ENDINGS}
         self.cache: dict[str, bytes] = {}
         self.pieces: dict[str, bytes] = {}
         self.seen = bytearray(1 << 22)                    # marks words met once, most of which never return
@@ -61,6 +63,9 @@ class WordCachedEncoder:
             return None
         if word.isalpha():
             ids = self._piece(" " + word)
+        elif word[-1] in ENDINGS and word[:-1].isalpha():
+            stem = word[:-1]                               # most words that are not letters only end a clause
+            ids = (self.cache.get(stem) or self._piece(" " + stem)) + self.endings[word[-1]]
         else:
             ids = b""
             for piece in PIECES.findall(" " + word):
@@ -68,7 +73,7 @@ class WordCachedEncoder:
                 if found is None:
                     found = self.cache.get(piece[1:]) if piece[0] == " " else None
                     found = found or self._piece(piece)
-                    if len(piece) < 5:
+                    if len(piece) < 5 and len(self.pieces) < self.cached_pieces:
                         self.pieces[piece] = found
                 ids += found
         place = hash(word) & (len(self.seen) - 1)
