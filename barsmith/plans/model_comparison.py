@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barsmith.operators.linear import fit_least_squares, predict_linear
@@ -50,12 +50,12 @@ def user_model_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
     return compare_models(month_end_grid(spark, base_dir))
 
 
-def past_design(rows: DataFrame, test_from: str = TEST_HOURS_FROM) -> DataFrame:
+def past_design(rows: DataFrame, is_test: Column | None = None) -> DataFrame:
     """``symbol, ts, is_test, past, label``: the close difference and the values of the three rows before it.
 
-    Rows before ``test_from`` and after it are embedded apart, so no case has rows of both.
+    Training and test rows (default: those from TEST_HOURS_FROM on) are embedded apart, so no case has rows of both.
     """
-    side = rows.withColumn("is_test", F.col("ts") >= F.lit(test_from).cast("timestamp_ntz"))
+    side = rows.withColumn("is_test", F.col("ts") >= F.lit(TEST_HOURS_FROM).cast("timestamp_ntz") if is_test is None else is_test)
     w = ordered(("symbol", "is_test"))
     return (side.select("symbol", "ts", "is_test", past_rows(F.array(*[F.col(c).cast("double") for c in CLOSE_MODEL_COLUMNS]), PAST_ROWS, w).alias("past"),
                         F.col("close_diff").alias("label"), F.row_number().over(w).alias("_row")).filter(F.col("_row") > PAST_ROWS).drop("_row"))
