@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from barsmith.llm.numbering import number_sorted
 from barsmith.llm.text_hashing import LOWER, hashes, mix, slices, utf8, words
-from barsmith.session import read_table
+from barsmith.session import cut_lineage, read_table
 
 BUCKETS = 10_000
 RUNS = 3                  # words in the longest feature
@@ -136,7 +136,7 @@ def draw_like_target(docs: DataFrame, target: DataFrame, percent: int = PERCENT,
     ranked each, a null doc_id comes first in a tie, and other columns are ignored.
     """
     gains = bucket_gains(bucket_counts(docs), bucket_counts(target))
-    scores = resampling_scores(docs, gains, seed).withColumn("_long", F.col("n_words") >= MIN_WORDS)
+    scores = cut_lineage(resampling_scores(docs, gains, seed).withColumn("_long", F.col("n_words") >= MIN_WORDS))     # sorting reads it twice
     numbered = number_sorted(scores, [F.desc("_long"), F.desc("score"), F.asc("doc_id")], "_place")
     drawn = numbered.filter("_long").count() * percent // 100
     rank = F.when(F.col("_long") & (F.col("_place") < drawn), F.col("_place") + 1)
