@@ -8,7 +8,7 @@ import pytest
 
 from barsmith.operators.forecasting import scores
 from barsmith.operators.stats import adf_statistic
-from barsmith.plans import arima, diagnostics, monthly
+from barsmith.plans import arima, bars, diagnostics, monthly
 from barsmith.plans.common import clean_bars, usd_series
 
 
@@ -85,3 +85,9 @@ def test_arima_residuals_follow_the_recursion(spark, tmp_path):
         error = step[t] - phi * step[t - 1] - theta * error
         expected.append(error)
     np.testing.assert_allclose(out["residual"].to_numpy(float)[-300:], expected[-300:], atol=1e-6)
+
+
+def test_written_bars_are_ordered_by_symbol_and_time(spark, sf001):
+    files = sorted(bars.vendor_bars_ingest(spark, sf001).inputFiles())
+    parts = [pd.read_parquet(f.removeprefix("file://"))[["symbol", "ts"]].apply(tuple, axis=1).tolist() for f in files]
+    assert sum(map(len, parts)) > 1000 and sum(parts, []) == sorted(sum(parts, []))
