@@ -78,17 +78,6 @@ def least_squares_gap_cv(X: np.ndarray, y: np.ndarray, k: int = 20, test_size: i
     return rows
 
 
-def boosted_gap_cv(X: np.ndarray, y: np.ndarray, k: int = 20, test_size: int = 240, gap: int = 24,
-                   stop_fraction: float = 0.2, **params):
-    """Boosted trees per gap fold, early-stopped on the last part of each fold's training rows."""
-    rows = []
-    for fold, train_end, lo, hi in gap_fold_slices(len(y), k, test_size, gap):
-        cut = int(np.floor((1.0 - stop_fraction) * train_end))
-        model = fit_boosted(X[:cut], y[:cut], X[cut:train_end], y[cut:train_end], **params)
-        rows.append({"fold": fold, "n_test": hi - lo, **scores(y[lo:hi], model.predict(X[lo:hi]))})
-    return rows
-
-
 def trainable(values: np.ndarray, h: int, train_fraction: float = 0.8) -> bool:
     """Whether the training side of ``split_embed_fit`` has at least one embedded row; else there is no model."""
     return int(np.floor(train_fraction * len(values))) > h

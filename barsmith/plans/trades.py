@@ -5,8 +5,6 @@ A busy instrument's trades may not fit on one machine, so no step gathers a seri
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from barsmith.functions.parsing import (parse_decimal_text, parse_locale_number, parse_percent,
                                         parse_suffixed_volume, parse_us_date)
-from barsmith.operators.forecasting import lag_design, gap_fold_slices
+from barsmith.operators.boosting import fit_boosted
+from barsmith.operators.forecasting import gap_fold_slices, lag_design, scores
 from barsmith.operators.indicators import INDICATOR_COLUMNS, add_indicators, indicator_frame
 from barsmith.operators.requests import request_horizons, validate_requests
 from barsmith.operators.stats import acf_rows, durbin_watson, lag_product_sums, simple_ols
@@ -323,8 +324,19 @@ def test_forecaster_facade(spark, data_dir):
     pd.testing.assert_frame_equal(out.sort_values(key).reset_index(drop=True), again.sort_values(key).reset_index(drop=True))
 
 
+def boosted_gap_cv(X: np.ndarray, y: np.ndarray, k: int = 20, test_size: int = 240, gap: int = 24,
+                   stop_fraction: float = 0.2, **params):
+    """Boosted trees per gap fold, early-stopped on the last part of each fold's training rows."""
+    rows = []
+    for fold, train_end, lo, hi in gap_fold_slices(len(y), k, test_size, gap):
+        cut = int(np.floor((1.0 - stop_fraction) * train_end))
+        model = fit_boosted(X[:cut], y[:cut], X[cut:train_end], y[cut:train_end], **params)
+        rows.append({"fold": fold, "n_test": hi - lo, **scores(y[lo:hi], model.predict(X[lo:hi]))})
+    return rows
+
+
 def test_fold_parallel_boosted_cv_equals_per_symbol_loop(spark, sf001):
-    from barsmith.operators.forecasting import CLOSE_ROW, boosted_gap_cv, lag_design
+    from barsmith.operators.forecasting import CLOSE_ROW, lag_design
     from barsmith.plans.common import OHLCV, clean_bars
     from barsmith.plans.forecasting import BOOST, boosted_gap_fold_cv, close_rows
     got = boosted_gap_fold_cv(spark, sf001).toPandas().sort_values(["symbol", "fold"]).reset_index(drop=True)
