@@ -12,9 +12,9 @@ without an update.  The first observation has a diffuse level, so it pins the
 level and adds no likelihood term; the ARMA part starts from its stationary
 covariance.  The variance is concentrated out, leaving a two-parameter
 likelihood that is maximised by evaluating the filter for a whole grid of
-(phi, theta) candidates at once (NumPy arrays over candidates, densest along
-the near-cancellation line phi = -theta) and then refining the best
-well-separated candidates with damped Newton steps.
+(phi, theta) candidates at once (NumPy arrays over runs of observations and
+candidates, densest along the near-cancellation line phi = -theta) and then
+refining the best well-separated candidates with damped Newton steps.
 
 Each fit sees one series (one symbol and price column on its hourly grid,
 bounded by the calendar) inside ``applyInPandas``; Spark runs the series in
@@ -31,88 +31,205 @@ LOG_2PI = math.log(2.0 * math.pi)
 BOUND = 0.9999
 
 
-def _filter(y: np.ndarray, phi: np.ndarray, theta: np.ndarray, keep_path: bool = False):
-    """Run the Kalman filter for candidate arrays ``phi``, ``theta`` (same shape).
+RUN = 48
+FEW = 64              # candidates that all runs are filtered for at once
+PASSES = 24
+SETTLED = 1e-12       # change of a run's end, in mean steps of the series, that no longer counts
 
-    Returns (sum of v^2/F, sum of log F, m terms, final state, predictions).
-    ``predictions`` (only with ``keep_path``, for a single candidate) holds the
-    one-step predicted level at every grid point.
+
+class _Runs:
+    """A grid series as runs of consecutive observations, none longer than ``RUN``.
+
+    Inside a run every innovation is linear in the run's first one, so a run
+    enters the likelihood through a few sums.  What one run hands to the next
+    soon depends on its own values alone: all runs can be filtered at once,
+    each from the last known end of the run before, until no end changes any more.
     """
-    obs = ~np.isnan(y)
-    first = int(np.argmax(obs))
-    k = phi.shape
-    a0 = np.full(k, y[first])
-    a1 = np.zeros(k)
-    a2 = np.zeros(k)
-    pw = (1.0 + 2.0 * phi * theta + theta * theta) / (1.0 - phi * phi)
-    f00 = np.zeros(k); f01 = np.zeros(k); f02 = np.zeros(k)
-    f11 = pw.copy(); f12 = theta.copy(); f22 = theta * theta
-    ss = np.zeros(k)
-    logf = np.zeros(k)
-    m = 0
-    th2 = theta * theta
-    preds = np.full(len(y), np.nan) if keep_path else None
-    zero = np.zeros(k)
-    settled = True        # first covariance row is zero: the last grid point was observed
-    for t in range(first + 1, len(y)):
-        n0 = a0 + phi * a1 + a2
-        n1 = phi * a1 + a2
-        if settled:
-            # with f00 = f01 = f02 = 0 the predicted covariance has p00 = p01 = p11
-            p00 = phi * (phi * f11 + f12) + phi * f12 + f22 + 1.0
-            p01 = p11 = p00
-        else:
-            u01 = f01 + phi * f11 + f12
-            u02 = f02 + phi * f12 + f22
-            u11 = phi * f11 + f12
-            u12 = phi * f12 + f22
-            p00 = f00 + phi * f01 + f02 + phi * u01 + u02 + 1.0
-            p01 = phi * f01 + f02 + phi * u11 + u12 + 1.0
-            p11 = phi * u11 + u12 + 1.0
-        if keep_path:
-            preds[t] = n0[0] if n0.ndim else n0
-        if obs[t]:
-            v = y[t] - n0
-            ss += v * v / p00
-            logf += np.log(p00)
-            m += 1
-            a0 = np.full(k, y[t])
-            a2 = theta / p00 * v
-            if settled:
-                a1 = n1 + v
-                f11, f12 = zero, zero
-            else:
-                a1 = n1 + p01 / p00 * v
-                f11 = p11 - p01 * p01 / p00
-                f12 = theta - p01 * theta / p00
-            f00 = f01 = f02 = zero
-            f22 = th2 - th2 / p00
-            settled = True
-        else:
-            a0, a1, a2 = n0, n1, zero
-            f00, f01, f02 = p00, p01, theta
-            f11, f12, f22 = p11, theta, th2
-            settled = False
-    return ss, logf, m, (a0, a1, a2), preds
+
+    def __init__(self, y: np.ndarray):
+        at = np.nonzero(~np.isnan(y))[0]
+        level = y[at]
+        new = np.concatenate([[True], np.diff(at) > 1])
+        place = np.arange(len(at))
+        place -= np.maximum.accumulate(np.where(new, place, 0))
+        starts = np.nonzero(place % RUN == 0)[0]
+        self.m = len(at) - 1
+        self.length = np.diff(np.append(starts, len(at)))
+        self.steps = np.diff(at, prepend=at[0])[starts]            # grid steps since the observation before the run
+        self.kinds, self.kind = np.unique(self.steps[1:], return_inverse=True)
+        self.jump = np.diff(level, prepend=level[0])[starts]
+        self.order = np.argsort(-self.length, kind="stable")
+        self.moves = np.zeros((len(starts), RUN))                  # changes inside each run, from column 1
+        inside = np.arange(1, RUN)
+        rows, columns = np.nonzero(inside[None, :] < self.length[:, None])
+        ends = starts[rows] + inside[columns]
+        self.moves[rows, inside[columns]] = level[ends] - level[ends - 1]
+        self.scale = float(np.abs(np.diff(level)).mean()) or 1.0 if self.m else 1.0
+        self.last_move = self.moves[np.arange(len(starts)), self.length - 1]
+
+    def _inside(self, phi: np.ndarray, theta: np.ndarray):
+        """Sums over a run's innovations e_j = c_j + a_j e_1 from j = 2 on: c^2, a c, a^2; then the last c and a."""
+        moves, length = self.moves[self.order], self.length[self.order]
+        shape = (len(length), len(phi))
+        c, s0, s1, s2, last = (np.zeros(shape) for _ in range(5))
+        last[:] = 1.0
+        a = np.ones(len(phi))
+        for j in range(2, int(length[0])):
+            k = int(np.searchsorted(-length, -j, side="left"))     # runs that have a change j
+            a = -theta * a
+            now = c[:k]
+            now *= -theta
+            now += moves[:k, j, None] - phi * moves[:k, j - 1, None]
+            s0[:k] += now * now
+            s1[:k] += a * now
+            s2[:k] += a * a
+            last[:k] = a
+        back = np.argsort(self.order)
+        return s0[back], s1[back], s2[back], c[back], last[back]
+
+    def _across(self, phi: np.ndarray, theta: np.ndarray) -> np.ndarray:
+        """For each distinct number of grid steps between runs: how level and change depend on the state before, and their noise."""
+        wanted, out = set(self.kinds.tolist()), [np.zeros((0, 7, len(phi)))]
+        level_w, level_e, w, e = phi, np.ones_like(phi), phi, np.ones_like(phi)
+        n00 = n01 = n11 = np.ones_like(phi)
+        for d in range(1, max(wanted, default=0) + 1):
+            if d > 1:
+                w, e = phi * w, phi * e
+                level_w, level_e = level_w + w, level_e + e
+                u01, u11 = n01 * phi + theta, n11 * phi + theta
+                n00, n01, n11 = (n00 + u01 + phi * n01 + theta + phi * u11 + phi * theta + theta * theta + 1.0,
+                                 u01 + phi * u11 + phi * theta + theta * theta + 1.0, phi * u11 + phi * theta + theta * theta + 1.0)
+            if d in wanted:
+                out.append(np.stack([level_w, level_e, w, e, n00, n01, n11])[None])
+        return np.concatenate(out)
+
+    def _in_turn(self, phi: np.ndarray, theta: np.ndarray, across: np.ndarray):
+        """Sum of v^2/F and of log F, run after run: the way for many candidates, or for slow ones."""
+        s0, s1, s2, c, last = self._inside(phi, theta)
+        th2 = theta * theta
+        a1, a2 = np.zeros_like(phi), np.zeros_like(phi)
+        f11, f12, f22 = (1.0 + 2.0 * phi * theta + th2) / (1.0 - phi * phi), theta, th2
+        ss = s0.sum(axis=0)
+        product, logf = np.ones_like(phi), np.zeros_like(phi)
+        known = False                                              # the last change was observed: f11 and f12 are 0
+        for r, (n, jump, move) in enumerate(zip(self.length.tolist(), self.jump.tolist(), self.last_move.tolist())):
+            if r:
+                lw, le, w, e, n00, n01, n11 = across[self.kind[r - 1]]
+                x = le * f22
+                p00, p01, p11 = le * x + n00, e * x + n01, e * e * f22 + n11
+                if not known:
+                    p00 = p00 + lw * (lw * f11 + 2.0 * le * f12)
+                    p01 = p01 + lw * w * f11 + (lw * e + le * w) * f12
+                    p11 = p11 + w * (w * f11 + 2.0 * e * f12)
+                v = jump - lw * a1 - le * a2
+                g = v / p00
+                ss += v * g
+                product = product * p00
+                a1, a2 = w * a1 + e * a2 + p01 * g, theta * g
+                k = p01 / p00
+                f11, f12, f22 = p11 - p01 * k, theta - theta * k, th2 - th2 / p00
+                known = False
+            if n > 1:
+                p00 = phi * (phi * f11 + 2.0 * f12) + f22 + 1.0
+                v = self.moves[r, 1] - phi * a1 - a2
+                mean, var = v / p00, 1.0 - 1.0 / p00               # of the run's first innovation
+                ss += v * mean
+                more = 1.0 + var * s2[r]
+                pull = s1[r] + s2[r] * mean
+                ss += mean * (s1[r] + pull) - var * pull * pull / more
+                product = product * (p00 * more)
+                a = last[r]
+                a1, a2 = move, theta * (c[r] + a * (mean - var * pull / more))
+                f11, f12, f22 = 0.0, 0.0, th2 * a * a * var / more
+                known = True
+            if r % 16 == 15:
+                logf += np.log(product)
+                product = np.ones_like(phi)
+        return ss, logf + np.log(product)
+
+    def _at_once(self, phi: np.ndarray, theta: np.ndarray, across: np.ndarray):
+        """The same for a few candidates, all runs at once.  What does not settle soon is filtered in turn."""
+        s0, s1, s2, c, last = self._inside(phi, theta)
+        shape, th2 = s0.shape, theta * theta
+        lw, le, w, e, n00, n01, n11 = across[self.kind].transpose(1, 0, 2)
+        longer, jump = (self.length > 1)[:, None], self.jump[1:, None]
+        # state at each run's first observation: change and theta e, their covariance
+        start = [np.zeros(shape), np.zeros(shape), np.empty(shape), np.empty(shape), np.empty(shape)]
+        for part, value in zip(start[2:], ((1.0 + 2.0 * phi * theta + th2) / (1.0 - phi * phi), theta, th2)):
+            part[0] = value
+        a2, f22 = np.zeros(shape), np.zeros(shape)                 # at each run's end
+        a1, f11, f12 = np.where(longer, self.last_move[:, None], np.zeros(shape)), np.zeros(shape), np.zeros(shape)
+        p00, g = np.ones(shape), np.zeros(shape)
+        v = np.zeros(shape)
+        single, moved = not longer.all(), np.zeros(shape[1])
+        for _ in range(PASSES):
+            if len(self.kind):
+                x = le * f22[:-1]
+                q00, p01, p11 = le * x + n00, e * x + n01, e * e * f22[:-1] + n11
+                if single:
+                    b11, b12 = f11[:-1], f12[:-1]
+                    q00 += lw * (lw * b11 + 2.0 * le * b12)
+                    p01 += lw * w * b11 + (lw * e + le * w) * b12
+                    p11 += w * (w * b11 + 2.0 * e * b12)
+                p00[1:] = q00
+                v[1:] = jump - lw * a1[:-1] - le * a2[:-1]
+                g[1:] = v[1:] / q00
+                k = p01 / q00
+                start[0][1:] = w * a1[:-1] + e * a2[:-1] + p01 * g[1:]
+                start[1][1:] = theta * g[1:]
+                start[2][1:], start[3][1:], start[4][1:] = p11 - p01 * k, theta - theta * k, th2 - th2 / q00
+            b1, b2, b11, b12, b22 = start
+            second = phi * (phi * b11 + 2.0 * b12) + b22 + 1.0
+            v2 = self.moves[:, 1, None] - phi * b1 - b2
+            mean, var = v2 / second, 1.0 - 1.0 / second            # of the run's first innovation
+            more = 1.0 + var * s2
+            pull = s1 + s2 * mean
+            new_a2, new_f22 = theta * (c + last * (mean - var * pull / more)), th2 * last * last * var / more
+            if single:
+                new_a2, new_f22 = np.where(longer, new_a2, b2), np.where(longer, new_f22, b22)
+                new_a1 = np.where(longer, a1, b1)
+                moved = np.abs(new_a1 - a1).max(axis=0) / self.scale
+                a1, f11, f12 = new_a1, np.where(longer, 0.0, b11), np.where(longer, 0.0, b12)
+            moved = np.maximum(moved, np.maximum(np.abs(new_a2 - a2).max(axis=0) / self.scale, np.abs(new_f22 - f22).max(axis=0)))
+            a2, f22 = new_a2, new_f22
+            slow = moved >= SETTLED
+            if not slow.any():
+                break
+            moved = np.zeros(shape[1])
+        ss = (v * g).sum(axis=0) + s0.sum(axis=0)
+        ss += np.where(longer, v2 * mean + mean * (s1 + pull) - var * pull * pull / more, 0.0).sum(axis=0)
+        logf = (np.log(p00) + np.log(np.where(longer, second * more, 1.0))).sum(axis=0)
+        if slow.any():
+            ss[slow], logf[slow] = self._in_turn(phi[slow], theta[slow], across[..., slow])
+        return ss, logf
+
+    def sums(self, phi: np.ndarray, theta: np.ndarray):
+        """Sum of v^2/F and of log F over all observations after the first, for each candidate."""
+        across = self._across(phi, theta)
+        return (self._in_turn if len(phi) > FEW else self._at_once)(phi, theta, across)
+
+    def loglik(self, phi: np.ndarray, theta: np.ndarray):
+        """Log-likelihood at the variance MLE, and that variance, for each candidate."""
+        if self.m == 0:
+            return np.full(phi.shape, np.nan), np.full(phi.shape, np.nan)
+        ss, logf = self.sums(phi, theta)
+        sigma2 = ss / self.m
+        with np.errstate(divide="ignore", invalid="ignore"):
+            ll = -0.5 * self.m * (LOG_2PI + 1.0 + np.log(sigma2)) - 0.5 * logf
+        return np.where(np.isfinite(ll), ll, -np.inf), sigma2
 
 
 def concentrated_loglik(y: np.ndarray, phi: np.ndarray, theta: np.ndarray):
     """Log-likelihood at the variance MLE, and that variance, for each candidate."""
-    ss, logf, m, _, _ = _filter(y, phi, theta)
-    if m == 0:
-        return np.full(phi.shape, np.nan), np.full(phi.shape, np.nan)
-    sigma2 = ss / m
-    with np.errstate(divide="ignore", invalid="ignore"):
-        ll = -0.5 * m * (LOG_2PI + 1.0 + np.log(sigma2)) - 0.5 * logf
-    ll = np.where(np.isfinite(ll), ll, -np.inf)
-    return ll, sigma2
+    return _Runs(np.asarray(y, dtype=float)).loglik(phi, theta)
 
 
 def _scalar_filter(y: list, phi: float, theta: float, keep_path: bool = False):
-    """The filter of :func:`_filter` for one candidate, on Python floats.
+    """Run the Kalman filter for one candidate, on Python floats.
 
-    For a single candidate, plain floats are far faster than NumPy arrays,
-    whose per-call overhead dominates such tiny state updates.
+    Returns (sum of v^2/F, sum of log F, m terms, final state, predictions).
+    ``predictions`` (only with ``keep_path``) holds the one-step predicted
+    level at every grid point.
     """
     first = next(i for i, v in enumerate(y) if v == v)
     a0, a1, a2 = y[first], 0.0, 0.0
@@ -164,50 +281,52 @@ def _scalar_filter(y: list, phi: float, theta: float, keep_path: bool = False):
     return ss, logf, m, (a0, a1, a2), preds
 
 
-def _loglik1(y: list, phi: float, theta: float) -> float:
-    if not (abs(phi) < 1.0 and abs(theta) < 1.0):
-        return -math.inf
-    ss, logf, m, _, _ = _scalar_filter(y, phi, theta)
-    if m == 0 or ss <= 0:
-        return -math.inf
-    return -0.5 * m * (LOG_2PI + 1.0 + math.log(ss / m)) - 0.5 * logf
-
+def _climb(runs: _Runs, phi: np.ndarray, theta: np.ndarray, iterations: int = 40):
+    """Climb the concentrated likelihood from every start by damped Newton steps: (phi, theta, likelihood) arrays."""
+    def value(p, t):
+        out, inside = np.full(p.shape, -np.inf), (np.abs(p) < 1.0) & (np.abs(t) < 1.0)
+        out[inside] = runs.loglik(p[inside], t[inside])[0]
+        return out
 
-def _newton(y: list, phi: float, theta: float, best: float, h: float = 1e-4, iterations: int = 40):
-    """Climb the concentrated likelihood from (phi, theta) by damped Newton steps."""
+    phi, theta = phi.copy(), theta.copy()
+    best, h, climbing = value(phi, theta), np.full(len(phi), 1e-4), np.arange(len(phi))
     for _ in range(iterations):
-        fxp, fxm = _loglik1(y, phi + h, theta), _loglik1(y, phi - h, theta)
-        fyp, fym = _loglik1(y, phi, theta + h), _loglik1(y, phi, theta - h)
-        fxy = _loglik1(y, phi + h, theta + h)
-        if not all(math.isfinite(v) for v in (fxp, fxm, fyp, fym, fxy)):
-            h /= 10.0
-            if h < 1e-9:
-                break
-            continue
-        grad = np.array([(fxp - fxm) / (2 * h), (fyp - fym) / (2 * h)])
-        hxx = (fxp - 2 * best + fxm) / (h * h)
-        hyy = (fyp - 2 * best + fym) / (h * h)
-        hxy = (fxy - fxp - fyp + best) / (h * h)
-        H = np.array([[hxx, hxy], [hxy, hyy]])
-        eig = np.linalg.eigvalsh(H)
-        if eig.max() >= 0:
-            # shift towards a negative definite matrix (Levenberg-Marquardt) on flat ridges
-            H = H - (eig.max() + 1e-3 * abs(eig.min()) + 1e-9) * np.eye(2)
-        step = -np.linalg.solve(H, grad)
-        moved = False
-        t = 1.0
-        while t > 1e-6:
-            cp = float(np.clip(phi + t * step[0], -BOUND, BOUND))
-            ct = float(np.clip(theta + t * step[1], -BOUND, BOUND))
-            val = _loglik1(y, cp, ct)
-            if val > best:
-                gain = val - best
-                moved = abs(cp - phi) + abs(ct - theta) > 1e-10 and gain > 1e-9 * abs(best)
-                phi, theta, best = cp, ct, val
-                break
-            t /= 2.0
-        if not moved or np.abs(t * step).max() < 1e-9:
+        if len(climbing) == 0:
             break
+        near = np.array([[1, 0], [-1, 0], [0, 1], [0, -1], [1, 1]])[:, :, None] * h[climbing]
+        around = value(phi[climbing] + near[:, 0], theta[climbing] + near[:, 1])
+        steps, going = {}, []
+        for i, (fxp, fxm, fyp, fym, fxy) in zip(climbing, around.T):
+            if not np.isfinite([fxp, fxm, fyp, fym, fxy]).all():
+                h[i] /= 10.0
+                if h[i] >= 1e-9:
+                    going.append(i)
+                continue
+            grad = np.array([fxp - fxm, fyp - fym]) / (2 * h[i])
+            hxy = fxy - fxp - fyp + best[i]
+            H = np.array([[fxp - 2 * best[i] + fxm, hxy], [hxy, fyp - 2 * best[i] + fym]]) / h[i] ** 2
+            eig = np.linalg.eigvalsh(H)
+            if eig.max() >= 0:
+                # shift towards a negative definite matrix (Levenberg-Marquardt) on flat ridges
+                H = H - (eig.max() + 1e-3 * abs(eig.min()) + 1e-9) * np.eye(2)
+            steps[i] = -np.linalg.solve(H, grad)
+        for shares in 0.5 ** np.arange(3), 0.5 ** np.arange(3, 20):
+            if not steps:
+                break
+            which = np.array(list(steps))
+            move = shares[:, None, None] * np.array([steps[i] for i in which])
+            to = np.clip(np.stack([phi[which], theta[which]], axis=1) + move, -BOUND, BOUND)
+            found = value(to[..., 0], to[..., 1])
+            for j, i in enumerate(which):
+                better = np.nonzero(found[:, j] > best[i])[0]
+                if len(better) == 0:
+                    continue
+                k, step = better[0], steps.pop(i)
+                gain, way = found[k, j] - best[i], np.abs(to[k, j] - (phi[i], theta[i])).sum()
+                (phi[i], theta[i]), best[i] = to[k, j], found[k, j]
+                if way > 1e-10 and gain > 1e-9 * abs(best[i]) and np.abs(shares[k] * step).max() >= 1e-9:
+                    going.append(i)
+        climbing = np.array(sorted(going), dtype=np.int64)
     return phi, theta, best
 
 
@@ -229,16 +348,16 @@ def _candidates(coarse: int = 21) -> tuple[np.ndarray, np.ndarray]:
 def fit_arima111(y: np.ndarray, coarse: int = 21, starts: int = 8):
     """Maximum-likelihood (phi, theta, sigma2, loglik, n_obs, converged) for one grid series.
 
-    A vectorised pass scores the candidate points; damped Newton steps on the
-    scalar filter then climb from the ``starts`` best well-separated ones and
-    the highest summit wins.
+    A first pass scores the candidate points; damped Newton steps then climb
+    from the ``starts`` best well-separated ones and the highest summit wins.
     """
     y = np.asarray(y, dtype=float)
     n_obs = int((~np.isnan(y)).sum())
     if n_obs < 3:
         return None
+    runs = _Runs(y)
     cp, ct = _candidates(coarse)
-    ll, _ = concentrated_loglik(y, cp, ct)
+    ll, _ = runs.loglik(cp, ct)
     order = np.argsort(-ll)
     chosen: list[int] = []
     for i in order:
@@ -246,15 +365,11 @@ def fit_arima111(y: np.ndarray, coarse: int = 21, starts: int = 8):
             break
         if all(abs(cp[i] - cp[j]) + abs(ct[i] - ct[j]) > 0.1 for j in chosen):
             chosen.append(int(i))
-    ylist = y.tolist()
-    best = (-math.inf, 0.0, 0.0)
-    for i in chosen:
-        phi, theta = float(cp[i]), float(ct[i])
-        phi, theta, value = _newton(ylist, phi, theta, _loglik1(ylist, phi, theta))
-        if value > best[0]:
-            best = (value, phi, theta)
-    best_ll, phi, theta = best
-    ss, _, m, _, _ = _scalar_filter(ylist, phi, theta)
+    best_ll, phi, theta = -math.inf, 0.0, 0.0
+    if chosen:
+        summits = _climb(runs, cp[chosen], ct[chosen])
+        phi, theta, best_ll = (float(v[np.argmax(summits[2])]) for v in summits)
+    ss, _, m, _, _ = _scalar_filter(y.tolist(), phi, theta)
     converged = bool(math.isfinite(best_ll) and abs(phi) < BOUND - 1e-4 and abs(theta) < BOUND - 1e-4)
     return phi, theta, ss / m, best_ll, n_obs, converged
 

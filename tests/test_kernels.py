@@ -1,6 +1,7 @@
 """Unit tests of the per-series kernels against hand-worked values and brute force."""
 
 import math
+import time
 
 import numpy as np
 import pandas as pd
@@ -149,6 +150,31 @@ def test_arima_recovers_parameters_with_holes():
     assert ll >= others.max()
 
 
+def test_arima_likelihood_equals_the_plain_filter_on_runs_of_any_length():
+    y = _simulate_arima(900, 0.7, -0.5, 4)
+    rng = np.random.default_rng(4)
+    y[rng.random(900) < 0.2] = np.nan
+    y[300:380] = np.nan
+    phi, theta = rng.uniform(-0.95, 0.95, (2, 100))
+    for few in (slice(0, 20), slice(None)):
+        ll, _ = arima.concentrated_loglik(y, phi[few], theta[few])
+        for p, t, value in zip(phi[few], theta[few], ll):
+            ss, logf, m, *_ = arima._scalar_filter(y.tolist(), p, t)
+            assert value == pytest.approx(-0.5 * m * (np.log(2 * np.pi * ss / m) + 1) - 0.5 * logf, rel=1e-11)
+
+
+def test_arima_fit_costs_few_passes_over_the_series():
+    y = _simulate_arima(17500, 0.5, -0.4, 8)
+    y[np.arange(17500) % 24 > 20] = np.nan
+
+    def seconds(call):
+        start = time.process_time()
+        call()
+        return time.process_time() - start
+    one = min(seconds(lambda: arima._scalar_filter(y.tolist(), 0.5, -0.4)) for _ in range(3))
+    assert min(seconds(lambda: arima.fit_arima111(y)) for _ in range(2)) < 150 * one
+
+
 def test_arima_forecast_continues_filtered_state():
     y = _simulate_arima(300, 0.5, 0.2, 6)
     state = arima.final_state(y, 0.5, 0.2)
