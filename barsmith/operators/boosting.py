@@ -81,94 +81,120 @@ class BoostedTrees:
 
 
 def _bin_edges(X: np.ndarray) -> list[np.ndarray]:
-    qs = np.linspace(0, 1, MAX_BINS + 1)[1:-1]
-    return [np.unique(np.quantile(X[:, j], qs)) for j in range(X.shape[1])]
-
-
-def _binned(X: np.ndarray, edges: list[np.ndarray]) -> np.ndarray:
-    return np.column_stack([np.searchsorted(e, X[:, j], side="right") for j, e in enumerate(edges)]).astype(np.int64)
-
-
-def _histograms(Xb_off: np.ndarray, grad: np.ndarray, rows, width: int, counts: bool = True):
-    """Gradient (and count) histograms over all (feature, bin) cells for ``rows``."""
-    sub = Xb_off if rows is None else Xb_off[rows]
-    g = grad if rows is None else grad[rows]
-    flat = sub.ravel()
-    g_hist = np.bincount(flat, weights=np.repeat(g, sub.shape[1]), minlength=width)
-    h_hist = np.bincount(flat, minlength=width).astype(float) if counts else None
-    return g_hist, h_hist
-
-
-def _grow_tree(Xb: np.ndarray, Xb_off: np.ndarray, edges, edge_counts: np.ndarray, root_counts: np.ndarray,
-               grad: np.ndarray, depth: int, reg_lambda: float, min_child_weight: float):
-    """One tree: (features, thresholds, leaves, leaf index per row).
+    """Distinct values of the 254 inner 255-quantiles of each column (``numpy.quantile``'s linear rule)."""
+    ordered = np.sort(np.ascontiguousarray(X.T), axis=1)
+    place = np.linspace(0, 1, MAX_BINS + 1)[1:-1] * (X.shape[0] - 1)
+    below = np.floor(place).astype(np.int64)
+    part = place - below
+    low, high = ordered[:, below], ordered[:, np.minimum(below + 1, X.shape[0] - 1)]
+    cuts = np.where(part < 0.5, low + (high - low) * part, high - (high - low) * (1 - part))
+    return [np.unique(c) for c in cuts]
+
+
+class _Histograms:
+    """Row counts and gradient sums to the left of every possible split, for any subset of the training rows.
+
+    The sums of a union of row sets are the sums of its parts, so those of a
+    node's larger child, and of all rows once their gradients have changed,
+    follow from the small children alone.
+    """
 
-    Histograms are built level by level.  The root's bin counts do not change
-    between rounds (squared error has unit hessians) and are passed in; below
-    the root only the smaller child of each split is histogrammed and its
-    sibling is the parent minus that child.
+    def __init__(self, X: np.ndarray, X_stop: np.ndarray):
+        edges = _bin_edges(X)
+        self.n, self.n_feat = X.shape
+        sizes = np.array([len(e) for e in edges])
+        ends = np.cumsum(sizes + 1)                        # a column has one bin more than edges
+        self.width = int(ends[-1])
+        self.first = ends - sizes - 1
+        both = np.vstack([X, X_stop]).T
+        # bins of training and stopping rows, column by column, to send rows down a tree
+        self.bins = np.stack([np.searchsorted(e, column, side="right") for e, column in zip(edges, both)]).astype(np.uint8)
+        self.cells = np.ascontiguousarray((self.bins[:, :self.n] + self.first[:, None]).T)
+        self.is_split = np.ones(self.width, dtype=bool)
+        self.is_split[ends - 1] = False
+        self.feature = np.repeat(np.arange(self.n_feat), sizes)
+        self.bin = np.arange(self.width)[self.is_split] - self.first[self.feature]
+        self.edges = np.concatenate(edges)
+
+    def _left(self, sums: np.ndarray) -> np.ndarray:
+        total = np.concatenate([[0.0], np.cumsum(sums)])
+        return total[1:][self.is_split] - total[self.first][self.feature]
+
+    def counts(self, rows: np.ndarray) -> np.ndarray:
+        return self._left(np.bincount(self.cells.take(rows, axis=0).ravel(), minlength=self.width))
+
+    def sums(self, rows: np.ndarray, grad: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        cells = self.cells.take(rows, axis=0).ravel()
+        weights = np.repeat(grad[rows], self.n_feat)
+        return (self._left(np.bincount(cells, minlength=self.width)),
+                self._left(np.bincount(cells, weights=weights, minlength=self.width)))
+
+
+def _best_split(counts: np.ndarray, sums: np.ndarray, n: int, total: float, reg_lambda: float, min_child_weight: float) -> int:
+    """Place of the split with the highest gain, or -1 where no split gains anything.
+
+    With p = count + lambda on the left and P = n + 2 lambda, the gain is
+    P (sum - total p / P)^2 / (p (P - p)) and a term that all splits share.
+    """
+    if n < 2 * min_child_weight or len(counts) == 0:
+        return -1
+    whole = n + 2 * reg_lambda
+    p = counts + reg_lambda
+    gain = p * (-total / whole)
+    gain += sums
+    gain *= gain
+    np.multiply(p, whole - p, out=p)
+    gain /= p
+    best = int(np.argmax(gain))
+    if not min_child_weight <= counts[best] <= n - min_child_weight:
+        gain[(counts < min_child_weight) | (counts > n - min_child_weight)] = -np.inf
+        best = int(np.argmax(gain))
+    return best if gain[best] * whole + total ** 2 / whole - total ** 2 / (n + reg_lambda) > 1e-12 else -1
+
+
+def _grow_tree(hist: _Histograms, counts: np.ndarray, sums: np.ndarray, grad: np.ndarray, depth: int, learning_rate: float,
+               reg_lambda: float, min_child_weight: float):
+    """One tree: (features, thresholds, leaves, rows of each leaf); ``sums`` is moved on to the gradients after it.
+
+    Row sets hold training rows first, then stopping rows, which only follow the splits.
     """
-    n, n_feat = Xb.shape
-    bins = MAX_BINS + 1
-    width = n_feat * bins
     n_inner = 2 ** depth - 1
-    feats = np.full(n_inner, -1, dtype=np.int64)
-    thr = np.full(n_inner, np.inf)
-    node = np.zeros(n, dtype=np.int64)
-    g_root, _ = _histograms(Xb_off, grad, None, width, counts=False)
-    hists = {0: (g_root.reshape(n_feat, bins), root_counts)}
-    on_edge = np.arange(MAX_BINS)[None, :] < edge_counts[:, None]
-    for level in range(depth):
-        first = 2 ** level - 1
-        count = 2 ** level
-        split_bin = np.full(count, bins, dtype=np.int64)
-        left_size = np.zeros(count)
-        for i in range(count):
-            g_hist, h_hist = hists[first + i]
-            g_tot, h_tot = g_hist[0].sum(), h_hist[0].sum()
-            if h_tot < 2 * min_child_weight:
-                continue
-            g_left = np.cumsum(g_hist, axis=1)[:, :-1]
-            h_left = np.cumsum(h_hist, axis=1)[:, :-1]
-            g_right, h_right = g_tot - g_left, h_tot - h_left
-            gain = (g_left ** 2 / (h_left + reg_lambda) + g_right ** 2 / (h_right + reg_lambda)
-                    - g_tot ** 2 / (h_tot + reg_lambda))
-            ok = (h_left >= min_child_weight) & (h_right >= min_child_weight) & on_edge
-            gain = np.where(ok, gain, -np.inf)
-            best = int(np.argmax(gain))
-            f, b = divmod(best, MAX_BINS)
-            if gain[f, b] > 1e-12:
-                feats[first + i] = f
-                thr[first + i] = edges[f][b]
-                split_bin[i] = b
-                left_size[i] = h_left[f, b]
-        local = node - first
-        f_row = feats[node]
-        right = (f_row >= 0) & (Xb[np.arange(n), np.maximum(f_row, 0)] > split_bin[local])
-        node = 2 * node + 1 + right
-        if level + 1 == depth:
-            break
-        nxt = {}
-        for i in range(count):
-            parent = first + i
-            g_hist, h_hist = hists[parent]
-            left, right_child = 2 * parent + 1, 2 * parent + 2
-            if feats[parent] < 0:
-                nxt[left] = (g_hist, h_hist)
-                nxt[right_child] = (np.zeros_like(g_hist), np.zeros_like(h_hist))
-                continue
-            small, big = (left, right_child) if left_size[i] <= h_hist[0].sum() - left_size[i] else (right_child, left)
-            g_s, h_s = _histograms(Xb_off, grad, np.nonzero(node == small)[0], width)
-            g_s, h_s = g_s.reshape(n_feat, bins), h_s.reshape(n_feat, bins)
-            nxt[small] = (g_s, h_s)
-            nxt[big] = (g_hist - g_s, h_hist - h_s)
-        hists = nxt
-    leaf = node - n_inner
-    n_leaves = 2 ** depth
-    g_sum = np.bincount(leaf, weights=grad, minlength=n_leaves)
-    h_sum = np.bincount(leaf, minlength=n_leaves).astype(float)
-    leaves = -g_sum / (h_sum + reg_lambda)
-    return feats, thr, leaves, leaf
+    feats, thr, leaves = np.full(n_inner, -1, dtype=np.int64), np.full(n_inner, np.inf), np.zeros(n_inner + 1)
+    nodes = {0: (np.arange(hist.bins.shape[1]), hist.n, counts, sums)}
+    value = lambda rows: -grad[rows].sum() / (len(rows) + reg_lambda)
+    change = np.zeros_like(sums)
+    for node in range(n_inner):
+        if node not in nodes:
+            continue
+        rows, n, c, s = nodes.pop(node)
+        last = 2 * node + 1 >= n_inner
+        best = _best_split(c, s, n, float(grad[rows[:n]].sum()), reg_lambda, min_child_weight)
+        left, right = 2 * node + 1, 2 * node + 2
+        if best < 0:
+            while left < n_inner:
+                left = 2 * left + 1
+            leaves[left - n_inner] = value(rows[:n])
+            nodes[left] = (rows, n, None, None)
+            change += leaves[left - n_inner] * c
+            continue
+        feats[node], thr[node] = hist.feature[best], hist.edges[best]
+        goes_right = hist.bins[feats[node]][rows] > hist.bin[best]
+        n_left = int(c[best])
+        sides = {left: (rows[~goes_right], n_left), right: (rows[goes_right], n - n_left)}
+        small, big = (left, right) if n_left <= n - n_left else (right, left)
+        few = sides[small][0][:sides[small][1]]
+        if last:
+            for child, (members, size) in sides.items():
+                leaves[child - n_inner] = value(members[:size])
+                nodes[child] = (members, size, None, None)
+            change += leaves[big - n_inner] * c
+            change += (leaves[small - n_inner] - leaves[big - n_inner]) * hist.counts(few)
+        else:
+            c_few, s_few = hist.sums(few, grad)
+            nodes[small] = (*sides[small], c_few, s_few)
+            nodes[big] = (*sides[big], c - c_few, s - s_few)
+    sums += learning_rate * change
+    return feats, thr, leaves, {leaf - n_inner: members for leaf, (members, *_) in nodes.items()}
 
 
 def fit_boosted(X: np.ndarray, y: np.ndarray, X_stop: np.ndarray | None = None, y_stop: np.ndarray | None = None,
@@ -180,28 +206,20 @@ def fit_boosted(X: np.ndarray, y: np.ndarray, X_stop: np.ndarray | None = None,
     model = BoostedTrees(base_score, learning_rate, depth)
     if len(y) == 0:
         return model
-    edges = _bin_edges(X)
-    Xb = _binned(X, edges)
-    Xb_off = Xb + np.arange(X.shape[1], dtype=np.int64)[None, :] * (MAX_BINS + 1)
-    edge_counts = np.array([len(e) for e in edges])
-    root_counts = np.bincount(Xb_off.ravel(), minlength=X.shape[1] * (MAX_BINS + 1)).astype(float)
-    root_counts = root_counts.reshape(X.shape[1], MAX_BINS + 1)
-    pred = np.full(len(y), base_score)
     has_stop = X_stop is not None and len(y_stop) > 0
-    stop_pred = np.full(len(y_stop), base_score) if has_stop else None
+    hist = _Histograms(X, np.asarray(X_stop, dtype=float) if has_stop else X[:0])
+    grad = base_score - (np.concatenate([y, y_stop]) if has_stop else y)
+    counts, sums = hist.sums(np.arange(len(y)), grad)
     best, best_round = np.inf, 0
     for r in range(1, rounds + 1):
-        grad = pred - y
-        feats, thr, leaves, leaf = _grow_tree(Xb, Xb_off, edges, edge_counts, root_counts, grad, depth,
-                                              reg_lambda, min_child_weight)
+        feats, thr, leaves, members = _grow_tree(hist, counts, sums, grad, depth, learning_rate, reg_lambda, min_child_weight)
         model.features.append(feats)
         model.thresholds.append(thr)
         model.leaves.append(leaves)
-        pred = pred + learning_rate * leaves[leaf]
+        for leaf, rows in members.items():
+            grad[rows] += learning_rate * leaves[leaf]
         if has_stop:
-            tree = BoostedTrees(0.0, learning_rate, depth, [feats], [thr], [leaves])
-            stop_pred = stop_pred + tree.predict(X_stop)
-            score = float(np.mean((stop_pred - y_stop) ** 2))
+            score = float(np.mean(grad[len(y):] ** 2))
             model.history.append(score)
             if score < best:
                 best, best_round = score, r

@@ -313,3 +313,18 @@ def test_mackinnon_branches_meet_at_switch_point():
         assert below == pytest.approx(above, abs=2e-3)
         grid = np.linspace(table["min"] + 0.01, table["max"] - 0.01, 400)
         assert np.all(np.diff(mackinnon_p(grid, n_vars)) >= -2e-3)      # p-value rises with the statistic
+
+
+def test_boosting_costs_few_passes_over_the_design():
+    rng = np.random.default_rng(12)
+    X = rng.integers(0, 24, (6000, 200)).astype(float)
+    y = np.where(X[:, 3] > 20, 5.0, 0.0) + rng.normal(size=6000)
+    cells = (X.astype(np.int64) + 24 * np.arange(200)).ravel()
+
+    def seconds(call):
+        start = time.process_time()
+        call()
+        return time.process_time() - start
+    one = min(seconds(lambda: np.bincount(cells, np.repeat(y, 200))) for _ in range(5))
+    fit = min(seconds(lambda: fit_boosted(X, y, rounds=40)) for _ in range(2))
+    assert fit < 170 * one
