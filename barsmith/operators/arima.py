@@ -32,18 +32,19 @@ BOUND = 0.9999
 
 
 RUN = 48
-FEW = 64              # candidates that all runs are filtered for at once
-PASSES = 24
-SETTLED = 1e-12       # change of a run's end, in mean steps of the series, that no longer counts
+FEW = 400             # candidates for which stretches of the series are filtered side by side
+STRETCHES = 32
+PASSES = 8
+SETTLED = 1e-12       # change of a stretch's start, in mean steps of the series, that no longer counts
 
 
 class _Runs:
     """A grid series as runs of consecutive observations, none longer than ``RUN``.
 
     Inside a run every innovation is linear in the run's first one, so a run
-    enters the likelihood through a few sums.  What one run hands to the next
-    soon depends on its own values alone: all runs can be filtered at once,
-    each from the last known end of the run before, until no end changes any more.
+    enters the likelihood through a few sums.  What a long stretch of runs hands
+    on hardly depends on how it began: stretches can be filtered side by side,
+    each from the last known end of the one before, until no start changes any more.
     """
 
     def __init__(self, y: np.ndarray):
@@ -68,24 +69,33 @@ class _Runs:
         self.last_move = self.moves[np.arange(len(starts)), self.length - 1]
 
     def _inside(self, phi: np.ndarray, theta: np.ndarray):
-        """Sums over a run's innovations e_j = c_j + a_j e_1 from j = 2 on: c^2, a c, a^2; then the last c and a."""
+        """Sums over a run's innovations e_j = c_j + a_j e_1 from j = 2 on: c^2, a c, a^2; then the last c and a.
+
+        c_j = u_j - phi v_j, where u and v depend on theta alone: one pass for each distinct theta serves every phi.
+        """
+        theta, which = np.unique(theta, return_inverse=True)
         moves, length = self.moves[self.order], self.length[self.order]
-        shape = (len(length), len(phi))
-        c, s0, s1, s2, last = (np.zeros(shape) for _ in range(5))
+        u, v, uu, uv, vv, au, av, aa, last = (np.zeros((len(length), len(theta))) for _ in range(9))
         last[:] = 1.0
-        a = np.ones(len(phi))
+        a = np.ones(len(theta))
         for j in range(2, int(length[0])):
             k = int(np.searchsorted(-length, -j, side="left"))     # runs that have a change j
             a = -theta * a
-            now = c[:k]
-            now *= -theta
-            now += moves[:k, j, None] - phi * moves[:k, j - 1, None]
-            s0[:k] += now * now
-            s1[:k] += a * now
-            s2[:k] += a * a
+            x, y = u[:k], v[:k]
+            x *= -theta
+            x += moves[:k, j, None]
+            y *= -theta
+            y += moves[:k, j - 1, None]
+            uu[:k] += x * x
+            uv[:k] += x * y
+            vv[:k] += y * y
+            au[:k] += a * x
+            av[:k] += a * y
+            aa[:k] += a * a
             last[:k] = a
         back = np.argsort(self.order)
-        return s0[back], s1[back], s2[back], c[back], last[back]
+        u, v, uu, uv, vv, au, av, aa, last = (part[back][:, which] for part in (u, v, uu, uv, vv, au, av, aa, last))
+        return uu - phi * (2.0 * uv - phi * vv), au - phi * av, aa, u - phi * v, last
 
     def _across(self, phi: np.ndarray, theta: np.ndarray) -> np.ndarray:
         """For each distinct number of grid steps between runs: how level and change depend on the state before, and their noise."""
@@ -103,110 +113,87 @@ class _Runs:
                 out.append(np.stack([level_w, level_e, w, e, n00, n01, n11])[None])
         return np.concatenate(out)
 
-    def _in_turn(self, phi: np.ndarray, theta: np.ndarray, across: np.ndarray):
-        """Sum of v^2/F and of log F, run after run: the way for many candidates, or for slow ones."""
-        s0, s1, s2, c, last = self._inside(phi, theta)
-        th2 = theta * theta
-        a1, a2 = np.zeros_like(phi), np.zeros_like(phi)
-        f11, f12, f22 = (1.0 + 2.0 * phi * theta + th2) / (1.0 - phi * phi), theta, th2
-        ss = s0.sum(axis=0)
-        product, logf = np.ones_like(phi), np.zeros_like(phi)
-        known = False                                              # the last change was observed: f11 and f12 are 0
-        for r, (n, jump, move) in enumerate(zip(self.length.tolist(), self.jump.tolist(), self.last_move.tolist())):
-            if r:
-                lw, le, w, e, n00, n01, n11 = across[self.kind[r - 1]]
+    def _filter(self, first: int, count: int, stretches: int, state, phi: np.ndarray, theta: np.ndarray, across: np.ndarray, inside):
+        """Filter ``count`` runs from ``first`` on in each of the adjoining ``stretches``, all side by side.
+
+        ``state`` holds each stretch's start (change, theta e and their covariance, one row a stretch).
+        Returns the ends, and each stretch's sum of v^2/F and of log F.
+        """
+        _, s1, s2, c, last = inside
+        c, last, th2 = theta * c, theta * last, theta * theta
+        a1, a2, f11, f12, f22 = state
+        ss, logf, product = (np.zeros_like(a1), np.zeros_like(a1), np.ones_like(a1))
+        for i in range(count):
+            r = slice(first + i, first + i + (stretches - 1) * count + 1, count)
+            if first + i:
+                lw, le, w, e, n00, n01, n11 = across[self.kind[first + i - 1:first + i + (stretches - 1) * count:count]].transpose(1, 0, 2)
                 x = le * f22
-                p00, p01, p11 = le * x + n00, e * x + n01, e * e * f22 + n11
-                if not known:
-                    p00 = p00 + lw * (lw * f11 + 2.0 * le * f12)
-                    p01 = p01 + lw * w * f11 + (lw * e + le * w) * f12
-                    p11 = p11 + w * (w * f11 + 2.0 * e * f12)
-                v = jump - lw * a1 - le * a2
+                p00, p01 = le * x + n00, e * x + n01
+                if f11 is not None:
+                    p00 += lw * (lw * f11 + 2.0 * le * f12)
+                    p01 += lw * w * f11 + (lw * e + le * w) * f12
+                v = self.jump[r, None] - lw * a1 - le * a2
                 g = v / p00
                 ss += v * g
-                product = product * p00
+                product *= p00
                 a1, a2 = w * a1 + e * a2 + p01 * g, theta * g
+                p11 = e * e * f22 + n11
+                if f11 is not None:
+                    p11 += w * (w * f11 + 2.0 * e * f12)
                 k = p01 / p00
                 f11, f12, f22 = p11 - p01 * k, theta - theta * k, th2 - th2 / p00
-                known = False
-            if n > 1:
+            longer = self.length[r] > 1
+            if longer.any():
                 p00 = phi * (phi * f11 + 2.0 * f12) + f22 + 1.0
-                v = self.moves[r, 1] - phi * a1 - a2
-                mean, var = v / p00, 1.0 - 1.0 / p00               # of the run's first innovation
-                ss += v * mean
+                mean, var = (self.moves[r, 1, None] - phi * a1 - a2) / p00, 1.0 - 1.0 / p00      # of the run's first innovation
                 more = 1.0 + var * s2[r]
                 pull = s1[r] + s2[r] * mean
-                ss += mean * (s1[r] + pull) - var * pull * pull / more
-                product = product * (p00 * more)
-                a = last[r]
-                a1, a2 = move, theta * (c[r] + a * (mean - var * pull / more))
-                f11, f12, f22 = 0.0, 0.0, th2 * a * a * var / more
-                known = True
-            if r % 16 == 15:
+                part = mean * (p00 * mean + s1[r] + pull) - var * pull * pull / more
+                var /= more
+                mean -= var * pull
+                end = self.last_move[r, None], c[r] + last[r] * mean, 0.0, 0.0, last[r] * last[r] * var
+                if longer.all():                                   # the last change was observed: it has no variance
+                    a1, a2, f11, f12, f22 = end[:2] + (None, None) + end[4:]
+                    ss += part
+                    product *= p00 * more
+                else:
+                    longer = longer[:, None]
+                    a1, a2, f11, f12, f22 = (np.where(longer, new, old) for new, old in zip(end, (a1, a2, f11, f12, f22)))
+                    ss += np.where(longer, part, 0.0)
+                    product *= np.where(longer, p00 * more, 1.0)
+            if i % 16 == 15:
                 logf += np.log(product)
-                product = np.ones_like(phi)
-        return ss, logf + np.log(product)
-
-    def _at_once(self, phi: np.ndarray, theta: np.ndarray, across: np.ndarray):
-        """The same for a few candidates, all runs at once.  What does not settle soon is filtered in turn."""
-        s0, s1, s2, c, last = self._inside(phi, theta)
-        shape, th2 = s0.shape, theta * theta
-        lw, le, w, e, n00, n01, n11 = across[self.kind].transpose(1, 0, 2)
-        longer, jump = (self.length > 1)[:, None], self.jump[1:, None]
-        # state at each run's first observation: change and theta e, their covariance
-        start = [np.zeros(shape), np.zeros(shape), np.empty(shape), np.empty(shape), np.empty(shape)]
-        for part, value in zip(start[2:], ((1.0 + 2.0 * phi * theta + th2) / (1.0 - phi * phi), theta, th2)):
-            part[0] = value
-        a2, f22 = np.zeros(shape), np.zeros(shape)                 # at each run's end
-        a1, f11, f12 = np.where(longer, self.last_move[:, None], np.zeros(shape)), np.zeros(shape), np.zeros(shape)
-        p00, g = np.ones(shape), np.zeros(shape)
-        v = np.zeros(shape)
-        single, moved = not longer.all(), np.zeros(shape[1])
+                product[:] = 1.0
+        end = [np.zeros_like(ss) if part is None else np.broadcast_to(part, ss.shape) for part in (a1, a2, f11, f12, f22)]
+        return end, ss, logf + np.log(product)
+
+    def sums(self, phi: np.ndarray, theta: np.ndarray):
+        """Sum of v^2/F and of log F over all observations after the first, for each candidate."""
+        across, inside = self._across(phi, theta), self._inside(phi, theta)
+        th2, none = theta * theta, np.zeros((1, len(phi)))
+        begin = (none, none, ((1.0 + 2.0 * phi * theta + th2) / (1.0 - phi * phi))[None], theta[None], th2[None])
+        runs = len(self.length)
+        count = runs // STRETCHES if len(phi) <= FEW else 0
+        head = runs - count * STRETCHES
+        state, ss, logf = self._filter(0, head, 1, begin, phi, theta, across, inside)
+        ss, logf = ss[0] + inside[0].sum(axis=0), logf[0]
+        if count == 0:
+            return ss, logf
+        starts = [np.concatenate([part, np.zeros((STRETCHES - 1, len(phi)))]) for part in state]
         for _ in range(PASSES):
-            if len(self.kind):
-                x = le * f22[:-1]
-                q00, p01, p11 = le * x + n00, e * x + n01, e * e * f22[:-1] + n11
-                if single:
-                    b11, b12 = f11[:-1], f12[:-1]
-                    q00 += lw * (lw * b11 + 2.0 * le * b12)
-                    p01 += lw * w * b11 + (lw * e + le * w) * b12
-                    p11 += w * (w * b11 + 2.0 * e * b12)
-                p00[1:] = q00
-                v[1:] = jump - lw * a1[:-1] - le * a2[:-1]
-                g[1:] = v[1:] / q00
-                k = p01 / q00
-                start[0][1:] = w * a1[:-1] + e * a2[:-1] + p01 * g[1:]
-                start[1][1:] = theta * g[1:]
-                start[2][1:], start[3][1:], start[4][1:] = p11 - p01 * k, theta - theta * k, th2 - th2 / q00
-            b1, b2, b11, b12, b22 = start
-            second = phi * (phi * b11 + 2.0 * b12) + b22 + 1.0
-            v2 = self.moves[:, 1, None] - phi * b1 - b2
-            mean, var = v2 / second, 1.0 - 1.0 / second            # of the run's first innovation
-            more = 1.0 + var * s2
-            pull = s1 + s2 * mean
-            new_a2, new_f22 = theta * (c + last * (mean - var * pull / more)), th2 * last * last * var / more
-            if single:
-                new_a2, new_f22 = np.where(longer, new_a2, b2), np.where(longer, new_f22, b22)
-                new_a1 = np.where(longer, a1, b1)
-                moved = np.abs(new_a1 - a1).max(axis=0) / self.scale
-                a1, f11, f12 = new_a1, np.where(longer, 0.0, b11), np.where(longer, 0.0, b12)
-            moved = np.maximum(moved, np.maximum(np.abs(new_a2 - a2).max(axis=0) / self.scale, np.abs(new_f22 - f22).max(axis=0)))
-            a2, f22 = new_a2, new_f22
-            slow = moved >= SETTLED
+            ends, more_ss, more_logf = self._filter(head, count, STRETCHES, starts, phi, theta, across, inside)
+            moved = np.max([np.abs(end[:-1] - start[1:]).max(axis=0) / unit
+                            for end, start, unit in zip(ends, starts, (self.scale, self.scale, 1.0, 1.0, 1.0))], axis=0)
+            slow = ~(moved < SETTLED)
             if not slow.any():
                 break
-            moved = np.zeros(shape[1])
-        ss = (v * g).sum(axis=0) + s0.sum(axis=0)
-        ss += np.where(longer, v2 * mean + mean * (s1 + pull) - var * pull * pull / more, 0.0).sum(axis=0)
-        logf = (np.log(p00) + np.log(np.where(longer, second * more, 1.0))).sum(axis=0)
+            starts = [np.concatenate([part, end[:-1]]) for part, end in zip(state, ends)]
+        more_ss, more_logf = more_ss.sum(axis=0), more_logf.sum(axis=0)
         if slow.any():
-            ss[slow], logf[slow] = self._in_turn(phi[slow], theta[slow], across[..., slow])
-        return ss, logf
-
-    def sums(self, phi: np.ndarray, theta: np.ndarray):
-        """Sum of v^2/F and of log F over all observations after the first, for each candidate."""
-        across = self._across(phi, theta)
-        return (self._in_turn if len(phi) > FEW else self._at_once)(phi, theta, across)
+            _, in_turn, log_in_turn = self._filter(head, count * STRETCHES, 1, [part[:, slow] for part in state], phi[slow], theta[slow],
+                                                   across[..., slow], [part[:, slow] for part in inside])
+            more_ss[slow], more_logf[slow] = in_turn[0], log_in_turn[0]
+        return ss + more_ss, logf + more_logf
 
     def loglik(self, phi: np.ndarray, theta: np.ndarray):
         """Log-likelihood at the variance MLE, and that variance, for each candidate."""
@@ -342,7 +329,8 @@ def _candidates(coarse: int = 21) -> tuple[np.ndarray, np.ndarray]:
     across = np.linspace(-0.06, 0.06, 7)
     bp = np.repeat(along, len(across))
     bt = np.clip(-bp + np.tile(across, len(along)), -0.99, 0.99)
-    return np.concatenate([P.ravel(), bp]), np.concatenate([T.ravel(), bt])
+    # rounded, so that points meant to share a theta do
+    return np.concatenate([P.ravel(), bp]), np.concatenate([T.ravel(), bt]).round(12)
 
 
 def fit_arima111(y: np.ndarray, coarse: int = 21, starts: int = 8):

@@ -328,3 +328,21 @@ def test_boosting_costs_few_passes_over_the_design():
     one = min(seconds(lambda: np.bincount(cells, np.repeat(y, 200))) for _ in range(5))
     fit = min(seconds(lambda: fit_boosted(X, y, rounds=40)) for _ in range(2))
     assert fit < 170 * one
+
+
+def test_arima_fit_with_a_long_memory_costs_few_filter_passes():
+    rng = np.random.default_rng(5)
+    n, phi, theta = 12000, 0.94, -0.96
+    e = rng.normal(size=n)
+    w = np.zeros(n)
+    for t in range(1, n):
+        w[t] = phi * w[t - 1] + e[t] + theta * e[t - 1]
+    y = 100.0 + np.cumsum(w)
+    y[np.arange(n) % 24 >= 20] = np.nan                # closed hours
+
+    def seconds(call):
+        start = time.process_time()
+        call()
+        return time.process_time() - start
+    one = min(seconds(lambda: arima.final_state(y, phi, theta)) for _ in range(5))
+    assert min(seconds(lambda: arima.fit_arima111(y)) for _ in range(2)) < 220 * one
