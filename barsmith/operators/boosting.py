@@ -91,65 +91,112 @@ def _bin_edges(X: np.ndarray) -> list[np.ndarray]:
     return [np.unique(c) for c in cuts]
 
 
+def _bins(edges: np.ndarray, column: np.ndarray) -> np.ndarray:
+    """How many edges lie at or below each value."""
+    if len(edges) < 32:
+        return np.searchsorted(edges, column, side="right")
+    order = np.argsort(column)
+    ends = np.searchsorted(column[order], edges, side="left")
+    out = np.empty(len(column), dtype=np.int64)
+    out[order] = np.repeat(np.arange(len(edges) + 1), np.diff(ends, prepend=0, append=len(column)))
+    return out
+
+
 class _Histograms:
     """Row counts and gradient sums to the left of every possible split, for any subset of the training rows.
 
     The sums of a union of row sets are the sums of its parts, so those of a
     node's larger child, and of all rows once their gradients have changed,
     follow from the small children alone.
+
+    Neighbouring columns with few distinct values (calendar fields) are counted
+    together, once for each combination that occurs; the sums of each column
+    then follow from those of the combinations.
     """
 
+    TOGETHER = 128        # combinations that one shared column may have
+
     def __init__(self, X: np.ndarray, X_stop: np.ndarray):
-        edges = _bin_edges(X)
-        self.n, self.n_feat = X.shape
-        sizes = np.array([len(e) for e in edges])
-        ends = np.cumsum(sizes + 1)                        # a column has one bin more than edges
-        self.width = int(ends[-1])
-        self.first = ends - sizes - 1
-        both = np.vstack([X, X_stop]).T
+        self.edges = _bin_edges(X)
+        self.n, n_feat = X.shape
+        self.sizes = np.array([len(e) + 1 for e in self.edges])    # a column has one bin more than edges
+        self.ends = np.cumsum(self.sizes)
+        self.width = int(self.ends[-1])
+        self.first = np.concatenate([[0], self.ends[:-1]])
         # bins of training and stopping rows, column by column, to send rows down a tree
-        self.bins = np.stack([np.searchsorted(e, column, side="right") for e, column in zip(edges, both)]).astype(np.uint8)
-        self.cells = np.ascontiguousarray((self.bins[:, :self.n] + self.first[:, None]).T)
-        self.is_split = np.ones(self.width, dtype=bool)
-        self.is_split[ends - 1] = False
-        self.feature = np.repeat(np.arange(self.n_feat), sizes)
-        self.bin = np.arange(self.width)[self.is_split] - self.first[self.feature]
-        self.edges = np.concatenate(edges)
+        self.bins = np.empty((n_feat, self.n + len(X_stop)), dtype=np.uint8)
+        shared, sizes = [], []                                     # codes of the combinations, and how many there are
+        source, target = [], []                                    # which combinations make up which bins
+        members: list[int] = []
+        for f, (e, column) in enumerate(zip(self.edges, np.vstack([X, X_stop]).T.copy())):
+            found = _bins(e, column)
+            self.bins[f] = found
+            found, size = found[:self.n], len(e) + 1
+            if members and size * sizes[-1] <= 16 * self.TOGETHER:
+                both = shared[-1] * size + found
+                occurs = np.bincount(both, minlength=size * sizes[-1]) > 0
+                if (together := int(occurs.sum())) <= self.TOGETHER:
+                    shared[-1], sizes[-1] = (np.cumsum(occurs) - 1)[both], together
+                    members.append(f)
+                    continue
+            self._place(members, shared, sizes, source, target)
+            shared.append(found)
+            sizes.append(size)
+            members = [f]
+        self._place(members, shared, sizes, source, target)
+        starts = np.concatenate([[0], np.cumsum(sizes)[:-1]])
+        self.n_codes, self.n_shared = int(sum(sizes)), len(sizes)
+        self.codes = np.stack([c + s for c, s in zip(shared, starts)], axis=1)
+        self.source = np.concatenate([c + s for c, s in zip(source, starts)]) if self.n_shared < n_feat else None
+        self.target = np.concatenate(target)
+        self.scratch = np.empty((3, self.width))
+
+    def _place(self, members, shared, sizes, source, target) -> None:
+        """Note for each combination of the finished shared column which bin of each member it belongs to."""
+        if members:
+            row = np.zeros(sizes[-1], dtype=np.int64)
+            row[shared[-1]] = np.arange(self.n)                    # any row that has the combination
+            source.append(np.tile(np.arange(sizes[-1]), len(members)))
+            target.append((self.bins[members][:, row] + self.first[members][:, None]).ravel())
 
     def _left(self, sums: np.ndarray) -> np.ndarray:
-        total = np.concatenate([[0.0], np.cumsum(sums)])
-        return total[1:][self.is_split] - total[self.first][self.feature]
+        """Running sums within each column.  Those up to its last bin cover all rows, which is no split."""
+        if self.source is not None:
+            sums = np.bincount(self.target, weights=sums[self.source], minlength=self.width)
+        out = np.cumsum(sums, dtype=float)
+        out -= np.repeat(np.concatenate([[0.0], out[self.ends[:-1] - 1]]), self.sizes)
+        return out
 
     def counts(self, rows: np.ndarray) -> np.ndarray:
-        return self._left(np.bincount(self.cells.take(rows, axis=0).ravel(), minlength=self.width))
+        return self._left(np.bincount(self.codes.take(rows, axis=0).ravel(), minlength=self.n_codes))
 
     def sums(self, rows: np.ndarray, grad: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        cells = self.cells.take(rows, axis=0).ravel()
-        weights = np.repeat(grad[rows], self.n_feat)
-        return (self._left(np.bincount(cells, minlength=self.width)),
-                self._left(np.bincount(cells, weights=weights, minlength=self.width)))
-
+        codes = self.codes.take(rows, axis=0).ravel()
+        return (self._left(np.bincount(codes, minlength=self.n_codes)),
+                self._left(np.bincount(codes, weights=np.repeat(grad[rows], self.n_shared), minlength=self.n_codes)))
 
-def _best_split(counts: np.ndarray, sums: np.ndarray, n: int, total: float, reg_lambda: float, min_child_weight: float) -> int:
-    """Place of the split with the highest gain, or -1 where no split gains anything.
+    def best_split(self, counts: np.ndarray, sums: np.ndarray, n: int, total: float, reg_lambda: float, min_child_weight: float) -> int:
+        """Place of the split with the highest gain, or -1 where no split gains anything.
 
-    With p = count + lambda on the left and P = n + 2 lambda, the gain is
-    P (sum - total p / P)^2 / (p (P - p)) and a term that all splits share.
-    """
-    if n < 2 * min_child_weight or len(counts) == 0:
-        return -1
-    whole = n + 2 * reg_lambda
-    p = counts + reg_lambda
-    gain = p * (-total / whole)
-    gain += sums
-    gain *= gain
-    np.multiply(p, whole - p, out=p)
-    gain /= p
-    best = int(np.argmax(gain))
-    if not min_child_weight <= counts[best] <= n - min_child_weight:
-        gain[(counts < min_child_weight) | (counts > n - min_child_weight)] = -np.inf
+        With p = count + lambda on the left and P = n + 2 lambda, the gain is
+        P (sum - total p / P)^2 / (p (P - p)) and a term that all splits share.
+        """
+        if n < 2 * min_child_weight:
+            return -1
+        whole = n + 2 * reg_lambda
+        p, rest, gain = self.scratch
+        np.add(counts, reg_lambda, out=p)
+        np.multiply(p, -total / whole, out=gain)
+        gain += sums
+        gain *= gain
+        np.subtract(whole, p, out=rest)
+        rest *= p
+        gain /= rest
         best = int(np.argmax(gain))
-    return best if gain[best] * whole + total ** 2 / whole - total ** 2 / (n + reg_lambda) > 1e-12 else -1
+        if not min_child_weight <= counts[best] <= n - min_child_weight:
+            gain[(counts < min_child_weight) | (counts > n - min_child_weight)] = -np.inf
+            best = int(np.argmax(gain))
+        return best if gain[best] * whole + total ** 2 / whole - total ** 2 / (n + reg_lambda) > 1e-12 else -1
 
 
 def _grow_tree(hist: _Histograms, counts: np.ndarray, sums: np.ndarray, grad: np.ndarray, depth: int, learning_rate: float,
@@ -161,39 +208,47 @@ def _grow_tree(hist: _Histograms, counts: np.ndarray, sums: np.ndarray, grad: np
     n_inner = 2 ** depth - 1
     feats, thr, leaves = np.full(n_inner, -1, dtype=np.int64), np.full(n_inner, np.inf), np.zeros(n_inner + 1)
     nodes = {0: (np.arange(hist.bins.shape[1]), hist.n, counts, sums)}
-    value = lambda rows: -grad[rows].sum() / (len(rows) + reg_lambda)
     change = np.zeros_like(sums)
+    value = lambda rows: -grad[rows].sum() / (len(rows) + reg_lambda)
+
+    def add(leaf: float, c: np.ndarray) -> None:
+        np.multiply(c, leaf, out=hist.scratch[0])
+        np.add(change, hist.scratch[0], out=change)
+
     for node in range(n_inner):
         if node not in nodes:
             continue
         rows, n, c, s = nodes.pop(node)
-        last = 2 * node + 1 >= n_inner
-        best = _best_split(c, s, n, float(grad[rows[:n]].sum()), reg_lambda, min_child_weight)
+        total = float(grad[rows[:n]].sum())
+        best = hist.best_split(c, s, n, total, reg_lambda, min_child_weight)
         left, right = 2 * node + 1, 2 * node + 2
         if best < 0:
             while left < n_inner:
                 left = 2 * left + 1
             leaves[left - n_inner] = value(rows[:n])
             nodes[left] = (rows, n, None, None)
-            change += leaves[left - n_inner] * c
+            add(leaves[left - n_inner], c)
             continue
-        feats[node], thr[node] = hist.feature[best], hist.edges[best]
-        goes_right = hist.bins[feats[node]][rows] > hist.bin[best]
-        n_left = int(c[best])
+        f = int(np.searchsorted(hist.ends, best, side="right"))
+        feats[node], thr[node] = f, hist.edges[f][best - hist.first[f]]
+        goes_right = hist.bins[f].take(rows) > best - hist.first[f]
+        n_left = int(round(c[best]))
         sides = {left: (rows[~goes_right], n_left), right: (rows[goes_right], n - n_left)}
         small, big = (left, right) if n_left <= n - n_left else (right, left)
         few = sides[small][0][:sides[small][1]]
-        if last:
+        if 2 * node + 1 >= n_inner:
             for child, (members, size) in sides.items():
                 leaves[child - n_inner] = value(members[:size])
                 nodes[child] = (members, size, None, None)
-            change += leaves[big - n_inner] * c
-            change += (leaves[small - n_inner] - leaves[big - n_inner]) * hist.counts(few)
+            add(leaves[big - n_inner], c)
+            add(leaves[small - n_inner] - leaves[big - n_inner], hist.counts(few))
         else:
             c_few, s_few = hist.sums(few, grad)
+            own = node > 0                                 # the sums of all rows are still needed
             nodes[small] = (*sides[small], c_few, s_few)
-            nodes[big] = (*sides[big], c - c_few, s - s_few)
-    sums += learning_rate * change
+            nodes[big] = (*sides[big], np.subtract(c, c_few, out=c if own else None), np.subtract(s, s_few, out=s if own else None))
+    change *= learning_rate
+    sums += change
     return feats, thr, leaves, {leaf - n_inner: members for leaf, (members, *_) in nodes.items()}
 
 

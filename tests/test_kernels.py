@@ -346,3 +346,19 @@ def test_arima_fit_with_a_long_memory_costs_few_filter_passes():
         return time.process_time() - start
     one = min(seconds(lambda: arima.final_state(y, phi, theta)) for _ in range(5))
     assert min(seconds(lambda: arima.fit_arima111(y)) for _ in range(2)) < 220 * one
+
+
+def test_boosting_counts_columns_with_few_values_together():
+    rng = np.random.default_rng(14)
+    X = np.column_stack([rng.integers(0, 2, (5000, 240)), rng.normal(size=5000)]).astype(float)
+    X[:, 1:240] = X[:, :1]                             # one flag, many times
+    y = 3.0 * X[:, 0] + X[:, 240] + 0.1 * rng.normal(size=5000)
+    cells = (X[:, :240].astype(np.int64) + 2 * np.arange(240)).ravel()
+
+    def seconds(call):
+        start = time.process_time()
+        call()
+        return time.process_time() - start
+    one = min(seconds(lambda: np.bincount(cells, np.repeat(y, 240))) for _ in range(5))
+    assert min(seconds(lambda: fit_boosted(X, y, rounds=60)) for _ in range(2)) < 90 * one
+    assert np.mean((fit_boosted(X, y).predict(X) - y) ** 2) < 0.1
