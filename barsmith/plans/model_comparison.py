@@ -12,6 +12,7 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from barsmith.operators.joins import spread_groups
 from barsmith.operators.linear import fit_least_squares, predict_linear
 from barsmith.operators.sql_models import MODELS, register_models
 from barsmith.operators.windows import ordered, past_rows
@@ -98,9 +99,18 @@ def train_pooled(train: DataFrame, path: str) -> None:
     pooled_pipeline().fit(cut_lineage(cases)).write().save(path)
 
 
+def pooled_cases(rows: DataFrame) -> DataFrame:
+    """The cases of :func:`past_design`, stored in parts of a few symbols each.
+
+    A case is some ten times as wide as the row it ends on, so parts that are
+    right for the rows would be far too large for the tasks that read the cases.
+    """
+    return cut_lineage(past_design(spread_groups(rows, "symbol")))
+
+
 def compare_pooled(rows: DataFrame, path: str) -> DataFrame:
     """Test scores per symbol of the pooled model, saved at ``path`` and read back, and of one least-squares fit per symbol."""
-    cases = cut_lineage(past_design(rows))
+    cases = pooled_cases(rows)
     train, test = cases.filter("NOT is_test"), cases.filter("is_test")
     train_pooled(train, path)
     pooled = score_forecast(PipelineModel.load(path).transform(test), "label", "forecast", ("symbol",), F.avg(F.abs("label")).alias("naive_mae"))

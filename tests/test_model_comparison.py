@@ -6,10 +6,11 @@ import numpy as np
 import pandas as pd
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.sql import functions as F
 
 from barsmith.operators.sql_models import MODELS, forecast_series, register_models
 from barsmith.plans.indicators import CLOSE_MODEL_COLUMNS
-from barsmith.plans.model_comparison import compare_models, compare_pooled, past_design, train_pooled
+from barsmith.plans.model_comparison import compare_models, compare_pooled, past_design, pooled_cases, train_pooled
 
 
 @pytest.fixture(scope="module")
@@ -69,3 +70,9 @@ def test_test_rows_change_no_model_and_reloading_no_forecast(spark, tmp_path):
         seen = past_design(model_rows(spark, {"A": ("2024-06-15", 300)}))
         forecasts += [m.transform(seen).orderBy("ts").toPandas().forecast.tolist() for m in (model, PipelineModel.load(str(tmp_path / f"{name}-again")))]
     assert forecasts[0] == forecasts[1] == forecasts[2] == forecasts[3]
+
+
+def test_no_part_of_the_pooled_cases_holds_most_symbols(spark):
+    cases = pooled_cases(model_rows(spark, {f"S{i}": ("2024-06-15", 50) for i in range(24)}))
+    parts = [r["count"] for r in cases.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(parts) == 24 * 47 and max(parts) <= sum(parts) // 4
