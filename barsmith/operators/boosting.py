@@ -112,17 +112,24 @@ class _Histograms:
     Neighbouring columns with few distinct values (calendar fields) are counted
     together, once for each combination that occurs; the sums of each column
     then follow from those of the combinations.
+
+    Counts and sums are kept in single precision, which holds counts exactly,
+    with gradients in units of their mean size.
     """
 
     TOGETHER = 128        # combinations that one shared column may have
+    BLOCK = 16            # each column's bins fill whole blocks, so that running sums are one small matrix product
 
     def __init__(self, X: np.ndarray, X_stop: np.ndarray):
         self.edges = _bin_edges(X)
         self.n, n_feat = X.shape
-        self.sizes = np.array([len(e) + 1 for e in self.edges])    # a column has one bin more than edges
-        self.ends = np.cumsum(self.sizes)
+        blocks = np.array([len(e) // self.BLOCK + 1 for e in self.edges])    # a column has one bin more than edges
+        self.ends = np.cumsum(blocks) * self.BLOCK
         self.width = int(self.ends[-1])
         self.first = np.concatenate([[0], self.ends[:-1]])
+        self.column_block = np.repeat(self.first // self.BLOCK, blocks)      # first block of each block's column
+        self.real = np.float32 if self.n < 2 ** 24 else np.float64           # exact for every row count
+        self.upto = np.triu(np.ones((self.BLOCK, self.BLOCK), dtype=self.real))
         # bins of training and stopping rows, column by column, to send rows down a tree
         self.bins = np.empty((n_feat, self.n + len(X_stop)), dtype=np.uint8)
         shared, sizes = [], []                                     # codes of the combinations, and how many there are
@@ -144,12 +151,14 @@ class _Histograms:
             sizes.append(size)
             members = [f]
         self._place(members, shared, sizes, source, target)
-        starts = np.concatenate([[0], np.cumsum(sizes)[:-1]])
-        self.n_codes, self.n_shared = int(sum(sizes)), len(sizes)
+        self.n_shared = len(sizes)
+        apart = self.n_shared == n_feat
+        starts = self.first if apart else np.concatenate([[0], np.cumsum(sizes)[:-1]])
+        self.n_codes = self.width if apart else int(sum(sizes))
         self.codes = np.stack([c + s for c, s in zip(shared, starts)], axis=1)
-        self.source = np.concatenate([c + s for c, s in zip(source, starts)]) if self.n_shared < n_feat else None
+        self.source = None if apart else np.concatenate([c + s for c, s in zip(source, starts)])
         self.target = np.concatenate(target)
-        self.scratch = np.empty((3, self.width))
+        self.scratch = np.empty((3, self.width), dtype=self.real)
 
     def _place(self, members, shared, sizes, source, target) -> None:
         """Note for each combination of the finished shared column which bin of each member it belongs to."""
@@ -160,20 +169,39 @@ class _Histograms:
             target.append((self.bins[members][:, row] + self.first[members][:, None]).ravel())
 
     def _left(self, sums: np.ndarray) -> np.ndarray:
-        """Running sums within each column.  Those up to its last bin cover all rows, which is no split."""
+        """Running sums within each column.  Those from its last bin on cover all rows, which is no split."""
         if self.source is not None:
             sums = np.bincount(self.target, weights=sums[self.source], minlength=self.width)
-        out = np.cumsum(sums, dtype=float)
-        out -= np.repeat(np.concatenate([[0.0], out[self.ends[:-1] - 1]]), self.sizes)
-        return out
+        out = sums.astype(self.real).reshape(-1, self.BLOCK) @ self.upto
+        before = np.cumsum(out[:, -1], dtype=float) - out[:, -1]
+        before -= before[self.column_block]
+        out += before.astype(self.real)[:, None]
+        return out.ravel()
+
+    def _binned(self, rows: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        return np.bincount(self.codes.take(rows, axis=0).ravel(), weights=np.repeat(weights, self.n_shared), minlength=self.n_codes)
 
-    def counts(self, rows: np.ndarray) -> np.ndarray:
-        return self._left(np.bincount(self.codes.take(rows, axis=0).ravel(), minlength=self.n_codes))
+    def sums(self, rows: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        return self._left(self._binned(rows, weights))
 
-    def sums(self, rows: np.ndarray, grad: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        codes = self.codes.take(rows, axis=0).ravel()
-        return (self._left(np.bincount(codes, minlength=self.n_codes)),
-                self._left(np.bincount(codes, weights=np.repeat(grad[rows], self.n_shared), minlength=self.n_codes)))
+    def joined(self, grad: np.ndarray) -> tuple[np.ndarray, float]:
+        """Weights whose sums hold both a row count and a gradient sum, for :meth:`counts_and_sums`.
+
+        A row counts as a power of two so large that all gradients together
+        stay below half of it.  Gradients are rounded so that a double holds
+        every such sum exactly; with two years of hourly rows that is to less
+        than a millionth of their mean size.
+        """
+        one = 2.0 ** (self.n.bit_length() + 2)
+        finest = 2.0 ** (52 - 2 * (self.n.bit_length() + 1))
+        return np.rint(grad * finest) / finest + one, one
+
+    def counts_and_sums(self, rows: np.ndarray, joined: tuple[np.ndarray, float]) -> tuple[np.ndarray, np.ndarray]:
+        weights, one = joined
+        both = self._binned(rows, weights[rows])
+        counts = np.rint(both * (1 / one))
+        both -= counts * one
+        return self._left(counts), self._left(both)
 
     def best_split(self, counts: np.ndarray, sums: np.ndarray, n: int, total: float, reg_lambda: float, min_child_weight: float) -> int:
         """Place of the split with the highest gain, or -1 where no split gains anything.
@@ -201,55 +229,63 @@ class _Histograms:
 
 def _grow_tree(hist: _Histograms, counts: np.ndarray, sums: np.ndarray, grad: np.ndarray, depth: int, learning_rate: float,
                reg_lambda: float, min_child_weight: float):
-    """One tree: (features, thresholds, leaves, rows of each leaf); ``sums`` is moved on to the gradients after it.
+    """One tree: (features, thresholds, leaves); ``grad`` and ``sums`` are moved on to the gradients after it.
 
     Row sets hold training rows first, then stopping rows, which only follow the splits.
     """
     n_inner = 2 ** depth - 1
     feats, thr, leaves = np.full(n_inner, -1, dtype=np.int64), np.full(n_inner, np.inf), np.zeros(n_inner + 1)
-    nodes = {0: (np.arange(hist.bins.shape[1]), hist.n, counts, sums)}
-    change = np.zeros_like(sums)
-    value = lambda rows: -grad[rows].sum() / (len(rows) + reg_lambda)
-
-    def add(leaf: float, c: np.ndarray) -> None:
-        np.multiply(c, leaf, out=hist.scratch[0])
-        np.add(change, hist.scratch[0], out=change)
-
+    unit = float(np.abs(grad[:hist.n]).mean()) or 1.0
+    scaled = grad[:hist.n] / unit
+    joined = hist.joined(scaled)
+    nodes = {0: (np.arange(len(grad)), hist.n, float(scaled.sum()), counts, (sums / unit).astype(hist.real))}
+    change, step = np.zeros_like(counts), np.empty(len(grad))
+    moved, steps = [], []        # rows of the smaller leaf of each pair, and how far its value lies from the larger one's
     for node in range(n_inner):
         if node not in nodes:
             continue
-        rows, n, c, s = nodes.pop(node)
-        total = float(grad[rows[:n]].sum())
+        rows, n, total, c, s = nodes.pop(node)
         best = hist.best_split(c, s, n, total, reg_lambda, min_child_weight)
         left, right = 2 * node + 1, 2 * node + 2
         if best < 0:
+            value = -total / (n + reg_lambda)
             while left < n_inner:
                 left = 2 * left + 1
-            leaves[left - n_inner] = value(rows[:n])
-            nodes[left] = (rows, n, None, None)
-            add(leaves[left - n_inner], c)
+            leaves[left - n_inner] = value
+            step[rows] = value
+            change += np.multiply(c, float(value), out=hist.scratch[0])
             continue
         f = int(np.searchsorted(hist.ends, best, side="right"))
         feats[node], thr[node] = f, hist.edges[f][best - hist.first[f]]
         goes_right = hist.bins[f].take(rows) > best - hist.first[f]
-        n_left = int(round(c[best]))
-        sides = {left: (rows[~goes_right], n_left), right: (rows[goes_right], n - n_left)}
-        small, big = (left, right) if n_left <= n - n_left else (right, left)
-        few = sides[small][0][:sides[small][1]]
-        if 2 * node + 1 >= n_inner:
-            for child, (members, size) in sides.items():
-                leaves[child - n_inner] = value(members[:size])
-                nodes[child] = (members, size, None, None)
-            add(leaves[big - n_inner], c)
-            add(leaves[small - n_inner] - leaves[big - n_inner], hist.counts(few))
+        n_left, total_left = int(round(c[best])), float(s[best])
+        right_is_small = n_left > n - n_left
+        n_small = min(n_left, n - n_left)
+        in_small = goes_right if right_is_small else ~goes_right
+        if left >= n_inner:
+            pair = np.array([-total_left / (n_left + reg_lambda), -(total - total_left) / (n - n_left + reg_lambda)])
+            leaves[left - n_inner:right - n_inner + 1] = pair
+            step[rows] = np.where(goes_right, pair[1], pair[0])
+            small, big = pair[::-1] if right_is_small else pair
+            change += np.multiply(c, float(big), out=hist.scratch[0])
+            moved.append(rows[:n][in_small[:n]])
+            steps.append(np.full(n_small, small - big))
         else:
-            c_few, s_few = hist.sums(few, grad)
+            few = rows[in_small]
+            c_few, s_few = hist.counts_and_sums(few[:n_small], joined)
+            total_few = total - total_left if right_is_small else total_left
+            small, big = (right, left) if right_is_small else (left, right)
             own = node > 0                                 # the sums of all rows are still needed
-            nodes[small] = (*sides[small], c_few, s_few)
-            nodes[big] = (*sides[big], np.subtract(c, c_few, out=c if own else None), np.subtract(s, s_few, out=s if own else None))
-    change *= learning_rate
+            nodes[small] = (few, n_small, total_few, c_few, s_few)
+            nodes[big] = (rows[~in_small], n - n_small, total - total_few,
+                          np.subtract(c, c_few, out=c if own else None), np.subtract(s, s_few, out=s if own else None))
+    if moved:
+        change += hist.sums(np.concatenate(moved), np.concatenate(steps))
+    change *= learning_rate * unit
     sums += change
-    return feats, thr, leaves, {leaf - n_inner: members for leaf, (members, *_) in nodes.items()}
+    step *= learning_rate * unit
+    grad += step
+    return feats, thr, leaves * unit
 
 
 def fit_boosted(X: np.ndarray, y: np.ndarray, X_stop: np.ndarray | None = None, y_stop: np.ndarray | None = None,
@@ -264,15 +300,14 @@ def fit_boosted(X: np.ndarray, y: np.ndarray, X_stop: np.ndarray | None = None,
     has_stop = X_stop is not None and len(y_stop) > 0
     hist = _Histograms(X, np.asarray(X_stop, dtype=float) if has_stop else X[:0])
     grad = base_score - (np.concatenate([y, y_stop]) if has_stop else y)
-    counts, sums = hist.sums(np.arange(len(y)), grad)
+    every = np.arange(len(y))
+    counts, sums = hist.sums(every, np.ones(len(y))), hist.sums(every, grad[:len(y)]).astype(float)
     best, best_round = np.inf, 0
     for r in range(1, rounds + 1):
-        feats, thr, leaves, members = _grow_tree(hist, counts, sums, grad, depth, learning_rate, reg_lambda, min_child_weight)
+        feats, thr, leaves = _grow_tree(hist, counts, sums, grad, depth, learning_rate, reg_lambda, min_child_weight)
         model.features.append(feats)
         model.thresholds.append(thr)
         model.leaves.append(leaves)
-        for leaf, rows in members.items():
-            grad[rows] += learning_rate * leaves[leaf]
         if has_stop:
             score = float(np.mean(grad[len(y):] ** 2))
             model.history.append(score)

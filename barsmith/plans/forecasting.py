@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barsmith.operators.boosting import fit_boosted
-from barsmith.operators.forecasting import CLOSE_ROW, lag_design, least_squares_gap_cv, scores, split_embed_fit
+from barsmith.operators.forecasting import CLOSE_ROW, gap_fold_slices, lag_design, least_squares_gap_cv, scores, split_embed_fit
 from barsmith.operators.grids import horizon_steps
 from barsmith.operators.indicators import INDICATOR_COLUMNS, indicator_frame
 from barsmith.operators.joins import spread_groups
@@ -139,18 +139,16 @@ CV_FOLDS, CV_TEST, CV_GAP, CV_LAG = 20, 240, 24, 3
 
 
 def _boosted_fold_rows(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Kernel: one symbol and fold -- the model rows feeding that fold's embedded rows."""
-    pdf = pdf.sort_values("ts", kind="stable")
-    fold, m = int(pdf["fold"].iloc[0]), int(pdf["_m"].iloc[0])
-    values = pdf[CLOSE_ROW].to_numpy(dtype=float)
+    values = close_rows(pdf, lag_indicators=False)[CLOSE_ROW].to_numpy(dtype=float)
     X, y = lag_design(values, CV_LAG), values[CV_LAG:, 0]
-    test_start = m - (CV_FOLDS - fold) * CV_TEST
-    train_end = test_start - CV_GAP
-    cut = int(np.floor(0.8 * train_end))
-    model = fit_boosted(X[:cut], y[:cut], X[cut:train_end], y[cut:train_end], **BOOST)
-    sc = scores(y[test_start:test_start + CV_TEST], model.predict(X[test_start:test_start + CV_TEST]))
-    return pd.DataFrame([{"symbol": pdf["symbol"].iloc[0], "fold": fold, "n_test": CV_TEST, **sc}],
-                        columns=["symbol", "fold", "n_test", "mse", "mae", "mape", "r2"])
+    out = []
+    for fold, train_end, lo, hi in gap_fold_slices(len(y), CV_FOLDS, CV_TEST, CV_GAP):
+        cut = int(np.floor(0.8 * train_end))
+        model = fit_boosted(X[:cut], y[:cut], X[cut:train_end], y[cut:train_end], **BOOST)
+        out.append({"fold": fold, "n_test": hi - lo, **scores(y[lo:hi], model.predict(X[lo:hi]))})
+    out = pd.DataFrame(out, columns=["fold", "n_test", "mse", "mae", "mape", "r2"])
+    out.insert(0, "symbol", pdf["symbol"].iloc[0])
+    return out
 
 
 def _linear_fold_rows(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -170,21 +168,11 @@ def linear_close_gap_fold_cv(spark: SparkSession, base_dir: str) -> DataFrame:
 def boosted_gap_fold_cv(spark: SparkSession, base_dir: str) -> DataFrame:
     """Boosted close-difference model scored on the 20 gap folds of each symbol.
 
-    Every fold is its own task: a model row (CLOSE_ROW values, narrow) is
-    generated into each fold whose embedded rows it feeds -- fold j needs the
-    rows up to its test block's end -- and the 44-wide design is built inside
-    the task.  A symbol's 20 fits thus run in parallel.
+    A symbol's folds are fitted in one task, a few seconds of work: its bars
+    then move once, not once for every fold that trains on them.
     """
-    rows = close_model_rows(indicator_bars(spark, base_dir)).select("symbol", "ts", *CLOSE_ROW)
-    counts = rows.groupBy("symbol").agg(F.count("*").alias("_n"))
-    pos = (rows.withColumn("_i", F.row_number().over(ordered()) - 1).join(counts, "symbol")
-           .withColumn("_m", F.col("_n") - CV_LAG).filter(F.col("_m") >= CV_FOLDS * CV_TEST + CV_GAP + 1))
-    need = (F.col("_m") + CV_LAG - F.col("_i")) / F.lit(float(CV_TEST))
-    first = F.greatest(F.lit(0), F.lit(CV_FOLDS) - F.ceil(need)).cast("int")
-    folds = pos.select("symbol", "ts", *CLOSE_ROW, "_m",
-                       F.explode(F.sequence(first, F.lit(CV_FOLDS - 1))).alias("fold"))
-    return (spread_groups(folds, "symbol", "fold").groupBy("symbol", "fold")
-            .applyInPandas(_boosted_fold_rows, FOLD_SCHEMA))
+    bars = clean_bars(spark, base_dir).select(*OHLCV)
+    return spread_groups(bars, "symbol").groupBy("symbol").applyInPandas(_boosted_fold_rows, FOLD_SCHEMA)
 
 
 # ----------------------------------------------------------------------------------------

@@ -9,7 +9,7 @@ import pytest
 
 from barsmith.functions.distributions import chi2_sf, mackinnon_p, student_t_two_sided
 from barsmith.operators import arima
-from barsmith.operators.boosting import BoostedTrees, fit_boosted
+from barsmith.operators.boosting import BoostedTrees, _Histograms, fit_boosted
 from barsmith.operators.forecasting import lag_design, gap_fold_slices, least_squares_gap_cv
 from barsmith.operators.indicators import (IndicatorState, atr_column, ema_column, indicator_frame, rsi_column,
                                            true_range)
@@ -362,3 +362,15 @@ def test_boosting_counts_columns_with_few_values_together():
     one = min(seconds(lambda: np.bincount(cells, np.repeat(y, 240))) for _ in range(5))
     assert min(seconds(lambda: fit_boosted(X, y, rounds=60)) for _ in range(2)) < 90 * one
     assert np.mean((fit_boosted(X, y).predict(X) - y) ** 2) < 0.1
+
+
+def test_boosting_takes_counts_and_sums_in_one_pass():
+    rng = np.random.default_rng(7)
+    X, grad = np.column_stack([rng.normal(size=5000), rng.integers(0, 9, 5000), np.ones(5000)]), rng.normal(size=5000)
+    hist, rows = _Histograms(X, X[:0]), np.flatnonzero(rng.random(5000) < 0.3)
+    counts, sums = hist.counts_and_sums(rows, hist.joined(grad))
+    for f, edges in enumerate(hist.edges):
+        below = X[rows, f][:, None] < edges
+        at = slice(hist.first[f], hist.first[f] + len(edges))
+        np.testing.assert_array_equal(counts[at], below.sum(axis=0))
+        np.testing.assert_allclose(sums[at], grad[rows] @ below, atol=1e-4)

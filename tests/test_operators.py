@@ -353,6 +353,12 @@ def test_fold_parallel_boosted_cv_equals_per_symbol_loop(spark, sf001):
                                expected[["mse", "mae", "mape", "r2"]].to_numpy(float), rtol=1e-6)
 
 
+def test_fold_cv_moves_each_bar_once(spark, sf001, capsys):
+    from barsmith.plans.forecasting import boosted_gap_fold_cv
+    boosted_gap_fold_cv(spark, sf001).explain()
+    assert "Generate" not in capsys.readouterr().out, "bars are copied into every fold that trains on them"
+
+
 def test_results_do_not_depend_on_session_time_zone(spark, sf001):
     from barsmith.plans import bars, ticks
     jobs = [(bars.hourly_regular_grid, ["symbol", "ts"]), (bars.time_interpolation, ["symbol", "ts"]),
