@@ -359,6 +359,21 @@ def test_fold_cv_moves_each_bar_once(spark, sf001, capsys):
     assert "Generate" not in capsys.readouterr().out, "bars are copied into every fold that trains on them"
 
 
+def test_spread_groups_keeps_its_tasks_after_a_window(spark):
+    from pyspark.sql import Window
+    from barsmith.operators.joins import spread_groups
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    many = 4 * spark.sparkContext.defaultParallelism + 8
+    spark.conf.set("spark.sql.shuffle.partitions", str(many))
+    try:
+        rows = spark.range(1000).select((F.col("id") % 200).alias("symbol"), "id")
+        ranked = rows.withColumn("place", F.row_number().over(Window.partitionBy("symbol").orderBy("id")))
+        fits = spread_groups(ranked, "symbol").groupBy("symbol").applyInPandas(lambda group: group, ranked.schema)
+        assert fits.rdd.getNumPartitions() >= many
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
 def test_results_do_not_depend_on_session_time_zone(spark, sf001):
     from barsmith.plans import bars, ticks
     jobs = [(bars.hourly_regular_grid, ["symbol", "ts"]), (bars.time_interpolation, ["symbol", "ts"]),
