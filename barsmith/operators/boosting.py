@@ -234,13 +234,13 @@ def _grow_tree(hist: _Histograms, counts: np.ndarray, sums: np.ndarray, grad: np
     Row sets hold training rows first, then stopping rows, which only follow the splits.
     """
     n_inner = 2 ** depth - 1
-    feats, thr, leaves = np.full(n_inner, -1, dtype=np.int64), np.full(n_inner, np.inf), np.zeros(n_inner + 1)
+    feats, thr = np.full(n_inner, -1, dtype=np.int64), np.full(n_inner, np.inf)
     unit = float(np.abs(grad[:hist.n]).mean()) or 1.0
     scaled = grad[:hist.n] / unit
     joined = hist.joined(scaled)
     nodes = {0: (np.arange(len(grad)), hist.n, float(scaled.sum()), counts, (sums / unit).astype(hist.real))}
-    change, step = np.zeros_like(counts), np.empty(len(grad))
-    moved, steps = [], []        # rows of the smaller leaf of each pair, and how far its value lies from the larger one's
+    leaf = np.empty(len(grad), dtype=np.int64)       # of each row
+    larger, moved = [], []       # of each pair of leaves: all counts with the larger leaf, and the rows of the smaller one
     for node in range(n_inner):
         if node not in nodes:
             continue
@@ -248,12 +248,10 @@ def _grow_tree(hist: _Histograms, counts: np.ndarray, sums: np.ndarray, grad: np
         best = hist.best_split(c, s, n, total, reg_lambda, min_child_weight)
         left, right = 2 * node + 1, 2 * node + 2
         if best < 0:
-            value = -total / (n + reg_lambda)
             while left < n_inner:
                 left = 2 * left + 1
-            leaves[left - n_inner] = value
-            step[rows] = value
-            change += np.multiply(c, float(value), out=hist.scratch[0])
+            leaf[rows] = left - n_inner
+            larger.append((c, left - n_inner))
             continue
         f = int(np.searchsorted(hist.ends, best, side="right"))
         feats[node], thr[node] = f, hist.edges[f][best - hist.first[f]]
@@ -263,13 +261,9 @@ def _grow_tree(hist: _Histograms, counts: np.ndarray, sums: np.ndarray, grad: np
         n_small = min(n_left, n - n_left)
         in_small = goes_right if right_is_small else ~goes_right
         if left >= n_inner:
-            pair = np.array([-total_left / (n_left + reg_lambda), -(total - total_left) / (n - n_left + reg_lambda)])
-            leaves[left - n_inner:right - n_inner + 1] = pair
-            step[rows] = np.where(goes_right, pair[1], pair[0])
-            small, big = pair[::-1] if right_is_small else pair
-            change += np.multiply(c, float(big), out=hist.scratch[0])
+            leaf[rows] = np.where(goes_right, right - n_inner, left - n_inner)
+            larger.append((c, (left if right_is_small else right) - n_inner))
             moved.append(rows[:n][in_small[:n]])
-            steps.append(np.full(n_small, small - big))
         else:
             few = rows[in_small]
             c_few, s_few = hist.counts_and_sums(few[:n_small], joined)
@@ -279,13 +273,19 @@ def _grow_tree(hist: _Histograms, counts: np.ndarray, sums: np.ndarray, grad: np
             nodes[small] = (few, n_small, total_few, c_few, s_few)
             nodes[big] = (rows[~in_small], n - n_small, total - total_few,
                           np.subtract(c, c_few, out=c if own else None), np.subtract(s, s_few, out=s if own else None))
+    trained = leaf[:hist.n]
+    size = np.bincount(trained, minlength=n_inner + 1)
+    leaves = -np.bincount(trained, weights=grad[:hist.n], minlength=n_inner + 1) / (np.maximum(size, 1) + reg_lambda)
+    change = np.zeros_like(counts)
+    for c, big in larger:
+        change += np.multiply(c, float(leaves[big] / unit), out=hist.scratch[0])
     if moved:
-        change += hist.sums(np.concatenate(moved), np.concatenate(steps))
-    change *= learning_rate * unit
-    sums += change
-    step *= learning_rate * unit
-    grad += step
-    return feats, thr, leaves * unit
+        moved = np.concatenate(moved)
+        # the other leaf of a pair differs in the last bit of its number
+        change += hist.sums(moved, (leaves[leaf[moved]] - leaves[leaf[moved] ^ 1]) / unit)
+    sums += change * (learning_rate * unit)
+    grad += learning_rate * leaves[leaf]
+    return feats, thr, leaves
 
 
 def fit_boosted(X: np.ndarray, y: np.ndarray, X_stop: np.ndarray | None = None, y_stop: np.ndarray | None = None,
