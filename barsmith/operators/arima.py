@@ -31,23 +31,77 @@ LOG_2PI = math.log(2.0 * math.pi)
 BOUND = 0.9999
 
 
-RUN = 48
-FEW = 400             # candidates for which stretches of the series are filtered side by side
-STRETCHES = 32
-PASSES = 8
-SETTLED = 1e-12       # change of a stretch's start, in mean steps of the series, that no longer counts
+RUN = 48              # observations that one run may have
+TOGETHER = 128        # candidates evaluated side by side
+
+
+def _join(first: np.ndarray, then: np.ndarray):
+    """Join neighbouring stretches of a series, each described by how it depends on the state before it.
+
+    With x = (change, theta e) before a stretch, the state after it is normal
+    with mean A x + b and covariance C, and its observations have the likelihood
+    exp(h x - x J x / 2), up to a factor.  The arrays hold A, b, C, h and J
+    (entries row by row, symmetric matrices without the lower one) along their
+    first axis.  Joining is associative, so a series is evaluated in a few
+    rounds of pairs instead of one observation after another.
+
+    Returns the joined stretches and what joining adds to the sums of v^2/F and log F.
+    """
+    a11, a12, a21, a22, b1, b2, c11, c12, c22, h1, h2, j11, j12, j22 = first
+    A11, A12, A21, A22, B1, B2, C11, C12, C22, H1, H2, J11, J12, J22 = then
+    g11, g12, g21, g22 = J11 * c11 + J12 * c12, J11 * c12 + J12 * c22, J12 * c11 + J22 * c12, J12 * c12 + J22 * c22
+    g11 += 1.0
+    g22 += 1.0
+    det = g11 * g22 - g12 * g21
+    s11, s12, s21, s22 = g22 / det, -g12 / det, -g21 / det, g11 / det             # (1 + J c)^-1
+    r1, r2 = H1 - J11 * b1 - J12 * b2, H2 - J12 * b1 - J22 * b2
+    u1, u2 = s11 * r1 + s12 * r2, s21 * r1 + s22 * r2
+    m1, m2 = c11 * u1 + c12 * u2, c12 * u1 + c22 * u2
+    ss = -(b1 * (H1 + r1) + b2 * (H2 + r2) + m1 * r1 + m2 * r2).sum(axis=0, dtype=float)
+    m1 += b1
+    m2 += b2
+    t11, t12, t22 = s11 * J11 + s12 * J12, s11 * J12 + s12 * J22, s21 * J12 + s22 * J22
+    v11, v12, v22 = c11 * s11 + c12 * s21, c11 * s12 + c12 * s22, c12 * s12 + c22 * s22
+    p11, p12, p21, p22 = s11 * a11 + s21 * a21, s11 * a12 + s21 * a22, s12 * a11 + s22 * a21, s12 * a12 + s22 * a22
+    q11, q12, q21, q22 = t11 * a11 + t12 * a21, t11 * a12 + t12 * a22, t12 * a11 + t22 * a21, t12 * a12 + t22 * a22
+    w11, w12, w21, w22 = A11 * v11 + A12 * v12, A11 * v12 + A12 * v22, A21 * v11 + A22 * v12, A21 * v12 + A22 * v22
+    out = np.empty_like(first)
+    out[0], out[1], out[2], out[3] = A11 * p11 + A12 * p21, A11 * p12 + A12 * p22, A21 * p11 + A22 * p21, A21 * p12 + A22 * p22
+    out[4], out[5] = A11 * m1 + A12 * m2 + B1, A21 * m1 + A22 * m2 + B2
+    out[6], out[7], out[8] = w11 * A11 + w12 * A12 + C11, w11 * A21 + w12 * A22 + C12, w21 * A21 + w22 * A22 + C22
+    out[9], out[10] = a11 * u1 + a21 * u2 + h1, a12 * u1 + a22 * u2 + h2
+    out[11], out[12], out[13] = a11 * q11 + a21 * q21 + j11, a11 * q12 + a21 * q22 + j12, a12 * q12 + a22 * q22 + j22
+    return out, ss, np.log(det).sum(axis=0, dtype=float)
+
+
+def _join_known(first: np.ndarray, then: np.ndarray):
+    """:func:`_join` for stretches that end with a known change, so that only theta e is passed on: A, b, C, h, J are numbers."""
+    a, b, c, h, j = first
+    A, B, C, H, J = then
+    det = J * c
+    det += 1.0
+    r = H - J * b
+    u = r / det
+    m = c * u
+    ss = -(b * (H + r) + m * r).sum(axis=0, dtype=float)
+    through = A / det
+    out = np.empty_like(first)
+    out[0], out[1], out[2] = through * a, A * (b + m) + B, through * A * c + C
+    out[3], out[4] = a * u + h, a * a * J / det + j
+    return out, ss, np.log(det).sum(axis=0, dtype=float)
 
 
 class _Runs:
     """A grid series as runs of consecutive observations, none longer than ``RUN``.
 
     Inside a run every innovation is linear in the run's first one, so a run
-    enters the likelihood through a few sums.  What a long stretch of runs hands
-    on hardly depends on how it began: stretches can be filtered side by side,
-    each from the last known end of the one before, until no start changes any more.
+    enters the likelihood through a few sums.  Neighbouring runs are then joined
+    in pairs, and the pairs again, until one stretch is left.  ``real`` is the
+    precision of all of it.
     """
 
-    def __init__(self, y: np.ndarray):
+    def __init__(self, y: np.ndarray, real=np.float64):
+        self.real = real
         at = np.nonzero(~np.isnan(y))[0]
         level = y[at]
         new = np.concatenate([[True], np.diff(at) > 1])
@@ -58,148 +112,157 @@ class _Runs:
         self.length = np.diff(np.append(starts, len(at)))
         self.steps = np.diff(at, prepend=at[0])[starts]            # grid steps since the observation before the run
         self.kinds, self.kind = np.unique(self.steps[1:], return_inverse=True)
-        self.jump = np.diff(level, prepend=level[0])[starts]
+        self.jump = np.diff(level, prepend=level[0])[starts].astype(real)
         self.order = np.argsort(-self.length, kind="stable")
-        self.moves = np.zeros((len(starts), RUN))                  # changes inside each run, from column 1
+        self.moves = np.zeros((len(starts), RUN), dtype=real)                  # changes inside each run, from column 1
         inside = np.arange(1, RUN)
         rows, columns = np.nonzero(inside[None, :] < self.length[:, None])
         ends = starts[rows] + inside[columns]
         self.moves[rows, inside[columns]] = level[ends] - level[ends - 1]
-        self.scale = float(np.abs(np.diff(level)).mean()) or 1.0 if self.m else 1.0
         self.last_move = self.moves[np.arange(len(starts)), self.length - 1]
 
     def _inside(self, phi: np.ndarray, theta: np.ndarray):
         """Sums over a run's innovations e_j = c_j + a_j e_1 from j = 2 on: c^2, a c, a^2; then the last c and a.
 
-        c_j = u_j - phi v_j, where u and v depend on theta alone: one pass for each distinct theta serves every phi.
+        c_j = x_j - phi x_(j-1) - a_j x_1, where the x_j are the run's changes filtered by theta alone: one pass for
+        each distinct theta serves every phi.
         """
         theta, which = np.unique(theta, return_inverse=True)
         moves, length = self.moves[self.order], self.length[self.order]
-        u, v, uu, uv, vv, au, av, aa, last = (np.zeros((len(length), len(theta))) for _ in range(9))
-        last[:] = 1.0
-        a = np.ones(len(theta))
+        x = np.repeat(moves[:, 1, None], len(theta), axis=1)
+        xx, mx, ax, before = (np.zeros_like(x) for _ in range(4))
+        scratch = np.empty_like(x)
+        a = np.ones_like(theta)
+        k = len(length)
         for j in range(2, int(length[0])):
-            k = int(np.searchsorted(-length, -j, side="left"))     # runs that have a change j
-            a = -theta * a
-            x, y = u[:k], v[:k]
-            x *= -theta
-            x += moves[:k, j, None]
+            longer = int(np.searchsorted(-length, -j, side="left"))        # runs that have a change j
+            k, y, part, move, a = longer, x[:longer], scratch[:longer], moves[:longer, j, None], -theta * a
+            ending = int(np.searchsorted(-length, -j - 1, side="left"))
+            before[ending:k] = x[ending:k]
+            mx[:k] += np.multiply(y, move, out=part)
             y *= -theta
-            y += moves[:k, j - 1, None]
-            uu[:k] += x * x
-            uv[:k] += x * y
-            vv[:k] += y * y
-            au[:k] += a * x
-            av[:k] += a * y
-            aa[:k] += a * a
-            last[:k] = a
+            y += move
+            xx[:k] += np.multiply(y, y, out=part)
+            ax[:k] += np.multiply(y, a, out=part)
+        powers = (-theta) ** np.arange(int(length[0]) + 1, dtype=self.real)[:, None]
+        squares = np.cumsum(powers * powers, axis=0) - 1.0                 # a^2 summed from j = 2 on
+        several = np.maximum(self.length - 2, 0)
+        last, aa = powers[several], squares[several]
         back = np.argsort(self.order)
-        u, v, uu, uv, vv, au, av, aa, last = (part[back][:, which] for part in (u, v, uu, uv, vv, au, av, aa, last))
-        return uu - phi * (2.0 * uv - phi * vv), au - phi * av, aa, u - phi * v, last
+        first = self.moves[:, 1, None]
+        x, xx, mx, ax, before = (part[back] for part in (x, xx, mx, ax, before))
+        earlier = xx + first * first - x * x                               # x_(j-1)^2, and below x_j x_(j-1) and a_j x_(j-1)
+        cross, a_earlier = mx - theta * earlier, -theta * (ax + first - last * x)
+        own = xx - 2.0 * first * ax + first * first * aa
+        mixed, slope = cross - first * a_earlier, ax - first * aa
+        x -= last * first
+        own, mixed, earlier, slope, a_earlier, aa, x, before, last = (
+            part[:, which] for part in (own, mixed, earlier, slope, a_earlier, aa, x, before, last))
+        return own - phi * (2.0 * mixed - phi * earlier), slope - phi * a_earlier, aa, x - phi * before, last
 
     def _across(self, phi: np.ndarray, theta: np.ndarray) -> np.ndarray:
         """For each distinct number of grid steps between runs: how level and change depend on the state before, and their noise."""
-        wanted, out = set(self.kinds.tolist()), [np.zeros((0, 7, len(phi)))]
-        level_w, level_e, w, e = phi, np.ones_like(phi), phi, np.ones_like(phi)
-        n00 = n01 = n11 = np.ones_like(phi)
-        for d in range(1, max(wanted, default=0) + 1):
-            if d > 1:
-                w, e = phi * w, phi * e
-                level_w, level_e = level_w + w, level_e + e
-                u01, u11 = n01 * phi + theta, n11 * phi + theta
-                n00, n01, n11 = (n00 + u01 + phi * n01 + theta + phi * u11 + phi * theta + theta * theta + 1.0,
-                                 u01 + phi * u11 + phi * theta + theta * theta + 1.0, phi * u11 + phi * theta + theta * theta + 1.0)
-            if d in wanted:
-                out.append(np.stack([level_w, level_e, w, e, n00, n01, n11])[None])
-        return np.concatenate(out)
-
-    def _filter(self, first: int, count: int, stretches: int, state, phi: np.ndarray, theta: np.ndarray, across: np.ndarray, inside):
-        """Filter ``count`` runs from ``first`` on in each of the adjoining ``stretches``, all side by side.
-
-        ``state`` holds each stretch's start (change, theta e and their covariance, one row a stretch).
-        Returns the ends, and each stretch's sum of v^2/F and of log F.
-        """
-        _, s1, s2, c, last = inside
-        c, last, th2 = theta * c, theta * last, theta * theta
-        a1, a2, f11, f12, f22 = state
-        ss, logf, product = (np.zeros_like(a1), np.zeros_like(a1), np.ones_like(a1))
-        for i in range(count):
-            r = slice(first + i, first + i + (stretches - 1) * count + 1, count)
-            if first + i:
-                lw, le, w, e, n00, n01, n11 = across[self.kind[first + i - 1:first + i + (stretches - 1) * count:count]].transpose(1, 0, 2)
-                x = le * f22
-                p00, p01 = le * x + n00, e * x + n01
-                if f11 is not None:
-                    p00 += lw * (lw * f11 + 2.0 * le * f12)
-                    p01 += lw * w * f11 + (lw * e + le * w) * f12
-                v = self.jump[r, None] - lw * a1 - le * a2
-                g = v / p00
-                ss += v * g
-                product *= p00
-                a1, a2 = w * a1 + e * a2 + p01 * g, theta * g
-                p11 = e * e * f22 + n11
-                if f11 is not None:
-                    p11 += w * (w * f11 + 2.0 * e * f12)
-                k = p01 / p00
-                f11, f12, f22 = p11 - p01 * k, theta - theta * k, th2 - th2 / p00
-            longer = self.length[r] > 1
-            if longer.any():
-                p00 = phi * (phi * f11 + 2.0 * f12) + f22 + 1.0
-                mean, var = (self.moves[r, 1, None] - phi * a1 - a2) / p00, 1.0 - 1.0 / p00      # of the run's first innovation
-                more = 1.0 + var * s2[r]
-                pull = s1[r] + s2[r] * mean
-                part = mean * (p00 * mean + s1[r] + pull) - var * pull * pull / more
-                var /= more
-                mean -= var * pull
-                end = self.last_move[r, None], c[r] + last[r] * mean, 0.0, 0.0, last[r] * last[r] * var
-                if longer.all():                                   # the last change was observed: it has no variance
-                    a1, a2, f11, f12, f22 = end[:2] + (None, None) + end[4:]
-                    ss += part
-                    product *= p00 * more
-                else:
-                    longer = longer[:, None]
-                    a1, a2, f11, f12, f22 = (np.where(longer, new, old) for new, old in zip(end, (a1, a2, f11, f12, f22)))
-                    ss += np.where(longer, part, 0.0)
-                    product *= np.where(longer, p00 * more, 1.0)
-            if i % 16 == 15:
-                logf += np.log(product)
-                product[:] = 1.0
-        end = [np.zeros_like(ss) if part is None else np.broadcast_to(part, ss.shape) for part in (a1, a2, f11, f12, f22)]
-        return end, ss, logf + np.log(product)
+        if len(self.kinds) == 0:
+            return np.zeros((0, 7, len(phi)), dtype=self.real)
+        e = phi ** np.arange(int(self.kinds.max()), dtype=self.real)[:, None]
+        change = np.concatenate([np.ones_like(e[:1]), e[:-1] * (phi + theta)])      # of an innovation so many steps back
+        level, level_e = np.cumsum(change, axis=0), np.cumsum(e, axis=0)
+        noise = (np.cumsum(part, axis=0) for part in (level * level, level * change, change * change))
+        return np.stack([part[self.kinds - 1] for part in (phi * level_e, level_e, phi * e, e, *noise)], axis=1)
+
+    def _general(self, which: np.ndarray, inside, across, phi: np.ndarray, theta: np.ndarray):
+        """Runs as stretches for :func:`_join`, and the sums of v^2/F and log F that do not depend on the state before them."""
+        s0, s1, s2, c, last = (part[which] for part in inside)
+        th2, later = theta * theta, which > 0
+        jump, move, alone = self.jump[which[later], None], self.moves[which, 1, None], self.length[which] == 1
+        lw, le, w, e, n00, n01, n11 = across[self.kind[which[later] - 1]].transpose(1, 0, 2)
+        k1, k2 = n01 / n00, theta / n00
+        opening, rest = np.zeros((2, 14, len(which), len(phi)), dtype=self.real)
+        opening[:, later] = (w - k1 * lw, e - k1 * le, -k2 * lw, -k2 * le, k1 * jump, k2 * jump,
+                             n11 - n01 * k1, theta - theta * k1, th2 - theta * k2,
+                             lw * jump / n00, le * jump / n00, lw * lw / n00, lw * le / n00, le * le / n00)
+        opening[6:9, ~later] = np.array([(1.0 + 2.0 * phi * theta + th2) / (1.0 - phi * phi), theta, th2])[:, None]
+        more = 1.0 + s2
+        pull, last = more * move + s1, theta * last
+        rest[2], rest[3], rest[4], rest[5] = -phi * last, -last, self.last_move[which, None], theta * c + last * move
+        rest[9], rest[10], rest[11], rest[12], rest[13] = phi * pull, pull, phi * phi * more, phi * more, more
+        rest[:, alone] = 0.0
+        rest[0, alone] = rest[3, alone] = 1.0
+        joined, ss, logf = _join(opening, rest)
+        ss += (jump * jump / n00).sum(axis=0, dtype=float) + (s0 + move * (pull + s1))[~alone].sum(axis=0, dtype=float)
+        return joined, ss, logf + np.log(n00).sum(axis=0, dtype=float)
 
     def sums(self, phi: np.ndarray, theta: np.ndarray):
         """Sum of v^2/F and of log F over all observations after the first, for each candidate."""
-        across, inside = self._across(phi, theta), self._inside(phi, theta)
-        th2, none = theta * theta, np.zeros((1, len(phi)))
-        begin = (none, none, ((1.0 + 2.0 * phi * theta + th2) / (1.0 - phi * phi))[None], theta[None], th2[None])
-        runs = len(self.length)
-        count = runs // STRETCHES if len(phi) <= FEW else 0
-        head = runs - count * STRETCHES
-        state, ss, logf = self._filter(0, head, 1, begin, phi, theta, across, inside)
-        ss, logf = ss[0] + inside[0].sum(axis=0), logf[0]
-        if count == 0:
-            return ss, logf
-        starts = [np.concatenate([part, np.zeros((STRETCHES - 1, len(phi)))]) for part in state]
-        for _ in range(PASSES):
-            ends, more_ss, more_logf = self._filter(head, count, STRETCHES, starts, phi, theta, across, inside)
-            moved = np.max([np.abs(end[:-1] - start[1:]).max(axis=0) / unit
-                            for end, start, unit in zip(ends, starts, (self.scale, self.scale, 1.0, 1.0, 1.0))], axis=0)
-            slow = ~(moved < SETTLED)
-            if not slow.any():
-                break
-            starts = [np.concatenate([part, end[:-1]]) for part, end in zip(state, ends)]
-        more_ss, more_logf = more_ss.sum(axis=0), more_logf.sum(axis=0)
-        if slow.any():
-            _, in_turn, log_in_turn = self._filter(head, count * STRETCHES, 1, [part[:, slow] for part in state], phi[slow], theta[slow],
-                                                   across[..., slow], [part[:, slow] for part in inside])
-            more_ss[slow], more_logf[slow] = in_turn[0], log_in_turn[0]
-        return ss + more_ss, logf + more_logf
+        if len(phi) > TOGETHER:
+            order = np.argsort(theta, kind="stable")               # candidates that share a theta share most of the work
+            parts = [self.sums(phi[i], theta[i]) for i in np.split(order, range(TOGETHER, len(order), TOGETHER))]
+            back = np.argsort(order)
+            return tuple(np.concatenate(part)[back] for part in zip(*parts))
+        inside, across = self._inside(phi, theta), self._across(phi, theta)
+        # a run of one observation leaves its change unknown: it is joined with the runs up to the next longer one
+        follows = np.concatenate([[True], self.length[:-1] > 1])
+        plain = follows & (self.length > 1)
+        plain[0] = False
+        which = np.nonzero(~plain)[0]
+        general, ss, logf = self._general(which, inside, across, phi, theta)
+        chain = np.cumsum(follows[which])
+        while (np.diff(chain) == 0).any():
+            place = np.arange(len(chain)) - np.searchsorted(chain, chain)
+            left = np.nonzero((place[:-1] % 2 == 0) & (np.diff(chain) == 0))[0]
+            general[:, left], more_ss, more_logf = _join(general[:, left], general[:, left + 1])
+            ss, logf = ss + more_ss, logf + more_logf
+            general, chain = np.delete(general, left + 1, axis=1), np.delete(chain, left + 1)
+        before = np.concatenate([self.last_move[:1] * 0, self.last_move])[which[follows[which]], None]
+        _, _, a21, a22, _, b2, _, _, c22, h1, h2, j11, j12, j22 = general
+        ss += ((j11 * before - 2.0 * h1) * before).sum(axis=0, dtype=float)
+        parts = np.empty((5, int(follows.sum()), len(phi)), dtype=self.real)
+        usual = plain[follows]
+        parts[:, ~usual] = a22, a21 * before + b2, c22, h2 - j12 * before, j22
+        if usual.any():
+            parts[:, usual], more_ss, more_logf = self._usual(np.nonzero(plain)[0], inside, across, phi, theta)
+            ss, logf = ss + more_ss, logf + more_logf
+        while (n := parts.shape[1]) > 1:
+            odd = parts[:, n - n % 2:]
+            parts, more_ss, more_logf = _join_known(parts[:, 0:n - n % 2:2].copy(), parts[:, 1::2].copy())
+            ss, logf = ss + more_ss, logf + more_logf
+            if n % 2:
+                parts = np.concatenate([parts, odd], axis=1)
+        return ss, logf
+
+    def _usual(self, which: np.ndarray, inside, across, phi: np.ndarray, theta: np.ndarray):
+        """Like :meth:`_general` for runs of several observations after another such run, for :func:`_join_known`."""
+        s0, s1, s2, c, last = (part[which] for part in inside)
+        kind, before = self.kind[which - 1], self.last_move[which - 1, None]
+        lw, le, w, e, n00, n01, n11 = across.transpose(1, 0, 2)
+        k1, k2 = n01 / n00, theta / n00
+        k = phi * k1 + k2
+        # variance of the run's second observation, and how it depends on theta e before the run
+        var = phi * (phi * (n11 - n01 * k1) + 2.0 * (theta - theta * k1)) + theta * theta - theta * k2 + 1.0
+        slope, rest = (k * le - phi * e) / var, 1.0 - 1.0 / var
+        counts = np.bincount(kind, minlength=len(n00))[:, None]
+        logf = (counts * np.log(n00 * var)).sum(axis=0, dtype=float)
+        v = self.jump[which, None] - lw[kind] * before
+        mean = (self.moves[which, 1, None] - (phi * w)[kind] * before - k[kind] * v) / var[kind]
+        slope, rest, scaled = slope[kind], rest[kind], v / n00[kind]
+        more = 1.0 + rest * s2
+        logf += np.log(more).sum(axis=0, dtype=float)
+        s1 = s1 / more
+        weight = var[kind] + s2 / more
+        pull = weight * mean + s1
+        ss = (v * scaled + (pull + s1) * mean - rest * more * s1 * s1 + s0).sum(axis=0, dtype=float)
+        last = theta * last
+        gain = last / more
+        out = np.empty((5, *v.shape), dtype=self.real)
+        out[0], out[1], out[2] = gain * slope, theta * c + gain * mean - last * rest * s1, gain * last * rest
+        out[3], out[4] = le[kind] * scaled - pull * slope, (le * le / n00)[kind] + weight * slope * slope
+        return out, ss, logf
 
     def loglik(self, phi: np.ndarray, theta: np.ndarray):
         """Log-likelihood at the variance MLE, and that variance, for each candidate."""
         if self.m == 0:
             return np.full(phi.shape, np.nan), np.full(phi.shape, np.nan)
-        ss, logf = self.sums(phi, theta)
+        ss, logf = self.sums(phi.astype(self.real), theta.astype(self.real))
         sigma2 = ss / self.m
         with np.errstate(divide="ignore", invalid="ignore"):
             ll = -0.5 * self.m * (LOG_2PI + 1.0 + np.log(sigma2)) - 0.5 * logf
@@ -270,20 +333,26 @@ def _scalar_filter(y: list, phi: float, theta: float, keep_path: bool = False):
 
 def _climb(runs: _Runs, phi: np.ndarray, theta: np.ndarray, iterations: int = 40):
     """Climb the concentrated likelihood from every start by damped Newton steps: (phi, theta, likelihood) arrays."""
-    def value(p, t):
-        out, inside = np.full(p.shape, -np.inf), (np.abs(p) < 1.0) & (np.abs(t) < 1.0)
-        out[inside] = runs.loglik(p[inside], t[inside])[0]
+    def value(points):
+        out, inside = np.full(points.shape[:-1], -np.inf), (np.abs(points) < 1.0).all(axis=-1)
+        out[inside] = runs.loglik(*points[inside].T)[0]
         return out
 
-    phi, theta = phi.copy(), theta.copy()
-    best, h, climbing = value(phi, theta), np.full(len(phi), 1e-4), np.arange(len(phi))
+    def near(at, h):
+        """The points of a difference stencil around each position."""
+        return at + np.array([[1, 0], [-1, 0], [0, 1], [0, -1], [1, 1]])[:, None, :] * h[:, None]
+
+    at, h, climbing = np.stack([phi, theta], axis=1), np.full(len(phi), 1e-4), np.arange(len(phi))
+    found = value(np.concatenate([at[None], near(at, h)]))
+    best, around, known = found[0], found[1:], np.ones(len(phi), dtype=bool)
     for _ in range(iterations):
         if len(climbing) == 0:
             break
-        near = np.array([[1, 0], [-1, 0], [0, 1], [0, -1], [1, 1]])[:, :, None] * h[climbing]
-        around = value(phi[climbing] + near[:, 0], theta[climbing] + near[:, 1])
+        if len(new := climbing[~known[climbing]]):
+            around[:, new] = value(near(at[new], h[new]))
+        known[climbing] = False
         steps, going = {}, []
-        for i, (fxp, fxm, fyp, fym, fxy) in zip(climbing, around.T):
+        for i, (fxp, fxm, fyp, fym, fxy) in zip(climbing, around[:, climbing].T):
             if not np.isfinite([fxp, fxm, fyp, fym, fxy]).all():
                 h[i] /= 10.0
                 if h[i] >= 1e-9:
@@ -301,19 +370,22 @@ def _climb(runs: _Runs, phi: np.ndarray, theta: np.ndarray, iterations: int = 40
             if not steps:
                 break
             which = np.array(list(steps))
-            move = shares[:, None, None] * np.array([steps[i] for i in which])
-            to = np.clip(np.stack([phi[which], theta[which]], axis=1) + move, -BOUND, BOUND)
-            found = value(to[..., 0], to[..., 1])
+            to = np.clip(at[which] + shares[:, None, None] * np.array([steps[i] for i in which]), -BOUND, BOUND)
+            # most whole steps are taken, so the stencil around their ends is evaluated along with them
+            found = value(np.concatenate([to, near(to[0], h[which])]) if shares[0] == 1.0 else to)
             for j, i in enumerate(which):
-                better = np.nonzero(found[:, j] > best[i])[0]
+                better = np.nonzero(found[:len(shares), j] > best[i])[0]
                 if len(better) == 0:
                     continue
                 k, step = better[0], steps.pop(i)
-                gain, way = found[k, j] - best[i], np.abs(to[k, j] - (phi[i], theta[i])).sum()
-                (phi[i], theta[i]), best[i] = to[k, j], found[k, j]
+                gain, way = found[k, j] - best[i], np.abs(to[k, j] - at[i]).sum()
+                at[i], best[i] = to[k, j], found[k, j]
+                if shares[k] == 1.0:
+                    around[:, i], known[i] = found[len(shares):, j], True
                 if way > 1e-10 and gain > 1e-9 * abs(best[i]) and np.abs(shares[k] * step).max() >= 1e-9:
                     going.append(i)
         climbing = np.array(sorted(going), dtype=np.int64)
+    phi, theta = at.T
     return phi, theta, best
 
 
@@ -345,7 +417,9 @@ def fit_arima111(y: np.ndarray, coarse: int = 21, starts: int = 8):
         return None
     runs = _Runs(y)
     cp, ct = _candidates(coarse)
-    ll, _ = runs.loglik(cp, ct)
+    # single precision is enough to rank the candidates
+    unit = float(np.abs(np.diff(y[~np.isnan(y)])).mean()) or 1.0
+    ll, _ = _Runs(y / unit, np.float32).loglik(cp, ct)
     order = np.argsort(-ll)
     chosen: list[int] = []
     for i in order:

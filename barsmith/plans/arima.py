@@ -94,25 +94,36 @@ def _forecast_rows(pdf: pd.DataFrame) -> pd.DataFrame:
                          "ts": hours, "forecast": forecast})
 
 
+def _fitted_forecast_rows(pdf: pd.DataFrame) -> pd.DataFrame:
+    fit = _fit_rows(pdf).iloc[0]
+    until = pdf["ts"].max() + pd.Timedelta(hours=FORECAST_STEPS)
+    return _forecast_rows(pdf.assign(phi=fit["phi"], theta=fit["theta"], until=until))
+
+
+FORECAST_SCHEMA = "symbol string, target string, step int, ts timestamp_ntz, forecast double"
+
+
 def forecast_grids(grids: DataFrame, fits: DataFrame, until: DataFrame) -> DataFrame:
     """Forecasts for every hour after each grid's end up to the symbol's ``until``.
 
     The fitted parameters filter the grid as it is now, so forecasts start
     from its newest value however old the fit is.
     """
-    schema = "symbol string, target string, step int, ts timestamp_ntz, forecast double"
     return (_with_parameters(grids.join(until.select("symbol", "until"), "symbol"), fits)
-            .groupBy("symbol", "target").applyInPandas(_forecast_rows, schema))
+            .groupBy("symbol", "target").applyInPandas(_forecast_rows, FORECAST_SCHEMA))
 
 
 def arima_multi_step_forecast(spark: SparkSession, base_dir: str, fits: DataFrame | None = None) -> DataFrame:
     """High and low forecasts for the 25 hours after each symbol's last grid hour.
 
-    ``fits`` holds the rows of an earlier :func:`arima_fit`; without it the models are fitted here.
+    ``fits`` holds the rows of an earlier :func:`arima_fit`; without it each series is fitted and forecast in one go.
     """
+    if fits is None:
+        grids = target_grids(clean_bars(spark, base_dir)).filter(F.col("symbol").isNotNull())
+        return spread_groups(grids, "symbol", "target").groupBy("symbol", "target").applyInPandas(_fitted_forecast_rows, FORECAST_SCHEMA)
     grids = target_grids(cut_lineage(clean_bars(spark, base_dir)))
     until = grids.groupBy("symbol").agg(F.expr(f"timestampadd(HOUR, {FORECAST_STEPS}, max(ts))").alias("until"))
-    return forecast_grids(grids, fits or fit_grids(grids), until)
+    return forecast_grids(grids, fits, until)
 
 
 ROLLING_WINDOW = 240

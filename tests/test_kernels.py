@@ -374,3 +374,17 @@ def test_boosting_takes_counts_and_sums_in_one_pass():
         at = slice(hist.first[f], hist.first[f] + len(edges))
         np.testing.assert_array_equal(counts[at], below.sum(axis=0))
         np.testing.assert_allclose(sums[at], grad[rows] @ below, atol=1e-4)
+
+
+def test_likelihood_is_joined_in_few_rounds_however_long_the_memory(monkeypatch):
+    rng = np.random.default_rng(5)
+    y = np.cumsum(rng.normal(size=3000))
+    y[rng.random(3000) < 0.4] = np.nan                       # made-up holes, many with a single value between them
+    y[1000:1200:2] = np.nan
+    phi, theta = np.array([0.9998, -0.5, 0.97, 0.0]), np.array([-0.9999, 0.3, -0.98, 0.0])
+    rounds, join = [], arima._join_known
+    monkeypatch.setattr(arima, "_join_known", lambda *pair: rounds.append(1) or join(*pair))
+    ss, logf = arima._Runs(y).sums(phi, theta)
+    assert 0 < len(rounds) <= 12
+    for i, (p, t) in enumerate(zip(phi, theta)):
+        assert (ss[i], logf[i]) == pytest.approx(arima._scalar_filter(y.tolist(), p, t)[:2], rel=1e-9)
